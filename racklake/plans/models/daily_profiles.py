@@ -36,7 +36,8 @@ def cluster_profiles(profiles: DataFrame, centres_dir: str, clusters: int = CLUS
     if profiles.isEmpty():
         assigned = profiles.withColumn("cluster", F.lit(0))
     else:
-        k_means = KMeans(k=clusters, predictionCol="cluster", maxIter=200, seed=1)
+        # The default block solver fails if there are fewer distinct profiles than clusters.
+        k_means = KMeans(k=clusters, predictionCol="cluster", maxIter=200, seed=1, solver="row")
         assigned = k_means.fit(profiles).transform(profiles)
     centre = F.array(*(F.avg(F.col("profile")[hour]) for hour in range(HOURS)))
     centres = write_table(assigned.groupBy("cluster").agg(centre.alias("centre")), centres_dir)

@@ -2,14 +2,17 @@
 
 import math
 from datetime import datetime
+from functools import cache
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from racklake.crosscheck import duckdb_sql
 from racklake.sources.tables import TABLES, table_path
 
 
+@cache
 def open_duckdb(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB in UTC with the tables of a data folder as views."""
     database = duckdb.connect()
@@ -19,6 +22,11 @@ def open_duckdb(data_dir: str) -> duckdb.DuckDBPyConnection:
     return database
 
 
+def from_sql(data_dir: str, name: str) -> duckdb.DuckDBPyRelation:
+    """What DuckDB computes from the library's SQL of that name."""
+    return open_duckdb(data_dir).sql(duckdb_sql(name))
+
+
 def _plain(value):
     if isinstance(value, datetime) and value.tzinfo:
         return value.replace(tzinfo=None) - value.utcoffset()
