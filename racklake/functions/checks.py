@@ -1,6 +1,8 @@
 """Ordered checks in which the first failure decides."""
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,3 +11,8 @@ from pyspark.sql import functions as F
 def first_failure(checks: Mapping[str, Column]) -> Column:
     """The name of the first check that is false or null; null if all of them hold."""
     return F.coalesce(*(F.when(~holds.eqNullSafe(True), name) for name, holds in checks.items()))
+
+
+def all_hold(checks: Mapping[str, Column]) -> Column:
+    """Whether no check is false or null; never null itself."""
+    return reduce(and_, checks.values()).eqNullSafe(True)

@@ -1,6 +1,8 @@
 """JSON payloads: lenient decoding for the stream, strict decoding for posted bodies, encoding."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,40 +19,45 @@ _TAG = "s"
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+"?)'
 
 
-def parse_lenient(text: Column, fields: Schema) -> Column:
-    """A struct of the declared fields; those that are absent or of the wrong type are null.
+def _with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often ``use`` mentions it."""
+    return F.transform(F.array(value), use)[0]
 
-    Single quotes, trailing text and extra keys are tolerated. The result holds one more field for
-    :func:`settle_repeated_keys`.
-    """
+
+def _parse_reporting_faults(text: Column, fields: Schema) -> Column:
     return F.from_json(text, ddl({**fields, _FAULT: "string"}), _REPORT_FAULTS)
 
 
-def settle_repeated_keys(parsed: Column, text: Column, fields: Schema) -> Column:
-    """Let the last of repeated keys win even where its value has the wrong type.
+def parse_lenient(text: Column, fields: Schema) -> Column:
+    """A struct of the declared fields; those that are absent or of the wrong type are null.
 
-    Spark's parser keeps an earlier, well-typed value then. Only payloads in which it met a wrong
-    type are parsed again.
+    Single quotes, trailing text and extra keys are tolerated, and the last of repeated keys wins.
+    Where that last value has the wrong type, Spark's parser keeps an earlier, well-typed one. The
+    few payloads in which it met a wrong type are therefore parsed again, to confirm each field.
     """
     typed = {name: kind for name, kind in fields.items() if kind != "string"}
     last_values = F.to_json(F.from_json(text, ddl(dict.fromkeys(typed, "variant"))))
-    any_read = F.coalesce(*(parsed[name].cast("string") for name in typed)).isNotNull()
 
-    def confirmed(last: Column) -> Column:
-        settled = parsed
-        for name in typed:
-            agreed = F.when(last[name] == parsed[name], parsed[name])
-            settled = settled.withField(f"`{name}`", agreed)
-        return settled
+    def confirmed(parsed: Column, last: Column) -> Column:
+        agreed = {name: F.when(last[name] == parsed[name], parsed[name]) for name in typed}
+        return F.struct(*(agreed.get(name, parsed[name]).alias(name) for name in [*fields, _FAULT]))
+
+    def settled(parsed: Column) -> Column:
+        any_read = reduce(or_, (parsed[name].isNotNull() for name in typed))
+        reparsed = _with_value(
+            F.from_json(last_values, ddl(typed)), lambda last: confirmed(parsed, last)
+        )
+        return F.when(parsed[_FAULT].isNotNull() & any_read, reparsed).otherwise(parsed)
 
-    reparsed = F.transform(F.array(F.from_json(last_values, ddl(typed))), confirmed)[0]
-    return F.when(parsed[_FAULT].isNotNull() & any_read, reparsed).otherwise(parsed)
+    return _with_value(_parse_reporting_faults(text, fields), settled)
 
 
 def is_lenient_object(text: Column) -> Column:
     """Whether :func:`parse_lenient` finds a JSON object in the text, whatever its fields."""
-    parsed = parse_lenient(text, {"sensor": "string"})
-    return F.exists(F.array(parsed), lambda found: found.isNotNull() & found[_FAULT].isNull())
+    return _with_value(
+        _parse_reporting_faults(text, {"sensor": "string"}),
+        lambda parsed: parsed.isNotNull() & parsed[_FAULT].isNull(),
+    )
 
 
 def _parse_strict(text: Column, object_type: str) -> Column:
@@ -62,10 +69,10 @@ def _parse_strict(text: Column, object_type: str) -> Column:
     seal = F.xxhash64(text).cast("string")
     tagged = F.regexp_replace(text, _STRING_TOKEN, f'"{_TAG}$1')
     sealed = F.concat(F.lit("["), tagged, F.lit(',{"seal":'), seal, F.lit("}]"))
-    parsed = F.from_json(sealed, f"array<{object_type}>", _STRICT)
-    return F.transform(
-        F.array(parsed), lambda items: F.when(F.get(items, 1)["seal"] == seal, F.get(items, 0))
-    )[0]
+    return _with_value(
+        F.from_json(sealed, f"array<{object_type}>", _STRICT),
+        lambda items: F.when(F.get(items, 1)["seal"] == seal, F.get(items, 0)),
+    )
 
 
 def strict_tokens(text: Column, names: Sequence[str]) -> Column:

@@ -5,11 +5,16 @@ from pyspark.sql import functions as F
 
 _RACK_MARK = "-rack-"
 _NUMBERED_RACK = rf"(?s)\A(.*){_RACK_MARK}([0-9]{{1,9}})\z"
-_SPACE = r"\p{IsWhite_Space}"
-_OUTER_SPACE = rf"\A{_SPACE}++|(?<!{_SPACE}){_SPACE}++\z"
 _INTEGER = r"\A[+-]?[0-9]+\z"
 _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
+# The characters that have Unicode's White_Space property.
+WHITE_SPACE = (
+    "\t\n\v\f\r \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+
 
 def site_of(source: Column | str) -> Column:
     """The text before a source's first ``-rack-``, or all of it if there is none."""
@@ -24,7 +29,7 @@ def rack_address(source: Column | str) -> tuple[Column, Column]:
 
 def strip_space(text: Column) -> Column:
     """The text without Unicode white space at either end."""
-    return F.regexp_replace(text, _OUTER_SPACE, "")
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
 def parse_integer(text: Column) -> Column:

@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from racklake.functions import rules
-from racklake.functions.checks import first_failure
+from racklake.functions.checks import all_hold, first_failure
 from racklake.functions.clock import MINUTE_MS, event_time_of, shifted
-from racklake.functions.payload import is_lenient_object, parse_lenient, settle_repeated_keys
+from racklake.functions.payload import is_lenient_object, parse_lenient
 from racklake.operators.columns import evaluate_once
 from racklake.schemas import PAYLOAD, READING, Schema
 
@@ -29,10 +29,9 @@ def decode(messages: DataFrame, extra_fields: Schema | None = None) -> DataFrame
     ``extra_fields`` are optional payload fields to decode as well, under their own names.
     """
     fields = {**PAYLOAD, **(extra_fields or {})}
-    text, payload = F.col("raw_json"), F.col("payload")
-    parsed = evaluate_once(messages, "payload", parse_lenient(text, fields))
-    settled = evaluate_once(parsed, "payload", settle_repeated_keys(payload, text, fields))
-    return settled.select(
+    parsed = evaluate_once(messages, "payload", parse_lenient(F.col("raw_json"), fields))
+    payload = F.col("payload")
+    return parsed.select(
         *messages.columns,
         *(payload[name].alias(FIELD_COLUMNS.get(name, name)) for name in fields),
         event_time_of(payload["timestamp"]).alias("event_time"),
@@ -57,7 +56,7 @@ def _reading_checks() -> dict[str, Column]:
 
 def is_valid() -> Column:
     """Whether a decoded message is a reading that the curated zone takes; never null."""
-    return first_failure(_reading_checks()).isNull()
+    return all_hold(_reading_checks())
 
 
 def reject_reason() -> Column:

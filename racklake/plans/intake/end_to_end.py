@@ -8,7 +8,7 @@ from racklake.plans.intake.submissions import take_in_submissions
 from racklake.plans.reports.summaries import statistics_by_sensor
 from racklake.sources.files import join_path
 from racklake.sources.report_files import Report
-from racklake.sources.tables import read_table
+from racklake.sources.tables import read_submissions, read_table
 from racklake.sources.topics import FolderLog, retained_log
 from racklake.sources.workspace import checkpointed, new_folder
 from racklake.sources.zones import CURATED
@@ -27,8 +27,7 @@ def run_platform(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
     """
     log, lake = FolderLog(join_path(root, "topic")), join_path(root, "lake")
     publish_outbox(read_table(spark, data_dir, "producer_outbox"), log)
-    submissions = read_table(spark, data_dir, "reading_submissions")
-    take_in_submissions(submissions, log, join_path(root, "rejected"))
+    take_in_submissions(read_submissions(spark, data_dir), log, join_path(root, "rejected"))
 
     messages = retained_log(data_dir).stream(spark).unionByName(log.stream(spark))
     run_job(_curation_sinks, messages, lake)

@@ -9,7 +9,7 @@ from racklake.functions.payload import strict_tokens, token_string, token_type
 from racklake.functions.text import parse_decimal, parse_integer, round_to_hundredth, strip_space
 from racklake.operators.columns import evaluate_once
 from racklake.operators.encoding import as_outgoing, with_payload_fields
-from racklake.sources.tables import read_table
+from racklake.sources.tables import read_submissions
 from racklake.sources.topics import DEFAULT_TOPIC, FolderLog, MessageLog
 from racklake.sources.workspace import checkpointed, new_folder
 
@@ -113,13 +113,13 @@ def take_in_submissions(
 
 def validate_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on every posted reading: accepted, or its first failing check."""
-    return check_submissions(read_table(spark, data_dir, "reading_submissions")).select(*VERDICT)
+    return check_submissions(read_submissions(spark, data_dir)).select(*VERDICT)
 
 
 def submission_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the acceptable posted readings to a folder log, and return the stored messages."""
     stored = take_in_submissions(
-        read_table(spark, data_dir, "reading_submissions"),
+        read_submissions(spark, data_dir),
         FolderLog(new_folder(spark, "topic")),
         new_folder(spark, "rejected-submissions"),
     )

@@ -9,7 +9,7 @@ from racklake.operators.copies import first_arrivals
 from racklake.operators.curation import valid_readings
 from racklake.schemas import POSITION, READING_ID
 from racklake.sources.snapshots import Draft, Snapshot, SnapshotStore, Table
-from racklake.sources.tables import TABLES, read_history, read_messages
+from racklake.sources.tables import TABLES, read_history, read_payloads
 from racklake.sources.workspace import new_folder, write_table
 
 UNIQUE_READINGS = Table(
@@ -77,5 +77,5 @@ def merge_messages_into_history(spark: SparkSession, data_dir: str) -> DataFrame
     """Store the history, merge the topic's readings into it, and report what each day gained."""
     store = SnapshotStore(spark, new_folder(spark, "history"))
     before = merge_readings(store, read_history(spark, data_dir))
-    after = merge_readings(store, valid_readings(read_messages(spark, data_dir)))
+    after = merge_readings(store, valid_readings(read_payloads(spark, data_dir)))
     return describe_merge(before, after)

@@ -14,7 +14,7 @@ from racklake.operators.ordered import ID_SLICE, TIME_SLICE_MS, with_running
 from racklake.operators.percentiles import exact_percentiles
 from racklake.operators.windows import WATERMARK_DELAY_MS, window_end
 from racklake.schemas import POSITION, READING_ID, SERIES
-from racklake.sources.tables import read_history, read_messages
+from racklake.sources.tables import read_history, read_payloads
 from racklake.sources.workspace import checkpointed
 
 BATCH_MS = 20 * SECOND_MS
@@ -110,7 +110,7 @@ def delay_profile(readings: DataFrame) -> DataFrame:
 
 def late_reading_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings that reach the curated zone but miss the five-minute averages."""
-    return late_readings(valid_readings(read_messages(spark, data_dir)))
+    return late_readings(valid_readings(read_payloads(spark, data_dir)))
 
 
 def lateness_allowance_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

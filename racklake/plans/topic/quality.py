@@ -11,7 +11,7 @@ from racklake.operators import curation
 from racklake.operators.columns import evaluate_once, union_all
 from racklake.schemas import MESSAGE, PAYLOAD, POSITION, READING
 from racklake.sources.files import join_path
-from racklake.sources.tables import read_messages
+from racklake.sources.tables import read_payloads
 from racklake.sources.workspace import checkpointed, new_folder, write_table
 from racklake.sources.zones import CURATED
 
@@ -89,25 +89,25 @@ def catalog_sensors(messages: DataFrame) -> DataFrame:
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields of every complete message, before any plausibility check."""
-    complete = curation.complete_messages(read_messages(spark, data_dir))
+    complete = curation.complete_messages(read_payloads(spark, data_dir))
     return complete.select(*POSITION, *curation.FIELD_COLUMNS.values(), "event_time")
 
 
 def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message that curation rejects, with the reason."""
-    return curate_with_quarantine(read_messages(spark, data_dir), new_folder(spark, "lake"))
+    return curate_with_quarantine(read_payloads(spark, data_dir), new_folder(spark, "lake"))
 
 
 def ingest_quality_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of unusable and wrongly keyed messages, hour by hour."""
-    return hourly_quality(read_messages(spark, data_dir))
+    return hourly_quality(read_payloads(spark, data_dir))
 
 
 def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payload fields and types in use, to notice schema drift."""
-    return field_census(read_messages(spark, data_dir))
+    return field_census(read_payloads(spark, data_dir))
 
 
 def sensor_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sensor types in use, to notice new ones that curation drops."""
-    return catalog_sensors(read_messages(spark, data_dir))
+    return catalog_sensors(read_payloads(spark, data_dir))

@@ -19,19 +19,36 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+# For small data on one machine, where touching fresh memory and building plans outweigh the work.
+LOCAL_SETTINGS = {
+    "spark.driver.memory": "6g",
+    "spark.driver.extraJavaOptions": (
+        "-XX:+UseParallelGC -Xms4g -Xmn1g -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
+    ),
+    "spark.buffer.pageSize": "2m",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 def build_session(
-    app_name: str = "racklake",
-    master: str | None = None,
-    settings: Mapping[str, str] | None = None,
+    app_name: str = "racklake", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A session with the recommended settings; without ``master``, spark-submit chooses it."""
+    """A session with the recommended settings, on the cluster that spark-submit names."""
     builder = SparkSession.builder.appName(app_name)
-    if master:
-        builder = builder.master(master)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def build_local_session(
+    app_name: str, cores: int, settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """A session on this machine, for trying jobs on small data."""
+    sizing = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
+    return build_session(app_name, {**LOCAL_SETTINGS, **sizing, **(settings or {})})
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block and then put the earlier values back."""

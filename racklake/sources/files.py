@@ -24,6 +24,12 @@ class Storage:
         """Whether there is a file or folder at the path."""
         return self._files.exists(self._path(path))
 
+    def size(self, path: str) -> int:
+        """The bytes in a file or below a folder; 0 if there is nothing at the path."""
+        if not self.exists(path):
+            return 0
+        return self._files.getContentSummary(self._path(path)).getLength()
+
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
         stream: JavaObject = self._files.open(self._path(path))

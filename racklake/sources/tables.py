@@ -1,9 +1,10 @@
 """The input tables of a data folder: ``<name>.parquet``, each a file or a folder of files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from racklake.schemas import MESSAGE, READING, Schema, ddl
-from racklake.sources.files import join_path
+from racklake.sources.files import Storage, join_path
 
 TABLES: dict[str, Schema] = {
     "sensor_messages": MESSAGE,
@@ -63,6 +64,12 @@ TABLES: dict[str, Schema] = {
     },
 }
 
+# Spark cuts no input into pieces under 4 MiB, though a far smaller piece of compressed JSON is
+# worth a task of its own.
+_SMALLEST_SPLIT_BYTES = 4 << 20
+_BYTES_WORTH_A_TASK = 128 << 10
+_OFFSETS_PER_BLOCK = 4_096
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies in a data folder."""
@@ -79,6 +86,36 @@ def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "sensor_messages")
 
 
+def read_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topic's retained log, for jobs that go on to parse every message."""
+    path = table_path(data_dir, "sensor_messages")
+    return spread_messages(read_messages(spark, data_dir), path)
+
+
+def read_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The posted readings, not yet checked."""
+    path = table_path(data_dir, "reading_submissions")
+    submissions = read_table(spark, data_dir, "reading_submissions")
+    return _spread_if_small(submissions, path, F.col("submission_id"))
+
+
 def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated readings of earlier weeks, with the repeats that delivery left in them."""
     return read_table(spark, data_dir, "curated_history")
+
+
+def spread_messages(messages: DataFrame, path: str) -> DataFrame:
+    """Let all cores share the messages of a small log; a large one is not shuffled.
+
+    Consecutive offsets stay together, so that each task later writes to few folders.
+    """
+    block = F.call_function("div", F.col("message_offset"), F.lit(_OFFSETS_PER_BLOCK))
+    return _spread_if_small(messages, path, F.col("partition_id"), block)
+
+
+def _spread_if_small(rows: DataFrame, path: str, *keys: Column) -> DataFrame:
+    spark = rows.sparkSession
+    size = Storage(spark, path).size(path)
+    scan_tasks = size // _SMALLEST_SPLIT_BYTES + 1
+    useful_tasks = min(spark.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
+    return rows.repartition(useful_tasks, *keys) if useful_tasks >= 2 * scan_tasks else rows

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from racklake.functions.clock import floor_div
 from racklake.schemas import MESSAGE, ddl
 from racklake.sources.files import Storage
-from racklake.sources.tables import table_path
+from racklake.sources.tables import spread_messages, table_path
 from racklake.sources.workspace import written
 
 DEFAULT_TOPIC = "sensor-events"
@@ -106,7 +106,8 @@ class FolderLog:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         # A file stream takes a single file only if it is named by a pattern.
         parent, slash, name = self.path.rstrip("/").rpartition("/")
-        return _of_topic(reader.parquet(f"{parent}{slash}{{{name}}}"), topic)
+        messages = _of_topic(reader.parquet(f"{parent}{slash}{{{name}}}"), topic)
+        return spread_messages(messages, self.path)
 
     def read(self, spark: SparkSession, topic: str | None = None) -> DataFrame:
         """The messages that the folder holds now; without a topic, all topics."""

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from racklake.session import build_session
+from racklake.session import build_local_session
 from tests.awkward_tables import awkward_tables
 from tests.rows import write_tables
 
@@ -15,12 +15,9 @@ def spark(tmp_path_factory):
     """A session in a zone with half hours and daylight saving, which must never show in results."""
     settings = {
         "spark.sql.session.timeZone": "America/St_Johns",
-        "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
-        "spark.driver.memory": "6g",
-        "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("racklake-tests", "local[*]", settings)
+    session = build_local_session("racklake-tests", 8, settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
