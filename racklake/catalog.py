@@ -1,4 +1,4 @@
-"""The queries of the library: all functions that take just a session and a data folder."""
+"""The named queries: the public functions of the job modules that take a session and a folder."""
 
 import importlib
 import inspect
@@ -17,9 +17,10 @@ def all_queries() -> dict[str, Query]:
     return {
         name: function
         for package in (plans, streaming)
-        for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
-        for name, function in vars(importlib.import_module(module.name)).items()
+        for _, module, _ in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
+        for name, function in vars(importlib.import_module(module)).items()
         if inspect.isfunction(function)
+        and function.__module__ == module
         and not name.startswith("_")
         and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
     }

@@ -3,6 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,16 +13,26 @@ from racklake.functions.rules import SUPPORTED_SENSORS
 from racklake.plans.intake.outbox import publish_outbox
 from racklake.plans.intake.submissions import take_in_submissions
 from racklake.plans.lake import compaction
+from racklake.plans.lake.backfill import backfill_averages
+from racklake.plans.lake.consistency import audit_zones
+from racklake.plans.lake.versioned_rules import replay_raw_zone
 from racklake.plans.reports.lake_reports import run_reports
 from racklake.plans.serving import lookups
 from racklake.plans.serving.arguments import DAYS, LIMIT
-from racklake.plans.topic.inspection import PEEK_MESSAGES, TAIL_OFFSETS, first_messages, last_offsets
+from racklake.plans.topic.inspection import (
+    PEEK_MESSAGES,
+    TAIL_OFFSETS,
+    first_messages,
+    last_offsets,
+)
 from racklake.session import build_session
 from racklake.sources.generator import DEFAULT_SOURCE, generate_outbox
+from racklake.sources.snapshots import SnapshotStore
 from racklake.sources.topics import DEFAULT_TOPIC, MessageLog, open_log
-from racklake.sources.zones import ZoneNotAvailable
+from racklake.sources.zones import CURATED, ZONES, ZoneNotAvailable, register_views
 from racklake.streaming import alarms, heat_humidity, heavy_sources, silences, upserts, windowed
 from racklake.streaming.runner import AVAILABLE_NOW, DEFAULT_TRIGGER, run_job
+from racklake.streaming.scoring import scoring_sinks
 from racklake.streaming.zone_ingest import run_zone_ingest
 
 STREAMING_JOBS = {
@@ -42,6 +53,9 @@ _HELP = {
     "trigger": f"the time between batches, or {AVAILABLE_NOW} to catch up and end",
     "duration_seconds": "0 runs until stopped",
     "job": ", ".join(STREAMING_JOBS),
+    "rules": "a Parquet table of versioned sensor rules",
+    "wait_seconds": "look at the messages that arrive within this time; 0 starts at the earliest",
+    "statement": f"may read the views {', '.join(zone.view for zone in ZONES)}",
 }
 _PARSERS = {int: int, float: float, MessageLog: open_log}
 
@@ -73,6 +87,20 @@ def stream(
     run_job(sinks, log.stream(spark, topic), output_dir, trigger, duration_seconds)
 
 
+def score(
+    spark: SparkSession,
+    log: MessageLog,
+    lake_root: str,
+    output_dir: str,
+    topic: str | None = None,
+    trigger: str = DEFAULT_TRIGGER,
+    duration_seconds: float = 0,
+) -> None:
+    """Stream a topic and write the readings that are unusual beside a lake's curated zone."""
+    sinks = partial(scoring_sinks, history=CURATED.read(spark, lake_root))
+    run_job(sinks, log.stream(spark, topic), output_dir, trigger, duration_seconds)
+
+
 def report(spark: SparkSession, lake_root: str, output_dir: str) -> None:
     """Write the four reports on the curated zone as CSV and Markdown."""
     run_reports(spark, lake_root, output_dir)
@@ -83,6 +111,23 @@ def compact(spark: SparkSession, lake_root: str, new_lake_root: str) -> DataFram
     return compaction.compact(spark, lake_root, new_lake_root)
 
 
+def audit(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Count per day the readings that are missing or surplus from one zone to the next."""
+    return audit_zones(spark, lake_root).orderBy("day", "sensor_type")
+
+
+def backfill(spark: SparkSession, lake_root: str, output_dir: str, year: int, month: int) -> None:
+    """Rebuild one month's five-minute averages from the curated zone, late readings included."""
+    of_month = (F.col("year") == year) & (F.col("month") == month)
+    readings = CURATED.read(spark, lake_root).where(of_month)
+    backfill_averages(readings, SnapshotStore(spark, output_dir))
+
+
+def replay(spark: SparkSession, rules: str, lake_root: str, new_lake_root: str) -> None:
+    """Curate the raw zone anew by a rule table, into a new lake."""
+    replay_raw_zone(spark.read.parquet(rules), lake_root, new_lake_root)
+
+
 def generate(
     spark: SparkSession,
     log: MessageLog,
@@ -112,17 +157,22 @@ def submit(
 
 
 def peek(
-    spark: SparkSession, log: MessageLog, topic: str | None = None, count: int = PEEK_MESSAGES
+    spark: SparkSession,
+    log: MessageLog,
+    topic: str | None = None,
+    count: int = PEEK_MESSAGES,
+    wait_seconds: float = 0,
 ) -> DataFrame:
-    """Show a topic's first messages."""
-    return first_messages(log.read(spark, topic), count).orderBy("topic", "place")
+    """Show a topic's first messages, or the first that arrive from now on."""
+    messages = log.read_next(spark, topic, wait_seconds) if wait_seconds else log.read(spark, topic)
+    return first_messages(messages, count).orderBy("topic", "place")
 
 
 def tail(
     spark: SparkSession, log: MessageLog, topic: str | None = None, count: int = TAIL_OFFSETS
 ) -> DataFrame:
     """Show the last offsets of each partition."""
-    return last_offsets(log.read(spark, topic), count)
+    return last_offsets(log.read_end(spark, topic, count), count)
 
 
 def sensors(spark: SparkSession) -> DataFrame:
@@ -130,9 +180,11 @@ def sensors(spark: SparkSession) -> DataFrame:
     return spark.range(1).select(F.explode(F.lit(SUPPORTED_SENSORS)).alias("sensor_type"))
 
 
-def latest(spark: SparkSession, log: MessageLog, sensor: str, topic: str | None = None) -> DataFrame:
+def latest(
+    spark: SparkSession, log: MessageLog, sensor: str, topic: str | None = None
+) -> DataFrame:
     """Show a sensor type's latest reading, from the end of the topic."""
-    return lookups.latest_sent(log.read(spark, topic), [sensor])
+    return lookups.latest_sent(log.read_end(spark, topic, TAIL_OFFSETS), [sensor])
 
 
 def stats(spark: SparkSession, lake_root: str, sensor: str, days: int = DAYS.default) -> DataFrame:
@@ -147,6 +199,12 @@ def anomalies(
     return lookups.look_up_anomalies(spark, lake_root, sensor, limit)
 
 
+def sql(spark: SparkSession, lake_root: str, statement: str) -> DataFrame:
+    """Run Spark SQL on the zones of a lake."""
+    register_views(spark, lake_root)
+    return spark.sql(statement)
+
+
 def query(spark: SparkSession, name: str, data_dir: str, output_dir: str | None = None) -> None:
     """Run a named query on a data folder; write its result as Parquet, or show the first rows."""
     result = _choose(name, all_queries())(spark, data_dir)
@@ -157,8 +215,11 @@ def query(spark: SparkSession, name: str, data_dir: str, output_dir: str | None
 
 
 COMMANDS = (
-    *(ingest, stream, report, compact, generate, submit),
-    *(peek, tail, sensors, latest, stats, anomalies, query),
+    *(generate, submit),
+    *(ingest, stream, score),
+    *(audit, backfill, compact, replay),
+    *(peek, tail, sensors, latest, stats, anomalies),
+    *(report, sql, query),
 )
 
 

@@ -1,8 +1,8 @@
 """The queries stated a second time, in plain DuckDB SQL, for checking results.
 
 Each ``<name>.sql`` lies beside the code it describes and says what is computed in the most direct
-way, with no regard for scale. It reads the input tables by name; ``{{other}}`` stands for the result
-of ``other.sql``.
+way, with no regard for scale. It reads the input tables by name; ``{{other}}`` stands for the
+result of ``other.sql``.
 """
 
 import re

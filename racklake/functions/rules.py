@@ -1,7 +1,7 @@
 """The one table of sensor rules, and the checks generated from it.
 
-Curation, submission checks, lookups and the load generator all read this table, so supporting
-another sensor type takes one more line here.
+Curation, submission checks and lookups all read this table, so supporting another sensor type takes
+one more line here. Each check takes the name of the column that holds the sensor type.
 """
 
 from collections.abc import Callable
@@ -31,38 +31,35 @@ SENSOR_RULES = {
 SUPPORTED_SENSORS = list(SENSOR_RULES)
 
 
-def per_sensor(sensor: Column, pick: Callable[[SensorRule], Column | str | float | None]) -> Column:
-    """What ``pick`` makes of the sensor's rule; null for an unsupported sensor."""
-    choice = F.lit(None)
-    for name, rule in reversed(SENSOR_RULES.items()):
-        choice = F.when(sensor == name, pick(rule)).otherwise(choice)
-    return choice
+def _per_sensor(sensor: str, sql_for: Callable[[SensorRule], str]) -> Column:
+    """The expression that ``sql_for`` makes of the sensor's rule; null for unsupported sensors."""
+    cases = " ".join(f"WHEN '{name}' THEN {sql_for(rule)}" for name, rule in SENSOR_RULES.items())
+    return F.expr(f"CASE {sensor} {cases} END")
 
 
-def is_supported(sensor: Column) -> Column:
-    """Whether the text is exactly the name of a supported sensor type; never null."""
-    return F.coalesce(sensor.isin(SUPPORTED_SENSORS), F.lit(False))
+def is_supported(sensor: str) -> Column:
+    """Whether the column holds exactly the name of a supported sensor type; never null."""
+    return F.col(sensor).isin(SUPPORTED_SENSORS).eqNullSafe(True)
 
 
-def expected_unit(sensor: Column) -> Column:
+def expected_unit(sensor: str) -> Column:
     """The only unit in which the sensor may report."""
-    return per_sensor(sensor, lambda rule: rule.unit)
+    return _per_sensor(sensor, lambda rule: f"'{rule.unit}'")
 
 
-def is_plausible(sensor: Column, value: Column) -> Column:
-    """Whether the sensor can physically measure the value. NaN is never plausible."""
-    return per_sensor(sensor, lambda rule: value.between(rule.plausible_low, rule.plausible_high))
+def is_plausible(sensor: str) -> Column:
+    """Whether the sensor can physically measure the row's ``value``. NaN is never plausible."""
+    return _per_sensor(
+        sensor, lambda rule: f"value >= {rule.plausible_low} AND value <= {rule.plausible_high}"
+    )
 
 
-def beyond_limits(
-    value: Column, below: Column | float | None, above: Column | float | None
-) -> Column:
-    """Whether the value is strictly outside the limits; a null limit never applies."""
-    return F.coalesce((value < F.lit(below)) | (value > F.lit(above)), F.lit(False))
+def is_anomalous(sensor: str) -> Column:
+    """The platform's own verdict on the row's ``value``, whatever its sender claims."""
 
+    def beyond_limits(rule: SensorRule) -> str:
+        limits = {"<": rule.anomaly_below, ">": rule.anomaly_above}
+        tests = [f"value {side} {limit}" for side, limit in limits.items() if limit is not None]
+        return " OR ".join(tests) or "false"
 
-def is_anomalous(sensor: Column, value: Column) -> Column:
-    """The platform's own verdict on a value, whatever its sender claims."""
-    return per_sensor(
-        sensor, lambda rule: beyond_limits(value, rule.anomaly_below, rule.anomaly_above)
-    )
+    return _per_sensor(sensor, beyond_limits)

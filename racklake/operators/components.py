@@ -1,6 +1,6 @@
 """Connected components of many separate graphs, such as one for each site."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import count
 
 import numpy as np
@@ -8,9 +8,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from racklake.operators.groups import MAX_ROWS_PER_TASK, apply_per_group, split_by_size
+from racklake.operators.groups import MAX_ROWS_PER_TASK, Group, apply_per_group, split_by_size
 from racklake.sources.workspace import checkpointed, written
 
+_LABEL = {"node": "string", "component": "string"}
+
 
 def connected_components(
     edges: DataFrame, scope: Sequence[str], max_rows_per_task: int = MAX_ROWS_PER_TASK
@@ -21,7 +23,7 @@ def connected_components(
     few edges are labelled in one task each, all others by distributed contraction.
     """
     small, large = split_by_size(edges.select(*scope, "left", "right"), scope, max_rows_per_task)
-    labels = apply_per_group(small, scope, _label_in_task, {"node": "string", "component": "string"})
+    labels = apply_per_group(small, scope, _label_in_task, _LABEL)
     return labels if large is None else labels.unionByName(_contract(large, scope))
 
 
@@ -36,10 +38,10 @@ def least_connected(left: np.ndarray, right: np.ndarray, node_count: int) -> np.
     return root
 
 
-def _label_in_task(edges: pd.DataFrame) -> pd.DataFrame:
+def _label_in_task(edges: Group) -> Iterable[tuple]:
     numbers, nodes = pd.factorize(np.concatenate([edges["left"], edges["right"]]))
     roots = least_connected(*np.split(numbers, 2), len(nodes))
-    return pd.DataFrame({"node": nodes, "component": nodes[roots]})
+    return zip(nodes, nodes[roots])
 
 
 def _contract(edges: DataFrame, scope: Sequence[str]) -> DataFrame:

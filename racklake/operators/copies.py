@@ -12,14 +12,25 @@ from pyspark.sql import functions as F
 from racklake.schemas import ARRIVAL_ORDER, POSITION, READING_ID, SERIES
 
 
+def ranked_struct(order: Sequence[str], columns: Sequence[str]) -> Column:
+    """A struct that compares by ``order`` and carries ``columns`` along.
+
+    ``min`` or ``max`` of it picks a row for about half the work of ``min_by`` over two structs.
+    """
+    return F.struct(*order, *(name for name in columns if name not in order))
+
+
 def first_arrivals(
     readings: DataFrame, columns: Sequence[str], totals: Sequence[Column] = ()
 ) -> DataFrame:
-    """One row per reading: its identity, ``columns`` of its first copy, ``totals`` over all copies."""
-    first = F.min_by(F.struct(*columns), F.struct(*ARRIVAL_ORDER)).alias("first")
+    """One row per reading: its identity, ``columns`` of its first copy, ``totals`` over all."""
+    first = F.min(ranked_struct(ARRIVAL_ORDER, columns)).alias("first")
+    # A later join would add this check to just one of its sides, which then cannot share a shuffle.
+    identified = readings.where(" AND ".join(f"{name} IS NOT NULL" for name in READING_ID))
     # Spark sorts to aggregate structs; with the timestamp leading it rarely has to compare text.
-    grouped = readings.groupBy("event_timestamp_ms", *SERIES).agg(first, *totals)
-    return grouped.select(*READING_ID, "first.*", *grouped.columns[len(READING_ID) + 1 :])
+    grouped = identified.groupBy("event_timestamp_ms", *SERIES).agg(first, *totals)
+    kept = (F.col("first")[name].alias(name) for name in columns)
+    return grouped.select(*READING_ID, *kept, *grouped.columns[len(READING_ID) + 1 :])
 
 
 def distinct_positions(readings: DataFrame, *columns: str) -> DataFrame:

@@ -30,12 +30,9 @@ def decode(messages: DataFrame, extra_fields: Schema | None = None) -> DataFrame
     """
     fields = {**PAYLOAD, **(extra_fields or {})}
     parsed = evaluate_once(messages, "payload", parse_lenient(F.col("raw_json"), fields))
-    payload = F.col("payload")
-    return parsed.select(
-        *messages.columns,
-        *(payload[name].alias(FIELD_COLUMNS.get(name, name)) for name in fields),
-        event_time_of(payload["timestamp"]).alias("event_time"),
-    )
+    columns = (f"payload.`{name}` AS `{FIELD_COLUMNS.get(name, name)}`" for name in fields)
+    flat = parsed.selectExpr("* EXCEPT (payload)", *columns)
+    return flat.withColumn("event_time", event_time_of(F.col("event_timestamp_ms")))
 
 
 def is_complete() -> Column:
@@ -44,13 +41,12 @@ def is_complete() -> Column:
 
 
 def _reading_checks() -> dict[str, Column]:
-    sensor = F.col("sensor_type")
     return {
         "incomplete": is_complete(),
         "bad_time": F.col("event_time").isNotNull(),
-        "unknown_sensor": rules.is_supported(sensor),
-        "wrong_unit": F.col("unit") == rules.expected_unit(sensor),
-        "implausible_value": rules.is_plausible(sensor, F.col("value")),
+        "unknown_sensor": rules.is_supported("sensor_type"),
+        "wrong_unit": F.col("unit") == rules.expected_unit("sensor_type"),
+        "implausible_value": rules.is_plausible("sensor_type"),
     }
 
 
@@ -73,8 +69,7 @@ def reject_reason() -> Column:
 
 def flag_anomalies(decoded: DataFrame) -> DataFrame:
     """Add ``is_anomaly``, judged from the value alone and never from the sender's flag."""
-    verdict = rules.is_anomalous(F.col("sensor_type"), F.col("value"))
-    return decoded.withColumn("is_anomaly", verdict)
+    return decoded.withColumn("is_anomaly", rules.is_anomalous("sensor_type"))
 
 
 def complete_messages(messages: DataFrame) -> DataFrame:

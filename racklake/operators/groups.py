@@ -1,18 +1,22 @@
 """Iterative work per group: in one task where the group is known to be small enough."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 import racklake
-from racklake.schemas import Schema, ddl
+from racklake.schemas import Schema, arrow_schema, ddl
 from racklake.sources.workspace import checkpointed, written
 
 MAX_ROWS_PER_TASK = 1_000_000
 
+# The rows of one group, as an array for each column.
+Group = Mapping[str, np.ndarray]
+
 # Functions travel with their tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(racklake)
 
@@ -37,13 +41,20 @@ def split_by_size(
 def apply_per_group(
     rows: DataFrame,
     keys: Sequence[str],
-    function: Callable[[pd.DataFrame], pd.DataFrame],
+    function: Callable[[Group], Iterable[tuple]],
     result: Schema,
 ) -> DataFrame:
-    """Run a function on each group of bounded size, and put the group's keys before its result."""
-    key_types = {name: kind for name, kind in rows.select(*keys).dtypes}
+    """Run a function on each group of bounded size, and put the group's keys before its rows."""
+    schema = {**dict(rows.select(*keys).dtypes), **result}
+    types = arrow_schema(schema)
+    inputs = [name for name in rows.columns if name not in keys]
 
     def with_keys(key, group):
-        return function(group).assign(**dict(zip(key_types, key)))
-
-    return rows.groupBy(*keys).applyInPandas(with_keys, ddl({**key_types, **result}))
+        key_values = [value.as_py() for value in key]
+        found = function({name: group[name].to_numpy() for name in inputs})
+        records = [dict(zip(schema, (*key_values, *row))) for row in found]
+        return pa.Table.from_pylist(records, types)
+
+    # Adaptive execution would merge partitions by their bytes, but the cost here is per group.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(tasks, *keys).groupBy(*keys).applyInArrow(with_keys, ddl(schema))

@@ -3,19 +3,30 @@
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from racklake.sources.workspace import written
+from racklake.sources.files import Storage
+from racklake.sources.workspace import new_folder, write_table
+
+MAX_BROADCAST_BYTES = 8 << 20
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str] | Column, how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str] | Column,
+    how: str = "inner",
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """Join ``rows`` to a computed ``lookup`` of unknown size.
 
-    The lookup is written out first, for two reasons. Spark then knows its size in bytes and
-    broadcasts it only if that is below ``spark.sql.autoBroadcastJoinThreshold``, in which case
-    ``rows`` is never shuffled. Beyond that size both sides are shuffled afresh, which is the plan
-    in which adaptive execution splits hot keys; it cannot do so beside an aggregation on the same
-    keys.
+    The lookup is written out and measured. A small one is broadcast, so that ``rows`` is never
+    shuffled. Otherwise both sides are shuffled afresh, which is the plan in which adaptive
+    execution splits hot keys; it cannot do so beside an aggregation on the same keys.
     """
-    return rows.join(written(lookup), on if isinstance(on, Column) else list(on), how)
+    spark = lookup.sparkSession
+    path = new_folder(spark, "lookup")
+    stored = write_table(lookup, path)
+    is_small = Storage(spark, path).size(path) <= max_broadcast_bytes
+    other = F.broadcast(stored) if is_small else stored.hint("merge")
+    return rows.join(other, on if isinstance(on, Column) else list(on), how)

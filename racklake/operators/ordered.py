@@ -24,38 +24,48 @@ MAX_TOP_ROWS = 1_000
 Total = tuple[Callable[[Column], Column], Column]
 
 
-def with_previous(
+def in_overlapping_slices(
+    readings: DataFrame, reach_ms: Column | int, width: int = TIME_SLICE_MS
+) -> DataFrame:
+    """Add the ``slice`` of time, repeating a reading in the later slices within its reach.
+
+    A window over one slice then sees all that happened up to ``reach_ms`` before the slice's own
+    readings. ``is_repeat`` marks the rows that were added for this.
+    """
+    time = F.col("event_timestamp_ms")
+    own, last = floor_div(time, width), floor_div(time + reach_ms, width)
+    sliced = readings.withColumn("slice", F.explode(F.sequence(own, last)))
+    return sliced.withColumn("is_repeat", F.col("slice") != own)
+
+
+def filter_by_previous(
     rows: DataFrame,
     keys: Sequence[str],
     order: str,
+    keep: Column,
     columns: Sequence[str] = (),
     names: Sequence[str] = ("previous",),
     width: int = TIME_SLICE_MS,
-    descending: bool = False,
 ) -> DataFrame:
-    """``lag``: add a struct of ``order`` and ``columns`` from the rows before each row of a key.
+    """``lag`` and a filter: the rows for which ``keep`` holds, given the rows just before them.
 
-    ``names`` has one column name for each step back. ``order`` is an integer column that is
-    distinct within a key.
+    For each step back, ``names`` has the name of a new struct of ``order`` and ``columns``, to
+    which ``keep`` may refer. ``order`` is an integer column that is distinct within a key. Only the
+    rows at the edges of slices meet by key, where the first of a slice find their predecessors.
     """
-    depth = len(names)
-    direction = F.desc(order) if descending else F.asc(order)
-    in_slice = Window.partitionBy("_slice", *keys).orderBy(direction)
-    in_key = Window.partitionBy(*keys).orderBy(direction)
-
-    def lags(window) -> dict[str, Column]:
-        own = F.struct(order, *columns)
-        return {name: F.lag(own, step).over(window) for step, name in enumerate(names, start=1)}
-
-    sliced = rows.withColumn("_slice", floor_div(F.col(order), width)).withColumns(
-        {
-            **lags(in_slice),
-            "_is_head": F.lag(order, depth).over(in_slice).isNull(),
-            "_is_tail": F.lead(order, depth).over(in_slice).isNull(),
-        }
+    in_scope = Window.partitionBy("_scope", *keys).orderBy(order)
+    own = F.struct(order, *columns)
+    lags = {name: F.lag(own, step).over(in_scope) for step, name in enumerate(names, start=1)}
+    at_edge = F.col(names[-1]).isNull() | F.col("_is_tail")
+    return (
+        rows.withColumn("_scope", floor_div(F.col(order), width))
+        .withColumns({**lags, "_is_tail": F.lead(order, len(names)).over(in_scope).isNull()})
+        .where(at_edge | keep)
+        .withColumn("_scope", F.when(~at_edge, F.col("_scope")))
+        .withColumns({name: F.coalesce(name, across) for name, across in lags.items()})
+        .where(keep)
+        .drop("_scope", "_is_tail")
     )
-    heads = sliced.where("_is_head OR _is_tail").withColumns(lags(in_key)).where("_is_head")
-    return sliced.where("NOT _is_head").unionByName(heads).drop("_slice", "_is_head", "_is_tail")
 
 
 def with_running(

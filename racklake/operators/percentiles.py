@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from racklake.functions.clock import floor_div
+from racklake.operators.joins import join_lookup
+from racklake.sources.workspace import checkpointed
 
 
 def value_at_percent(value: str, rows_so_far: Column, row_count: Column, percent: int) -> Column:
@@ -18,28 +20,29 @@ def exact_percentiles(
 ) -> DataFrame:
     """Per key, ``row_count`` and the nearest-rank percentiles of an integer column, by name.
 
-    The rows are reduced to a histogram, which is cumulated in slices of ``width`` distinct values.
+    The rows are reduced to a histogram, which is cut into slices of ``width`` distinct values. The
+    slices' totals tell in which of them a rank falls, and only those are sorted.
     """
-    histogram = (
-        rows.groupBy(*keys, value)
-        .agg(F.count("*").alias("weight"))
-        .withColumn("slice", floor_div(F.col(value), width))
-    )
-    of_key = Window.partitionBy(*keys)
+    histogram = checkpointed(rows.groupBy(*keys, value).agg(F.count("*").alias("weight")))
+    histogram = histogram.withColumn("slice", floor_div(F.col(value), width))
+    of_key, below = Window.partitionBy(*keys), F.col("below")
+
+    def holds_rank(percent: Column) -> Column:
+        rank = F.greatest(floor_div(F.col("row_count") * percent + 99, 100), F.lit(1))
+        return rank.between(below + 1, below + F.col("weight"))
+
     slices = (
         histogram.groupBy(*keys, "slice")
         .agg(F.sum("weight").alias("weight"))
-        .select(
-            *keys,
-            "slice",
-            (F.sum("weight").over(of_key.orderBy("slice")) - F.col("weight")).alias("below"),
-            F.sum("weight").over(of_key).alias("row_count"),
-        )
+        .withColumn("below", F.sum("weight").over(of_key.orderBy("slice")) - F.col("weight"))
+        .withColumn("row_count", F.sum("weight").over(of_key))
+        .where(F.exists(F.lit(list(percents.values())), holds_rank))
+        .drop("weight")
     )
     in_slice = Window.partitionBy(*keys, "slice").orderBy(value)
     return (
-        histogram.join(slices, [*keys, "slice"])
-        .withColumn("so_far", F.col("below") + F.sum("weight").over(in_slice))
+        join_lookup(histogram, slices, [*keys, "slice"])
+        .withColumn("so_far", below + F.sum("weight").over(in_slice))
         .groupBy(*keys, "row_count")
         .agg(
             *(

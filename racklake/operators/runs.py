@@ -17,47 +17,55 @@ def find_runs(
 ) -> DataFrame:
     """The maximal runs of equal ``state`` in each series for which ``keep`` holds.
 
-    ``readings`` has one row per series and ``event_timestamp_ms``. A pause longer than
-    ``max_pause_ms`` ends a run too. A run has the columns ``state``, ``start_ms``, ``end_ms``,
-    ``reading_count``, ``min_value`` and ``max_value``, to which ``keep`` may refer.
+    ``readings`` has one row per series and ``event_timestamp_ms``. A reading with a null state is
+    in no run, and a pause longer than ``max_pause_ms`` ends one too. A run has the columns
+    ``state``, ``start_ms``, ``end_ms``, ``reading_count``, ``min_value`` and ``max_value``, to
+    which ``keep`` may refer.
 
     Runs are first found within slices of time. Only those that touch a slice's edge, at most two
     per slice, are then brought together by series to be joined up.
     """
-    time = F.col("event_timestamp_ms")
-    singles = readings.select(
-        *SERIES,
-        state,
-        floor_div(time, width).alias("scope"),
-        time.alias("start_ms"),
-        time.alias("end_ms"),
-        F.lit(1).alias("reading_count"),
-        F.col("value").alias("min_value"),
-        F.col("value").alias("max_value"),
-    )
+    time, at_edge = F.col("event_timestamp_ms"), F.col("at_edge")
+    keep &= F.col(state).isNotNull()
     in_scope = Window.partitionBy("scope", *SERIES).orderBy("start_ms")
     continues = F.col(state) == F.lag(state).over(in_scope)
     if max_pause_ms is not None:
         continues &= F.col("start_ms") - F.lag("end_ms").over(in_scope) <= max_pause_ms
 
-    neighbours = [function("start_ms").over(in_scope) for function in (F.lag, F.lead)]
-    singles = singles.withColumn("at_edge", neighbours[0].isNull() | neighbours[1].isNull())
-    pieces = _join_up(singles, state, continues, in_scope).where(F.col("at_edge") | keep)
-
-    # Two pieces of one slice are different runs for certain, whatever lay between them.
-    pieces = pieces.withColumns(
-        {"slice": F.col("scope"), "scope": F.when(~F.col("at_edge"), F.col("scope"))}
+    before, after = (step("start_ms").over(in_scope) for step in (F.lag, F.lead))
+    singles = (
+        readings.select(*SERIES, *dict.fromkeys([state, "value"]), time.alias("start_ms"))
+        .withColumn("scope", floor_div(F.col("start_ms"), width))
+        .repartition("scope", *SERIES)
+        .withColumn("end_ms", F.col("start_ms"))
+        .withColumns(
+            {
+                "at_edge": before.isNull() | after.isNull(),
+                "continues": continues,
+                "may_go_on": F.col(state) == F.lead(state).over(in_scope),
+                "reading_count": F.lit(1),
+                "min_value": F.col("value"),
+                "max_value": F.col("value"),
+            }
+        )
+        .where(at_edge | keep | F.col("continues") | F.col("may_go_on"))
     )
+    # Two pieces of one slice are different runs for certain, whatever lay between them.
     crosses_edge = F.col("slice") != F.lag("slice").over(in_scope)
-    runs = _join_up(pieces, state, continues & crosses_edge, in_scope)
-    return runs.where(keep).drop("scope", "at_edge")
+    pieces = (
+        _join_up(singles, state, in_scope)
+        .where(at_edge | keep)
+        .withColumns({"slice": F.col("scope"), "scope": F.when(~at_edge, F.col("scope"))})
+        .withColumn("continues", continues & crosses_edge)
+    )
+    return _join_up(pieces, state, in_scope).where(keep).drop("scope", "at_edge")
 
 
-def _join_up(pieces: DataFrame, state: str, continues: Column, in_scope: WindowSpec) -> DataFrame:
+def _join_up(pieces: DataFrame, state: str, in_scope: WindowSpec) -> DataFrame:
+    """Merge each piece that ``continues`` into the one before it."""
     so_far = in_scope.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        pieces.withColumn("begins", ~continues.eqNullSafe(True))
-        .withColumn("run", F.count_if("begins").over(so_far))
+        pieces.withColumn("run", F.count_if(~F.col("continues").eqNullSafe(True)).over(so_far))
         .groupBy("scope", *SERIES, "run", state)
         .agg(
             F.min("start_ms").alias("start_ms"),

@@ -51,7 +51,7 @@ def closed_windows(
     slide_ms: int | None = None,
     delay_ms: int = WATERMARK_DELAY_MS,
 ) -> DataFrame:
-    """Totals per key and epoch-aligned window of a stream, due once the watermark passes its end."""
+    """Totals per key and epoch-aligned window of a stream, due once the watermark closes it."""
     slide_ms = slide_ms or window_ms
     length, slide, phase = (
         f"{millis} milliseconds"

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from racklake.operators.curation import valid_readings
 from racklake.plans.intake.outbox import publish_outbox
 from racklake.plans.intake.submissions import take_in_submissions
 from racklake.plans.reports.summaries import statistics_by_sensor
@@ -13,10 +12,11 @@ from racklake.sources.topics import FolderLog, retained_log
 from racklake.sources.workspace import checkpointed, new_folder
 from racklake.sources.zones import CURATED
 from racklake.streaming.runner import Sink, run_job
+from racklake.streaming.zone_ingest import zone_sink
 
 
 def _curation_sinks(messages: DataFrame, lake_root: str) -> list[Sink]:
-    return [Sink(CURATED.name, CURATED.stream_writer(valid_readings(messages), lake_root))]
+    return [zone_sink(CURATED, messages, lake_root)]
 
 
 def run_platform(spark: SparkSession, data_dir: str, root: str) -> DataFrame:

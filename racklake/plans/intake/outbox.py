@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from racklake.operators.columns import union_all
-from racklake.operators.curation import FIELD_COLUMNS, decode
+from racklake.operators.curation import FIELD_COLUMNS, complete_messages, decode
 from racklake.operators.encoding import as_outgoing, with_payload_fields
+from racklake.operators.joins import join_lookup
 from racklake.operators.ordered import ID_SLICE, top_per_group, with_running
 from racklake.schemas import PAYLOAD, POSITION
-from racklake.sources.tables import read_messages, read_table
+from racklake.sources.tables import read_messages, read_payloads, read_table
 from racklake.sources.topics import FolderLog, MessageLog
 from racklake.sources.workspace import new_folder
 
@@ -109,6 +110,24 @@ def reconcile_deliveries(outbox: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
+def already_in_topic(outbox: DataFrame, messages: DataFrame) -> DataFrame:
+    """The unacknowledged sends whose reading the topic holds, with its copies there.
+
+    A send can fail after the broker has stored it; sending it again would count it twice.
+    """
+    content = ["topic", *PAYLOAD]
+    copies = (
+        complete_messages(messages)
+        .withColumnsRenamed({column: field for field, column in FIELD_COLUMNS.items()})
+        .groupBy(*content)
+        .agg(F.count("*").alias("copy_count"), F.min("ingestion_time").alias("first_arrival"))
+    )
+    unsent = _with_payload_names(outbox).where(F.col("send_state").isin(PENDING, FAILED))
+    return join_lookup(unsent, copies, content).select(
+        "send_id", "run_id", "send_state", "copy_count", "first_arrival"
+    )
+
+
 def publish_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the queued readings to a folder log, and return the stored messages."""
     log = FolderLog(new_folder(spark, "topic"))
@@ -128,3 +147,9 @@ def delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each acknowledged reading is intact, damaged or lost in the topic."""
     outbox = read_table(spark, data_dir, "producer_outbox")
     return reconcile_deliveries(outbox, read_messages(spark, data_dir))
+
+
+def redundant_resends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pending and failed sends that did reach the topic, so that a retry would repeat them."""
+    outbox = read_table(spark, data_dir, "producer_outbox")
+    return already_in_topic(outbox, read_payloads(spark, data_dir))

@@ -1,5 +1,7 @@
 """Checking posted readings, and publishing those that pass."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,24 +37,50 @@ def _submitted_number(token: Column) -> Column:
     )
 
 
+def _missing_fields() -> Column:
+    return F.array_except(F.lit(sorted(REQUIRED_FIELDS)), "keys")
+
+
 def _checks() -> dict[str, Column]:
     body, keys, sensor = F.col("tokens"), F.col("keys"), F.col("sensor")
     media_type = strip_space(F.substring_index("content_type", ";", 1))
     return {
         "content_type": media_type.rlike(_JSON_MEDIA_TYPE),
         "body": body.isNotNull(),
-        "required": F.size(F.array_except(F.lit(REQUIRED_FIELDS), keys)) == 0,
+        "required": F.size(_missing_fields()) == 0,
         "sensor_text": sensor.isNotNull(),
-        "sensor": rules.is_supported(sensor),
+        "sensor": rules.is_supported("sensor"),
         "numeric": F.col("value").isNotNull(),
-        "range": rules.is_plausible(sensor, F.col("value")),
+        "range": rules.is_plausible("sensor"),
         "source": F.col("source") != "",
         "unit": ~F.array_contains(keys, "unit")
-        | (token_string(body["unit"]) == rules.expected_unit(sensor)),
+        | (token_string(body["unit"]) == rules.expected_unit("sensor")),
         "timestamp": ~F.array_contains(keys, "timestamp") | F.col("timestamp").isNotNull(),
     }
 
 
+def _explanations() -> dict[str, Column | str]:
+    """What to tell the sender about each failed check."""
+    sensor = F.col("sensor")
+    return {
+        "content_type": "The content type must be JSON.",
+        "body": "The body must be exactly one JSON object.",
+        "required": F.format_string("The body lacks %s.", F.array_join(_missing_fields(), ", ")),
+        "sensor_text": "The sensor must be given as text.",
+        "sensor": F.format_string("The sensor type '%s' is not supported.", sensor),
+        "numeric": "The value must be a number.",
+        "range": F.format_string("No %s sensor can measure %s.", sensor, "value"),
+        "source": "The source must be text that is not blank.",
+        "unit": F.format_string("The unit of %s is '%s'.", sensor, rules.expected_unit("sensor")),
+        "timestamp": "The timestamp must be a whole number of epoch milliseconds.",
+    }
+
+
+def _for_failed_check(choices: Mapping[str, Column | str]) -> Column:
+    failed = F.col("failed_check")
+    return F.coalesce(*(F.when(failed == check, choice) for check, choice in choices.items()))
+
+
 def check_submissions(submissions: DataFrame) -> DataFrame:
     """Each submission's verdict, by its first failing check, beside the fields read from it."""
     body, failed = F.col("tokens"), F.col("failed_check")
@@ -63,9 +91,7 @@ def check_submissions(submissions: DataFrame) -> DataFrame:
         strip_space(token_string(body["source"])).alias("source"),
         parse_integer(body["timestamp"]).alias("timestamp"),
     )
-    content_error = F.coalesce(
-        *(F.when(failed == check, code) for check, code in CONTENT_ERRORS.items())
-    )
+    content_error = _for_failed_check(CONTENT_ERRORS)
     tokens = strict_tokens(F.col("body"), REQUIRED_FIELDS + OPTIONAL_FIELDS)
     return (
         evaluate_once(submissions, "tokens", tokens)
@@ -77,9 +103,10 @@ def check_submissions(submissions: DataFrame) -> DataFrame:
                 .when(content_error.isNull(), BAD_REQUEST)
                 .otherwise(UNPROCESSABLE),
                 "code": F.when(failed.isNotNull(), F.coalesce(content_error, F.lit("bad_request"))),
+                "message": _for_failed_check(_explanations()),
             }
         )
-        .select(*VERDICT, "received_at", "sensor", "value", "source", "timestamp")
+        .select(*VERDICT, "message", "received_at", "sensor", "value", "source", "timestamp")
     )
 
 
@@ -88,15 +115,14 @@ def accepted_events(checked: DataFrame) -> DataFrame:
 
     The flag judges the value as it was submitted; curation later judges the rounded one anew.
     """
-    sensor, value = F.col("sensor"), F.col("value")
     return checked.where(F.col("status") == CREATED).select(
         "submission_id",
         "sensor",
-        round_to_hundredth(value).alias("value"),
-        rules.expected_unit(sensor).alias("unit"),
+        round_to_hundredth(F.col("value")).alias("value"),
+        rules.expected_unit("sensor").alias("unit"),
         F.coalesce("timestamp", F.unix_millis("received_at")).alias("timestamp"),
         "source",
-        rules.is_anomalous(sensor, value).alias("anomaly"),
+        rules.is_anomalous("sensor").alias("anomaly"),
     )
 
 
@@ -105,7 +131,7 @@ def take_in_submissions(
 ) -> DataFrame:
     """Publish the accepted submissions and return their messages; append the rest to a folder."""
     checked = checkpointed(check_submissions(submissions))
-    rejected = checked.where(F.col("status") != CREATED).select(*VERDICT, "received_at")
+    rejected = checked.where(F.col("status") != CREATED).select(*VERDICT, "message", "received_at")
     rejected.write.parquet(rejects_dir, mode="append")
     events = accepted_events(checked).withColumn("topic", F.lit(topic))
     return log.publish(as_outgoing(events, order="submission_id"))

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from racklake.operators.arrivals import arrival_days, arrived_on
@@ -10,10 +10,10 @@ from racklake.operators.columns import union_all
 from racklake.operators.curation import valid_readings
 from racklake.operators.windows import add_summaries, window_averages
 from racklake.schemas import WINDOW_AVERAGE
-from racklake.sources.snapshots import Draft, Snapshot, SnapshotStore
-from racklake.sources.tables import read_messages
+from racklake.sources.snapshots import Draft, Snapshot, SnapshotStore, folder_of_file
+from racklake.sources.tables import literal_table, read_messages
 from racklake.sources.workspace import new_folder
-from racklake.sources.zones import CONSUMPTION, CURATED, RAW, ZONES
+from racklake.sources.zones import CONSUMPTION, CURATED, RAW, ZONES, Zone
 
 
 def _write_raw(draft: Draft, messages: DataFrame) -> None:
@@ -31,30 +31,51 @@ def load_day(store: SnapshotStore, messages: DataFrame, day: date) -> Snapshot:
     def change(draft: Draft) -> None:
         arrived = arrived_on(messages, day)
         _write_raw(draft, arrived)
-        readings = draft.append(CURATED.table, CURATED.with_folders(valid_readings(arrived)))
+        added = draft.append(CURATED.table, CURATED.with_folders(valid_readings(arrived)))
+        readings = store.read_folders(CURATED.table, [added])
         averages = CONSUMPTION.with_folders(window_averages(readings))
         draft.upsert(CONSUMPTION.table, averages, _revise_averages)
 
     return store.apply_once(change, day.isoformat())
 
 
+def _rows_by_version(store: SnapshotStore, snapshots: list[Snapshot], zone: Zone) -> DataFrame:
+    """A zone's ``rows`` per folder and version. A folder that versions share is counted once."""
+    first, last = {}, {}
+    for snapshot in snapshots:
+        for folder in snapshot.folders(zone.table):
+            first.setdefault(folder, snapshot.version)
+            last[folder] = snapshot.version
+    lifetimes = literal_table(
+        store.spark,
+        {"folder": "string", "first": "int", "last": "int"},
+        [(folder, first[folder], last[folder]) for folder in first],
+    )
+    return (
+        store.read_folders(zone.table, {folder.partition("/")[0] for folder in first})
+        .groupBy("_metadata.file_path")
+        .agg(F.count("*").alias("rows"), F.sum(zone.readings_per_row()).alias("readings"))
+        .join(lifetimes, folder_of_file(F.col("file_path")) == F.col("folder"))
+        .withColumn("version", F.explode(F.sequence("first", "last")))
+        .select("version", F.lit(zone.name).alias("zone"), "rows", "readings")
+    )
+
+
 def describe_versions(store: SnapshotStore) -> DataFrame:
     """What a reader of each version finds in the three zones, counted from the files."""
-    # The empty version 0 gives the result its columns when nothing has been loaded yet.
     snapshots = [store.snapshot(version) for version in range(store.latest_version() + 1)]
-    rows = union_all(
-        snapshot.read(zone.table).select(
-            F.lit(snapshot.version).alias("version"),
-            F.lit(snapshot.label).cast("date").alias("through_day"),
-            F.lit(zone.name).alias("zone"),
-            (F.col("observation_count") if zone is CONSUMPTION else F.lit(0)).alias("averaged"),
+    label = F.lit([snapshot.label for snapshot in snapshots])[F.col("version")]
+
+    def total(column: str, zone: Zone) -> Column:
+        return F.sum(F.when(F.col("zone") == zone.name, F.col(column)).otherwise(0))
+
+    return (
+        union_all(_rows_by_version(store, snapshots, zone) for zone in ZONES)
+        .groupBy("version", label.cast("date").alias("through_day"))
+        .agg(
+            *(total("rows", zone).alias(f"{zone.name}_rows") for zone in ZONES),
+            total("readings", CONSUMPTION).alias("averaged_readings"),
         )
-        for snapshot in snapshots
-        for zone in ZONES
-    )
-    return rows.groupBy("version", "through_day").agg(
-        *(F.count_if(F.col("zone") == zone.name).alias(f"{zone.name}_rows") for zone in ZONES),
-        F.sum("averaged").alias("averaged_readings"),
     )
 
 

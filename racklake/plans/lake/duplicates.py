@@ -30,11 +30,14 @@ def insert_unknown_readings(draft: Draft, readings: DataFrame) -> None:
     """Append the first arrival of each reading that the table lacks; stored rows never change.
 
     All copies of a reading fall in one partition, so only the partitions of the new rows are read.
+    They are first narrowed to the readings that came again, which for a small batch needs no
+    shuffle of the stored rows.
     """
     content = [name for name in TABLES["curated_history"] if name not in READING_ID]
     arrivals = first_arrivals(readings, content).withColumn("day", utc_date("event_time"))
     stored, arrivals = draft.read_touched(UNIQUE_READINGS, arrivals)
-    draft.append(UNIQUE_READINGS, arrivals.join(stored, READING_ID, "anti"))
+    known = stored.select(*READING_ID).join(arrivals, READING_ID, "semi")
+    draft.append(UNIQUE_READINGS, arrivals.join(known, READING_ID, "anti"))
 
 
 def merge_readings(store: SnapshotStore, readings: DataFrame) -> Snapshot:

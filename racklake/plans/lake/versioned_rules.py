@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from racklake.functions.rules import beyond_limits
 from racklake.operators.curation import complete_messages
 from racklake.operators.joins import join_lookup
 from racklake.schemas import MESSAGE, POSITION, SERIES
@@ -33,7 +32,7 @@ def apply_rules(readings: DataFrame, rules: DataFrame) -> DataFrame:
         & ~F.isnan(value)
         & value.between(rule["plausible_low"], rule["plausible_high"])
     )
-    is_anomalous = beyond_limits(value, rule["anomaly_below"], rule["anomaly_above"])
+    is_anomalous = (value < rule["anomaly_below"]) | (value > rule["anomaly_above"])
     status = F.when(is_plausible, _status(is_anomalous)).when(rule.isNotNull(), "implausible")
     return (
         join_lookup(readings, periods.select(F.struct("*").alias("rule")), in_force, "left")

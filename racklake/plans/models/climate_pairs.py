@@ -67,6 +67,7 @@ def score_pairs(pairs: DataFrame, model_dir: str) -> DataFrame:
 def _learn_usual_climate(pairs: DataFrame, model_dir: str) -> None:
     """Store each source's mean climate, overall and ``by_hour`` of the day."""
     hours = F.sum("hours")
+    overall = {name: F.sum(F.col(name) * F.col("hours")) / hours for name in _SENSORS}
     by_hour = F.map_from_entries(F.collect_list(F.struct("hour_of_day", F.struct(*_SENSORS))))
     usual = (
         pairs.groupBy("sensor_source", utc_hour("hour_start").alias("hour_of_day"))
@@ -74,7 +75,7 @@ def _learn_usual_climate(pairs: DataFrame, model_dir: str) -> None:
         .groupBy("sensor_source")
         .agg(
             hours.alias("hours"),
-            *((F.sum(F.col(name) * F.col("hours")) / hours).alias(f"usual_{name}") for name in _SENSORS),
+            *(mean.alias(f"usual_{name}") for name, mean in overall.items()),
             by_hour.alias("by_hour"),
         )
         .where(F.col("hours") >= MIN_TRAINING_HOURS)
@@ -105,7 +106,8 @@ def train_virtual_sensor(pairs: DataFrame, model_dir: str) -> None:
     _learn_usual_climate(pairs, model_dir)
     departure = clipped(F.col("humidity") - F.col("usual_humidity"), -12.0, 12.0)
     examples = _with_usual_climate(pairs, model_dir)
-    linear.train(LinearRegression(regParam=1e-3), examples, _humidity_features(), departure, model_dir)
+    estimator = LinearRegression(regParam=1e-3)
+    linear.train(estimator, examples, _humidity_features(), departure, model_dir)
 
 
 def estimate_humidity(hours: DataFrame, model_dir: str) -> DataFrame:

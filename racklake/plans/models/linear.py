@@ -11,7 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from racklake.operators.arrivals import midnight_before_latest
+from racklake.schemas import ddl
 from racklake.sources.files import join_path
+from racklake.sources.tables import literal_table
 from racklake.sources.workspace import checkpointed
 
 HOLDOUT_DAYS = 2
@@ -19,6 +21,7 @@ HOLDOUT_DAYS = 2
 Features = Mapping[str, Column]
 
 _INTERCEPT = "(intercept)"
+_WEIGHT = {"feature": "string", "weight": "double"}
 
 
 def holdout_start(readings: DataFrame) -> Column:
@@ -42,14 +45,13 @@ def train(
         assembler = VectorAssembler(inputCols=list(features), outputCol="features")
         model = estimator.fit(assembler.transform(examples))
         weights = dict(zip(weights, [model.intercept, *model.coefficients.toArray().tolist()]))
-    table = F.map_from_arrays(F.lit(list(weights)), F.lit(list(weights.values())))
-    one_row = rows.sparkSession.range(1, numPartitions=1)
-    one_row.select(F.explode(table).alias("feature", "weight")).write.parquet(_weights(model_dir))
+    table = literal_table(rows.sparkSession, _WEIGHT, list(weights.items()))
+    table.hint("rebalance").write.parquet(_weights(model_dir))
 
 
 def predict(spark: SparkSession, features: Features, model_dir: str) -> Column:
     """The stored model's weighted sum of the features."""
-    stored = spark.read.schema("feature string, weight double").parquet(_weights(model_dir))
+    stored = spark.read.schema(ddl(_WEIGHT)).parquet(_weights(model_dir))
     weights = dict(stored.collect())
     terms = (F.zeroifnull(value.cast("double")) * weights[name] for name, value in features.items())
     return sum(terms, F.lit(weights[_INTERCEPT]))

@@ -130,7 +130,8 @@ def warn(cases: DataFrame, model_dir: str) -> DataFrame:
 
 def _split_history(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     history = read_history(spark, data_dir)
-    cases, is_past = checkpointed(hourly_cases(history)), F.col("hour_start") < linear.holdout_start(history)
+    cases = checkpointed(hourly_cases(history))
+    is_past = F.col("hour_start") < linear.holdout_start(history)
     return cases.where(is_past), cases.where(~is_past)
 
 

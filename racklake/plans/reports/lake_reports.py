@@ -1,8 +1,6 @@
 """The report job on the curated zone, with a measurement of what its folder layout saves."""
 
-import io
 import time
-from contextlib import redirect_stdout
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +9,7 @@ from racklake.operators.columns import union_all
 from racklake.plans.reports.summaries import daily_evolution, statistics_by_sensor, worst_hours
 from racklake.sources.files import Storage, join_path
 from racklake.sources.report_files import Report, deliver_reports
-from racklake.sources.tables import read_history
+from racklake.sources.tables import literal_table, read_history
 from racklake.sources.workspace import new_folder
 from racklake.sources.zones import CURATED
 
@@ -19,6 +17,12 @@ EXPLANATION_FILE = "partition_pruning_explain.txt"
 TIMING_COLUMNS = ("unfiltered_seconds", "filtered_seconds", "speedup_factor")
 
 _MONTH_FOLDER = ("sensor_type", "year", "month")
+_MEASUREMENT = {
+    "filter_description": "string",
+    **dict.fromkeys(TIMING_COLUMNS, "double"),
+    "unfiltered_count": "bigint",
+    "filtered_count": "bigint",
+}
 
 
 def _timed_count(rows: DataFrame) -> tuple[int, float]:
@@ -41,28 +45,24 @@ def measure_pruning(zone: DataFrame, output_dir: str) -> DataFrame:
     (all_rows, all_seconds), (month_rows, month_seconds) = (
         _timed_count(rows) if choice else (0, 0.0) for rows in (zone, month)
     )
-    with redirect_stdout(io.StringIO()) as plan:
-        month.groupBy().count().explain(extended=True)
-    Storage(spark, output_dir).write_text(join_path(output_dir, EXPLANATION_FILE), plan.getvalue())
+    (plan,) = spark.sql("EXPLAIN EXTENDED SELECT count(*) FROM {month}", month=month).first()
+    Storage(spark, output_dir).write_text(join_path(output_dir, EXPLANATION_FILE), plan)
 
     description = ", ".join(f"{name}={value}" for name, value in choice.items()) or "no-data"
-    timings = all_seconds, month_seconds, all_seconds / month_seconds if month_seconds else 0.0
-    return spark.range(1, numPartitions=1).select(
-        F.lit(description).alias("filter_description"),
-        *(F.lit(seconds).alias(name) for name, seconds in zip(TIMING_COLUMNS, timings)),
-        F.lit(all_rows).cast("bigint").alias("unfiltered_count"),
-        F.lit(month_rows).cast("bigint").alias("filtered_count"),
-    )
+    speedup = all_seconds / month_seconds if month_seconds else 0.0
+    measured = (description, all_seconds, month_seconds, speedup, all_rows, month_rows)
+    return literal_table(spark, _MEASUREMENT, [measured])
 
 
 def run_reports(spark: SparkSession, lake_root: str, output_dir: str) -> list[Report]:
     """Deliver the four reports on a lake's curated zone; a missing zone is an error."""
     zone = CURATED.read(spark, lake_root)
+    pruning = measure_pruning(zone, output_dir)
     reports = [
         Report.of("top_anomaly_hours", "Top 5 anomaly hours", worst_hours(zone)),
         Report.of("sensor_statistics", "Sensor statistics", statistics_by_sensor(zone)),
         Report.of("temperature_daily_evolution", "Temperature by day", daily_evolution(zone)),
-        Report.of("partition_pruning_report", "Partition pruning", measure_pruning(zone, output_dir)),
+        Report.of("partition_pruning_report", "Partition pruning", pruning),
     ]
     deliver_reports(spark, reports, output_dir)
     return reports

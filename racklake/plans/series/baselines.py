@@ -1,11 +1,10 @@
 """A series' normal level and spread, found by discarding its outliers again and again."""
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from racklake.operators.groups import MAX_ROWS_PER_TASK, apply_per_group, split_by_size
+from racklake.operators.groups import MAX_ROWS_PER_TASK, Group, apply_per_group, split_by_size
 from racklake.schemas import SERIES
 from racklake.sources.tables import read_history
 from racklake.sources.workspace import written
@@ -34,8 +33,8 @@ def clip_outliers(readings: DataFrame, max_rows_per_task: int = MAX_ROWS_PER_TAS
     return baselines if large is None else baselines.unionByName(_clip_distributed(large))
 
 
-def _clip_in_task(histogram: pd.DataFrame) -> pd.DataFrame:
-    values, weights = histogram["value"].to_numpy(), histogram["weight"].to_numpy()
+def _clip_in_task(histogram: Group) -> list[tuple]:
+    values, weights = histogram["value"], histogram["weight"]
     total = weights.sum()
     for passes in range(MAX_PASSES + 1):
         kept = weights.sum()
@@ -48,7 +47,7 @@ def _clip_in_task(histogram: pd.DataFrame) -> pd.DataFrame:
         if stays.all():
             break
         values, weights = values[stays], weights[stays]
-    return pd.DataFrame([(kept, total - kept, passes, mean, spread)], columns=list(_BASELINE))
+    return [(kept, total - kept, passes, mean, spread)]
 
 
 def _clip_distributed(histogram: DataFrame) -> DataFrame:
@@ -76,7 +75,8 @@ def _clip_distributed(histogram: DataFrame) -> DataFrame:
     for _ in range(MAX_PASSES + 1):
         state = written(
             histogram.join(state, SERIES)
-            .where(value.between(F.col("low"), F.col("high")) & (is_level | (F.abs(offset) <= reach)))
+            .where(value.between(F.col("low"), F.col("high")))
+            .where(is_level | (F.abs(offset) <= reach))
             .groupBy(*SERIES, "total")
             .agg(
                 kept.alias("kept_count"),

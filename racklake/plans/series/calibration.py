@@ -8,6 +8,8 @@ gradients solve that by applying the excess again and again, so no pairs of rack
 Biases are only determined within a group of racks that share hours, where they are set to sum to 0.
 """
 
+from collections.abc import Iterable
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 
 from racklake.functions.text import site_of
 from racklake.operators.components import connected_components, least_connected
-from racklake.operators.groups import MAX_ROWS_PER_TASK, apply_per_group, split_by_size
+from racklake.operators.groups import MAX_ROWS_PER_TASK, Group, apply_per_group, split_by_size
 from racklake.operators.joins import join_lookup
 from racklake.operators.means import hourly_means
 from racklake.schemas import SERIES
@@ -49,7 +51,7 @@ def estimate_biases(readings: DataFrame, max_rows_per_task: int = MAX_ROWS_PER_T
     return biases.select(*SERIES, "site", "hour_count", "group_size", "bias")
 
 
-def _solve_in_task(means: pd.DataFrame) -> pd.DataFrame:
+def _solve_in_task(means: Group) -> Iterable[tuple]:
     rack, sources = pd.factorize(means["sensor_source"])
     hour, hours = pd.factorize(means["hour_start"])
     group = least_connected(rack, hour + len(sources), len(sources) + len(hours))[: len(sources)]
@@ -62,7 +64,7 @@ def _solve_in_task(means: pd.DataFrame) -> pd.DataFrame:
         return np.bincount(rack, centred(values, hour))
 
     bias = np.zeros(len(sources))
-    residual = centred(excess(means["mean"].to_numpy()), group)
+    residual = centred(excess(means["mean"]), group)
     direction = residual / hour_count
     error = residual @ direction
     target = max(error, 1.0) * CONVERGED_SHARE
@@ -72,8 +74,7 @@ def _solve_in_task(means: pd.DataFrame) -> pd.DataFrame:
         bias, residual = bias + step * direction, residual - step * effect
         error, last_error = residual @ (residual / hour_count), error
         direction = residual / hour_count + error / last_error * direction
-    columns = sources, hour_count, np.bincount(group)[group], centred(bias, group)
-    return pd.DataFrame(dict(zip(_OFFSET, columns)))
+    return zip(sources, hour_count, np.bincount(group)[group], centred(bias, group))
 
 
 def _centred(rows: DataFrame, column: str, within: list[str]) -> DataFrame:

@@ -16,7 +16,8 @@ SUSTAINED_MS = 2 * HOUR_MS
 
 
 def _episodes_of(unique: DataFrame) -> DataFrame:
-    runs = find_runs(unique, "is_anomaly", keep=F.col("is_anomaly"), max_pause_ms=MAX_PAUSE_MS)
+    marked = unique.withColumn("is_anomaly", F.when(F.col("is_anomaly"), True))
+    runs = find_runs(marked, "is_anomaly", keep=F.lit(True), max_pause_ms=MAX_PAUSE_MS)
     is_sustained = F.col("end_ms") - F.col("start_ms") >= SUSTAINED_MS
     return runs.drop("is_anomaly").withColumn("is_sustained", is_sustained)
 
@@ -33,7 +34,8 @@ def with_quality_status(readings: DataFrame) -> DataFrame:
     """
     columns = [*POSITION, *READING_ID, "value"]
     has_copies = (F.count("*") > 1).alias("has_copies")
-    unique = checkpointed(first_arrivals(readings, [*POSITION, "value", "is_anomaly"], [has_copies]))
+    content = [*POSITION, "value", "is_anomaly"]
+    unique = checkpointed(first_arrivals(readings, content, [has_copies]))
 
     # Listed by the hour, a series has at most two sustained episodes for a reading to be held to.
     time = F.col("event_timestamp_ms")

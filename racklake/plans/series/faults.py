@@ -7,7 +7,7 @@ from racklake.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS, floor_div
 from racklake.functions.stats import merge_moments, moments, sample_stddev
 from racklake.operators.columns import evaluate_once
 from racklake.operators.copies import first_arrivals
-from racklake.operators.ordered import TIME_SLICE_MS, with_previous
+from racklake.operators.ordered import TIME_SLICE_MS
 from racklake.operators.percentiles import value_at_percent
 from racklake.operators.runs import find_runs
 from racklake.schemas import READING_ID, SERIES
@@ -25,26 +25,44 @@ BASELINE_MIN_READINGS = 12
 OUTLIER_Z = 4.0
 
 
-def find_gaps(readings: DataFrame) -> DataFrame:
-    """Pauses longer than five minutes and than three times their series' median interval.
+def _count_intervals(readings: DataFrame) -> DataFrame:
+    """The ``count`` of each series' intervals by length, ``gap_ms``; long ones keep ``end_ms``.
 
-    What meets in one task per series is bounded by the calendar, not by the reporting rate: short
-    intervals are counted by length, and of long ones at most 288 fit in a day.
+    The rows of a series are bounded by the calendar, not by its reporting rate: short intervals
+    are counted within slices of time, and of long ones at most 288 fit in a day. A slice's first
+    and last reading keep their times too, which gives the intervals between slices.
     """
-    gap = F.col("gap_ms")
-    intervals = (
-        with_previous(readings.select(*READING_ID).distinct(), SERIES, "event_timestamp_ms")
-        .withColumn("gap_ms", F.col("event_timestamp_ms") - F.col("previous.event_timestamp_ms"))
-        .where(gap.isNotNull())
-        .withColumn("end_ms", F.when(gap > GAP_MIN_MS, F.col("event_timestamp_ms")))
-        .groupBy(*SERIES, "gap_ms", "end_ms")
+    time, gap, end = F.col("event_timestamp_ms"), F.col("gap_ms"), F.col("end_ms")
+    in_slice = Window.partitionBy("slice", *SERIES).orderBy(time)
+    in_series = Window.partitionBy(*SERIES).orderBy(end)
+    return (
+        readings.select(*READING_ID)
+        .distinct()
+        .withColumn("slice", floor_div(time, TIME_SLICE_MS))
+        .withColumns(
+            {
+                "gap_ms": time - F.lag(time).over(in_slice),
+                "is_last": F.lead(time).over(in_slice).isNull(),
+            }
+        )
+        .withColumn("end_ms", F.when(gap.isNull() | F.col("is_last") | (gap > GAP_MIN_MS), time))
+        .groupBy("slice", *SERIES, "gap_ms", "end_ms")
         .count()
+        .withColumn("gap_ms", F.coalesce(gap, end - F.lag(end).over(in_series)))
+        .where(gap.isNotNull())
     )
-    series = Window.partitionBy(*SERIES)
+
+
+def find_gaps(readings: DataFrame) -> DataFrame:
+    """Pauses longer than five minutes and than three times their series' median interval."""
+    gap = F.col("gap_ms")
+    by_length = Window.partitionBy(*SERIES).orderBy(gap)
+    series = by_length.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    count = F.sum("count")
     median = value_at_percent("gap_ms", F.col("so_far"), F.col("intervals"), 50)
     return (
-        intervals.withColumn("so_far", F.sum("count").over(series.orderBy("gap_ms")))
-        .withColumn("intervals", F.sum("count").over(series))
+        _count_intervals(readings)
+        .withColumns({"so_far": count.over(by_length), "intervals": count.over(series)})
         .withColumn("usual_ms", median.over(series))
         .where(F.col("intervals") >= GAP_MIN_INTERVALS)
         .where((gap > GAP_MIN_MS) & (gap > F.col("usual_ms") * GAP_FACTOR))

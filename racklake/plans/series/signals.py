@@ -5,12 +5,12 @@ Of the copies of a reading, only the first to arrive counts.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from racklake.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS, date_of_millis, floor_div
+from racklake.functions.clock import HOUR_MS, MINUTE_MS, date_of_millis, floor_div
 from racklake.operators.copies import first_arrivals
-from racklake.operators.ordered import TIME_SLICE_MS, with_previous
+from racklake.operators.ordered import TIME_SLICE_MS, in_overlapping_slices
 from racklake.schemas import READING_ID, SERIES
 from racklake.sources.tables import read_history
 
@@ -23,18 +23,28 @@ HALF_LIFE_MS = HOUR_MS
 _HALF_LIVES_TO_ZERO = 1_075
 
 
+def _in_slice() -> WindowSpec:
+    return Window.partitionBy("slice", *SERIES).orderBy("event_timestamp_ms")
+
+
 def resample(readings: DataFrame, grid_ms: int = GRID_MS, max_gap_ms: int = FRESH_MS) -> DataFrame:
     """Each series on a regular grid, interpolated across gaps of up to ``max_gap_ms``."""
-    time, before = F.col("event_timestamp_ms"), F.col("previous.event_timestamp_ms")
+    time, before = F.col("event_timestamp_ms"), F.col("earlier_ms")
     since = F.when(time - before <= max_gap_ms, before).otherwise(time - 1)
     first_step, last_step = floor_div(since, grid_ms) + 1, floor_div(time, grid_ms)
-    steps = F.when(first_step <= last_step, F.sequence(first_step, last_step))
 
-    at, value, earlier_value = F.col("step") * grid_ms, F.col("value"), F.col("previous.value")
+    at, value, earlier_value = F.col("step") * grid_ms, F.col("value"), F.col("earlier_value")
     on_line = earlier_value + (value - earlier_value) * (at - before) / (time - before)
     return (
-        with_previous(first_arrivals(readings, ["value"]), SERIES, "event_timestamp_ms", ["value"])
-        .withColumn("step", F.explode(steps))
+        in_overlapping_slices(first_arrivals(readings, ["value"]), max_gap_ms)
+        .withColumns(
+            {
+                "earlier_ms": F.lag(time).over(_in_slice()),
+                "earlier_value": F.lag(value).over(_in_slice()),
+            }
+        )
+        .where(~F.col("is_repeat") & (first_step <= last_step))
+        .withColumn("step", F.explode(F.sequence(first_step, last_step)))
         .select(
             *SERIES,
             F.timestamp_millis(at).alias("grid_time"),
@@ -58,7 +68,7 @@ def smooth(readings: DataFrame, half_life_ms: int = HALF_LIFE_MS) -> DataFrame:
         return F.pow(0.5, elapsed_ms / half_life_ms)
 
     slice_start = F.col("slice") * width
-    in_slice = Window.partitionBy("slice", *SERIES).orderBy(time)
+    in_slice = _in_slice()
     so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     # The level trails the value by each earlier step of the series, faded since that step began.
     step = (F.lag(value).over(in_slice) - value) * weight(slice_start - F.lag(time).over(in_slice))
@@ -92,24 +102,24 @@ def smooth(readings: DataFrame, half_life_ms: int = HALF_LIFE_MS) -> DataFrame:
         .select("slice", *SERIES, inherited.alias("inherited"))
     )
     level = value + (F.col("trail") + F.col("inherited")) * weight(time - slice_start)
-    return local.join(slices, ["slice", *SERIES]).select(*READING_ID, "value", level.alias("level"))
+    corrected = local.join(slices, ["slice", *SERIES], "left")
+    return corrected.select(*READING_ID, "value", level.alias("level"))
 
 
 def daily_exposure(readings: DataFrame, hold_ms: int = FRESH_MS) -> DataFrame:
     """Per series and UTC day, the time observed, the time out of limits, and the mean over time.
 
-    A reading holds until the next one, but no longer than ``hold_ms``.
+    A reading holds until the next one, but no longer than ``hold_ms``. Each slice of time accounts
+    for the part that falls within it, and no slice crosses midnight.
     """
-    unique = first_arrivals(readings, ["value", "is_anomaly"])
-    start = F.col("event_timestamp_ms")
-    end = F.least(start + hold_ms, "next.event_timestamp_ms")
-    days = F.sequence(floor_div(start, DAY_MS), floor_div(end - 1, DAY_MS))
-    day_start, held = F.col("day_number") * DAY_MS, F.col("held_ms")
+    time, held = F.col("event_timestamp_ms"), F.col("held_ms")
+    slice_start = F.col("slice") * TIME_SLICE_MS
+    end = F.least(time + hold_ms, F.lead(time).over(_in_slice()), slice_start + TIME_SLICE_MS)
     return (
-        with_previous(unique, SERIES, "event_timestamp_ms", names=["next"], descending=True)
-        .withColumn("day_number", F.explode(days))
-        .withColumn("held_ms", F.least(end, day_start + DAY_MS) - F.greatest(start, day_start))
-        .groupBy(*SERIES, date_of_millis(day_start).alias("day"))
+        in_overlapping_slices(first_arrivals(readings, ["value", "is_anomaly"]), hold_ms)
+        .withColumn("held_ms", end - F.greatest(time, slice_start))
+        .where(held > 0)
+        .groupBy(*SERIES, date_of_millis(slice_start).alias("day"))
         .agg(
             F.sum(held).alias("covered_ms"),
             F.sum(F.when(F.col("is_anomaly"), held).otherwise(0)).alias("anomalous_ms"),
@@ -131,8 +141,6 @@ def align_sensors(
     """
     time, sensor = F.col("event_timestamp_ms"), F.col("sensor_type")
     leads = sensor == leading
-    needed_until = F.when(leads, time).otherwise(time + max_age_ms)
-    slices = F.sequence(floor_div(time, TIME_SLICE_MS), floor_div(needed_until, TIME_SLICE_MS))
     so_far = (
         Window.partitionBy("slice", "sensor_source")
         .orderBy(time, leads)
@@ -146,9 +154,9 @@ def align_sensors(
         age = time - F.col(name)["at"]
         columns.append(F.when(age <= max_age_ms, F.col(name)["value"]).alias(name))
         columns.append(F.when(age <= max_age_ms, age).alias(f"{name}_age_ms"))
+    unique = first_arrivals(readings.where(sensor.isin(leading, *others)), ["value"])
     return (
-        first_arrivals(readings.where(sensor.isin(leading, *others)), ["value"])
-        .withColumn("slice", F.explode(slices))
+        in_overlapping_slices(unique, F.when(leads, 0).otherwise(max_age_ms))
         .withColumns(latest)
         .where(leads)
         .select("sensor_source", time, F.col("value").alias(leading), *columns)

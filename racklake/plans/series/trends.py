@@ -3,13 +3,12 @@
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from racklake.functions.clock import DAY_MS, shifted
 from racklake.operators.arrivals import midnight_before_latest
-from racklake.operators.groups import apply_per_group
+from racklake.operators.groups import Group, apply_per_group
 from racklake.operators.means import daily_means
 from racklake.schemas import SERIES
 from racklake.sources.tables import read_history
@@ -44,8 +43,10 @@ def drift_trends(readings: DataFrame, days: int = TREND_DAYS) -> DataFrame:
     )
 
 
-def _cuts(means: np.ndarray) -> Iterator[tuple[int, float, float]]:
-    """Binary segmentation: the index of each cut, with the mean on either side when it was made."""
+def _steps_of_series(series: Group) -> Iterator[tuple]:
+    """Binary segmentation: the first day after each cut, with the mean on either side of it."""
+    in_order = series["day"].argsort()
+    days, means = series["day"][in_order], series["mean"][in_order]
     segments = [(0, len(means))]
     while segments:
         start, end = segments.pop()
@@ -57,17 +58,12 @@ def _cuts(means: np.ndarray) -> Iterator[tuple[int, float, float]]:
         savings = left_sums**2 * (1 / left_sizes + 1 / (end - start - left_sizes))
         cut, cost = start + left_sizes[savings.argmax()], centred @ centred
         before, after = means[start:cut].mean(), means[cut:end].mean()
-        if cost - savings.max() < STEP_MAX_COST_SHARE * cost and abs(after - before) > STEP_MIN_SIZE:
-            yield cut, before, after
+        pays_off = cost - savings.max() < STEP_MAX_COST_SHARE * cost
+        if pays_off and abs(after - before) > STEP_MIN_SIZE:
+            yield days[cut].item(), before, after
             segments += [(start, cut), (cut, end)]
 
 
-def _steps_of_series(days: pd.DataFrame) -> pd.DataFrame:
-    days = days.sort_values("day")
-    steps = [(days["day"].iat[cut], *sides) for cut, *sides in _cuts(days["mean"].to_numpy())]
-    return pd.DataFrame(steps, columns=["change_day", "mean_before", "mean_after"])
-
-
 def find_steps(readings: DataFrame) -> DataFrame:
     """The days on which a series' level shifted for good. A task holds one mean per day."""
     result = {"change_day": "date", "mean_before": "double", "mean_after": "double"}

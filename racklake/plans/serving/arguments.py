@@ -48,8 +48,8 @@ def check_requests(requests: DataFrame) -> DataFrame:
     needs_sensor, may_filter = endpoint.isin("latest", "stats"), endpoint == "anomalies"
     status = (
         F.when(~(needs_sensor | may_filter | (endpoint == "sensors")), NOT_FOUND)
-        .when(needs_sensor & ~is_supported(sensor), NOT_FOUND)
-        .when(may_filter & (sensor != "") & ~is_supported(sensor), BAD_REQUEST)
+        .when(needs_sensor & ~is_supported("sensor_arg"), NOT_FOUND)
+        .when(may_filter & (sensor != "") & ~is_supported("sensor_arg"), BAD_REQUEST)
         .when((endpoint == "stats") & F.col("day_count").isNull(), BAD_REQUEST)
         .when(may_filter & F.col("row_limit").isNull(), BAD_REQUEST)
         .otherwise(OK)

@@ -1,6 +1,6 @@
 """Answering a whole table of lookup requests, each as of its own moment.
 
-Joining requests to the readings they cover would cost requests times readings. Both jobs instead
+Joining requests to the readings they cover would cost requests times readings. These jobs instead
 sort the moments asked about in among the readings, take running totals, and give each request just
 the rows of its answer. The work is the readings plus the answers.
 """
@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from racklake.functions.clock import DAY_MS, HOUR_MS, floor_div
 from racklake.functions.stats import anomaly_count, observation_count
 from racklake.operators.columns import union_all
+from racklake.operators.copies import ranked_struct
+from racklake.operators.curation import is_ahead_of_arrival, valid_readings
 from racklake.operators.joins import join_lookup
 from racklake.operators.ordered import top_per_group, with_running
-from racklake.plans.serving.arguments import LIMIT, check_requests
+from racklake.plans.serving.arguments import LIMIT, OK, check_requests
 from racklake.plans.serving.lookups import ALL_SENSORS, anomalies_by_filter, newest_first
-from racklake.schemas import SERIES, SUMMARY
-from racklake.sources.tables import read_history, read_table
+from racklake.schemas import ARRIVAL_ORDER, POSITION, SERIES, SUMMARY
+from racklake.sources.tables import read_history, read_payloads, read_table
 from racklake.sources.workspace import checkpointed
 
 _HOUR_MICROS = HOUR_MS * 1_000
@@ -130,6 +132,39 @@ def answer_anomalies(requests: DataFrame, readings: DataFrame) -> DataFrame:
     return answers.select("request_id", "place", *served)
 
 
+def answer_latest(requests: DataFrame, readings: DataFrame) -> DataFrame:
+    """For every valid ``latest`` request, the newest reading that had arrived by its moment.
+
+    Readings from clocks that run ahead are passed over, as they would stay the newest for years.
+    Of readings with one timestamp the last to arrive counts. A request before all gets no row.
+    """
+    moment = ["sensor_type", "moment"]
+    served = ["sensor_source", "event_timestamp_ms", "value", "unit", "is_anomaly", *POSITION]
+    reading = ranked_struct(["event_timestamp_ms", *ARRIVAL_ORDER], served)
+    arrivals = checkpointed(
+        readings.where(~is_ahead_of_arrival())
+        .groupBy(F.col("ingestion_time").alias("moment"), "sensor_type")
+        .agg(F.max(reading).alias("latest"))
+    )
+    asked = (
+        check_requests(requests)
+        .where((F.col("endpoint") == "latest") & (F.col("status") == OK))
+        .select("request_id", "sensor_type", F.col("requested_at").alias("moment"))
+    )
+    questions = asked.select(*moment).distinct().withColumn("is_question", F.lit(True))
+    answers = with_running(
+        union_all([arrivals, questions]),
+        keys=["sensor_type"],
+        order=F.unix_micros("moment"),
+        totals={"latest": (F.max, F.col("latest"))},
+        width=_HOUR_MICROS,
+        inclusive=True,
+    ).where("is_question AND latest IS NOT NULL")
+    return join_lookup(asked, answers, moment).select(
+        "request_id", "sensor_type", *(f"latest.{name}" for name in served)
+    )
+
+
 def answer_stats_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers to all daily-statistics requests, from the history."""
     return answer_stats(read_table(spark, data_dir, "read_requests"), read_history(spark, data_dir))
@@ -139,3 +174,9 @@ def answer_anomaly_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers to all recent-anomaly requests, from the history."""
     requests = read_table(spark, data_dir, "read_requests")
     return answer_anomalies(requests, read_history(spark, data_dir))
+
+
+def answer_latest_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The answers to all latest-reading requests, from the topic as it stood at each moment."""
+    requests = read_table(spark, data_dir, "read_requests")
+    return answer_latest(requests, valid_readings(read_payloads(spark, data_dir)))

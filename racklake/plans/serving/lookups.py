@@ -2,6 +2,7 @@
 
 import warnings
 from collections.abc import Sequence
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,9 @@ from racklake.sources.zones import CURATED, ZoneNotAvailable, measured_since
 
 ALL_SENSORS = ""
 
+# How far back a lookup searches for enough anomalies before it falls back on the whole zone.
+SEARCH_DAYS = (1, 8, 64)
+
 
 def newest_first() -> list[Column]:
     """The order in which anomalies are served; the position settles ties within a second."""
@@ -49,13 +53,17 @@ def daily_stats(
     )
 
 
+def _require_anomaly_arguments(filters: Sequence[str], limit: int) -> None:
+    for sensor in set(filters) - {ALL_SENSORS}:
+        require_supported(sensor)
+    LIMIT.require(limit)
+
+
 def newest_anomalies(
     readings: DataFrame, filters: Sequence[str] = (ALL_SENSORS,), limit: int = LIMIT.default
 ) -> DataFrame:
     """The most recent anomalies for each filter, a sensor type or ``ALL_SENSORS``, in one scan."""
-    for sensor in set(filters) - {ALL_SENSORS}:
-        require_supported(sensor)
-    LIMIT.require(limit)
+    _require_anomaly_arguments(filters, limit)
     if ALL_SENSORS not in filters:
         readings = readings.where(F.col("sensor_type").isin(*filters))
     candidates = anomalies_by_filter(readings).where(F.col("sensor_filter").isin(*filters))
@@ -78,7 +86,9 @@ def newest_anomalies(
     )
 
 
-def latest_sent(messages: DataFrame, sensors: Sequence[str] = tuple(SUPPORTED_SENSORS)) -> DataFrame:
+def latest_sent(
+    messages: DataFrame, sensors: Sequence[str] = tuple(SUPPORTED_SENSORS)
+) -> DataFrame:
     """Per topic and sensor type, the message near the log's end with the greatest timestamp.
 
     It is served as it was sent: only its sensor field has to be usable.
@@ -108,16 +118,30 @@ def look_up_daily_stats(
     return daily_stats(CURATED.read(spark, lake_root), [sensor], days, now)
 
 
+def _last_days_with_enough(readings: DataFrame, sensor: str, limit: int) -> DataFrame:
+    """The readings of as few days as hold the newest anomalies, so that old folders stay shut."""
+    for days in SEARCH_DAYS:
+        recent = measured_since(readings, F.lit(datetime.now(UTC) - timedelta(days=days)))
+        found = recent.where("is_anomaly")
+        if sensor != ALL_SENSORS:
+            found = found.where(F.col("sensor_type") == sensor)
+        if len(found.select().take(limit)) == limit:
+            return recent
+    return readings
+
+
 def look_up_anomalies(
     spark: SparkSession, lake_root: str, sensor: str | None = None, limit: int = LIMIT.default
 ) -> DataFrame:
     """Recent anomalies from a lake. A missing zone gives no rows and a warning."""
+    sensor = sensor or ALL_SENSORS
+    _require_anomaly_arguments([sensor], limit)
     try:
-        readings = CURATED.read(spark, lake_root)
+        readings = _last_days_with_enough(CURATED.read(spark, lake_root), sensor, limit)
     except ZoneNotAvailable as missing:
         warnings.warn(str(missing), stacklevel=2)
         readings = CURATED.empty(spark)
-    return newest_anomalies(readings, [sensor or ALL_SENSORS], limit)
+    return newest_anomalies(readings, [sensor], limit)
 
 
 def daily_sensor_stats(spark: SparkSession, data_dir: str) -> DataFrame:

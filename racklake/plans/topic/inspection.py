@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from racklake.functions.clock import MINUTE_MS, span_start
 from racklake.operators.joins import join_lookup
-from racklake.operators.ordered import ID_SLICE, top_per_group, with_previous
+from racklake.operators.ordered import ID_SLICE, filter_by_previous, top_per_group
 from racklake.schemas import POSITION, TOPIC_PARTITION
 from racklake.sources.tables import read_messages
 from racklake.sources.workspace import written
@@ -35,20 +35,21 @@ def first_messages(messages: DataFrame, count: int = PEEK_MESSAGES) -> DataFrame
 def offset_gaps(messages: DataFrame) -> DataFrame:
     """The ranges of absent offsets inside each partition, with the arrivals on both sides."""
     offset, before = F.col("message_offset"), F.col("previous.message_offset")
-    positions = messages.select(*POSITION, "ingestion_time")
-    return (
-        with_previous(
-            positions, TOPIC_PARTITION, "message_offset", ["ingestion_time"], width=ID_SLICE
-        )
-        .where(offset - 1 > before)
-        .select(
-            *TOPIC_PARTITION,
-            (before + 1).alias("first_missing"),
-            (offset - 1).alias("last_missing"),
-            (offset - 1 - before).alias("missing_count"),
-            F.col("previous.ingestion_time").alias("arrived_before"),
-            F.col("ingestion_time").alias("arrived_after"),
-        )
+    after_gaps = filter_by_previous(
+        messages.select(*POSITION, "ingestion_time"),
+        keys=TOPIC_PARTITION,
+        order="message_offset",
+        keep=offset - 1 > before,
+        columns=["ingestion_time"],
+        width=ID_SLICE,
+    )
+    return after_gaps.select(
+        *TOPIC_PARTITION,
+        (before + 1).alias("first_missing"),
+        (offset - 1).alias("last_missing"),
+        (offset - 1 - before).alias("missing_count"),
+        F.col("previous.ingestion_time").alias("arrived_before"),
+        F.col("ingestion_time").alias("arrived_after"),
     )
 
 
@@ -96,6 +97,27 @@ def load_by_partition(messages: DataFrame) -> DataFrame:
     )
 
 
+def placement_of_keys(messages: DataFrame) -> DataFrame:
+    """Per topic and key: the partition with most of its messages, and how many lie elsewhere.
+
+    Order is kept within a partition only, so strays may be consumed out of turn. Of partitions
+    with equally many, the least is the home.
+    """
+    count = F.col("count")
+    return (
+        messages.where(F.col("message_key").isNotNull())
+        .groupBy("topic", "message_key", "partition_id")
+        .count()
+        .groupBy("topic", "message_key")
+        .agg(
+            F.sum(count).alias("message_count"),
+            F.count("*").alias("partition_count"),
+            F.min_by("partition_id", F.struct(-count, "partition_id")).alias("home_partition"),
+            (F.sum(count) - F.max(count)).alias("stray_count"),
+        )
+    )
+
+
 def topic_tail(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last 200 offsets of every topic partition."""
     return last_offsets(read_messages(spark, data_dir))
@@ -114,3 +136,8 @@ def offset_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load on every topic partition, to decide when more are needed."""
     return load_by_partition(read_messages(spark, data_dir))
+
+
+def key_placement_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each key keeps to one partition, on which the order of its messages depends."""
+    return placement_of_keys(read_messages(spark, data_dir))

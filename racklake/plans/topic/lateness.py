@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from racklake.functions.clock import HOUR_MS, MINUTE_MS, SECOND_MS, floor_div, shifted
+from racklake.functions.clock import MINUTE_MS, SECOND_MS, floor_div, shifted
 from racklake.functions.stats import percent
 from racklake.operators.copies import distinct_positions
 from racklake.operators.curation import is_ahead_of_arrival, valid_readings
@@ -19,6 +19,7 @@ from racklake.sources.workspace import checkpointed
 
 BATCH_MS = 20 * SECOND_MS
 ALLOWANCE_MINUTES = (0, 2, 5, 15, 60, 360)
+DELAY_PERCENTS = {"min_delay_ms": 0, "median_delay_ms": 50, "p95_delay_ms": 95, "max_delay_ms": 100}
 
 
 def _batch() -> Column:
@@ -77,7 +78,7 @@ def _overtaken_per_source(arrivals: DataFrame) -> DataFrame:
         F.min("ingestion_time").alias("first_copy"), F.max("ingestion_time").alias("last_copy")
     )
     overtaken = with_running(
-        per_reading,
+        checkpointed(per_reading),
         keys=SERIES,
         order=-F.col("event_timestamp_ms"),
         totals={"overtaken_at": (F.min, F.col("first_copy"))},
@@ -99,9 +100,8 @@ def delay_profile(readings: DataFrame) -> DataFrame:
     delays = arrivals.withColumn(
         "delay", F.unix_millis("ingestion_time") - F.col("event_timestamp_ms")
     )
-    percentiles = {"min_delay_ms": 0, "median_delay_ms": 50, "p95_delay_ms": 95, "max_delay_ms": 100}
     return (
-        exact_percentiles(delays, ["sensor_source"], "delay", percentiles, width=HOUR_MS)
+        exact_percentiles(delays, ["sensor_source"], "delay", DELAY_PERCENTS, width=SECOND_MS)
         .withColumnRenamed("row_count", "reading_count")
         .join(_overtaken_per_source(arrivals), "sensor_source", "left")
         .fillna({"out_of_order_count": 0})

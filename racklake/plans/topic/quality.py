@@ -77,7 +77,7 @@ def catalog_sensors(messages: DataFrame) -> DataFrame:
     )
     return (
         union_all([per_source, supported])
-        .groupBy("sensor_type", is_supported(F.col("sensor_type")).alias("is_supported"))
+        .groupBy("sensor_type", is_supported("sensor_type").alias("is_supported"))
         .agg(
             F.sum("messages").alias("message_count"),
             F.count_distinct("sensor_source").alias("source_count"),

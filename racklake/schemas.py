@@ -1,5 +1,9 @@
 """Declared schemas, and the column groups that identify messages, series and readings."""
 
+import pyarrow as pa
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
 TOPIC_PARTITION = ["topic", "partition_id"]
 POSITION = [*TOPIC_PARTITION, "message_offset"]
 ARRIVAL_ORDER = ["ingestion_time", *POSITION]
@@ -68,3 +72,8 @@ def reading_columns(*names: str) -> Schema:
 def ddl(schema: Schema) -> str:
     """The schema as the text that Spark's readers and ``from_json`` take."""
     return ", ".join(f"`{name}` {kind}" for name, kind in schema.items())
+
+
+def arrow_schema(schema: Schema) -> pa.Schema:
+    """The schema in the Arrow types that Spark exchanges with Python."""
+    return to_arrow_schema(StructType.fromDDL(ddl(schema)))

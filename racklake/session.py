@@ -3,11 +3,14 @@
 Results never depend on them: every job works in a session that the caller built, in any time zone.
 """
 
+import sys
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_STREAMING = "org.apache.spark.sql.execution.streaming"
+
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
@@ -17,19 +20,40 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default INT96, this type has row-group statistics, so time filters skip data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Open sessions and sliding windows grow with the fleet, so they are kept off the heap.
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Streams cut lineage in every batch; Spark removes those files once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+_LOCAL_JVM_OPTIONS = (
+    "-XX:+UseParallelGC -Xms4g -Xmn1g -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
+)
+_LINUX_JVM_OPTIONS = "-XX:+UseTransparentHugePages -Djdk.lang.Process.launchMechanism=VFORK"
+
 # For small data on one machine, where touching fresh memory and building plans outweigh the work.
 LOCAL_SETTINGS = {
     "spark.driver.memory": "6g",
     "spark.driver.extraJavaOptions": (
-        "-XX:+UseParallelGC -Xms4g -Xmn1g -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
+        f"{_LOCAL_JVM_OPTIONS} {_LINUX_JVM_OPTIONS if sys.platform == 'linux' else ''}"
     ),
     "spark.buffer.pageSize": "2m",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+    "spark.sql.streaming.stateStore.providerClass": (
+        f"{_STREAMING}.state.HDFSBackedStateStoreProvider"
+    ),
+    # Without its native library, Hadoop starts a process for every local file that it creates or
+    # renames. These settings do without checksum files and rename in place.
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
 }
 
 

@@ -4,6 +4,8 @@ They go through Hadoop's file system classes, so a path may be on any storage th
 Nothing here deletes.
 """
 
+from collections.abc import Sequence
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -25,11 +27,21 @@ class Storage:
         return self._files.exists(self._path(path))
 
     def size(self, path: str) -> int:
-        """The bytes in a file or below a folder; 0 if there is nothing at the path."""
-        if not self.exists(path):
-            return 0
+        """The bytes in a file or below a folder."""
         return self._files.getContentSummary(self._path(path)).getLength()
 
+    def is_file(self, path: str) -> bool:
+        """Whether the path names a single file."""
+        return self.exists(path) and self._files.getFileStatus(self._path(path)).isFile()
+
+    def partition_folders(self, root: str, columns: Sequence[str]) -> list[str]:
+        """The leaf folders of a table partitioned by the columns, relative to its root."""
+        if not columns:
+            return [""]
+        pattern = self._path(join_path(root, *(f"{name}=*" for name in columns)))
+        paths = (found.getPath().toString() for found in self._files.globStatus(pattern))
+        return ["/".join(path.split("/")[-len(columns) :]) for path in paths]
+
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
         stream: JavaObject = self._files.open(self._path(path))

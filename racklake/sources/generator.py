@@ -37,7 +37,7 @@ def generate_outbox(
     if count <= 0 or span_minutes < 0:
         raise ValueError("The count must be positive and the time span must not be negative")
     end_ms = time.time_ns() // 1_000_000 if end_ms is None else end_ms
-    index, sensor = F.col("send_id"), F.col("sensor")
+    index = F.col("send_id")
 
     def draw(purpose: str, choices: Column) -> Column:
         return F.pmod(F.xxhash64(index, F.lit(seed), F.lit(purpose)), choices).cast("int")
@@ -60,10 +60,10 @@ def generate_outbox(
         )
         .withColumns(
             {
-                "unit": rules.expected_unit(sensor),
+                "unit": rules.expected_unit("sensor"),
                 "timestamp_ms": end_ms - F.round(age_ms).cast("bigint"),
                 "source": F.lit(source),
-                "anomaly": rules.is_anomalous(sensor, F.col("value")),
+                "anomaly": rules.is_anomalous("sensor"),
                 "send_state": F.lit("pending"),
                 "topic": F.lit(topic),
             }

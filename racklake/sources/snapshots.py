@@ -14,12 +14,17 @@ from dataclasses import dataclass
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from racklake.schemas import Schema, ddl
 from racklake.sources.files import Storage, join_path
-from racklake.sources.workspace import checkpointed
+from racklake.sources.workspace import written
+
+# A stream adds a small write in every batch. This many are rewritten as one, once, so that neither
+# the manifest nor the number of files grows at the pace of the batches.
+WRITES_PER_MERGE = 100
+SMALL_FOLDER_BYTES = 32 << 20
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
@@ -40,6 +45,12 @@ class Table:
         return {tuple(row) for row in values.distinct().collect()}
 
 
+def folder_of_file(uri: Column) -> Column:
+    """The folder that holds a table's file, as :meth:`Snapshot.folders` names it."""
+    path = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    return F.regexp_extract(path, r"(?s).*/(write=w.*)/", 1)
+
+
 def _partition_at(folder: str) -> Partition:
     values = (unquote(level.partition("=")[2]) for level in folder.split("/") if level)
     return tuple("" if value == _NULL_FOLDER else value for value in values)
@@ -53,7 +64,7 @@ class Snapshot:
     """The tables of a store as one version shows them. Version 0 is the empty store.
 
     The manifest lists the writes of each table: a write's folder, the number of partitions it
-    held, and those of them that no later version has replaced.
+    held, those of them that no later version has replaced, and whether it waits to be merged.
     """
 
     def __init__(self, store: "SnapshotStore", version: int, manifest: dict):
@@ -70,43 +81,49 @@ class Snapshot:
         """Whether this version includes the commit of that name and number, or a later number."""
         return self.manifest["applied"].get(label, -1) >= sequence
 
-    def paths(self, table: Table, partitions: Collection[Partition] | None = None) -> list[str]:
-        """The folders that hold the table, or the given partitions of it."""
-        paths = []
-        for write in self.manifest["tables"].get(table.name, []):
-            root = join_path(self.store.root, table.name, write["folder"])
-            wanted = [folder for folder in write["live"] if _is_among(folder, partitions)]
-            is_whole = len(wanted) == write["size"]
-            paths += [root] if is_whole else [join_path(root, folder) for folder in wanted]
-        return paths
+    def folders(self, table: Table) -> list[str]:
+        """The table's leaf folders, relative to its own: the write's, then the partition's."""
+        return [
+            join_path(write["folder"], name).rstrip("/")
+            for write in self._writes(table)
+            for name in write["live"]
+        ]
 
     def read(self, table: Table, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The table's rows, or those of the given partitions; no other folder is even listed."""
-        return self._scan(table, self.paths(table, partitions))
+        return self._read_writes(table, self._writes(table), partitions)
 
-    def _scan(self, table: Table, paths: list[str]) -> DataFrame:
-        reader = self.store.spark.read.schema(ddl(table.schema))
-        if paths:
-            reader = reader.option("basePath", join_path(self.store.root, table.name))
-        # A folder name cannot tell empty text from null, and partition values are never null.
-        return reader.parquet(*paths).select(*table.schema).fillna("", list(table.partition_by))
+    def _writes(self, table: Table) -> list[dict]:
+        return self.manifest["tables"].setdefault(table.name, [])
+
+    def _read_writes(
+        self, table: Table, writes: list[dict], partitions: Collection[Partition] | None = None
+    ) -> DataFrame:
+        folders = []
+        for write in writes:
+            root = write["folder"]
+            wanted = [name for name in write["live"] if _is_among(name, partitions)]
+            is_whole = len(wanted) == write["size"]
+            folders += [root] if is_whole else [join_path(root, name) for name in wanted]
+        return self.store.read_folders(table, folders)
 
 
 class Draft(Snapshot):
     """A snapshot being changed. It reads its own changes; others see none before the commit."""
 
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows and return them as stored; existing files stay as they are."""
+    def append(self, table: Table, rows: DataFrame) -> str:
+        """Add rows, and return the folder that they were written to. No file is changed."""
         write = self._write(table, rows)
         self._add(table, write)
-        return self._scan(table, [join_path(self.store.root, table.name, write["folder"])])
+        self._merge_small_writes(table)
+        return write["folder"]
 
     def drop(self, table: Table, partitions: Collection[Partition] | None = None) -> None:
         """Leave the given partitions, or the whole table, out of the next version."""
-        writes = self.manifest["tables"].get(table.name, [])
+        writes = self._writes(table)
         for write in writes:
             write["live"] = [name for name in write["live"] if not _is_among(name, partitions)]
-        self.manifest["tables"][table.name] = [write for write in writes if write["live"]]
+        writes[:] = [write for write in writes if write["live"]]
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make the rows the table's whole content."""
@@ -121,9 +138,9 @@ class Draft(Snapshot):
 
     def read_touched(self, table: Table, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The stored rows in the partitions of some changes, and the changes, computed once."""
-        if not (table.partition_by and self.paths(table)):
+        if not (table.partition_by and self._writes(table)):
             return self.read(table), changes
-        changes = checkpointed(changes)
+        changes = written(changes)
         return self.read(table, table.partitions_of(changes)), changes
 
     def upsert(
@@ -143,13 +160,21 @@ class Draft(Snapshot):
         path = join_path(self.store.root, table.name, name)
         balanced = rows.select(*table.schema).hint("rebalance", *table.partition_by)
         balanced.write.parquet(path, partitionBy=list(table.partition_by), compression="snappy")
-        files = self._scan(table, [path]).inputFiles()
-        folders = {unquote(uri.partition(f"/{name}/")[2].rpartition("/")[0]) for uri in files}
-        return {"folder": name, "size": len(folders), "live": sorted(folders)}
+        folders = self.store.storage.partition_folders(path, table.partition_by)
+        is_small = self.store.storage.size(path) < len(folders) * SMALL_FOLDER_BYTES
+        return {"folder": name, "size": len(folders), "live": folders, "is_small": is_small}
 
     def _add(self, table: Table, write: dict) -> None:
         if write["live"]:
-            self.manifest["tables"].setdefault(table.name, []).append(write)
+            self._writes(table).append(write)
+
+    def _merge_small_writes(self, table: Table) -> None:
+        writes = self._writes(table)
+        small = [write for write in writes if write["is_small"]]
+        if len(small) >= WRITES_PER_MERGE:
+            merged = self._write(table, self._read_writes(table, small))
+            writes[:] = [write for write in writes if not write["is_small"]]
+            self._add(table, {**merged, "is_small": False})
 
 
 class SnapshotStore:
@@ -158,13 +183,13 @@ class SnapshotStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self._storage = Storage(spark, root)
+        self.storage = Storage(spark, root)
 
     def latest_version(self) -> int:
         """The newest version. Versions have no gaps, so it is found without listing them."""
 
         def is_missing(version: int) -> bool:
-            return not self._storage.exists(self._manifest_path(version))
+            return not self.storage.exists(self._manifest_path(version))
 
         beyond = 1
         while not is_missing(beyond):
@@ -176,13 +201,31 @@ class SnapshotStore:
         version = self.latest_version() if version is None else version
         if version == 0:
             return Snapshot(self, 0, {"label": None, "applied": {}, "tables": {}})
-        manifest = json.loads(self._storage.read_text(self._manifest_path(version)))
+        manifest = json.loads(self.storage.read_text(self._manifest_path(version)))
         return Snapshot(self, version, manifest)
 
     def read(self, table: Table) -> DataFrame:
         """A table's current rows."""
         return self.snapshot().read(table)
 
+    def read_folders(self, table: Table, folders: Collection[str]) -> DataFrame:
+        """The rows in the given folders of a table, whichever versions they belong to."""
+        reader = self.spark.read.schema(ddl(table.schema))
+        if not folders:
+            # The limit tells the planner that there are no rows, and so spares joins with them.
+            return reader.parquet().limit(0)
+        root = join_path(self.root, table.name)
+        rows = reader.option("basePath", root).parquet(*(join_path(root, name) for name in folders))
+        # A folder name cannot tell empty text from null, and partition values are never null.
+        return rows.select(*table.schema).fillna("", list(table.partition_by))
+
+    def expired_folders(self, table: Table, oldest_needed: int) -> list[str]:
+        """The paths that only versions before the given one read, for an operator to remove."""
+        versions = (self.snapshot(version) for version in range(1, oldest_needed))
+        used = {folder for snapshot in versions for folder in snapshot.folders(table)}
+        expired = used.difference(self.snapshot(oldest_needed).folders(table))
+        return [join_path(self.root, table.name, folder) for folder in sorted(expired)]
+
     def draft(self) -> Draft:
         """Begin a change on top of the newest version."""
         newest = self.snapshot()
@@ -201,8 +244,8 @@ class SnapshotStore:
     def publish(self, version: int, manifest: dict) -> Snapshot:
         """Store a version's manifest; fails if another writer has taken the number."""
         pending = join_path(self.root, "_versions", f"pending-{uuid4().hex}")
-        self._storage.write_text(pending, json.dumps(manifest))
-        self._storage.publish(pending, self._manifest_path(version))
+        self.storage.write_text(pending, json.dumps(manifest))
+        self.storage.publish(pending, self._manifest_path(version))
         return self.snapshot(version)
 
     def _manifest_path(self, version: int) -> str:

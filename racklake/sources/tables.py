@@ -1,9 +1,12 @@
 """The input tables of a data folder: ``<name>.parquet``, each a file or a folder of files."""
 
+from collections.abc import Sequence
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from racklake.schemas import MESSAGE, READING, Schema, ddl
+from racklake.schemas import MESSAGE, READING, Schema, arrow_schema, ddl
 from racklake.sources.files import Storage, join_path
 
 TABLES: dict[str, Schema] = {
@@ -104,8 +107,14 @@ def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "curated_history")
 
 
+def literal_table(spark: SparkSession, schema: Schema, rows: Sequence[tuple]) -> DataFrame:
+    """A few rows held in Python as a DataFrame; through Arrow, so that no Python worker starts."""
+    records = [dict(zip(schema, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, arrow_schema(schema)))
+
+
 def spread_messages(messages: DataFrame, path: str) -> DataFrame:
-    """Let all cores share the messages of a small log; a large one is not shuffled.
+    """Let all cores share a log that is one small file; any other is not shuffled.
 
     Consecutive offsets stay together, so that each task later writes to few folders.
     """
@@ -115,7 +124,8 @@ def spread_messages(messages: DataFrame, path: str) -> DataFrame:
 
 def _spread_if_small(rows: DataFrame, path: str, *keys: Column) -> DataFrame:
     spark = rows.sparkSession
-    size = Storage(spark, path).size(path)
+    storage = Storage(spark, path)
+    size = storage.size(path) if storage.is_file(path) else 0
     scan_tasks = size // _SMALLEST_SPLIT_BYTES + 1
     useful_tasks = min(spark.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
     return rows.repartition(useful_tasks, *keys) if useful_tasks >= 2 * scan_tasks else rows

@@ -3,19 +3,26 @@
 Both give messages in one shape (``schemas.MESSAGE``), so every job runs on either.
 """
 
+import json
+import math
+import time
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from racklake.functions.clock import floor_div
+from racklake.functions.clock import floor_div, utc_date
 from racklake.schemas import MESSAGE, ddl
 from racklake.sources.files import Storage
 from racklake.sources.tables import spread_messages, table_path
-from racklake.sources.workspace import written
+from racklake.sources.workspace import new_folder, written
 
 DEFAULT_TOPIC = "sensor-events"
 
+# An offset for each partition of each topic, as the Kafka connector takes and reports them.
+Offsets = dict[str, dict[str, int]]
+
 # Producer settings: wait for all replicas, and retry without reordering.
 KAFKA_PRODUCER_OPTIONS = {
     "kafka.acks": "all",
@@ -47,6 +54,7 @@ class KafkaLog:
     bootstrap_servers: str
     max_offsets_per_batch: int | None = None
     wave_size: int = 50_000_000
+    connector: str = "kafka"
 
     def read_options(self, topic: str | None, min_tasks: int) -> dict[str, str]:
         """Start at the earliest retained message, and pass over offsets that have expired."""
@@ -64,12 +72,41 @@ class KafkaLog:
         options = self.read_options(topic, spark.sparkContext.defaultParallelism)
         if self.max_offsets_per_batch:
             options["maxOffsetsPerTrigger"] = str(self.max_offsets_per_batch)
-        return as_messages(spark.readStream.load(format="kafka", **options))
+        return as_messages(spark.readStream.load(format=self.connector, **options))
 
     def read(self, spark: SparkSession, topic: str | None = None) -> DataFrame:
         """What a topic retains now. No consumer group's progress is touched."""
         options = self.read_options(topic, spark.sparkContext.defaultParallelism)
-        return as_messages(spark.read.load(format="kafka", **options))
+        return as_messages(spark.read.load(format=self.connector, **options))
+
+    def read_end(self, spark: SparkSession, topic: str | None, offsets: int) -> DataFrame:
+        """At least the last ``offsets`` of each partition; earlier messages are not fetched."""
+        starts = {
+            name: {partition: max(end - offsets, 0) for partition, end in ends.items()}
+            for name, ends in self._end_offsets(spark, topic).items()
+        }
+        return self._read_from(spark, topic, starts)
+
+    def read_next(self, spark: SparkSession, topic: str | None, seconds: float) -> DataFrame:
+        """Wait, and return the messages that arrived in the meantime."""
+        starts = self._end_offsets(spark, topic)
+        time.sleep(seconds)
+        return self._read_from(spark, topic, starts)
+
+    def _end_offsets(self, spark: SparkSession, topic: str | None) -> Offsets:
+        # A stream that starts at the end reports where that is without fetching a message.
+        options = {**self.read_options(topic, 1), "startingOffsets": "latest"}
+        probe = (
+            spark.readStream.load(format=self.connector, **options)
+            .writeStream.trigger(availableNow=True)
+            .start(format="noop", checkpointLocation=new_folder(spark, "topic-end"))
+        )
+        probe.awaitTermination()
+        return json.loads(probe.lastProgress.json)["sources"][0]["endOffset"]
+
+    def _read_from(self, spark: SparkSession, topic: str | None, starts: Offsets) -> DataFrame:
+        options = {**self.read_options(topic, 1), "startingOffsets": json.dumps(starts)}
+        return as_messages(spark.read.load(format=self.connector, **options))
 
     def publish(self, outgoing: DataFrame) -> DataFrame:
         """Send rows of ``topic, message_key, raw_json, send_order``; return them as sent.
@@ -86,7 +123,7 @@ class KafkaLog:
                 .repartition("topic", "message_key")
                 .sortWithinPartitions("send_order")
                 .selectExpr("topic", "message_key AS key", "raw_json AS value")
-                .write.save(format="kafka", **options)
+                .write.save(format=self.connector, **options)
             )
         return waves.drop("wave")
 
@@ -101,7 +138,7 @@ class FolderLog:
 
     def stream(self, spark: SparkSession, topic: str | None = None) -> DataFrame:
         """Follow the files, oldest first; without a topic, all topics."""
-        reader = spark.readStream.schema(ddl(MESSAGE))
+        reader = spark.readStream.schema(ddl(MESSAGE)).option("recursiveFileLookup", True)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         # A file stream takes a single file only if it is named by a pattern.
@@ -111,7 +148,18 @@ class FolderLog:
 
     def read(self, spark: SparkSession, topic: str | None = None) -> DataFrame:
         """The messages that the folder holds now; without a topic, all topics."""
-        return _of_topic(spark.read.schema(ddl(MESSAGE)).parquet(self.path), topic)
+        return _of_topic(_read_files(spark, self.path), topic)
+
+    def read_end(self, spark: SparkSession, topic: str | None, offsets: int) -> DataFrame:
+        """At least the last ``offsets`` of each partition: all, since scans can skip by offset."""
+        return self.read(spark, topic)
+
+    def read_next(self, spark: SparkSession, topic: str | None, seconds: float) -> DataFrame:
+        """Wait, and return the messages that arrived in the meantime."""
+        earlier = self.read(spark).inputFiles()
+        time.sleep(seconds)
+        added = set(self.read(spark).inputFiles()).difference(earlier)
+        return _of_topic(_read_files(spark, *map(unquote, added)), topic)
 
     def extend(self, messages: DataFrame) -> None:
         """Append messages that already have their positions, as a replay of another log does."""
@@ -147,6 +195,10 @@ class FolderLog:
 MessageLog = KafkaLog | FolderLog
 
 
+def _read_files(spark: SparkSession, *paths: str) -> DataFrame:
+    return spark.read.schema(ddl(MESSAGE)).parquet(*paths, recursiveFileLookup=True)
+
+
 def _of_topic(messages: DataFrame, topic: str | None) -> DataFrame:
     return messages if topic is None else messages.where(F.col("topic") == topic)
 
@@ -161,3 +213,13 @@ def open_log(address: str) -> MessageLog:
 def retained_log(data_dir: str) -> FolderLog:
     """The ``sensor_messages`` table of a data folder as a log to stream from."""
     return FolderLog(table_path(data_dir, "sensor_messages"))
+
+
+def replay_in_batches(messages: DataFrame, batches: int) -> FolderLog:
+    """Copy messages to a new log whose stream delivers them in up to that many batches."""
+    spark = messages.sparkSession
+    path = new_folder(spark, "replay")
+    by_day = messages.withColumn("arrival_day", utc_date("ingestion_time"))
+    by_day.write.parquet(path, partitionBy="arrival_day")
+    file_count = len(_read_files(spark, path).inputFiles())
+    return FolderLog(path, files_per_batch=math.ceil(file_count / batches))

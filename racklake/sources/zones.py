@@ -23,6 +23,7 @@ class Zone:
     """Snappy Parquet in folders ``<label>=<label_value>/<key>=.../<calendar parts of time>``."""
 
     name: str
+    view: str
     columns: Schema
     label: str
     label_value: str
@@ -65,6 +66,10 @@ class Zone:
         values += [_padded(F.col(name), name) for name in self.calendar]
         return F.format_string("/".join(f"{name}=%s" for name in self.folders), *values)
 
+    def readings_per_row(self) -> Column:
+        """The number of messages or readings that a row of the zone stands for."""
+        return F.col("observation_count") if "observation_count" in self.columns else F.lit(1)
+
     def stream_writer(self, rows: DataFrame, lake_root: str) -> DataStreamWriter:
         """A sink that appends a stream to the zone exactly once."""
         return (
@@ -124,6 +129,7 @@ def _padded(number: Column, part: str) -> Column:
 
 RAW = Zone(
     name="raw",
+    view="raw_messages",
     columns=MESSAGE,
     label="source",
     label_value="kafka",
@@ -133,6 +139,7 @@ RAW = Zone(
 )
 CURATED = Zone(
     name="curated",
+    view="curated_readings",
     columns=READING,
     label="domain",
     label_value="iot",
@@ -142,6 +149,7 @@ CURATED = Zone(
 )
 CONSUMPTION = Zone(
     name="consumption",
+    view="sensor_averages",
     columns=WINDOW_AVERAGE,
     label="use_case",
     label_value="sensor_averages",
@@ -152,6 +160,16 @@ CONSUMPTION = Zone(
 ZONES = (RAW, CURATED, CONSUMPTION)
 
 
+def register_views(spark: SparkSession, lake_root: str) -> list[str]:
+    """Make each zone that the lake has a temporary view for SQL; return the views' names."""
+    zones = [zone for zone in ZONES if zone.exists(spark, lake_root)]
+    if not zones:
+        raise ZoneNotAvailable(f"No zone is available at {lake_root}")
+    for zone in zones:
+        zone.read(spark, lake_root).createOrReplaceTempView(zone.view)
+    return [zone.view for zone in zones]
+
+
 def measured_since(readings: DataFrame, start: Column) -> DataFrame:
     """The readings from an instant on.
 

@@ -11,7 +11,12 @@ from pyspark.sql import functions as F
 from racklake.operators.columns import union_all
 from racklake.operators.copies import first_arrivals
 from racklake.operators.curation import valid_readings
-from racklake.operators.ordered import TIME_SLICE_MS, top_per_group, with_previous, with_running
+from racklake.operators.ordered import (
+    TIME_SLICE_MS,
+    filter_by_previous,
+    top_per_group,
+    with_running,
+)
 from racklake.schemas import ARRIVAL_ORDER, READING_ID, SERIES, reading_columns
 from racklake.sources.snapshots import Draft, SnapshotStore, Table
 from racklake.sources.workspace import checkpointed
@@ -51,14 +56,16 @@ def _not_overtaken(readings: DataFrame) -> DataFrame:
 def _switches(readings: DataFrame, last_switches: DataFrame) -> DataFrame:
     """The readings that agree with the two before them but not with the alarm's state."""
     flag, time = F.col("is_anomaly"), "event_timestamp_ms"
-    settled = (
-        with_previous(readings, SERIES, time, ["is_anomaly"], names=["second", "first"])
-        .where((flag == F.col("second.is_anomaly")) & (flag == F.col("first.is_anomaly")))
-        .drop("second", "first")
-    )
-    states = with_previous(union_all([settled, last_switches]), SERIES, time, ["is_anomaly"])
-    was_on = F.coalesce("previous.is_anomaly", F.lit(False))
-    return states.where((flag != was_on) & F.col("value").isNotNull()).drop("previous")
+    agrees = (flag == F.col("second.is_anomaly")) & (flag == F.col("first.is_anomaly"))
+    # Only the third reading of a run can switch anything, so later ones go no further.
+    is_third = agrees & ~flag.eqNullSafe(F.col("before_run.is_anomaly"))
+    steps = ["second", "first", "before_run"]
+    thirds = filter_by_previous(readings, SERIES, time, is_third, ["is_anomaly"], steps)
+
+    states = union_all([thirds.drop(*steps), last_switches])
+    differs = flag != F.coalesce("previous.is_anomaly", F.lit(False))
+    changes = filter_by_previous(states, SERIES, time, differs, ["is_anomaly"])
+    return changes.where(F.col("value").isNotNull()).drop("previous")
 
 
 def _switch_batch(draft: Draft, batch: DataFrame) -> None:

@@ -3,13 +3,17 @@
 A stream-stream join would compare every hot reading of a rack with every humid one. Instead time is
 cut into half-hour slots, and all humid readings are reduced to two numbers per rack and slot: up to
 when, and from when on, a hot reading in that slot has a match. Each hot reading meets one such row.
+
+Hot readings and slots are only ever appended to the store. An alert is due in the batch in which a
+reading's slot first covers it, so it is written once, however late the humid reading comes.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from racklake.functions.clock import MINUTE_MS, date_of_millis, floor_div, utc_date
 from racklake.operators.curation import valid_readings
+from racklake.operators.joins import join_lookup
 from racklake.schemas import POSITION, reading_columns
 from racklake.sources.snapshots import Draft, SnapshotStore, Table
 from racklake.sources.workspace import checkpointed
@@ -21,7 +25,7 @@ ALERTS = Table(
     "alerts",
     {**reading_columns(*POSITION, "sensor_source", "event_time"), "temperature": "double"},
 )
-WAITING = Table("waiting", {**ALERTS.schema, "slot": "bigint", "day": "date"}, ("day",))
+HOT_READINGS = Table("hot_readings", {**ALERTS.schema, "slot": "bigint", "day": "date"}, ("day",))
 HUMID_SLOTS = Table(
     "humid_slots",
     {
@@ -33,6 +37,7 @@ HUMID_SLOTS = Table(
     },
     ("day",),
 )
+_SLOT = ["sensor_source", "slot"]
 
 
 def heat_humidity_sinks(messages: DataFrame, root: str) -> list[Sink]:
@@ -46,47 +51,61 @@ def heat_humidity_sinks(messages: DataFrame, root: str) -> list[Sink]:
 
 def _slots_in_reach(humid: DataFrame) -> DataFrame:
     measured, step = F.unix_millis("event_time"), F.col("step")
-    return humid.withColumn("step", F.explode(F.lit([-1, 0, 1]))).select(
-        "sensor_source",
-        (floor_div(measured, MATCH_MS) + step).alias("slot"),
-        F.when(step >= 0, measured + MATCH_MS).alias("matches_until_ms"),
-        F.when(step <= 0, measured - MATCH_MS).alias("matches_from_ms"),
-        date_of_millis(measured + step * MATCH_MS).alias("day"),
+    return (
+        humid.withColumn("step", F.explode(F.lit([-1, 0, 1])))
+        .groupBy(
+            "sensor_source",
+            (floor_div(measured, MATCH_MS) + step).alias("slot"),
+            date_of_millis(measured + step * MATCH_MS).alias("day"),
+        )
+        .agg(
+            F.max(F.when(step >= 0, measured + MATCH_MS)).alias("matches_until_ms"),
+            F.min(F.when(step <= 0, measured - MATCH_MS)).alias("matches_from_ms"),
+        )
+    )
+
+
+def _newly_matched(hot: DataFrame, slots: DataFrame) -> DataFrame:
+    """The hot readings that have a match now but had none among the rows marked ``is_stored``."""
+    is_stored, measured = F.col("is_stored"), F.unix_millis("event_time")
+
+    def reach(counts: Column) -> Column:
+        return F.struct(
+            F.max(F.when(counts, F.col("matches_until_ms"))).alias("until"),
+            F.min(F.when(counts, F.col("matches_from_ms"))).alias("from"),
+        )
+
+    def is_covered(by: Column) -> Column:
+        return ((measured <= by["until"]) | (measured >= by["from"])).eqNullSafe(True)
+
+    reaches = slots.groupBy(*_SLOT).agg(
+        reach(F.lit(True)).alias("now"), reach(is_stored).alias("before")
+    )
+    return join_lookup(hot, reaches, _SLOT).where(
+        is_covered(F.col("now")) & ~(is_stored & is_covered(F.col("before")))
     )
 
 
 def _match_batch(draft: Draft, extremes: DataFrame) -> None:
     extremes = checkpointed(extremes)
-    measured = F.unix_millis("event_time")
-    humid = _slots_in_reach(extremes.where(F.col("sensor_type") == "humidity"))
+    slots = _slots_in_reach(extremes.where(F.col("sensor_type") == "humidity"))
     hot = extremes.where(F.col("sensor_type") == "temperature").withColumns(
         {
             "temperature": F.col("value"),
-            "slot": floor_div(measured, MATCH_MS),
+            "slot": floor_div(F.unix_millis("event_time"), MATCH_MS),
             "day": utc_date("event_time"),
         }
     )
-    days = WAITING.partitions_of(hot.select("day").union(humid.select("day")))
+    days = HOT_READINGS.partitions_of(hot.select("day").union(slots.select("day")))
 
-    draft.replace_partitions(
-        HUMID_SLOTS,
-        draft.read(HUMID_SLOTS, days)
-        .unionByName(humid)
-        .groupBy("sensor_source", "slot", "day")
-        .agg(
-            F.max("matches_until_ms").alias("matches_until_ms"),
-            F.min("matches_from_ms").alias("matches_from_ms"),
-        ),
-    )
-    candidates = (
-        draft.read(WAITING, days)
-        .unionByName(hot.select(*WAITING.schema))
-        .join(draft.read(HUMID_SLOTS, days).drop("day"), ["sensor_source", "slot"], "left")
-    )
-    matches = (measured <= F.col("matches_until_ms")) | (measured >= F.col("matches_from_ms"))
-    draft.append(ALERTS, candidates.where(matches))
-    draft.drop(WAITING, days)
-    draft.append(WAITING, candidates.where(~matches.eqNullSafe(True)))
+    def with_stored(table: Table, rows: DataFrame) -> DataFrame:
+        stored = draft.read(table, days).withColumn("is_stored", F.lit(True))
+        return stored.unionByName(rows.select(*table.schema, F.lit(False).alias("is_stored")))
+
+    due = _newly_matched(with_stored(HOT_READINGS, hot), with_stored(HUMID_SLOTS, slots))
+    draft.append(ALERTS, due)
+    draft.append(HOT_READINGS, hot)
+    draft.append(HUMID_SLOTS, slots)
 
 
 def stream_heat_humidity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,10 +17,6 @@ from racklake.sources.workspace import new_folder
 DEFAULT_TRIGGER = "20 seconds"
 AVAILABLE_NOW = "available-now"
 
-# For state that does not grow with the fleet. Tasks aggregate before the shuffle, so more state
-# partitions would only mean more checkpoint files in every batch.
-SMALL_STATE = {"spark.sql.shuffle.partitions": "2"}
-
 _POLL_SECONDS = 0.5
 
 
@@ -37,6 +33,16 @@ class Sink:
 Job = Callable[[DataFrame, str], list[Sink]]
 
 
+def small_state(spark: SparkSession) -> dict[str, str]:
+    """Settings for a sink whose state does not grow with the fleet.
+
+    Tasks aggregate before the shuffle, so a few partitions keep up with many cores, and each one
+    more would cost a checkpoint file in every batch.
+    """
+    partitions = min(max(spark.sparkContext.defaultParallelism // 4, 2), 32)
+    return {"spark.sql.shuffle.partitions": str(partitions)}
+
+
 def folder_sink(
     name: str, rows: DataFrame, root: str, settings: Mapping[str, str] | None = None
 ) -> Sink:

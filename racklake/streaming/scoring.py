@@ -1,5 +1,7 @@
 """Scoring live readings against what their series measured in the past."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,12 +20,13 @@ UNUSUAL_Z = 3.0
 
 def usable_baselines(history: DataFrame) -> DataFrame:
     """Mean and spread of each series, and of each sensor type under a null source."""
+    is_usable = (F.count("*") >= MIN_BASELINE_ROWS) & (F.min("value") < F.max("value"))
     return (
-        history.where(is_supported(F.col("sensor_type")))
+        history.where(is_supported("sensor_type"))
         .groupingSets([SERIES, ["sensor_type"]], *SERIES)
         .agg(
             F.struct(F.avg("value").alias("mean"), F.stddev("value").alias("spread")).alias("past"),
-            ((F.count("*") >= MIN_BASELINE_ROWS) & (F.min("value") < F.max("value"))).alias("usable"),
+            is_usable.alias("usable"),
         )
         .where("usable")
         .drop("usable")
@@ -61,5 +64,5 @@ def stream_baseline_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streamed readings that are unusual by the standards of the stored history."""
     root, history = new_folder(spark, "scoring"), read_history(spark, data_dir)
     messages = retained_log(data_dir).stream(spark)
-    run_job(lambda stream, folder: scoring_sinks(stream, folder, history), messages, root)
+    run_job(partial(scoring_sinks, history=history), messages, root)
     return spark.read.parquet(join_path(root, "unusual"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from racklake.functions.clock import utc_date
-from racklake.operators.arrivals import arrival_days, arrived_on
+from racklake.operators.copies import ranked_struct
 from racklake.operators.curation import valid_readings
 from racklake.operators.windows import add_summaries, window_averages
 from racklake.plans.lake.duplicates import UNIQUE_READINGS, insert_unknown_readings
@@ -21,11 +21,13 @@ from racklake.schemas import (
     reading_columns,
 )
 from racklake.sources.snapshots import Draft, SnapshotStore, Table
-from racklake.sources.tables import read_messages
-from racklake.sources.topics import FolderLog
+from racklake.sources.tables import read_payloads
+from racklake.sources.topics import replay_in_batches
 from racklake.sources.workspace import new_folder
 from racklake.streaming.runner import Sink, run_job, run_on_retained_log, store_sink
 
+REPLAY_BATCHES = 3
+
 LATEST = Table(
     "latest_readings",
     reading_columns(*READING_ID, "value", "unit", "is_anomaly", *POSITION, "ingestion_time"),
@@ -49,12 +51,12 @@ def live_average_sinks(messages: DataFrame, root: str) -> list[Sink]:
 
 
 def _upsert_latest(draft: Draft, readings: DataFrame) -> None:
-    reading = F.struct(*(name for name in LATEST.schema if name not in SERIES))
+    content = [name for name in LATEST.schema if name not in SERIES]
     latest = (
         draft.read(LATEST)
         .unionByName(readings.select(*LATEST.schema))
         .groupBy(*SERIES)
-        .agg(F.max_by(reading, F.struct("event_timestamp_ms", *ARRIVAL_ORDER)).alias("latest"))
+        .agg(F.max(ranked_struct(["event_timestamp_ms", *ARRIVAL_ORDER], content)).alias("latest"))
     )
     draft.replace(LATEST, latest.select(*SERIES, "latest.*"))
 
@@ -78,10 +80,8 @@ def stream_latest_cache(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_averages_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live five-minute averages after the messages were replayed in daily batches."""
-    messages = read_messages(spark, data_dir)
-    root, log = new_folder(spark, "live-averages"), FolderLog(new_folder(spark, "replay"))
-    for day in arrival_days(messages):
-        log.extend(arrived_on(messages, day))
-        run_job(live_average_sinks, log.stream(spark), root)
+    """The live five-minute averages after the messages were replayed in several batches."""
+    log = replay_in_batches(read_payloads(spark, data_dir), REPLAY_BATCHES)
+    root = new_folder(spark, "live-averages")
+    run_job(live_average_sinks, log.stream(spark), root)
     return SnapshotStore(spark, root).read(LIVE_AVERAGES).drop("day")

@@ -10,7 +10,7 @@ from racklake.functions.text import site_of
 from racklake.operators.curation import is_ahead_of_arrival, valid_readings
 from racklake.operators.windows import closed_window_averages, closed_windows, with_watermark
 from racklake.sources.files import join_path
-from racklake.streaming.runner import SMALL_STATE, Sink, folder_sink, run_on_retained_log
+from racklake.streaming.runner import Sink, folder_sink, run_on_retained_log, small_state
 
 RATE_WINDOW_MS = HOUR_MS
 RATE_SLIDE_MS = 15 * MINUTE_MS
@@ -31,9 +31,9 @@ def guarded_average_sinks(messages: DataFrame, root: str) -> list[Sink]:
     late. They go to ``quarantine`` before the watermark sees them; the rest goes to ``averages``.
     """
     readings = valid_readings(messages)
-    trusted = readings.where(~is_ahead_of_arrival())
+    averages = closed_window_averages(readings.where(~is_ahead_of_arrival()))
     return [
-        folder_sink("averages", closed_window_averages(trusted), root, SMALL_STATE),
+        folder_sink("averages", averages, root, small_state(messages.sparkSession)),
         folder_sink("quarantine", readings.where(is_ahead_of_arrival()), root),
     ]
 
@@ -54,7 +54,7 @@ def anomaly_rate_sinks(messages: DataFrame, root: str) -> list[Sink]:
 
 
 def anomaly_session_sinks(messages: DataFrame, root: str) -> list[Sink]:
-    """Write to ``sessions`` each burst of a rack's anomalies, once 45 quiet minutes have ended it."""
+    """Write to ``sessions`` each burst of a rack's anomalies, after 45 quiet minutes."""
     anomalies = valid_readings(messages).where("is_anomaly")
     per_type = [
         F.count_if(F.col("sensor_type") == sensor).alias(f"{sensor}_count")

@@ -12,19 +12,32 @@ from racklake.operators.curation import valid_readings
 from racklake.operators.windows import closed_window_averages
 from racklake.schemas import POSITION, SERIES, Schema
 from racklake.sources.files import join_path
-from racklake.sources.tables import read_messages
+from racklake.sources.tables import read_payloads
 from racklake.sources.topics import FolderLog, MessageLog, retained_log
 from racklake.sources.workspace import new_folder
 from racklake.sources.zones import CONSUMPTION, CURATED, RAW, ZONES, Zone
-from racklake.streaming.runner import AVAILABLE_NOW, DEFAULT_TRIGGER, SMALL_STATE, Sink, run_sinks
+from racklake.streaming.runner import AVAILABLE_NOW, DEFAULT_TRIGGER, Sink, run_sinks, small_state
 
 # Optional payload fields that newer racks send.
 DEVICE_FIELDS: Schema = {"battery": "bigint", "firmware": "string"}
 
-# The arrival time at which the restart rehearsals below stop the job.
+# The arrival time at which the rehearsals of a recovery and of an upgrade stop the job by default.
 REHEARSAL_STOP = datetime(2026, 1, 1, tzinfo=timezone.utc)
 
 
+def zone_sink(
+    zone: Zone, messages: DataFrame, lake_root: str, extra_fields: Schema | None = None
+) -> Sink:
+    """The sink that fills one zone from a stream of messages."""
+    if zone is RAW:
+        return Sink(zone.name, zone.stream_writer(messages, lake_root))
+    readings = valid_readings(messages, extra_fields)
+    if zone is CURATED:
+        return Sink(zone.name, zone.stream_writer(readings, lake_root))
+    writer = zone.stream_writer(closed_window_averages(readings), lake_root)
+    return Sink(zone.name, writer, small_state(messages.sparkSession))
+
+
 def run_zone_ingest(
     spark: SparkSession,
     source: MessageLog,
@@ -43,16 +56,7 @@ def run_zone_ingest(
     behind in a crash catches up alone. ``extra_fields`` may be added between two runs.
     """
     messages = source.stream(spark, topic)
-    readings = valid_readings(messages, extra_fields)
-    contents = {
-        RAW.name: (messages, {}),
-        CURATED.name: (readings, {}),
-        CONSUMPTION.name: (closed_window_averages(readings), SMALL_STATE),
-    }
-    sinks = []
-    for zone in zones:
-        rows, settings = contents[zone.name]
-        sinks.append(Sink(zone.name, zone.stream_writer(rows, lake_root), settings))
+    sinks = [zone_sink(zone, messages, lake_root, extra_fields) for zone in zones]
     run_sinks(spark, sinks, checkpoint_root, trigger, duration_seconds)
 
 
@@ -86,10 +90,7 @@ def rows_per_day(spark: SparkSession, lake_root: str) -> DataFrame:
     return union_all(
         zone.read(spark, lake_root)
         .groupBy(F.lit(zone.name).alias("zone"), utc_date(zone.time).alias("day"))
-        .agg(
-            F.count("*").alias("row_count"),
-            F.sum("observation_count" if zone is CONSUMPTION else F.lit(1)).alias("reading_count"),
-        )
+        .agg(F.count("*").alias("row_count"), F.sum(zone.readings_per_row()).alias("reading_count"))
         for zone in ZONES
     )
 
@@ -100,11 +101,40 @@ def _fill_zone(spark: SparkSession, data_dir: str, zone: Zone) -> DataFrame:
     return zone.read(spark, lake)
 
 
-def _split_at_stop(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    is_before = F.col("ingestion_time") < REHEARSAL_STOP
+def _split_by_arrival(messages: DataFrame, moment: datetime) -> tuple[DataFrame, DataFrame]:
+    is_before = F.col("ingestion_time") < moment
     return messages.where(is_before), messages.where(~is_before)
 
 
+def rehearse_recovery(messages: DataFrame, lake_root: str, stop: datetime = REHEARSAL_STOP) -> None:
+    """Replay messages into a new lake through two stops, to see that a restart loses nothing.
+
+    The first stop is clean. At the second, only the raw zone has the messages from ``stop`` on.
+    """
+    spark = messages.sparkSession
+    log = FolderLog(new_folder(spark, "replay"))
+    earlier, later = _split_by_arrival(messages, stop)
+    log.extend(earlier)
+    ingest_waiting(spark, log, lake_root)
+    log.extend(later)
+    ingest_waiting(spark, log, lake_root, [RAW])
+    ingest_waiting(spark, log, lake_root)
+
+
+def rehearse_upgrade(
+    messages: DataFrame, lake_root: str, extra_fields: Schema, stop: datetime = REHEARSAL_STOP
+) -> DataFrame:
+    """Replay messages into a new curated zone that gains fields at ``stop``; return the zone."""
+    spark = messages.sparkSession
+    log = FolderLog(new_folder(spark, "replay"))
+    earlier, later = _split_by_arrival(messages, stop)
+    log.extend(earlier)
+    ingest_waiting(spark, log, lake_root, [CURATED])
+    log.extend(later)
+    ingest_waiting(spark, log, lake_root, [CURATED], extra_fields)
+    return CURATED.widened(extra_fields).read(spark, lake_root)
+
+
 def raw_zone_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every message unchanged, by arrival hour, and return the zone."""
     return _fill_zone(spark, data_dir, RAW)
@@ -128,24 +158,14 @@ def three_zone_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def three_zone_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rehearse recovery: a clean stop, then one with only the raw zone written, then a restart."""
-    lake, log = new_folder(spark, "lake"), FolderLog(new_folder(spark, "replay"))
-    earlier, later = _split_at_stop(read_messages(spark, data_dir))
-    log.extend(earlier)
-    ingest_waiting(spark, log, lake)
-    log.extend(later)
-    ingest_waiting(spark, log, lake, [RAW])
-    ingest_waiting(spark, log, lake)
+    """Each zone's rows per day after the job was stopped twice, once with the raw zone ahead."""
+    lake = new_folder(spark, "lake")
+    rehearse_recovery(read_payloads(spark, data_dir), lake)
     return rows_per_day(spark, lake)
 
 
 def curated_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restart curation with the device fields added, and read old and new files as one table."""
-    lake, log = new_folder(spark, "lake"), FolderLog(new_folder(spark, "replay"))
-    earlier, later = _split_at_stop(read_messages(spark, data_dir))
-    log.extend(earlier)
-    ingest_waiting(spark, log, lake, [CURATED])
-    log.extend(later)
-    ingest_waiting(spark, log, lake, [CURATED], DEVICE_FIELDS)
-    both = CURATED.widened(DEVICE_FIELDS).read(spark, lake)
-    return both.select(*POSITION, *SERIES, "value", "event_time", *DEVICE_FIELDS)
+    lake = new_folder(spark, "lake")
+    zone = rehearse_upgrade(read_payloads(spark, data_dir), lake, DEVICE_FIELDS)
+    return zone.select(*POSITION, *SERIES, "value", "event_time", *DEVICE_FIELDS)

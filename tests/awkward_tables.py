@@ -135,8 +135,8 @@ def _messages(rng: random.Random, history: list[dict]) -> list[dict]:
                     text = payload(sensor, value, measured, source=source, **device)
                     add(text, measured + _delay(rng))
     for old in rng.sample(history, 40):
-        text = payload(old["sensor_type"], 22.0, old["event_timestamp_ms"], source=old["sensor_source"])
-        add(text, end)
+        measured, source = old["event_timestamp_ms"], old["sensor_source"]
+        add(payload(old["sensor_type"], 22.0, measured, source=source), end)
     for text in DAMAGED:
         add(text, start)
         add(text, end)

@@ -27,6 +27,11 @@ def from_sql(data_dir: str, name: str) -> duckdb.DuckDBPyRelation:
     return open_duckdb(data_dir).sql(duckdb_sql(name))
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan of a result, with the details of every operator."""
+    return result.sparkSession.sql("EXPLAIN FORMATTED TABLE {result}", result=result).first()[0]
+
+
 def _plain(value):
     if isinstance(value, datetime) and value.tzinfo:
         return value.replace(tzinfo=None) - value.utcoffset()

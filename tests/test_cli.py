@@ -6,6 +6,9 @@ import shlex
 import pytest
 
 from racklake.cli import main
+from racklake.sources.snapshots import SnapshotStore
+from racklake.sources.tables import read_messages
+from racklake.sources.zones import CONSUMPTION, CURATED, RAW
 
 
 @pytest.fixture
@@ -30,13 +33,34 @@ def test_from_generated_readings_to_lookups(run, tmp_path):
     assert sum(row["observation_count"] for row in run(f"stats {lake} --sensor pressure")) == 30
     assert len(run(f"anomalies {lake}")) == 9
     assert len(run(f"anomalies {lake} --sensor humidity --limit 2")) == 2
-    assert {row["files_after"] for row in run(f"compact {lake} --new-lake-root {tmp_path}/new")} == {1}
+    assert run(f"sql {lake} --statement 'SELECT count(*) n FROM curated_readings'") == [{"n": 90}]
+    assert {row["missing_count"] for row in run(f"audit {lake}")} == {0}
+    compacted = run(f"compact {lake} --new-lake-root {tmp_path}/new")
+    assert {row["files_after"] for row in compacted} == {1}
     run(f"report {lake} --output-dir {tmp_path}/reports")
     assert (tmp_path / "reports" / "summary.md").exists()
     run(f"stream --job latest-cache {log} --output-dir {tmp_path}/cache --trigger available-now")
     assert (tmp_path / "cache" / "latest_readings").exists()
 
 
+def test_a_stored_lake_is_replayed_backfilled_and_scored_against(spark, run, tmp_path, data_dirs):
+    data_dir, lake = data_dirs["sf0.001"], f"--lake-root {tmp_path}/lake"
+    RAW.write(read_messages(spark, data_dir), f"{tmp_path}/archive")
+    run(
+        f"replay --rules {data_dir}/sensor_rules.parquet "
+        f"--lake-root {tmp_path}/archive --new-lake-root {tmp_path}/lake"
+    )
+    january = CURATED.read(spark, f"{tmp_path}/lake").where("year = 2026 AND month = 1")
+
+    run(f"backfill {lake} --output-dir {tmp_path}/averages --year 2026 --month 1")
+    averages = SnapshotStore(spark, f"{tmp_path}/averages").read(CONSUMPTION.table)
+    assert sum(row.observation_count for row in averages.collect()) == january.count() > 0
+
+    log = f"--log {data_dir}/sensor_messages.parquet"
+    run(f"score {log} {lake} --output-dir {tmp_path}/scores --trigger available-now")
+    assert "z_score" in spark.read.parquet(f"{tmp_path}/scores/unusual").columns
+
+
 def test_tables_can_be_queried_and_submitted(spark, run, tmp_path, data_dirs):
     data_dir = data_dirs["sf0.001"]
     run(f"query --name top_anomaly_hours --data-dir {data_dir} --output-dir {tmp_path}/hours")

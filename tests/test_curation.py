@@ -63,7 +63,8 @@ def test_plausible_ranges_include_their_ends_and_anomaly_limits_do_not(spark):
         for value, flag in values.items()
     }
     readings = curation.valid_readings(as_log(spark, cases)).select("raw_json", "is_anomaly")
-    assert dict(readings.collect()) == {text: flag for text, flag in cases.items() if flag is not None}
+    plausible = {text: flag for text, flag in cases.items() if flag is not None}
+    assert dict(readings.collect()) == plausible
 
 
 def test_every_message_is_either_curated_or_quarantined(spark, tmp_path):

@@ -87,7 +87,8 @@ def test_strict_parsing_agrees_with_the_json_module(spark):
     for _ in range(3000):
         original = rng.choice(whole)
         at = rng.randrange(len(original))
-        texts.append(original[:at] + rng.choice(['"', "\\", ",", "}", "]", ""]) + original[at + 1 :])
+        damage = rng.choice(['"', "\\", ",", "}", "]", ""])
+        texts.append(original[:at] + damage + original[at + 1 :])
 
     def refuse(constant):
         raise ValueError(constant)

@@ -35,6 +35,12 @@ def test_a_dry_run_publishes_nothing(spark, data_dirs, tmp_path):
     assert not list(tmp_path.iterdir())
 
 
+def check_bodies(spark, bodies):
+    request = {"received_at": instant(NEW_YEAR), "content_type": "application/json"}
+    rows = [{**request, "submission_id": at, "body": body} for at, body in enumerate(bodies)]
+    return submissions.check_submissions(frame(spark, "reading_submissions", rows))
+
+
 def test_the_first_failing_check_decides(spark):
     # Made-up request bodies, nearly all of them wrong on purpose.
     good = '"sensor":"temperature","value":36.8,"source":"a"'
@@ -54,20 +60,24 @@ def test_the_first_failing_check_decides(spark):
         ',"timestamp":1e3': (400, "bad_request", "timestamp"),
         ',"timestamp":9223372036854775808': (400, "bad_request", "timestamp"),
     }
-    rows = [
-        {
-            "submission_id": number,
-            "received_at": instant(NEW_YEAR),
-            "content_type": "application/json",
-            "body": f"{{{good}{change}}}",
-        }
-        for number, change in enumerate(verdicts)
-    ]
-    checked = submissions.check_submissions(frame(spark, "reading_submissions", rows))
+    checked = check_bodies(spark, [f"{{{good}{change}}}" for change in verdicts])
     expected = [(number, *verdict) for number, verdict in enumerate(verdicts.values())]
     assert_same_rows(checked.select(*submissions.VERDICT), expected)
 
 
+def test_a_rejection_says_what_to_mend(spark):
+    # Made-up request bodies, all but the first wrong on purpose.
+    messages = {
+        '{"sensor":"humidity","value":5,"source":"a"}': None,
+        '{"sensor":null}': "The body lacks source, value.",
+        '{"sensor":"co2","value":5,"source":"a"}': "The sensor type 'co2' is not supported.",
+        '{"sensor":"humidity","value":500,"source":"a"}': "No humidity sensor can measure 500.0.",
+        '{"sensor":"humidity","value":5,"source":"a","unit":"C"}': "The unit of humidity is '%'.",
+    }
+    checked = check_bodies(spark, messages).select("submission_id", "message")
+    assert_same_rows(checked, enumerate(messages.values()))
+
+
 def test_a_full_run_leaves_the_rejects_and_the_report(spark, data_dirs, tmp_path):
     data_dir = data_dirs["sf0.001"]
     statistics = end_to_end.run_platform(spark, data_dir, str(tmp_path))

@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from racklake.operators.arrivals import arrival_days, arrived_on
 from racklake.operators.curation import valid_readings
+from racklake.operators.windows import window_averages
 from racklake.plans.lake import (
     atomic_zones,
     backfill,
     compaction,
+    consistency,
     daily_table,
     duplicates,
     retention,
@@ -17,9 +19,9 @@ from racklake.plans.lake import (
 from racklake.plans.topic.progress import catch_up
 from racklake.sources.snapshots import SnapshotStore
 from racklake.sources.tables import read_history, read_messages, read_table
-from racklake.sources.zones import CURATED, RAW, ZONES, Zone
+from racklake.sources.zones import CONSUMPTION, CURATED, RAW, ZONES, Zone
 from tests.compare import assert_same_rows, from_sql
-from tests.rows import DAY, NEW_YEAR, data_files, frame, reading
+from tests.rows import DAY, NEW_YEAR, data_files, frame, instant, message, payload, reading
 
 
 @pytest.fixture
@@ -110,10 +112,23 @@ def test_catching_up_twice_adds_no_rows(spark, tmp_path, data_dirs):
     data_dir, lake = data_dirs["sf0.01"], str(tmp_path)
     for _ in range(2):
         catch_up(read_table(spark, data_dir, "sink_commits"), read_messages(spark, data_dir), lake)
-    expected = from_sql(data_dir, "curated_catch_up").filter("is_valid").select("* EXCLUDE is_valid")
+    missing = from_sql(data_dir, "curated_catch_up")
+    expected = missing.filter("is_valid").select("* EXCLUDE is_valid")
     assert_same_rows(CURATED.read(spark, lake).select(*expected.columns), expected)
 
 
+def test_an_audit_finds_a_lost_and_a_doubled_reading_although_the_counts_agree(spark, tmp_path):
+    lake, texts = str(tmp_path), [payload(), payload(), payload(), payload(value=999)]
+    messages = frame(spark, "sensor_messages", [message(*sent) for sent in enumerate(texts)])
+    readings = valid_readings(messages)
+    first, second = (readings.where(F.col("message_offset") == offset) for offset in (0, 1))
+    RAW.write(messages, lake)
+    CURATED.write(first.union(second).union(second), lake)
+    CONSUMPTION.write(window_averages(first), lake)
+    expected = [("temperature", instant(NEW_YEAR).date(), 3, 3, 1, 1, 2)]
+    assert_same_rows(consistency.audit_zones(spark, lake), expected)
+
+
 def test_a_replay_leaves_the_raw_zone_unchanged(spark, tmp_path, small):
     lake = str(tmp_path / "lake")
     RAW.write(read_messages(spark, small), lake)

@@ -166,7 +166,8 @@ def test_profiles_lie_nearest_to_their_own_centre(spark, data_dirs, scale):
     profiles = np.stack(rows["profile"])
     assert profiles == pytest.approx(table.sub(table.mean(axis=1), axis=0).to_numpy())
 
-    centres = pd.DataFrame(profiles).groupby(rows["cluster"].to_numpy()).transform("mean").to_numpy()
+    clusters = pd.DataFrame(profiles).groupby(rows["cluster"].to_numpy())
+    centres = clusters.transform("mean").to_numpy()
     distances = np.linalg.norm(profiles[:, None] - centres, axis=2)
     assert set(rows["cluster"]) <= {0, 1, 2, 3}
     assert rows["distance"].to_numpy() == pytest.approx(distances.diagonal())

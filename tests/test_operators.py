@@ -9,10 +9,17 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from racklake.operators.components import connected_components
-from racklake.operators.ordered import top_per_group, with_previous, with_running
+from racklake.operators.joins import join_lookup
+from racklake.operators.ordered import (
+    filter_by_previous,
+    in_overlapping_slices,
+    top_per_group,
+    with_running,
+)
 from racklake.operators.percentiles import exact_percentiles
 from racklake.operators.runs import find_runs
-from tests.compare import assert_same_rows
+from racklake.sources.tables import literal_table
+from tests.compare import assert_same_rows, plan_of
 
 WIDTHS = [1, 4, 1000]
 
@@ -28,17 +35,42 @@ def random_rows(seed: int, with_ties: bool) -> list[tuple]:
 
 
 def as_frame(spark, rows):
-    return spark.createDataFrame(rows, "key string, at bigint, value bigint")
+    return literal_table(spark, {"key": "string", "at": "bigint", "value": "bigint"}, rows)
 
 
 @pytest.mark.parametrize("width", WIDTHS)
-@pytest.mark.parametrize("descending", [False, True])
-def test_previous_rows_equal_lag(spark, width, descending):
+@pytest.mark.parametrize(
+    "keep", ["true", "value > back_1.value", "NOT back_1.value <=> back_2.value"]
+)
+def test_previous_rows_equal_lag(spark, width, keep):
     rows = as_frame(spark, random_rows(width, with_ties=False))
-    window = Window.partitionBy("key").orderBy(F.desc("at") if descending else "at")
+    window = Window.partitionBy("key").orderBy("at")
     lags = {f"back_{n}": F.lag(F.struct("at", "value"), n).over(window) for n in (1, 2)}
-    sliced = with_previous(rows, ["key"], "at", ["value"], list(lags), width, descending)
-    assert_same_rows(sliced, rows.withColumns(lags))
+    sliced = filter_by_previous(rows, ["key"], "at", F.expr(keep), ["value"], list(lags), width)
+    assert_same_rows(sliced, rows.withColumns(lags).where(keep))
+
+
+@pytest.mark.parametrize("width", WIDTHS)
+def test_an_overlapping_slice_sees_all_rows_within_reach(spark, width):
+    time = "event_timestamp_ms"
+    rows = as_frame(spark, random_rows(width, with_ties=True)).withColumnRenamed("at", time)
+
+    def with_recent_sum(readings, *keys):
+        recent = Window.partitionBy(*keys).orderBy(time).rangeBetween(-6, 0)
+        return readings.withColumn("recent", F.sum("value").over(recent))
+
+    sliced = with_recent_sum(in_overlapping_slices(rows, 6, width), "key", "slice")
+    own = sliced.where("NOT is_repeat").drop("slice", "is_repeat")
+    assert_same_rows(own, with_recent_sum(rows, "key"))
+
+
+@pytest.mark.parametrize(("max_bytes", "join"), [(1 << 20, "BroadcastHash"), (100, "SortMerge")])
+def test_a_lookup_is_broadcast_only_below_its_size_limit(spark, max_bytes, join):
+    rows = as_frame(spark, random_rows(1, with_ties=True))
+    sizes = rows.groupBy("key").count()
+    joined = join_lookup(rows, sizes, ["key"], max_broadcast_bytes=max_bytes)
+    assert f"{join}Join" in plan_of(joined)
+    assert_same_rows(joined, rows.join(sizes, "key"))
 
 
 @pytest.mark.parametrize("width", WIDTHS)
@@ -46,7 +78,8 @@ def test_previous_rows_equal_lag(spark, width, descending):
 def test_running_totals_equal_a_growing_frame(spark, width, inclusive):
     rows = as_frame(spark, random_rows(width, with_ties=True))
     frame_end = Window.currentRow if inclusive else -1
-    window = Window.partitionBy("key").orderBy("at").rangeBetween(Window.unboundedPreceding, frame_end)
+    in_key = Window.partitionBy("key").orderBy("at")
+    window = in_key.rangeBetween(Window.unboundedPreceding, frame_end)
     totals = {function.__name__: (function, F.col("value")) for function in (F.sum, F.min, F.max)}
     plain = {name: function(value).over(window) for name, (function, value) in totals.items()}
     sliced = with_running(rows, ["key"], F.col("at"), totals, width, inclusive)

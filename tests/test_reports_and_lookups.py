@@ -1,15 +1,16 @@
 """Reports and lookups against a lake that is filled, empty or missing."""
 
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
 from racklake.plans.reports import lake_reports
 from racklake.plans.serving import lookups
-from racklake.sources.zones import CURATED, ZoneNotAvailable
+from racklake.sources.zones import CURATED, ZoneNotAvailable, register_views
 from tests.compare import assert_same_rows, from_sql
-from tests.rows import DAY, HOUR, NEW_YEAR, SECOND, frame, instant, reading
+from tests.rows import DAY, HOUR, NEW_YEAR, SECOND, data_files, frame, instant, reading
 
 
 def lake_of(spark, folder, rows) -> str:
@@ -60,12 +61,38 @@ def test_the_look_back_starts_to_the_second_and_has_no_end(spark, tmp_path):
     moments = [now - 2 * DAY - SECOND, now - 2 * DAY, now + 9 * DAY]
     lake = lake_of(spark, tmp_path, [reading(at, at, 20) for at in moments])
     found = lookups.look_up_daily_stats(spark, lake, "temperature", 2, F.lit(instant(now)))
-    assert_same_rows(found.select("day", "observation_count"), [("2025-12-30", 1), ("2026-01-10", 1)])
+    counts = found.select("day", "observation_count")
+    assert_same_rows(counts, [("2025-12-30", 1), ("2026-01-10", 1)])
     assert lookups.look_up_daily_stats(spark, lake, "pressure", 2, F.lit(instant(now))).isEmpty()
 
 
+def test_an_anomaly_lookup_opens_only_the_days_it_needs(spark, tmp_path):
+    now = time.time_ns() // 1_000_000
+    rows = [reading(age, now - age * DAY, 40 + age / 10) for age in (0, 5, 400)]
+    lake = lake_of(spark, tmp_path, [*rows, reading(1, now - HOUR, 95, sensor_type="humidity")])
+
+    def newest(sensor, limit):
+        return [row.value for row in lookups.look_up_anomalies(spark, lake, sensor, limit).take(9)]
+
+    assert newest("temperature", 3) == [40.0, 40.5, 80.0]
+    # The oldest file is corrupted on purpose, so that opening it would fail the lookup.
+    min(path for path in data_files(lake) if "temperature" in str(path)).write_text("unreadable")
+    assert newest("temperature", 2) == [40.0, 40.5]
+    assert newest(None, 2) == [40.0, 95.0]
+
+
+def test_a_zone_with_kafka_s_column_names_can_be_queried(spark, tmp_path):
+    rows = frame(spark, "curated_history", [reading(1, NEW_YEAR, 40), reading(2, NEW_YEAR, 20)])
+    renamed = rows.withColumnsRenamed({"partition_id": "partition", "message_offset": "offset"})
+    CURATED.write(renamed, str(tmp_path))
+    assert register_views(spark, str(tmp_path)) == ["curated_readings"]
+    assert_same_rows(spark.sql("SELECT avg(value) FROM curated_readings"), [(30.0,)])
+    assert lookups.look_up_anomalies(spark, str(tmp_path)).count() == 1
+
+
 @pytest.mark.parametrize(
-    ("sensor", "days", "limit"), [("Temperature", 7, 50), ("humidity", 0, 0), ("humidity", 91, 1001)]
+    ("sensor", "days", "limit"),
+    [("Temperature", 7, 50), ("humidity", 0, 0), ("humidity", 91, 1001)],
 )
 def test_lookups_refuse_bad_arguments(spark, sensor, days, limit):
     with pytest.raises(ValueError):

@@ -19,7 +19,8 @@ def by_series(rows):
 
 def smoothed_step_by_step(data_dir):
     columns = "sensor_source, sensor_type, event_timestamp_ms, value"
-    for series, points in by_series(from_sql(data_dir, "first_arrivals").select(columns).fetchall()):
+    readings = from_sql(data_dir, "first_arrivals").select(columns).fetchall()
+    for series, points in by_series(readings):
         before, level = points[0]
         for at, value in points:
             weight = 0.5 ** ((at - before) / HOUR)
@@ -104,7 +105,8 @@ def test_level_shifts(spark, data_dir):
 
 
 def biases_by_dense_algebra(data_dir):
-    for (site, sensor), means in from_sql(data_dir, "hourly_means").df().groupby(["site", "sensor_type"]):
+    hourly = from_sql(data_dir, "hourly_means").df()
+    for (site, sensor), means in hourly.groupby(["site", "sensor_type"]):
         table = means.pivot(index="sensor_source", columns="hour_start", values="mean")
         present = table.notna().to_numpy(float)
         laplacian = np.diag(present.sum(1)) - present / present.sum(0) @ present.T

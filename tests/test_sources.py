@@ -1,6 +1,7 @@
 """Snapshot stores, message logs, the load generator and working folders."""
 
 import json
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -9,15 +10,19 @@ from pyspark.sql import functions as F
 
 from racklake.operators.curation import valid_readings
 from racklake.plans.intake.outbox import publish_outbox
+from racklake.plans.serving.lookups import latest_sent
+from racklake.sources import snapshots, topics
 from racklake.sources.generator import VALUE_BANDS, generate_outbox
-from racklake.sources.snapshots import SnapshotStore, Table
-from racklake.sources.topics import FolderLog, KafkaLog, as_messages, open_log
+from racklake.sources.snapshots import SnapshotStore, Table, folder_of_file
+from racklake.sources.tables import literal_table, read_messages
+from racklake.sources.topics import FolderLog, KafkaLog, as_messages, open_log, replay_in_batches
 from racklake.sources.workspace import new_folder, shared_folder
 from tests.compare import assert_same_rows
-from tests.rows import MINUTE, NEW_YEAR, instant
+from tests.fake_broker import register_fake_broker
+from tests.rows import MINUTE, NEW_YEAR, frame, instant, message
 
 TALLY = Table("tally", {"name": "string", "number": "bigint"}, ("name",))
-NAMES = ["plain", "", "a/b=c", "100%25 {x}*", "01"]
+NAMES = ["plain", "", "a/b=c", "100%25 {x}*", "01", "a+b, c"]
 
 
 @pytest.fixture
@@ -26,7 +31,7 @@ def store(spark, tmp_path):
 
 
 def tally(spark, names, number):
-    return spark.createDataFrame([(name, number) for name in names], list(TALLY.schema))
+    return literal_table(spark, TALLY.schema, [(name, number) for name in names])
 
 
 def add_up(stored, changes):
@@ -50,6 +55,36 @@ def test_a_draft_sees_its_changes_and_nobody_else_does(spark, store):
     assert (draft.read(TALLY).count(), store.read(TALLY).count()) == (len(NAMES) - 1, 0)
 
 
+def test_small_appends_are_merged_once(spark, store, monkeypatch):
+    monkeypatch.setattr(snapshots, "WRITES_PER_MERGE", 3)
+    for number in range(7):
+        draft = store.draft()
+        draft.append(TALLY, tally(spark, ["a"], number))
+        draft.commit("append", number)
+    folders = [len(store.snapshot(version).folders(TALLY)) for version in range(1, 8)]
+    assert folders == [1, 2, 1, 2, 3, 2, 3]
+    assert_same_rows(store.read(TALLY), [("a", number) for number in range(7)])
+    assert store.snapshot(2).read(TALLY).count() == 2
+
+
+def test_only_replaced_folders_expire(spark, store):
+    for names in (["kept", "replaced"], ["replaced"]):
+        draft = store.draft()
+        draft.replace_partitions(TALLY, tally(spark, names, len(names)))
+        draft.commit("change", draft.version)
+    assert store.expired_folders(TALLY, oldest_needed=1) == []
+    (expired,) = store.expired_folders(TALLY, oldest_needed=2)
+    assert Path(expired).name == "name=replaced"
+    assert_same_rows(spark.read.parquet(expired), [(2,)])
+
+
+def test_a_file_is_traced_to_its_folder_whatever_its_name(spark, store):
+    draft = store.draft()
+    draft.append(TALLY, tally(spark, NAMES, 1))
+    traced = draft.read(TALLY).select(folder_of_file(F.col("_metadata.file_path")))
+    assert_same_rows(traced, zip(draft.folders(TALLY)))
+
+
 def test_the_second_of_two_writers_fails(spark, store):
     one, other = store.draft(), store.draft()
     one.commit("one")
@@ -60,7 +95,10 @@ def test_the_second_of_two_writers_fails(spark, store):
 
 def test_kafka_records_become_messages(spark):
     records = spark.createDataFrame(
-        [("é".encode(), b"", "racks", 2, 2**40, instant(0), 0), (None, None, "t", 0, 0, instant(0), 0)],
+        [
+            ("é".encode(), b"", "racks", 2, 2**40, instant(0), 0),
+            (None, None, "t", 0, 0, instant(0), 0),
+        ],
         "key binary, value binary, topic string, partition int, offset bigint, "
         "timestamp timestamp, timestampType int",
     )
@@ -81,6 +119,15 @@ def test_kafka_is_read_from_the_start_without_failing_on_expired_offsets():
     }
 
 
+def test_only_the_end_of_a_kafka_topic_is_fetched_for_a_lookup(spark):
+    log = KafkaLog("unused:9092", connector=register_fake_broker(spark))
+    end = log.read_end(spark, "racks", 200)
+    fetched = end.groupBy("partition_id").agg(F.min("message_offset"), F.count("*"))
+    assert_same_rows(fetched, [(0, 800, 200), (1, 0, 3)])
+    latest = latest_sent(end.where("partition_id = 0")).select("sensor_type", "message_offset")
+    assert_same_rows(latest, [("humidity", 800)])
+
+
 def test_kafka_gets_each_key_in_order_from_one_task_at_a_time(spark, monkeypatch):
     waves = []
 
@@ -107,6 +154,25 @@ def test_a_folder_log_appends_behind_its_end(spark, tmp_path):
     assert log.read(spark).select("message_key", "partition_id").distinct().count() == 3
 
 
+def test_waiting_at_a_folder_log_gives_only_new_messages(spark, tmp_path, monkeypatch):
+    def arrive(offset):
+        log.extend(frame(spark, "sensor_messages", [message(offset, None)]))
+
+    log = FolderLog(str(tmp_path / "a log"))
+    arrive(1)
+    monkeypatch.setattr(topics, "time", SimpleNamespace(sleep=lambda seconds: arrive(2)))
+    assert_same_rows(log.read_next(spark, "racks", 15).select("message_offset"), [(2,)])
+
+
+def test_a_replay_delivers_every_message_once_in_several_batches(spark, data_dirs, tmp_path):
+    messages = read_messages(spark, data_dirs["sf0.001"])
+    writer = replay_in_batches(messages, 3).stream(spark).writeStream.trigger(availableNow=True)
+    query = writer.start(str(tmp_path / "copy"), checkpointLocation=str(tmp_path / "progress"))
+    query.awaitTermination()
+    assert len(query.recentProgress) in (2, 3)
+    assert_same_rows(spark.read.parquet(str(tmp_path / "copy")), messages)
+
+
 def test_generated_readings_are_valid_with_every_tenth_anomalous(spark, tmp_path):
     outbox = generate_outbox(spark, 1_000, seed=5, span_minutes=15, end_ms=NEW_YEAR)
     readings = valid_readings(publish_outbox(outbox, FolderLog(str(tmp_path / "log"))))

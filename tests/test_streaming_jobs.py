@@ -6,10 +6,10 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from racklake.plans.lake.duplicates import UNIQUE_READINGS
 from racklake.schemas import ARRIVAL_ORDER
+from racklake.session import RECOMMENDED_SETTINGS
 from racklake.sources.snapshots import SnapshotStore
 from racklake.sources.tables import read_history, table_path
 from racklake.sources.topics import FolderLog
@@ -107,7 +107,8 @@ def test_stored_tables_after_several_batches(spark, data_dirs, tmp_path, name, j
 
 def test_unusual_readings_are_written_once(spark, data_dirs, tmp_path):
     data_dir = data_dirs["sf0.01"]
-    rig = Rig(spark, tmp_path, partial(scoring.scoring_sinks, history=read_history(spark, data_dir)))
+    history = read_history(spark, data_dir)
+    rig = Rig(spark, tmp_path, partial(scoring.scoring_sinks, history=history))
     rig.feed_in_parts(data_dir, parts=2)
     assert_same_rows(rig.folder("unusual"), from_sql(data_dir, "stream_baseline_scoring"))
 
@@ -149,7 +150,9 @@ def test_a_hot_reading_waits_past_midnight_for_its_humid_match(spark, tmp_path):
     assert_same_rows(rig.store.read(heat_humidity.ALERTS).select("message_offset"), [(-10,), (50,)])
 
 
-def test_an_open_session_grows_after_a_restart(spark, tmp_path):
+def test_an_open_session_grows_after_a_restart_in_the_recommended_state_store(spark, tmp_path):
+    spark, provider = spark.newSession(), "spark.sql.streaming.stateStore.providerClass"
+    spark.conf.set(provider, RECOMMENDED_SETTINGS[provider])
     rig = Rig(spark, tmp_path, windowed.anomaly_session_sinks)
     rig.feed([at_minute(0)])
     rig.feed([at_minute(45, 95, "humidity"), at_minute(91)])

@@ -46,7 +46,8 @@ def test_zones_are_snappy_parquet_in_padded_folders(spark, log, lake):
         "curated/domain=iot/sensor_type=temperature/year=2026/month=01/day=01",
         "consumption/use_case=sensor_averages/sensor_type=temperature/year=2026/month=01",
     }
-    assert {pq.read_metadata(path).row_group(0).column(0).compression for path in files} == {"SNAPPY"}
+    codecs = {pq.read_metadata(path).row_group(0).column(0).compression for path in files}
+    assert codecs == {"SNAPPY"}
     ingest_waiting(spark, log, lake)
     assert data_files(lake) == files
 
