@@ -2,31 +2,62 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from racklake.sources.files import Storage
 from racklake.sources.workspace import new_folder, write_table
 
 MAX_BROADCAST_BYTES = 8 << 20
+# A key is hot if it holds more than one in this many rows, so there are no more hot keys than this.
+MAX_HOT_KEYS = 50
+
+
+def _measured(lookup: DataFrame, max_broadcast_bytes: int) -> tuple[DataFrame, bool]:
+    """Write a lookup out, and tell whether it is small enough to broadcast."""
+    spark = lookup.sparkSession
+    path = new_folder(spark, "lookup")
+    stored = write_table(lookup, path)
+    return stored, Storage(spark, path).size(path) <= max_broadcast_bytes
+
+
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """A computed lookup as a stored table, marked for broadcast only if its size allows."""
+    stored, is_small = _measured(lookup, MAX_BROADCAST_BYTES)
+    return F.broadcast(stored) if is_small else stored
 
 
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
-    on: Sequence[str] | Column,
+    keys: Sequence[str],
     how: str = "inner",
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
-    """Join ``rows`` to a computed ``lookup`` of unknown size.
+    """Inner or left join of ``rows`` to a computed ``lookup`` of any size with one row per key.
 
-    The lookup is written out and measured. A small one is broadcast, so that ``rows`` is never
-    shuffled. Otherwise both sides are shuffled afresh, which is the plan in which adaptive
-    execution splits hot keys; it cannot do so beside an aggregation on the same keys.
+    A small lookup is broadcast, so that ``rows`` is never shuffled.
     """
-    spark = lookup.sparkSession
-    path = new_folder(spark, "lookup")
-    stored = write_table(lookup, path)
-    is_small = Storage(spark, path).size(path) <= max_broadcast_bytes
-    other = F.broadcast(stored) if is_small else stored.hint("merge")
-    return rows.join(other, on if isinstance(on, Column) else list(on), how)
+    stored, is_small = _measured(lookup, max_broadcast_bytes)
+    if is_small:
+        return rows.join(F.broadcast(stored), list(keys), how)
+    return join_around_hot_keys(rows, stored, keys, how)
+
+
+def join_around_hot_keys(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Inner or left join to a large ``lookup`` with one row per key, shuffling no hot key.
+
+    A frequent-items sketch finds the hot keys of ``rows``. Their few lookup rows are broadcast.
+    """
+    # Equal keys have equal hashes only if their types agree on both sides.
+    key = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in keys))
+    leaders = F.call_function("approx_top_k", key, F.lit(MAX_HOT_KEYS), F.lit(10 * MAX_HOT_KEYS))
+    counts, total = rows.agg(leaders, F.count("*")).first()
+    hot_hashes = [value for value, count in counts if count * MAX_HOT_KEYS > total]
+    if not hot_hashes:
+        return rows.join(lookup, list(keys), how)
+    is_hot = key.isin(hot_hashes)
+    hot = rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), list(keys), how)
+    return hot.union(rows.where(~is_hot).join(lookup, list(keys), how))

@@ -16,7 +16,7 @@ from racklake.functions.clock import HOUR_MS, floor_div
 # Slice widths for orders by epoch milliseconds and by ids or offsets. Where the order is distinct
 # within a key, the width is also the most rows that a slice can hold.
 TIME_SLICE_MS = 6 * HOUR_MS
-ID_SLICE = 1 << 16
+ID_SLICE = 1 << 14
 
 # Up to this rank Spark drops the losers of a ranking in each task, before the shuffle.
 MAX_TOP_ROWS = 1_000

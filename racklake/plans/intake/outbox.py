@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from racklake.operators.columns import union_all
 from racklake.operators.curation import FIELD_COLUMNS, complete_messages, decode
 from racklake.operators.encoding import as_outgoing, with_payload_fields
-from racklake.operators.joins import join_lookup
+from racklake.operators.joins import join_around_hot_keys, join_lookup
 from racklake.operators.ordered import ID_SLICE, top_per_group, with_running
 from racklake.schemas import PAYLOAD, POSITION
 from racklake.sources.tables import read_messages, read_payloads, read_table
@@ -99,7 +99,7 @@ def reconcile_deliveries(outbox: DataFrame, messages: DataFrame) -> DataFrame:
     )
     # Sends without a position skip the join, where they would all meet under one null key.
     has_position = F.col("partition_id").isNotNull() & F.col("message_offset").isNotNull()
-    located = decode(sends.where(has_position).join(messages, POSITION, "left"))
+    located = decode(join_around_hot_keys(sends.where(has_position), messages, POSITION, "left"))
     return union_all(
         [
             located.select("send_id", "run_id", outcome.alias("outcome"), "ingestion_time"),

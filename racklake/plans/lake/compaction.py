@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from racklake.functions.clock import utc_date
 from racklake.functions.stats import anomaly_count
+from racklake.operators.joins import join_lookup
 from racklake.schemas import POSITION
 from racklake.sources.files import Storage, join_path
 from racklake.sources.tables import read_history
@@ -56,13 +57,13 @@ def compact(
     old = layout.read(spark, lake_root)
     before = _inventory(old)
     wanted = F.least(F.ceil(F.col("bytes") / target_file_bytes), "files")
-    file_count = before.agg(F.sum(wanted)).first()[0] or 1
+    zone_bytes = before.agg(F.sum("bytes")).first()[0] or 0
+    tasks = max(zone_bytes // target_file_bytes + 1, spark.sparkContext.defaultParallelism)
 
     unverified = join_path(new_lake_root, f"_compacting-{uuid4().hex}")
     dealt = (
-        _with_lot(old)
-        .join(before.select(*_FOLDER, wanted.alias("wanted")), _FOLDER)
-        .repartition(file_count, *_FOLDER, F.pmod("lot", "wanted"))
+        join_lookup(_with_lot(old), before.select(*_FOLDER, wanted.alias("wanted")), _FOLDER)
+        .repartition(tasks, *_FOLDER, F.pmod("lot", "wanted"))
         .select(*layout.schema)
     )
     layout.write_as_partitioned(dealt, unverified)
@@ -93,7 +94,8 @@ def load_by_arrival_day(readings: DataFrame, lake_root: str) -> None:
     dealt = (
         _with_lot(readings)
         .select("*", arrived)
-        .join(days, "arrived")
+        # One row per calendar day.
+        .join(F.broadcast(days), "arrived")
         .repartitionById(days.agg(F.sum("tasks")).first()[0] or 1, task.cast("int"))
         .select(*readings.columns)
     )

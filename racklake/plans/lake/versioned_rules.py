@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from racklake.operators.curation import complete_messages
-from racklake.operators.joins import join_lookup
+from racklake.operators.joins import broadcast_if_small
 from racklake.schemas import MESSAGE, POSITION, SERIES
 from racklake.sources.tables import read_history, read_messages, read_table
 from racklake.sources.workspace import new_folder, write_table
@@ -21,6 +21,7 @@ def apply_rules(readings: DataFrame, rules: DataFrame) -> DataFrame:
     """
     versions = Window.partitionBy("sensor_type").orderBy("valid_from", "rule_id")
     periods = rules.withColumn("valid_until", F.lead("valid_from").over(versions))
+    periods = periods.select(F.struct("*").alias("rule"))
     rule, value, measured = F.col("rule"), F.col("value"), F.col("event_time")
     in_force = (
         (F.col("sensor_type") == rule["sensor_type"])
@@ -35,7 +36,7 @@ def apply_rules(readings: DataFrame, rules: DataFrame) -> DataFrame:
     is_anomalous = (value < rule["anomaly_below"]) | (value > rule["anomaly_above"])
     status = F.when(is_plausible, _status(is_anomalous)).when(rule.isNotNull(), "implausible")
     return (
-        join_lookup(readings, periods.select(F.struct("*").alias("rule")), in_force, "left")
+        readings.join(broadcast_if_small(periods), in_force, "left")
         .withColumns({"rule_id": rule["rule_id"], "new_status": status})
         .drop("rule")
     )

@@ -5,12 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from racklake.functions.clock import MINUTE_MS, SECOND_MS, floor_div, shifted
+from racklake.functions.clock import HOUR_MS, MINUTE_MS, SECOND_MS, floor_div, shifted
 from racklake.functions.stats import percent
 from racklake.operators.copies import distinct_positions
 from racklake.operators.curation import is_ahead_of_arrival, valid_readings
 from racklake.operators.joins import join_lookup
-from racklake.operators.ordered import ID_SLICE, TIME_SLICE_MS, with_running
+from racklake.operators.ordered import TIME_SLICE_MS, with_running
 from racklake.operators.percentiles import exact_percentiles
 from racklake.operators.windows import WATERMARK_DELAY_MS, window_end
 from racklake.schemas import POSITION, READING_ID, SERIES
@@ -29,7 +29,7 @@ def _batch() -> Column:
 def _with_newest_before(rows: DataFrame) -> DataFrame:
     """Add the greatest ``event_time`` of all earlier batches, from which a watermark follows."""
     totals = {"newest_before": (F.max, F.col("event_time"))}
-    return with_running(rows, [], F.col("batch"), totals, ID_SLICE)
+    return with_running(rows, [], F.col("batch"), totals, width=HOUR_MS // BATCH_MS)
 
 
 def late_readings(readings: DataFrame, delay_ms: int = WATERMARK_DELAY_MS) -> DataFrame:

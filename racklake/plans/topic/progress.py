@@ -65,7 +65,9 @@ def catch_up(commits: DataFrame, messages: DataFrame, lake_root: str) -> DataFra
     judged = checkpointed(judged)
     missing = judged.where("is_valid").select(*READING)
     if CURATED.exists(spark, lake_root):
-        missing = missing.join(CURATED.read(spark, lake_root), POSITION, "anti")
+        earliest = missing.select(F.min("ingestion_time")).scalar()
+        recent = CURATED.read(spark, lake_root).where(F.col("ingestion_time") >= earliest)
+        missing = missing.join(recent, POSITION, "anti")
     CURATED.write(missing, lake_root, append=True)
 
     reading = [*SERIES, "value", "event_time", "is_anomaly"]

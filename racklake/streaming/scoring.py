@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from racklake.functions.rules import is_supported
 from racklake.operators.curation import valid_readings
+from racklake.operators.joins import broadcast_if_small
 from racklake.schemas import POSITION, SERIES
 from racklake.sources.files import join_path
 from racklake.sources.tables import read_history
 from racklake.sources.topics import retained_log
-from racklake.sources.workspace import new_folder, written
+from racklake.sources.workspace import new_folder
 from racklake.streaming.runner import Sink, folder_sink, run_job
 
 MIN_BASELINE_ROWS = 30
@@ -39,7 +40,7 @@ def scoring_sinks(messages: DataFrame, root: str, history: DataFrame) -> list[Si
     A series without enough history is judged by its whole sensor type. Baselines are stored once,
     since a stream would otherwise aggregate the history again for every batch.
     """
-    baselines = written(usable_baselines(history))
+    baselines = broadcast_if_small(usable_baselines(history))
     of_series = baselines.withColumnRenamed("past", "of_series")
     of_type = baselines.where(F.col("sensor_source").isNull()).select("sensor_type", "past")
     past = F.coalesce("of_series", "past")

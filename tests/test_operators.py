@@ -3,6 +3,7 @@
 import itertools
 import math
 import random
+import re
 
 import pytest
 from pyspark.sql import Window
@@ -64,13 +65,24 @@ def test_an_overlapping_slice_sees_all_rows_within_reach(spark, width):
     assert_same_rows(own, with_recent_sum(rows, "key"))
 
 
-@pytest.mark.parametrize(("max_bytes", "join"), [(1 << 20, "BroadcastHash"), (100, "SortMerge")])
-def test_a_lookup_is_broadcast_only_below_its_size_limit(spark, max_bytes, join):
-    rows = as_frame(spark, random_rows(1, with_ties=True))
-    sizes = rows.groupBy("key").count()
-    joined = join_lookup(rows, sizes, ["key"], max_broadcast_bytes=max_bytes)
-    assert f"{join}Join" in plan_of(joined)
-    assert_same_rows(joined, rows.join(sizes, "key"))
+@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize(
+    ("key", "max_bytes", "joins"),
+    [
+        ("if(id < 1000, 7, id)", 1 << 20, {"BroadcastHashJoin"}),
+        ("if(id < 1000, 7, id)", 100, {"BroadcastHashJoin", "SortMergeJoin"}),
+        ("if(id < 1000, NULL, id)", 100, {"BroadcastHashJoin", "SortMergeJoin"}),
+        ("id", 100, {"SortMergeJoin"}),
+    ],
+)
+def test_a_large_lookup_is_broadcast_for_its_hot_keys_only(spark, key, max_bytes, joins, how):
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    rows = spark.range(3_000).withColumn("key", F.expr(key).cast("int"))
+    lookup = spark.range(1, 2_000, 2).selectExpr("id AS key", "-id AS found")
+    joined = join_lookup(rows, lookup, ["key"], how, max_bytes)
+    assert set(re.findall(r"\) (\w+Join)", plan_of(joined))) == joins
+    assert_same_rows(joined, rows.join(lookup, "key", how))
 
 
 @pytest.mark.parametrize("width", WIDTHS)
