@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from racklake.catalog import all_queries
 from racklake.functions.rules import SUPPORTED_SENSORS
-from racklake.plans.intake.outbox import publish_outbox
+from racklake.plans.intake.outbox import acknowledge, publish_outbox, summarise_runs
 from racklake.plans.intake.submissions import take_in_submissions
 from racklake.plans.lake import compaction
 from racklake.plans.lake.backfill import backfill_averages
@@ -26,9 +26,11 @@ from racklake.plans.topic.inspection import (
     last_offsets,
 )
 from racklake.session import build_session
+from racklake.sources.files import Storage
 from racklake.sources.generator import DEFAULT_SOURCE, generate_outbox
 from racklake.sources.snapshots import SnapshotStore
 from racklake.sources.topics import DEFAULT_TOPIC, MessageLog, open_log
+from racklake.sources.workspace import write_table
 from racklake.sources.zones import CURATED, ZONES, ZoneNotAvailable, register_views
 from racklake.streaming import alarms, heat_humidity, heavy_sources, silences, upserts, windowed
 from racklake.streaming.runner import AVAILABLE_NOW, DEFAULT_TRIGGER, run_job
@@ -138,10 +140,18 @@ def generate(
     span_minutes: float = 0,
     dry_run: bool = False,
 ) -> DataFrame:
-    """Publish synthetic readings and count them by key; a dry run prints them instead."""
+    """Publish synthetic readings and summarise the run; a dry run prints them instead."""
     outbox = generate_outbox(spark, count, source, topic, seed, span_minutes)
     messages = publish_outbox(outbox, log, dry_run)
-    return messages if dry_run else messages.groupBy("topic", "message_key").count()
+    return messages if dry_run else summarise_runs(acknowledge(outbox, messages))
+
+
+def publish(spark: SparkSession, outbox: str, log: MessageLog, new_outbox: str) -> DataFrame:
+    """Send a Parquet outbox's unsent rows, store it with their new state and summarise its runs."""
+    if Storage(spark, new_outbox).exists(new_outbox):
+        raise FileExistsError(f"{new_outbox} exists already")
+    queued = spark.read.parquet(outbox)
+    return summarise_runs(write_table(acknowledge(queued, publish_outbox(queued, log)), new_outbox))
 
 
 def submit(
@@ -215,7 +225,7 @@ def query(spark: SparkSession, name: str, data_dir: str, output_dir: str | None
 
 
 COMMANDS = (
-    *(generate, submit),
+    *(generate, publish, submit),
     *(ingest, stream, score),
     *(audit, backfill, compact, replay),
     *(peek, tail, sensors, latest, stats, anomalies),
@@ -258,7 +268,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     command = options.pop("command")
     try:
         result = command(spark or build_session(f"racklake {command.__name__}"), **options)
-    except (ValueError, ZoneNotAvailable) as refusal:
+    except (ValueError, FileExistsError, FileNotFoundError, ZoneNotAvailable) as refusal:
         parser.exit(1, f"racklake: {refusal}\n")
     if result is not None:
         lines = result.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))

@@ -27,7 +27,7 @@ def split_by_size(
     """The rows of groups with at most ``max_rows`` rows, and those of larger groups if any.
 
     An iteration over a small group costs nothing in a task but a shuffle in Spark. Callers finish
-    small groups in one pass and keep the distributed rounds for the few that need them.
+    small groups in one pass and keep the distributed passes for the few that need them.
     """
     rows = checkpointed(rows)
     oversized = rows.groupBy(*keys).count().where(F.col("count") > max_rows).drop("count")

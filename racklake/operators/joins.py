@@ -13,18 +13,12 @@ MAX_BROADCAST_BYTES = 8 << 20
 MAX_HOT_KEYS = 50
 
 
-def _measured(lookup: DataFrame, max_broadcast_bytes: int) -> tuple[DataFrame, bool]:
-    """Write a lookup out, and tell whether it is small enough to broadcast."""
+def broadcast_if_small(lookup: DataFrame, path: str | None = None) -> DataFrame:
+    """Store a lookup as a new table, and mark it for broadcast only if its size allows that."""
     spark = lookup.sparkSession
-    path = new_folder(spark, "lookup")
+    path = path or new_folder(spark, "lookup")
     stored = write_table(lookup, path)
-    return stored, Storage(spark, path).size(path) <= max_broadcast_bytes
-
-
-def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """A computed lookup as a stored table, marked for broadcast only if its size allows."""
-    stored, is_small = _measured(lookup, MAX_BROADCAST_BYTES)
-    return F.broadcast(stored) if is_small else stored
+    return F.broadcast(stored) if Storage(spark, path).size(path) <= MAX_BROADCAST_BYTES else stored
 
 
 def join_lookup(
@@ -36,10 +30,12 @@ def join_lookup(
 ) -> DataFrame:
     """Inner or left join of ``rows`` to a computed ``lookup`` of any size with one row per key.
 
-    A small lookup is broadcast, so that ``rows`` is never shuffled.
+    The lookup is written out and measured. A small one is broadcast, and ``rows`` is not shuffled.
     """
-    stored, is_small = _measured(lookup, max_broadcast_bytes)
-    if is_small:
+    spark = lookup.sparkSession
+    path = new_folder(spark, "lookup")
+    stored = write_table(lookup, path)
+    if Storage(spark, path).size(path) <= max_broadcast_bytes:
         return rows.join(F.broadcast(stored), list(keys), how)
     return join_around_hot_keys(rows, stored, keys, how)
 

@@ -34,10 +34,7 @@ def find_runs(
 
     before, after = (step("start_ms").over(in_scope) for step in (F.lag, F.lead))
     singles = (
-        readings.select(*SERIES, *dict.fromkeys([state, "value"]), time.alias("start_ms"))
-        .withColumn("scope", floor_div(F.col("start_ms"), width))
-        .repartition("scope", *SERIES)
-        .withColumn("end_ms", F.col("start_ms"))
+        readings.withColumns({"scope": floor_div(time, width), "start_ms": time, "end_ms": time})
         .withColumns(
             {
                 "at_edge": before.isNull() | after.isNull(),
@@ -48,6 +45,7 @@ def find_runs(
                 "max_value": F.col("value"),
             }
         )
+        # Most readings are a run of one that nobody wants; they need not be aggregated.
         .where(at_edge | keep | F.col("continues") | F.col("may_go_on"))
     )
     # Two pieces of one slice are different runs for certain, whatever lay between them.

@@ -34,6 +34,23 @@ def publish_outbox(outbox: DataFrame, log: MessageLog, dry_run: bool = False) ->
     return outgoing if dry_run else log.publish(outgoing)
 
 
+def acknowledge(outbox: DataFrame, published: DataFrame) -> DataFrame:
+    """The outbox with the published rows marked as delivered, so that no later run resends them."""
+    ack = F.struct(
+        F.lit(DELIVERED).alias("send_state"),
+        F.col("partition_id").alias("ack_partition"),
+        F.col("message_offset").alias("ack_offset"),
+    )
+    acks = published.select(F.col("send_order").alias("send_id"), ack.alias("ack"))
+    fields = acks.select("ack.*").columns
+    current = F.coalesce("ack", F.struct(*fields))
+    return (
+        outbox.join(acks, "send_id", "left")
+        .withColumns({name: current[name] for name in fields})
+        .select(*outbox.columns)
+    )
+
+
 def with_key_sequence(messages: DataFrame) -> DataFrame:
     """Number the stored messages of each topic and key from 1, in the order consumers see them."""
     return with_running(

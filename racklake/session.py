@@ -39,6 +39,7 @@ LOCAL_SETTINGS = {
         f"{_LOCAL_JVM_OPTIONS} {_LINUX_JVM_OPTIONS if sys.platform == 'linux' else ''}"
     ),
     "spark.buffer.pageSize": "2m",
+    "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

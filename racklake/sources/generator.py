@@ -66,6 +66,8 @@ def generate_outbox(
                 "anomaly": rules.is_anomalous("sensor"),
                 "send_state": F.lit("pending"),
                 "topic": F.lit(topic),
+                "ack_partition": F.lit(None).cast("int"),
+                "ack_offset": F.lit(None).cast("bigint"),
             }
         )
     )

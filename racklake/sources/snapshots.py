@@ -9,8 +9,8 @@ Folders are never deleted, so earlier versions stay readable. A store takes one
 
 import json
 from bisect import bisect_left
-from collections.abc import Callable, Collection
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Iterable
+from dataclasses import asdict, dataclass, field
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -60,51 +60,59 @@ def _is_among(folder: str, partitions: Collection[Partition] | None) -> bool:
     return partitions is None or _partition_at(folder) in partitions
 
 
+@dataclass
+class _Write:
+    """The output of one Spark job, and those of its partition folders that are not yet replaced."""
+
+    folder: str
+    partition_count: int
+    live: list[str]
+    awaits_merge: bool
+
+    def folders_of(self, partitions: Collection[Partition] | None) -> list[str]:
+        wanted = [name for name in self.live if _is_among(name, partitions)]
+        if len(wanted) == self.partition_count:
+            return [self.folder]
+        return [join_path(self.folder, name) for name in wanted]
+
+
+@dataclass
 class Snapshot:
     """The tables of a store as one version shows them. Version 0 is the empty store.
 
-    The manifest lists the writes of each table: a write's folder, the number of partitions it
-    held, those of them that no later version has replaced, and whether it waits to be merged.
+    ``label`` is the name under which the version was committed, and ``applied`` holds the last
+    number committed under each name.
     """
 
-    def __init__(self, store: "SnapshotStore", version: int, manifest: dict):
-        self.store = store
-        self.version = version
-        self.manifest = manifest
-
-    @property
-    def label(self) -> str | None:
-        """The name under which this version was committed."""
-        return self.manifest["label"]
+    store: "SnapshotStore"
+    version: int = 0
+    label: str | None = None
+    applied: dict[str, int] = field(default_factory=dict)
+    writes: dict[str, list[_Write]] = field(default_factory=dict)
 
     def has_applied(self, label: str, sequence: int = 0) -> bool:
         """Whether this version includes the commit of that name and number, or a later number."""
-        return self.manifest["applied"].get(label, -1) >= sequence
+        return self.applied.get(label, -1) >= sequence
 
     def folders(self, table: Table) -> list[str]:
         """The table's leaf folders, relative to its own: the write's, then the partition's."""
         return [
-            join_path(write["folder"], name).rstrip("/")
-            for write in self._writes(table)
-            for name in write["live"]
+            join_path(write.folder, name).rstrip("/")
+            for write in self._writes_of(table)
+            for name in write.live
         ]
 
     def read(self, table: Table, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The table's rows, or those of the given partitions; no other folder is even listed."""
-        return self._read_writes(table, self._writes(table), partitions)
+        return self._read(table, self._writes_of(table), partitions)
 
-    def _writes(self, table: Table) -> list[dict]:
-        return self.manifest["tables"].setdefault(table.name, [])
+    def _writes_of(self, table: Table) -> list[_Write]:
+        return self.writes.get(table.name, [])
 
-    def _read_writes(
-        self, table: Table, writes: list[dict], partitions: Collection[Partition] | None = None
+    def _read(
+        self, table: Table, writes: Iterable[_Write], partitions: Collection[Partition] | None
     ) -> DataFrame:
-        folders = []
-        for write in writes:
-            root = write["folder"]
-            wanted = [name for name in write["live"] if _is_among(name, partitions)]
-            is_whole = len(wanted) == write["size"]
-            folders += [root] if is_whole else [join_path(root, name) for name in wanted]
+        folders = [folder for write in writes for folder in write.folders_of(partitions)]
         return self.store.read_folders(table, folders)
 
 
@@ -114,31 +122,29 @@ class Draft(Snapshot):
     def append(self, table: Table, rows: DataFrame) -> str:
         """Add rows, and return the folder that they were written to. No file is changed."""
         write = self._write(table, rows)
-        self._add(table, write)
+        self._keep(table, [*self._writes_of(table), write])
         self._merge_small_writes(table)
-        return write["folder"]
+        return write.folder
 
     def drop(self, table: Table, partitions: Collection[Partition] | None = None) -> None:
         """Leave the given partitions, or the whole table, out of the next version."""
-        writes = self._writes(table)
-        for write in writes:
-            write["live"] = [name for name in write["live"] if not _is_among(name, partitions)]
-        writes[:] = [write for write in writes if write["live"]]
+        for write in self._writes_of(table):
+            write.live = [name for name in write.live if not _is_among(name, partitions)]
+        self._keep(table, self._writes_of(table))
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make the rows the table's whole content."""
-        self.drop(table)
-        self.append(table, rows)
+        self._keep(table, [self._write(table, rows)])
 
     def replace_partitions(self, table: Table, rows: DataFrame) -> None:
         """Replace the partitions that the rows fall in, and keep all others."""
         write = self._write(table, rows)
-        self.drop(table, {_partition_at(folder) for folder in write["live"]})
-        self._add(table, write)
+        self.drop(table, {_partition_at(folder) for folder in write.live})
+        self._keep(table, [*self._writes_of(table), write])
 
     def read_touched(self, table: Table, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The stored rows in the partitions of some changes, and the changes, computed once."""
-        if not (table.partition_by and self._writes(table)):
+        if not (table.partition_by and self._writes_of(table)):
             return self.read(table), changes
         changes = written(changes)
         return self.read(table, table.partitions_of(changes)), changes
@@ -151,30 +157,32 @@ class Draft(Snapshot):
 
     def commit(self, label: str, sequence: int = 0) -> Snapshot:
         """Publish all changes at once as the next version, remembered by a name and a number."""
-        applied = {**self.manifest["applied"], label: sequence}
-        manifest = {**self.manifest, "label": label, "applied": applied}
+        manifest = {
+            "label": label,
+            "applied": {**self.applied, label: sequence},
+            "writes": {name: list(map(asdict, writes)) for name, writes in self.writes.items()},
+        }
         return self.store.publish(self.version + 1, manifest)
 
-    def _write(self, table: Table, rows: DataFrame) -> dict:
-        name = f"write=w{uuid4().hex}"
-        path = join_path(self.store.root, table.name, name)
+    def _write(self, table: Table, rows: DataFrame) -> _Write:
+        folder = f"write=w{uuid4().hex}"
+        path = join_path(self.store.root, table.name, folder)
         balanced = rows.select(*table.schema).hint("rebalance", *table.partition_by)
         balanced.write.parquet(path, partitionBy=list(table.partition_by), compression="snappy")
-        folders = self.store.storage.partition_folders(path, table.partition_by)
-        is_small = self.store.storage.size(path) < len(folders) * SMALL_FOLDER_BYTES
-        return {"folder": name, "size": len(folders), "live": folders, "is_small": is_small}
+        partitions = self.store.storage.partition_folders(path, table.partition_by)
+        is_small = self.store.storage.size(path) < len(partitions) * SMALL_FOLDER_BYTES
+        return _Write(folder, len(partitions), partitions, awaits_merge=is_small)
 
-    def _add(self, table: Table, write: dict) -> None:
-        if write["live"]:
-            self._writes(table).append(write)
+    def _keep(self, table: Table, writes: Iterable[_Write]) -> None:
+        self.writes[table.name] = [write for write in writes if write.live]
 
     def _merge_small_writes(self, table: Table) -> None:
-        writes = self._writes(table)
-        small = [write for write in writes if write["is_small"]]
+        writes = self._writes_of(table)
+        small = [write for write in writes if write.awaits_merge]
         if len(small) >= WRITES_PER_MERGE:
-            merged = self._write(table, self._read_writes(table, small))
-            writes[:] = [write for write in writes if not write["is_small"]]
-            self._add(table, {**merged, "is_small": False})
+            merged = self._write(table, self._read(table, small, None))
+            merged.awaits_merge = False
+            self._keep(table, [*(write for write in writes if not write.awaits_merge), merged])
 
 
 class SnapshotStore:
@@ -200,9 +208,12 @@ class SnapshotStore:
         """A version of the store, by default the newest."""
         version = self.latest_version() if version is None else version
         if version == 0:
-            return Snapshot(self, 0, {"label": None, "applied": {}, "tables": {}})
+            return Snapshot(self)
         manifest = json.loads(self.storage.read_text(self._manifest_path(version)))
-        return Snapshot(self, version, manifest)
+        writes = {
+            name: [_Write(**write) for write in own] for name, own in manifest["writes"].items()
+        }
+        return Snapshot(self, version, manifest["label"], manifest["applied"], writes)
 
     def read(self, table: Table) -> DataFrame:
         """A table's current rows."""
@@ -228,8 +239,7 @@ class SnapshotStore:
 
     def draft(self) -> Draft:
         """Begin a change on top of the newest version."""
-        newest = self.snapshot()
-        return Draft(self, newest.version, newest.manifest)
+        return Draft(**vars(self.snapshot()))
 
     def apply_once(
         self, change: Callable[[Draft], None], label: str, sequence: int = 0

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from racklake.functions.clock import floor_div, utc_date
-from racklake.schemas import MESSAGE, ddl
+from racklake.schemas import MESSAGE, POSITION, ddl
 from racklake.sources.files import Storage
 from racklake.sources.tables import spread_messages, table_path
 from racklake.sources.workspace import new_folder, written
@@ -113,6 +113,7 @@ class KafkaLog:
 
         Kafka keeps the order of one producer only, so a key must be sent by one task at a time.
         Sending in waves of consecutive ``send_order`` bounds what such a task sorts and resends.
+        The connector does not tell where messages landed, so partition and offset are null.
         """
         waves = outgoing.withColumn("wave", floor_div(F.col("send_order"), self.wave_size))
         waves = written(waves.sortWithinPartitions("wave"))
@@ -125,7 +126,8 @@ class KafkaLog:
                 .selectExpr("topic", "message_key AS key", "raw_json AS value")
                 .write.save(format=self.connector, **options)
             )
-        return waves.drop("wave")
+        unknown = {name: F.lit(None).cast(MESSAGE[name]) for name in POSITION if name != "topic"}
+        return waves.drop("wave").withColumns(unknown)
 
 
 @dataclass(frozen=True)
@@ -141,8 +143,13 @@ class FolderLog:
         reader = spark.readStream.schema(ddl(MESSAGE)).option("recursiveFileLookup", True)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        storage = Storage(spark, self.path)
+        if not storage.exists(self.path):
+            raise FileNotFoundError(f"There is no message log at {self.path}")
+        if not storage.is_file(self.path):
+            return _of_topic(reader.parquet(self.path), topic)
         # A file stream takes a single file only if it is named by a pattern.
-        parent, slash, name = self.path.rstrip("/").rpartition("/")
+        parent, slash, name = self.path.rpartition("/")
         messages = _of_topic(reader.parquet(f"{parent}{slash}{{{name}}}"), topic)
         return spread_messages(messages, self.path)
 

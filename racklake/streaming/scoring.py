@@ -1,6 +1,7 @@
 """Scoring live readings against what their series measured in the past."""
 
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,10 +38,11 @@ def usable_baselines(history: DataFrame) -> DataFrame:
 def scoring_sinks(messages: DataFrame, root: str, history: DataFrame) -> list[Sink]:
     """Write readings over three deviations from their baseline to ``unusual``.
 
-    A series without enough history is judged by its whole sensor type. Baselines are stored once,
-    since a stream would otherwise aggregate the history again for every batch.
+    A series without enough history is judged by its whole sensor type. Baselines are stored at each
+    start, since a stream would otherwise aggregate the history again for every batch.
     """
-    baselines = broadcast_if_small(usable_baselines(history))
+    path = join_path(root, "baselines", uuid4().hex)
+    baselines = broadcast_if_small(usable_baselines(history), path)
     of_series = baselines.withColumnRenamed("past", "of_series")
     of_type = baselines.where(F.col("sensor_source").isNull()).select("sensor_type", "past")
     past = F.coalesce("of_series", "past")

@@ -1,9 +1,11 @@
 """The shared session and data folders."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
+from pyspark.java_gateway import ensure_callback_server_started
 
 from racklake.session import build_local_session
 from tests.awkward_tables import awkward_tables
@@ -16,6 +18,9 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        "spark.sql.shuffle.partitions": "4",
+        # Tests run much code once, which the optimising compiler cannot pay back.
+        "spark.driver.defaultJavaOptions": "-XX:TieredStopAtLevel=1",
     }
     session = build_local_session("racklake-tests", 8, settings)
     session.sparkContext.setLogLevel("OFF")
@@ -38,3 +43,30 @@ def data_dirs(tmp_path_factory) -> dict[str, str]:
 def data_dir(request, data_dirs) -> str:
     """Each of the data folders that every query is checked on."""
     return data_dirs[request.param]
+
+
+@pytest.fixture(scope="session")
+def workers(spark):
+    """A pool of threads, and the work that it was given for each test case."""
+    # The first stream with a Python sink would set this up, which is not safe among threads.
+    ensure_callback_server_started(spark.sparkContext._gateway)
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield pool, {}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def side_by_side(request, spark, workers):
+    """Gives ``work(session, **parameters)`` for this case, and starts it for the test's others.
+
+    Small data leaves most cores idle, so slow tests do their Spark work a few cases at a time.
+    """
+    pool, started = workers
+
+    def result_of(work):
+        for case in request.session.items:
+            if case.function is request.function and case not in started:
+                started[case] = pool.submit(work, spark.newSession(), **case.callspec.params)
+        return started[request.node].result()
+
+    return result_of

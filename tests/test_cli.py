@@ -24,7 +24,10 @@ def run(spark, capsys):
 def test_from_generated_readings_to_lookups(run, tmp_path):
     log, lake = f"--log {tmp_path}/log", f"--lake-root {tmp_path}/lake"
     assert len(run(f"generate {log} --count 4 --dry-run")) == 4
-    assert [row["count"] for row in run(f"generate {log} --count 90 --span-minutes 15")] == [30] * 3
+    (summary,) = run(f"generate {log} --count 90 --span-minutes 15")
+    assert [tally["sent"] for tally in summary["per_sensor"]] == [30] * 3
+    assert (summary["delivered"], summary["failed"], summary["anomaly_count"]) == (90, 0, 9)
+    assert [ack["ack_offset"] for ack in summary["delivery_sample"]] == list(range(10))
     assert [row["place"] for row in run(f"peek {log} --count 3")] == [1, 2, 3]
     assert 89 in [row["message_offset"] for row in run(f"tail {log} --count 1")]
     assert [row["message_offset"] for row in run(f"latest {log} --sensor humidity")] == [88]
@@ -72,7 +75,24 @@ def test_tables_can_be_queried_and_submitted(spark, run, tmp_path, data_dirs):
     assert {row["message_key"] for row in counts} == {row["sensor_type"] for row in run("sensors")}
 
 
-def test_a_refusal_is_a_message_and_a_failing_exit(run, tmp_path, capsys):
+def test_a_published_outbox_is_not_sent_again(spark, run, tmp_path, data_dirs):
+    queued, log = f"{data_dirs['sf0.001']}/producer_outbox.parquet", f"{tmp_path}/log"
+    runs = run(f"publish --outbox {queued} --log {log} --new-outbox {tmp_path}/first")
+    run(f"publish --outbox {tmp_path}/first --log {log} --new-outbox {tmp_path}/second")
+    outbox = spark.read.parquet(queued)
+    assert sum(summary["delivered"] for summary in runs) == outbox.count()
+    assert spark.read.parquet(log).count() == outbox.where("send_state <> 'delivered'").count() > 0
+
+
+@pytest.mark.parametrize(
+    ("line", "refusal"),
+    [
+        ("stats --lake-root {0} --sensor humidity", "not available"),
+        ("stream --job alarms --log {0}/absent --output-dir {0}", "no message log"),
+        ("query --name read_history --data-dir {0}", "Unknown name"),
+    ],
+)
+def test_a_refusal_is_a_message_and_a_failing_exit(run, tmp_path, capsys, line, refusal):
     with pytest.raises(SystemExit, match="1"):
-        run(f"stats --lake-root {tmp_path} --sensor humidity")
-    assert "not available" in capsys.readouterr().err
+        run(line.format(tmp_path))
+    assert refusal in capsys.readouterr().err

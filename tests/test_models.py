@@ -1,5 +1,7 @@
 """Models are judged on days they were not trained on, and must not look ahead."""
 
+from functools import cache
+
 import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
@@ -33,6 +35,12 @@ RECENT_DAYS = f"""
 """
 
 
+@pytest.fixture(scope="module")
+def trained(spark):
+    """Runs a model's query on a data folder, once for all tests."""
+    return cache(lambda query, data_dir: query(spark, data_dir))
+
+
 def area_under_roc(truth: pd.Series, score: pd.Series) -> float:
     positives = truth.astype(bool)
     rank_excess = score.rank()[positives].mean() - (positives.sum() + 1) / 2
@@ -48,22 +56,23 @@ def assert_cases(result, expected, score: str, low: float, high: float):
     assert result.select(score).toPandas()[score].between(low, high).all()
 
 
-def test_forecast_covers_every_recent_hour(spark, data_dir):
+def test_forecast_covers_every_recent_hour(trained, data_dir):
     expected = open_duckdb(data_dir).sql(RECENT_HOURS)
-    assert_cases(next_hour.temperature_forecast(spark, data_dir), expected, "forecast", -99, 199)
+    assert_cases(trained(next_hour.temperature_forecast, data_dir), expected, "forecast", -99, 199)
 
 
-def test_warning_covers_every_recent_hour_after_a_calm_one(spark, data_dir):
+def test_warning_covers_every_recent_hour_after_a_calm_one(trained, data_dir):
     expected = open_duckdb(data_dir).sql(RECENT_HOURS).filter("NOT was_hot")
-    assert_cases(next_hour.overheating_early_warning(spark, data_dir), expected, "risk", 0, 1)
+    assert_cases(trained(next_hour.overheating_early_warning, data_dir), expected, "risk", 0, 1)
 
 
-def test_fault_scores_cover_every_recent_day(spark, data_dir):
+def test_fault_scores_cover_every_recent_day(trained, data_dir):
     expected = open_duckdb(data_dir).sql(RECENT_DAYS)
-    assert_cases(fault_classifier.fault_classifier(spark, data_dir), expected, "fault_score", 0, 1)
+    result = trained(fault_classifier.fault_classifier, data_dir)
+    assert_cases(result, expected, "fault_score", 0, 1)
 
 
-def test_humidity_is_estimated_for_every_rack_with_a_past(spark, data_dir):
+def test_humidity_is_estimated_for_every_rack_with_a_past(trained, data_dir):
     expected = (
         from_sql(data_dir, "hourly_climate_pairs")
         .select(
@@ -72,31 +81,31 @@ def test_humidity_is_estimated_for_every_rack_with_a_past(spark, data_dir):
         )
         .filter("hours >= 24 AND NOT is_past")
     )
-    result = climate_pairs.virtual_humidity_sensor(spark, data_dir)
+    result = trained(climate_pairs.virtual_humidity_sensor, data_dir)
     assert_cases(result, expected, "estimate", 0, 100)
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
-def test_forecast_beats_repeating_the_last_hour(spark, data_dirs, scale):
-    rows = next_hour.temperature_forecast(spark, data_dirs[scale]).toPandas()
+def test_forecast_beats_repeating_the_last_hour(trained, data_dirs, scale):
+    rows = trained(next_hour.temperature_forecast, data_dirs[scale]).toPandas()
     assert error_ratio(rows, "actual", "forecast", "previous") <= 0.9
 
 
 @pytest.mark.parametrize(("scale", "least"), [("sf0.01", 0.55), ("sf0.1", 0.6)])
-def test_risk_ranks_the_hours_that_overheat_higher(spark, data_dirs, scale, least):
-    rows = next_hour.overheating_early_warning(spark, data_dirs[scale]).toPandas()
+def test_risk_ranks_the_hours_that_overheat_higher(trained, data_dirs, scale, least):
+    rows = trained(next_hour.overheating_early_warning, data_dirs[scale]).toPandas()
     assert area_under_roc(rows["overheated"], rows["risk"]) >= least
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
-def test_fault_scores_agree_with_later_verdicts(spark, data_dirs, scale):
-    rows = fault_classifier.fault_classifier(spark, data_dirs[scale]).dropna().toPandas()
+def test_fault_scores_agree_with_later_verdicts(trained, data_dirs, scale):
+    rows = trained(fault_classifier.fault_classifier, data_dirs[scale]).dropna().toPandas()
     assert area_under_roc(rows["labelled_faulty"], rows["fault_score"]) >= 0.75
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
-def test_virtual_sensor_beats_the_usual_humidity(spark, data_dirs, scale):
-    rows = climate_pairs.virtual_humidity_sensor(spark, data_dirs[scale]).toPandas()
+def test_virtual_sensor_beats_the_usual_humidity(trained, data_dirs, scale):
+    rows = trained(climate_pairs.virtual_humidity_sensor, data_dirs[scale]).toPandas()
     assert error_ratio(rows, "humidity", "estimate", "usual_humidity") <= 0.92
 
 
@@ -127,9 +136,9 @@ def with_other_future(data_dirs, tmp_path):
     [(next_hour.temperature_forecast, "forecast"), (next_hour.overheating_early_warning, "risk")],
 )
 def test_an_hour_is_predicted_without_its_own_or_later_readings(
-    spark, with_other_future, query, score
+    trained, with_other_future, query, score
 ):
-    results = [query(spark, folder).toPandas() for folder in with_other_future("temperature")]
+    results = [trained(query, folder).toPandas() for folder in with_other_future("temperature")]
     first_hour = results[0]["hour_start"].min()
     one, other = (
         rows[rows["hour_start"] == first_hour].sort_values("sensor_source")[score].tolist()
@@ -138,17 +147,17 @@ def test_an_hour_is_predicted_without_its_own_or_later_readings(
     assert one and one == pytest.approx(other)
 
 
-def test_later_verdicts_do_not_change_fault_scores(spark, with_other_future):
+def test_later_verdicts_do_not_change_fault_scores(trained, with_other_future):
     one, other = (
-        fault_classifier.fault_classifier(spark, folder).drop("labelled_faulty")
+        trained(fault_classifier.fault_classifier, folder).drop("labelled_faulty")
         for folder in with_other_future(None)
     )
     assert_same_rows(one, other, tolerance=1e-6)
 
 
-def test_later_humidity_does_not_change_its_estimate(spark, with_other_future):
+def test_later_humidity_does_not_change_its_estimate(trained, with_other_future):
     one, other = (
-        climate_pairs.virtual_humidity_sensor(spark, folder).drop("humidity")
+        trained(climate_pairs.virtual_humidity_sensor, folder).drop("humidity")
         for folder in with_other_future("humidity")
     )
     assert_same_rows(one, other, tolerance=1e-6)

@@ -1,9 +1,6 @@
 """Every query that has SQL of its name gives the rows that DuckDB computes from that SQL."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
-from pyspark.java_gateway import ensure_callback_server_started
 
 from racklake.catalog import all_queries
 from racklake.crosscheck import SQL_FILES
@@ -12,29 +9,13 @@ from tests.compare import assert_same_rows, from_sql, plan_of, rows_of
 QUERIES = {name: query for name, query in all_queries().items() if name in SQL_FILES}
 
 
-@pytest.fixture(scope="module")
-def runs(request, spark, data_dirs):
-    """The selected cases, run a few at a time, since small data leaves most cores idle."""
-
-    def run(name: str, data_dir: str):
-        result = QUERIES[name](spark.newSession(), data_dir)
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_matches_its_sql_without_a_cross_join(side_by_side, data_dirs, data_dir, name):
+    def run(session, data_dir, name):
+        result = QUERIES[name](session, data_dirs[data_dir])
         return result.toArrow(), plan_of(result)
 
-    selected = (
-        (item.callspec.params["name"], data_dirs[item.callspec.params["data_dir"]])
-        for item in request.session.items
-        if item.module is request.module
-    )
-    # The first stream with a Python sink would set this up, which is not safe among threads.
-    ensure_callback_server_started(spark.sparkContext._gateway)
-    pool = ThreadPoolExecutor(max_workers=4)
-    yield {case: pool.submit(run, *case) for case in selected}
-    pool.shutdown(cancel_futures=True)
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_its_sql_without_a_cross_join(runs, data_dir, name):
-    table, plan = runs[name, data_dir].result()
+    table, plan = side_by_side(run)
     expected = from_sql(data_dir, name)
     assert table.column_names == expected.columns
     assert_same_rows(rows_of(table), expected)

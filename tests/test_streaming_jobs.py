@@ -97,9 +97,13 @@ class Rig:
         ),
     ],
 )
-def test_stored_tables_after_several_batches(spark, data_dirs, tmp_path, name, job, read):
-    rig = Rig(spark, tmp_path, job)
-    rig.feed_in_parts(data_dirs["awkward"])
+def test_stored_tables_after_several_batches(side_by_side, data_dirs, tmp_path, name, job, read):
+    def run(session, name, job, read):
+        rig = Rig(session, tmp_path / name, job)
+        rig.feed_in_parts(data_dirs["awkward"])
+        return rig
+
+    rig = side_by_side(run)
     expected = from_sql(data_dirs["awkward"], name)
     assert_same_rows(read(rig.store).select(*expected.columns), expected)
     assert rig.store.latest_version() == 4
