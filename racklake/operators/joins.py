@@ -2,40 +2,40 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from racklake.sources.files import Storage
 from racklake.sources.workspace import new_folder, write_table
 
+# The session setting for the largest stored lookup that is broadcast, and its default.
+BROADCAST_SETTING = "spark.racklake.maxBroadcastBytes"
 MAX_BROADCAST_BYTES = 8 << 20
 # A key is hot if it holds more than one in this many rows, so there are no more hot keys than this.
 MAX_HOT_KEYS = 50
 
 
-def broadcast_if_small(lookup: DataFrame, path: str | None = None) -> DataFrame:
+def _is_small(spark: SparkSession, path: str) -> bool:
+    limit = int(spark.conf.get(BROADCAST_SETTING, str(MAX_BROADCAST_BYTES)))
+    return Storage(spark, path).size(path) <= limit
+
+
+def broadcast_if_small(lookup: DataFrame, path: str) -> DataFrame:
     """Store a lookup as a new table, and mark it for broadcast only if its size allows that."""
-    spark = lookup.sparkSession
-    path = path or new_folder(spark, "lookup")
     stored = write_table(lookup, path)
-    return F.broadcast(stored) if Storage(spark, path).size(path) <= MAX_BROADCAST_BYTES else stored
+    return F.broadcast(stored) if _is_small(lookup.sparkSession, path) else stored
 
 
 def join_lookup(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Inner or left join of ``rows`` to a computed ``lookup`` of any size with one row per key.
 
     The lookup is written out and measured. A small one is broadcast, and ``rows`` is not shuffled.
     """
-    spark = lookup.sparkSession
-    path = new_folder(spark, "lookup")
+    path = new_folder(lookup.sparkSession, "lookup")
     stored = write_table(lookup, path)
-    if Storage(spark, path).size(path) <= max_broadcast_bytes:
+    if _is_small(lookup.sparkSession, path):
         return rows.join(F.broadcast(stored), list(keys), how)
     return join_around_hot_keys(rows, stored, keys, how)
 

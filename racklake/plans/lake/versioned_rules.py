@@ -20,8 +20,10 @@ def apply_rules(readings: DataFrame, rules: DataFrame) -> DataFrame:
     the others end at the instant they begin.
     """
     versions = Window.partitionBy("sensor_type").orderBy("valid_from", "rule_id")
-    periods = rules.withColumn("valid_until", F.lead("valid_from").over(versions))
-    periods = periods.select(F.struct("*").alias("rule"))
+    dated = rules.withColumn("valid_until", F.lead("valid_from").over(versions))
+    periods = broadcast_if_small(
+        dated.select(F.struct("*").alias("rule")), new_folder(rules.sparkSession, "rules")
+    )
     rule, value, measured = F.col("rule"), F.col("value"), F.col("event_time")
     in_force = (
         (F.col("sensor_type") == rule["sensor_type"])
@@ -36,7 +38,7 @@ def apply_rules(readings: DataFrame, rules: DataFrame) -> DataFrame:
     is_anomalous = (value < rule["anomaly_below"]) | (value > rule["anomaly_above"])
     status = F.when(is_plausible, _status(is_anomalous)).when(rule.isNotNull(), "implausible")
     return (
-        readings.join(broadcast_if_small(periods), in_force, "left")
+        readings.join(periods, in_force, "left")
         .withColumns({"rule_id": rule["rule_id"], "new_status": status})
         .drop("rule")
     )

@@ -1,6 +1,6 @@
 """What producers really send, and what curation makes of it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from racklake.functions.clock import HOUR_MS, span_start
@@ -48,19 +48,29 @@ def hourly_quality(messages: DataFrame) -> DataFrame:
 
 
 def field_census(messages: DataFrame) -> DataFrame:
-    """Every top-level field and JSON type in the payloads that are strict JSON objects."""
-    parsed = evaluate_once(messages, "entries", strict_entries(F.col("raw_json")))
+    """Every top-level field and JSON type in the payloads that are strict JSON objects.
+
+    Most payloads have one of a few shapes, so they are counted by shape before it is taken apart.
+    """
+
+    def typed(entry: Column) -> Column:
+        return F.struct(entry["key"].alias("key"), token_type(entry["value"]).alias("json_type"))
+
     return (
-        parsed.select("ingestion_time", F.inline(last_per_key(F.col("entries"))))
-        .groupBy(
-            token_string(F.col("key")).alias("field_name"),
-            token_type(F.col("value")).alias("json_type"),
-        )
+        evaluate_once(messages, "shape", F.transform(strict_entries(F.col("raw_json")), typed))
+        .groupBy("shape")
         .agg(
             F.count("*").alias("message_count"),
             F.min("ingestion_time").alias("first_seen"),
             F.max("ingestion_time").alias("last_seen"),
         )
+        .select("*", F.inline(last_per_key(F.col("shape"))))
+        .groupBy(token_string(F.col("key")).alias("field_name"), "json_type")
+        .agg(
+            F.sum("message_count").alias("message_count"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+        )
         .withColumn("is_declared", F.col("field_name").isin(*PAYLOAD))
     )
 

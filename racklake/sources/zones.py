@@ -62,9 +62,9 @@ class Zone:
 
     def folder_name(self) -> Column:
         """The unescaped path of a row's folder below the zone, from its partition columns."""
-        values = [F.col(self.label), F.col(self.key)]
-        values += [_padded(F.col(name), name) for name in self.calendar]
-        return F.format_string("/".join(f"{name}=%s" for name in self.folders), *values)
+        texts = [f"{name}=%s" for name in (self.label, self.key)]
+        numbers = [f"{name}=%0{_DIGITS[name]}d" for name in self.calendar]
+        return F.format_string("/".join(texts + numbers), *self.folders)
 
     def readings_per_row(self) -> Column:
         """The number of messages or readings that a row of the zone stands for."""

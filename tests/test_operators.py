@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from racklake.operators.components import connected_components
-from racklake.operators.joins import join_lookup
+from racklake.operators.joins import BROADCAST_SETTING, join_lookup
 from racklake.operators.ordered import (
     filter_by_previous,
     in_overlapping_slices,
@@ -78,9 +78,10 @@ def test_an_overlapping_slice_sees_all_rows_within_reach(spark, width):
 def test_a_large_lookup_is_broadcast_for_its_hot_keys_only(spark, key, max_bytes, joins, how):
     spark = spark.newSession()
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    spark.conf.set(BROADCAST_SETTING, max_bytes)
     rows = spark.range(3_000).withColumn("key", F.expr(key).cast("int"))
     lookup = spark.range(1, 2_000, 2).selectExpr("id AS key", "-id AS found")
-    joined = join_lookup(rows, lookup, ["key"], how, max_bytes)
+    joined = join_lookup(rows, lookup, ["key"], how)
     assert set(re.findall(r"\) (\w+Join)", plan_of(joined))) == joins
     assert_same_rows(joined, rows.join(lookup, "key", how))
 

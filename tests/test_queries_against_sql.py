@@ -4,9 +4,22 @@ import pytest
 
 from racklake.catalog import all_queries
 from racklake.crosscheck import SQL_FILES
+from racklake.operators.joins import BROADCAST_SETTING
 from tests.compare import assert_same_rows, from_sql, plan_of, rows_of
 
 QUERIES = {name: query for name, query in all_queries().items() if name in SQL_FILES}
+WITH_GROWING_LOOKUPS = [
+    "answer_anomaly_requests",
+    "answer_latest_requests",
+    "answer_stats_requests",
+    "incident_clusters",
+    "late_reading_audit",
+    "mark_quality_status",
+    "redundant_resends",
+    "source_delay_profile",
+    "stream_baseline_scoring",
+    "stream_heat_humidity_alerts",
+]
 
 
 @pytest.mark.parametrize("name", QUERIES)
@@ -20,3 +33,13 @@ def test_query_matches_its_sql_without_a_cross_join(side_by_side, data_dirs, dat
     assert table.column_names == expected.columns
     assert_same_rows(rows_of(table), expected)
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+
+
+@pytest.mark.parametrize("name", WITH_GROWING_LOOKUPS)
+def test_result_is_the_same_when_no_lookup_is_small(side_by_side, data_dirs, name):
+    def run(session, name):
+        session.conf.set(BROADCAST_SETTING, 0)
+        session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+        return rows_of(QUERIES[name](session, data_dirs["awkward"]))
+
+    assert_same_rows(side_by_side(run), from_sql(data_dirs["awkward"], name))
