@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from racklake.operators.columns import union_all
 from racklake.operators.curation import FIELD_COLUMNS, complete_messages, decode
 from racklake.operators.encoding import as_outgoing, with_payload_fields
-from racklake.operators.joins import join_around_hot_keys, join_lookup
+from racklake.operators.joins import join_around_hot_keys
 from racklake.operators.ordered import ID_SLICE, top_per_group, with_running
 from racklake.schemas import PAYLOAD, POSITION
 from racklake.sources.tables import read_messages, read_payloads, read_table
@@ -24,13 +24,16 @@ def _with_payload_names(outbox: DataFrame) -> DataFrame:
     return outbox.withColumnRenamed("timestamp_ms", "timestamp")
 
 
+def _unacknowledged(outbox: DataFrame) -> DataFrame:
+    return _with_payload_names(outbox).where(F.col("send_state").isin(PENDING, FAILED))
+
+
 def publish_outbox(outbox: DataFrame, log: MessageLog, dry_run: bool = False) -> DataFrame:
     """Send the pending and failed rows as they are, in queueing order per key.
 
     Returns the messages. A dry run returns those that would be sent and publishes nothing.
     """
-    unsent = _with_payload_names(outbox).where(F.col("send_state").isin(PENDING, FAILED))
-    outgoing = as_outgoing(unsent, order="send_id")
+    outgoing = as_outgoing(_unacknowledged(outbox), order="send_id")
     return outgoing if dry_run else log.publish(outgoing)
 
 
@@ -139,8 +142,7 @@ def already_in_topic(outbox: DataFrame, messages: DataFrame) -> DataFrame:
         .groupBy(*content)
         .agg(F.count("*").alias("copy_count"), F.min("ingestion_time").alias("first_arrival"))
     )
-    unsent = _with_payload_names(outbox).where(F.col("send_state").isin(PENDING, FAILED))
-    return join_lookup(unsent, copies, content).select(
+    return join_around_hot_keys(_unacknowledged(outbox), copies, content).select(
         "send_id", "run_id", "send_state", "copy_count", "first_arrival"
     )
 

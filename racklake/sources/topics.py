@@ -81,17 +81,18 @@ class KafkaLog:
 
     def read_end(self, spark: SparkSession, topic: str | None, offsets: int) -> DataFrame:
         """At least the last ``offsets`` of each partition; earlier messages are not fetched."""
+        ends = self._end_offsets(spark, topic)
         starts = {
-            name: {partition: max(end - offsets, 0) for partition, end in ends.items()}
-            for name, ends in self._end_offsets(spark, topic).items()
+            name: {partition: max(end - offsets, 0) for partition, end in partitions.items()}
+            for name, partitions in ends.items()
         }
-        return self._read_from(spark, topic, starts)
+        return self._read_between(spark, topic, starts, ends)
 
     def read_next(self, spark: SparkSession, topic: str | None, seconds: float) -> DataFrame:
         """Wait, and return the messages that arrived in the meantime."""
         starts = self._end_offsets(spark, topic)
         time.sleep(seconds)
-        return self._read_from(spark, topic, starts)
+        return self._read_between(spark, topic, starts, self._end_offsets(spark, topic))
 
     def _end_offsets(self, spark: SparkSession, topic: str | None) -> Offsets:
         # A stream that starts at the end reports where that is without fetching a message.
@@ -104,8 +105,11 @@ class KafkaLog:
         probe.awaitTermination()
         return json.loads(probe.lastProgress.json)["sources"][0]["endOffset"]
 
-    def _read_from(self, spark: SparkSession, topic: str | None, starts: Offsets) -> DataFrame:
-        options = {**self.read_options(topic, 1), "startingOffsets": json.dumps(starts)}
+    def _read_between(
+        self, spark: SparkSession, topic: str | None, starts: Offsets, ends: Offsets
+    ) -> DataFrame:
+        options = self.read_options(topic, 1)
+        options.update(startingOffsets=json.dumps(starts), endingOffsets=json.dumps(ends))
         return as_messages(spark.read.load(format=self.connector, **options))
 
     def publish(self, outgoing: DataFrame) -> DataFrame:

@@ -19,8 +19,6 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.shuffle.partitions": "4",
-        # Tests run much code once, which the optimising compiler cannot pay back.
-        "spark.driver.defaultJavaOptions": "-XX:TieredStopAtLevel=1",
     }
     session = build_local_session("racklake-tests", 8, settings)
     session.sparkContext.setLogLevel("OFF")

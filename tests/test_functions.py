@@ -120,6 +120,7 @@ def test_merged_moments_keep_a_tiny_spread_beside_a_large_mean(spark):
         stats.moments(F.when(F.expr(part), F.col("value")))
         for part in ("number < 7", "number >= 7", "false")
     )
-    merged = stats.merge_moments(stats.merge_moments(nothing, left), right)
-    spread = rows.agg(stats.sample_stddev(merged)).first()[0]
+    halves = rows.agg(stats.merge_moments(nothing, left).alias("left"), right.alias("right"))
+    merged = halves.select(stats.merge_moments(F.col("left"), F.col("right")).alias("merged"))
+    spread = merged.select(stats.sample_stddev(F.col("merged"))).first()[0]
     assert spread == pytest.approx(statistics.stdev(values), rel=1e-5)

@@ -17,6 +17,8 @@ from racklake.sources.snapshots import SnapshotStore, Table, folder_of_file
 from racklake.sources.tables import literal_table, read_messages
 from racklake.sources.topics import FolderLog, KafkaLog, as_messages, open_log, replay_in_batches
 from racklake.sources.workspace import new_folder, shared_folder
+from racklake.sources.zones import RAW
+from racklake.streaming.zone_ingest import ingest_waiting
 from tests.compare import assert_same_rows
 from tests.fake_broker import register_fake_broker
 from tests.rows import MINUTE, NEW_YEAR, frame, instant, message
@@ -128,6 +130,14 @@ def test_only_the_end_of_a_kafka_topic_is_fetched_for_a_lookup(spark):
     assert_same_rows(latest, [("humidity", 800)])
 
 
+def test_a_kafka_topic_is_archived_from_its_first_message(spark, tmp_path):
+    log = KafkaLog("unused:9092", connector=register_fake_broker(spark))
+    ingest_waiting(spark, log, str(tmp_path), [RAW])
+    archived = RAW.read(spark, str(tmp_path)).groupBy("topic", "partition_id").count()
+    assert_same_rows(archived, [("racks", 0, 1_000), ("racks", 1, 3)])
+    assert log.read_next(spark, "racks", seconds=0).isEmpty()
+
+
 def test_kafka_gets_each_key_in_order_from_one_task_at_a_time(spark, monkeypatch):
     waves = []
 
