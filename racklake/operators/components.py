@@ -1,30 +1,47 @@
-"""Connected components of many separate graphs, such as one for each site."""
+"""Connected components of graphs that no task could hold."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterator
 from itertools import count
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from racklake.operators.groups import MAX_ROWS_PER_TASK, Group, apply_per_group, split_by_size
-from racklake.sources.workspace import checkpointed, written
+from racklake.operators.joins import Lookup
+from racklake.sources.workspace import written
 
-_LABEL = {"node": "string", "component": "string"}
 
-
-def connected_components(
-    edges: DataFrame, scope: Sequence[str], max_rows_per_task: int = MAX_ROWS_PER_TASK
-) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` a ``component``: one of the nodes that it is connected with.
 
-    ``edges`` has the ``scope`` columns and the text node names ``left`` and ``right``. Scopes with
-    few edges are labelled in one task each, all others by distributed contraction.
+    ``edges`` has the non-null nodes ``left`` and ``right``, as numbers, text or bytes.
+
+    This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass every node merges
+    into the neighbour with the least hash, which removes a constant share of the nodes, so even a
+    long chain takes a logarithmic number of passes. Nodes that one batch of edges connects count as
+    neighbours, so edges that are stored side by side need fewer passes still.
     """
-    small, large = split_by_size(edges.select(*scope, "left", "right"), scope, max_rows_per_task)
-    labels = apply_per_group(small, scope, _label_in_task, _LABEL)
-    return labels if large is None else labels.unionByName(_contract(large, scope))
+    kind = edges.schema["left"].dataType.simpleString()
+    edges, labels = written(edges.select("left", "right")), None
+    for seed in count():
+        priorities = (F.xxhash64(F.lit(seed), end).alias(f"{end}_hash") for end in edges.columns)
+        leaders = Lookup.of(
+            edges.select("left", "right", *priorities)
+            .mapInArrow(_leaders_in_batch, f"node {kind}, leader {kind}, priority long")
+            .groupBy("node")
+            .agg(F.min(F.struct("priority", "leader"))["leader"].alias("leader"))
+        )
+        if labels is None:
+            labels = leaders.rows.toDF("node", "component")
+        else:
+            labels = written(_merged(labels, "component", leaders))
+        edges = _merged(_merged(edges, "left", leaders), "right", leaders)
+        edges = edges.where(F.col("left") != F.col("right"))
+        if edges.isEmpty():
+            return labels.select("node", "component")
+        edges = written(edges.select("left", "right").distinct())
 
 
 def least_connected(left: np.ndarray, right: np.ndarray, node_count: int) -> np.ndarray:
@@ -38,36 +55,19 @@ def least_connected(left: np.ndarray, right: np.ndarray, node_count: int) -> np.
     return root
 
 
-def _label_in_task(edges: Group) -> Iterable[tuple]:
-    numbers, nodes = pd.factorize(np.concatenate([edges["left"], edges["right"]]))
-    roots = least_connected(*np.split(numbers, 2), len(nodes))
-    return zip(nodes, nodes[roots])
-
+def _leaders_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for edges in batches:
+        ends = pa.concat_arrays([edges["left"], edges["right"]])
+        priorities = pa.concat_arrays([edges["left_hash"], edges["right_hash"]])
+        nodes = pa.table({"node": ends, "priority": priorities})
+        nodes = nodes.group_by(["priority", "node"], use_threads=False).aggregate([])
+        nodes = nodes.sort_by([("priority", "ascending"), ("node", "ascending")])
+        numbers = pc.index_in(ends, nodes["node"].combine_chunks()).to_numpy()
+        leaders = nodes.take(least_connected(*np.split(numbers, 2), len(nodes)))
+        found = {"node": nodes["node"], "leader": leaders["node"], "priority": leaders["priority"]}
+        yield from pa.table(found).to_batches()
 
-def _contract(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Randomised contraction (Bögeholz, Brand and Todor, 2020).
 
-    In each pass every node merges into the neighbour with the least hash. That removes a constant
-    share of the nodes, so even a long chain takes a logarithmic number of passes.
-    """
-
-    def renamed(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
-        joined = rows.join(leaders.withColumnRenamed("member", column), [*scope, column], "left")
-        return joined.withColumn(column, F.coalesce("leader", column)).drop("leader")
-
-    ends = F.explode(F.array("left", "right"))
-    labels = edges.select(*scope, ends.alias("node")).distinct()
-    labels = labels.withColumn("component", F.col("node"))
-    for seed in count():
-        priority = F.struct(F.xxhash64(F.lit(seed), "neighbour"), "neighbour")
-        leaders = written(
-            edges.withColumn("member", ends)
-            .withColumn("neighbour", ends)
-            .groupBy(*scope, "member")
-            .agg(F.min_by("neighbour", priority).alias("leader"))
-        )
-        labels = checkpointed(renamed(labels, "component", leaders))
-        merged = renamed(renamed(edges, "left", leaders), "right", leaders)
-        edges = checkpointed(merged.where(F.col("left") != F.col("right")).distinct())
-        if edges.isEmpty():
-            return labels
+def _merged(rows: DataFrame, column: str, leaders: Lookup) -> DataFrame:
+    joined = leaders.named(column, "leader").join(rows, [column], "left")
+    return joined.withColumn(column, F.coalesce("leader", column)).drop("leader")

@@ -4,11 +4,9 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-import racklake
 from racklake.schemas import Schema, arrow_schema, ddl
 from racklake.sources.workspace import checkpointed, written
 
@@ -17,9 +15,6 @@ MAX_ROWS_PER_TASK = 1_000_000
 # The rows of one group, as an array for each column.
 Group = Mapping[str, np.ndarray]
 
-# Functions travel with their tasks, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(racklake)
-
 
 def split_by_size(
     rows: DataFrame, keys: Sequence[str], max_rows: int = MAX_ROWS_PER_TASK

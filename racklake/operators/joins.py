@@ -1,8 +1,9 @@
 """Joining many rows, with hot keys among them, to a table derived for those keys."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from racklake.sources.files import Storage
@@ -15,15 +16,48 @@ MAX_BROADCAST_BYTES = 8 << 20
 MAX_HOT_KEYS = 50
 
 
-def _is_small(spark: SparkSession, path: str) -> bool:
-    limit = int(spark.conf.get(BROADCAST_SETTING, str(MAX_BROADCAST_BYTES)))
-    return Storage(spark, path).size(path) <= limit
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that a broadcast side may have in this session."""
+    return int(spark.conf.get(BROADCAST_SETTING, str(MAX_BROADCAST_BYTES)))
 
 
-def broadcast_if_small(lookup: DataFrame, path: str) -> DataFrame:
+@dataclass(frozen=True)
+class Lookup:
+    """A computed table of any size, written out and measured once for any number of joins."""
+
+    rows: DataFrame
+    is_small: bool
+
+    @classmethod
+    def of(cls, rows: DataFrame, path: str | None = None) -> "Lookup":
+        """Store the rows as a new table, in the shared folder unless a path is given."""
+        spark = rows.sparkSession
+        path = path or new_folder(spark, "lookup")
+        stored = write_table(rows, path)
+        return cls(stored, Storage(spark, path).size(path) <= broadcast_limit(spark))
+
+    def named(self, *columns: str) -> "Lookup":
+        """The same table under other column names."""
+        return replace(self, rows=self.rows.toDF(*columns))
+
+    def selected(self, *columns: str) -> "Lookup":
+        """Some of the table's columns."""
+        return replace(self, rows=self.rows.select(*columns))
+
+    def hinted(self) -> DataFrame:
+        """The rows, marked for broadcast only if their size allows that."""
+        return F.broadcast(self.rows) if self.is_small else self.rows
+
+    def join(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+        """Inner or left join of ``rows`` to this table, which must have one row per key."""
+        if self.is_small:
+            return rows.join(self.hinted(), list(keys), how)
+        return join_around_hot_keys(rows, self.rows, keys, how)
+
+
+def broadcast_if_small(lookup: DataFrame, path: str | None = None) -> DataFrame:
     """Store a lookup as a new table, and mark it for broadcast only if its size allows that."""
-    stored = write_table(lookup, path)
-    return F.broadcast(stored) if _is_small(lookup.sparkSession, path) else stored
+    return Lookup.of(lookup, path).hinted()
 
 
 def join_lookup(
@@ -33,11 +67,17 @@ def join_lookup(
 
     The lookup is written out and measured. A small one is broadcast, and ``rows`` is not shuffled.
     """
-    path = new_folder(lookup.sparkSession, "lookup")
-    stored = write_table(lookup, path)
-    if _is_small(lookup.sparkSession, path):
-        return rows.join(F.broadcast(stored), list(keys), how)
-    return join_around_hot_keys(rows, stored, keys, how)
+    return Lookup.of(lookup).join(rows, keys, how)
+
+
+def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Whether a row's key is hot in ``rows``, as a frequent-items sketch finds now."""
+    # Equal keys have equal hashes only if their types agree on both sides.
+    key = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in keys))
+    leaders = F.call_function("approx_top_k", key, F.lit(MAX_HOT_KEYS), F.lit(10 * MAX_HOT_KEYS))
+    counts, total = rows.agg(leaders, F.count("*")).first()
+    hot_hashes = [value for value, count in counts if count * MAX_HOT_KEYS > total]
+    return key.isin(hot_hashes) if hot_hashes else F.lit(False)
 
 
 def join_around_hot_keys(
@@ -45,15 +85,38 @@ def join_around_hot_keys(
 ) -> DataFrame:
     """Inner or left join to a large ``lookup`` with one row per key, shuffling no hot key.
 
-    A frequent-items sketch finds the hot keys of ``rows``. Their few lookup rows are broadcast.
+    The few lookup rows of the hot keys are broadcast.
     """
-    # Equal keys have equal hashes only if their types agree on both sides.
-    key = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in keys))
-    leaders = F.call_function("approx_top_k", key, F.lit(MAX_HOT_KEYS), F.lit(10 * MAX_HOT_KEYS))
-    counts, total = rows.agg(leaders, F.count("*")).first()
-    hot_hashes = [value for value, count in counts if count * MAX_HOT_KEYS > total]
-    if not hot_hashes:
-        return rows.join(lookup, list(keys), how)
-    is_hot = key.isin(hot_hashes)
+    is_hot = has_hot_key(rows, keys)
     hot = rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), list(keys), how)
     return hot.union(rows.where(~is_hot).join(lookup, list(keys), how))
+
+
+def join_salted(
+    rows: DataFrame, others: DataFrame, keys: Sequence[str], parts: Column, spread: Column
+) -> DataFrame:
+    """Inner join in which the ``rows`` of a key are dealt into ``parts`` by a hash of ``spread``.
+
+    ``parts`` is computed from the keys alone, and ``others`` is repeated for every part.
+    """
+    dealt = rows.withColumn("_part", F.pmod(F.xxhash64(spread), parts))
+    repeated = others.withColumn("_part", F.explode(F.sequence(F.lit(0), parts.cast("long") - 1)))
+    return dealt.join(repeated, [*keys, "_part"]).drop("_part")
+
+
+def join_matches(
+    rows: DataFrame,
+    others: Lookup,
+    keys: Sequence[str],
+    spread: Column,
+    sample: DataFrame | None = None,
+) -> DataFrame:
+    """Inner join to a table with any number of rows per key: broadcast, or with hot keys salted.
+
+    If ``rows`` is costly to compute twice, give a cheaper ``sample`` to find the hot keys in.
+    """
+    if others.is_small:
+        return rows.join(others.hinted(), list(keys))
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = F.when(has_hot_key(rows if sample is None else sample, keys), tasks).otherwise(1)
+    return join_salted(rows, others.rows, keys, parts, spread)

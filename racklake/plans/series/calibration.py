@@ -8,17 +8,19 @@ gradients solve that by applying the excess again and again, so no pairs of rack
 Biases are only determined within a group of racks that share hours, where they are set to sum to 0.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
+from math import ceil
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from racklake.functions.text import site_of
 from racklake.operators.components import connected_components, least_connected
 from racklake.operators.groups import MAX_ROWS_PER_TASK, Group, apply_per_group, split_by_size
-from racklake.operators.joins import join_lookup
+from racklake.operators.joins import Lookup
 from racklake.operators.means import hourly_means
 from racklake.schemas import SERIES
 from racklake.sources.tables import read_history
@@ -26,6 +28,10 @@ from racklake.sources.workspace import written
 
 # The solver stops when the squared residual has shrunk to this share of its start.
 CONVERGED_SHARE = 1e-24
+# Without rounding it needs at most one step per rack; it gives up after this many times as many.
+STEP_ALLOWANCE = 10
+# Large sites are solved together, in lots of about this many racks with a few numbers each.
+RACKS_PER_LOT = 500_000
 
 _SITE = ["site", "sensor_type"]
 _OFFSET = {
@@ -39,7 +45,8 @@ _OFFSET = {
 def estimate_biases(readings: DataFrame, max_rows_per_task: int = MAX_ROWS_PER_TASK) -> DataFrame:
     """Every series' bias, its number of hours, and the size of the group it is measured against.
 
-    A site whose hourly means fit a task is solved there; larger ones by Spark jobs.
+    There is one solver. A site whose hourly means fit a task runs it there; for larger ones each of
+    its steps is one Spark pass over the means. It raises an error rather than stop short.
     """
     means = hourly_means(readings).withColumns(
         {"site": site_of("sensor_source"), "hour_start": F.unix_seconds("hour_start")}
@@ -47,80 +54,96 @@ def estimate_biases(readings: DataFrame, max_rows_per_task: int = MAX_ROWS_PER_T
     small, large = split_by_size(means, _SITE, max_rows_per_task)
     biases = apply_per_group(small, _SITE, _solve_in_task, _OFFSET)
     if large is not None:
-        biases = biases.unionByName(_solve_distributed(large, max_rows_per_task))
+        lots = ceil(large.select(*SERIES).distinct().count() / RACKS_PER_LOT)
+        for lot in range(lots):
+            own = large.where(F.pmod(F.xxhash64(*_SITE), F.lit(lots)) == lot)
+            biases = biases.unionByName(_solve_in_passes(own))
     return biases.select(*SERIES, "site", "hour_count", "group_size", "bias")
 
 
-def _solve_in_task(means: Group) -> Iterable[tuple]:
-    rack, sources = pd.factorize(means["sensor_source"])
-    hour, hours = pd.factorize(means["hour_start"])
-    group = least_connected(rack, hour + len(sources), len(sources) + len(hours))[: len(sources)]
-    hour_count = np.bincount(rack)
-
-    def centred(values: np.ndarray, within: np.ndarray) -> np.ndarray:
-        return values - np.bincount(within, values)[within] / np.bincount(within)[within]
-
-    def excess(values: np.ndarray) -> np.ndarray:
-        return np.bincount(rack, centred(values, hour))
-
-    bias = np.zeros(len(sources))
-    residual = centred(excess(means["mean"]), group)
+def solve_biases(
+    excess_of: Callable[[np.ndarray], np.ndarray],
+    measured_excess: np.ndarray,
+    hour_count: np.ndarray,
+    group: np.ndarray,
+) -> np.ndarray:
+    """The biases with the measured excess, by conjugate gradients scaled with the hour counts."""
+    bias = np.zeros(len(group))
+    residual = _centred(measured_excess, group)
     direction = residual / hour_count
     error = residual @ direction
     target = max(error, 1.0) * CONVERGED_SHARE
-    while error > target:
-        effect = excess(direction[rack])
+    for _ in range(STEP_ALLOWANCE * (len(group) + 1)):
+        if not np.isfinite(error):
+            break
+        if error <= target:
+            return _centred(bias, group)
+        effect = excess_of(direction)
         step = error / (direction @ effect)
         bias, residual = bias + step * direction, residual - step * effect
         error, last_error = residual @ (residual / hour_count), error
         direction = residual / hour_count + error / last_error * direction
-    return zip(sources, hour_count, np.bincount(group)[group], centred(bias, group))
+    raise ArithmeticError(f"The biases of {len(group)} racks did not converge; the error is {error}")
 
 
-def _centred(rows: DataFrame, column: str, within: list[str]) -> DataFrame:
-    averages = rows.groupBy(*within).agg(F.avg(column).alias("average"))
-    centred = F.col(column) - F.col("average")
-    return join_lookup(rows, averages, within).withColumn(column, centred).drop("average")
+def _centred(values: np.ndarray, within: np.ndarray) -> np.ndarray:
+    return values - np.bincount(within, values)[within] / np.bincount(within)[within]
 
 
-def _excess(hours: DataFrame, column: str, name: str) -> DataFrame:
-    centred = _centred(hours, column, [*_SITE, "hour_start"])
-    return centred.groupBy(*SERIES).agg(F.sum(column).alias(name))
+def _solve_in_task(means: Group) -> Iterable[tuple]:
+    rack, sources = pd.factorize(means["sensor_source"])
+    hour, hours = pd.factorize(means["hour_start"])
+    group = least_connected(rack, hour + len(sources), len(sources) + len(hours))[: len(sources)]
+    hour_count = np.bincount(rack)
 
+    def excess(values: np.ndarray) -> np.ndarray:
+        return np.bincount(rack, _centred(values, hour))
 
-def _total(rows: DataFrame, term: Column) -> float:
-    return rows.agg(F.sum(term)).first()[0]
+    bias = solve_biases(lambda own: excess(own[rack]), excess(means["mean"]), hour_count, group)
+    return zip(sources, hour_count, np.bincount(group)[group], bias)
 
 
-def _solve_distributed(means: DataFrame, max_rows_per_task: int) -> DataFrame:
-    """The steps of :func:`_solve_in_task` on tables with a row per rack; only sums are fetched."""
-    rack_node = F.concat(F.lit("rack "), "sensor_source")
-    edges = means.withColumns({"left": rack_node, "right": F.col("hour_start").cast("string")})
-    group = [*_SITE, "component"]
-    racks = (
+def _solve_in_passes(means: DataFrame) -> DataFrame:
+    """The means are shuffled once, into a row per site and hour. Only sums per rack are fetched."""
+    racks = Lookup.of(
         means.groupBy("site", *SERIES)
         .agg(F.count("*").alias("hour_count"))
-        .withColumn("node", rack_node)
-        .join(connected_components(edges, _SITE, max_rows_per_task), [*_SITE, "node"])
-        .join(_excess(means, "mean", "residual"), SERIES)
+        .withColumn("rack", F.monotonically_increasing_id())
     )
-    bias, residual, direction = F.col("bias"), F.col("residual"), F.col("direction")
-    scaled = residual / F.col("hour_count")
-    racks = _centred(written(racks), "residual", group)
-    racks = written(racks.withColumns({"bias": F.lit(0.0), "direction": scaled}))
-    error = _total(racks, residual * scaled)
-    target = max(error, 1.0) * CONVERGED_SHARE
-    while error > target:
-        hours = means.join(racks.select(*SERIES, "direction"), SERIES)
-        racks = written(racks.drop("effect").join(_excess(hours, "direction", "effect"), SERIES))
-        step = error / _total(racks, direction * F.col("effect"))
-        racks = racks.withColumns(
-            {"bias": bias + step * direction, "residual": residual - step * F.col("effect")}
-        )
-        error, last_error = _total(racks, residual * scaled), error
-        racks = racks.withColumn("direction", scaled + error / last_error * direction)
-    sizes = racks.groupBy(*group).agg(F.count("*").alias("group_size"))
-    return join_lookup(_centred(racks, "bias", group), sizes, group).select(*_SITE, *_OFFSET)
+    hours = written(
+        racks.selected(*SERIES, "rack")
+        .join(means, SERIES)
+        .groupBy(*_SITE, "hour_start")
+        .agg(F.collect_list(F.struct("rack", "mean")).alias("cells"))
+        .select("cells.rack", "cells.mean")
+    )
+    ties = hours.select(F.array_min("rack").alias("left"), F.explode("rack").alias("right"))
+    groups = connected_components(ties.distinct()).withColumnRenamed("node", "rack")
+    known = racks.rows.join(groups, "rack").select("rack", "hour_count", "component").toArrow()
+    ids, hour_count, component = (column.to_numpy() for column in known.sort_by("rack").columns)
+
+    def excess_of(values: np.ndarray | None = None) -> np.ndarray:
+        """The excess of a value for each rack, or else that of the measured means."""
+
+        def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = np.zeros(len(ids))
+            for batch in batches:
+                rack = np.searchsorted(ids, batch["rack"].flatten().to_numpy())
+                own = batch["mean"].flatten().to_numpy() if values is None else values[rack]
+                hour = batch["rack"].value_parent_indices().to_numpy()
+                sums += np.bincount(rack, _centred(own, hour), len(ids))
+            yield pa.record_batch({"number": np.flatnonzero(sums), "part": sums[sums != 0]})
+
+        needed = hours if values is None else hours.select("rack")
+        parts = needed.mapInArrow(partial_sums, "number long, part double")
+        totals = parts.groupBy("number").sum("part").toArrow()
+        return np.bincount(*(column.to_numpy() for column in totals.columns), len(ids))
+
+    group = np.searchsorted(ids, component)
+    bias = solve_biases(excess_of, excess_of(), hour_count, group)
+    solved = pa.table({"rack": ids, "group_size": np.bincount(group)[group], "bias": bias})
+    solution = racks.rows.join(means.sparkSession.createDataFrame(solved), "rack")
+    return written(solution.select(*_SITE, *_OFFSET))
 
 
 def calibration_offsets(spark: SparkSession, data_dir: str) -> DataFrame:

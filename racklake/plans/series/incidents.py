@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from racklake.functions.clock import MINUTE_MS, floor_div
 from racklake.functions.text import rack_address
 from racklake.operators.components import connected_components
-from racklake.operators.groups import MAX_ROWS_PER_TASK
 from racklake.operators.joins import join_lookup
 from racklake.plans.series.episodes import find_episodes
 from racklake.sources.tables import read_history
@@ -34,13 +33,13 @@ def _chains_of_cells(episodes: DataFrame) -> DataFrame:
         .agg(F.min("start_ms").alias("start_ms"), F.max("end_ms").alias("end_ms"))
         .withColumn("lane", F.explode(F.array(F.col("rack") - 1, "rack")))
         .withColumn("chain_start", F.when(starts_chain, F.col("start_ms")))
-        .withColumn("chain", F.concat_ws("@", "lane", F.max("chain_start").over(in_lane)))
+        .withColumn("chain", F.concat_ws("@", "site", "lane", F.max("chain_start").over(in_lane)))
         .groupBy(*_CELL)
         .agg(F.min("chain").alias("left"), F.max("chain").alias("right"))
     )
 
 
-def cluster_incidents(episodes: DataFrame, max_rows_per_task: int = MAX_ROWS_PER_TASK) -> DataFrame:
+def cluster_incidents(episodes: DataFrame) -> DataFrame:
     """Each episode with its incident's origin and size. Sources without a number stand alone."""
     own = ["sensor_source", "start_ms", "end_ms"]
     site, rack = rack_address("sensor_source")
@@ -51,9 +50,9 @@ def cluster_incidents(episodes: DataFrame, max_rows_per_task: int = MAX_ROWS_PER
     )
     numbered = episodes.where(F.col("rack").isNotNull())
     cells = checkpointed(_chains_of_cells(numbered))
-    links = cells.select("site", "left", "right").distinct()
-    chains = connected_components(links, ["site"], max_rows_per_task)
-    incident_of_cell = cells.join(chains.withColumnRenamed("node", "left"), ["site", "left"])
+    # Sorted, the links of an incident lie side by side, and most are merged in the first pass.
+    chains = connected_components(cells.orderBy("site", "half_hour"))
+    incident_of_cell = cells.join(chains.withColumnRenamed("node", "left"), "left")
     members = join_lookup(numbered, incident_of_cell.select(*_CELL, "component"), _CELL)
 
     incident = ["site", "component"]

@@ -8,8 +8,13 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from racklake.session import session_settings
 from racklake.sources.files import join_path
 
+# A written table replaces its lineage, so the shuffle files behind it need not wait for the JVM's
+# garbage collector.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder below ``spark.checkpoint.dir``.
@@ -38,7 +43,8 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write the rows as a new Parquet table and read it back; an existing one is an error."""
-    rows.write.parquet(path)
+    with session_settings(rows.sparkSession, _RELEASE_SHUFFLES):
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -20,6 +20,7 @@ from racklake.operators.ordered import (
 from racklake.operators.percentiles import exact_percentiles
 from racklake.operators.runs import find_runs
 from racklake.sources.tables import literal_table
+from racklake.session import session_settings
 from tests.compare import assert_same_rows, plan_of
 
 WIDTHS = [1, 4, 1000]
@@ -135,21 +136,17 @@ def test_runs_do_not_depend_on_the_slices(spark, width, max_pause):
     assert_same_rows(found, expected)
 
 
-@pytest.mark.parametrize("max_rows_per_task", [5, 1000])
-def test_components_of_chains_stars_and_loops(spark, max_rows_per_task):
+@pytest.mark.parametrize("edges_per_batch", [5, 1000])
+def test_components_of_chains_stars_and_loops(spark, edges_per_batch):
     chain = [f"link {number}" for number in random.Random(3).sample(range(60), 60)]
     star = ["hub", *(f"spoke {number}" for number in range(20))]
-    edges = [
-        *(("large", *pair) for pair in itertools.pairwise(chain)),
-        *(("large", "hub", node) for node in star),
-        ("large", "loop", "loop"),
-        ("small", "hub", chain[0]),
-    ]
-    graph = spark.createDataFrame(edges, ["scope", "left", "right"])
-    labels = connected_components(graph, ["scope"], max_rows_per_task)
-    members = labels.groupBy("scope", "component").agg(F.sort_array(F.collect_list("node")))
-    expected = [("large", sorted(nodes)) for nodes in (chain, star, ["loop"])]
-    assert_same_rows(members.drop("component"), [*expected, ("small", ["hub", chain[0]])])
+    edges = [*itertools.pairwise(chain), *(("hub", node) for node in star), ("loop", "loop")]
+    graph = spark.createDataFrame(random.Random(4).sample(edges, len(edges)), ["left", "right"])
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": edges_per_batch}):
+        labels = connected_components(graph)
+    members = labels.groupBy("component").agg(F.sort_array(F.collect_list("node")))
+    expected = [(sorted(nodes),) for nodes in (chain, star, ["loop"])]
+    assert_same_rows(members.drop("component"), expected)
 
 
 def test_a_top_list_too_long_to_cut_before_the_shuffle_is_refused(spark):

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from racklake.plans.series import baselines, calibration, episodes, incidents, signals, trends
+from racklake.session import session_settings
 from racklake.sources.tables import read_history
 from tests.compare import assert_same_rows, from_sql, open_duckdb
 from tests.rows import DAY, HOUR, MINUTE, NEW_YEAR, frame, reading, write_tables
@@ -76,6 +77,11 @@ def test_clipping_is_the_same_in_a_task_and_distributed(spark, tmp_path, max_row
     assert_same_rows(found, clipped_step_by_step(folder))
 
 
+def test_distributed_clipping_of_a_whole_history(spark, data_dirs):
+    found = baselines.clip_outliers(read_history(spark, data_dirs["sf0.01"]), 0)
+    assert_same_rows(found, clipped_step_by_step(data_dirs["sf0.01"]))
+
+
 def steps_by_trying_every_cut(days):
     def cost(part):
         return statistics.pvariance(part) * len(part)
@@ -137,13 +143,31 @@ def test_calibration_of_racks_that_only_meet_through_others(spark, tmp_path, max
     assert biases[6:] == [0, 0]
 
 
-@pytest.mark.parametrize("max_rows_per_task", [2, 1000])
-def test_an_incident_spreads_along_a_row_of_racks(spark, max_rows_per_task):
+def test_calibration_in_passes_is_as_exact_on_a_whole_history(spark, data_dirs):
+    found = calibration.estimate_biases(read_history(spark, data_dirs["sf0.01"]), 0)
+    assert_same_rows(found, biases_by_dense_algebra(data_dirs["sf0.01"]))
+
+
+@pytest.mark.filterwarnings("ignore::RuntimeWarning")
+@pytest.mark.parametrize(
+    "excess_of",
+    [lambda values: values * np.nan, lambda values: values + 50 * np.roll(values, 1)[::-1] ** 2],
+    ids=["not a number", "no progress"],
+)
+def test_a_solver_that_does_not_converge_gives_no_biases(excess_of):
+    measured = np.array([3.0, -1.0, 0.5, -2.5])
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        calibration.solve_biases(excess_of, measured, np.ones(4), np.zeros(4, int))
+
+
+@pytest.mark.parametrize("edges_per_batch", [2, 1000])
+def test_an_incident_spreads_along_a_row_of_racks(spark, edges_per_batch):
     starts = {rack: NEW_YEAR + abs(rack - 9) * 30 * MINUTE for rack in range(1, 21)}
     starts.update({21: starts[20] + 30 * MINUTE + 1, 23: starts[20]})
     rows = [reading(rack, at, 40, sensor_source=f"a-rack-{rack}") for rack, at in starts.items()]
     hot = episodes.find_episodes(frame(spark, "curated_history", rows))
-    found = incidents.cluster_incidents(hot, max_rows_per_task)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": edges_per_batch}):
+        found = incidents.cluster_incidents(hot)
     assert_same_rows(
         found.groupBy("origin_source", "episode_count", "source_count").count(),
         [("a-rack-9", 20, 20, 20), ("a-rack-21", 1, 1, 1), ("a-rack-23", 1, 1, 1)],
