@@ -83,10 +83,10 @@ def _anchored_runs(texts: Texts, length: int) -> tuple[np.ndarray, np.ndarray, n
 
 
 def _as_passages(
-    starts: np.ndarray, ends: np.ndarray, routes: np.ndarray, length: int
+    texts: Texts, starts: np.ndarray, ends: np.ndarray, routes: np.ndarray, length: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Runs of starts as the byte ranges of their strings, joined while the route stays the same."""
-    apart = changes(routes) | changes(starts // _MAX_PASSAGE_STARTS)
+    apart = changes(routes) | changes(texts.owners(starts)) | changes(starts // _MAX_PASSAGE_STARTS)
     firsts, ends = joined_spans(starts, ends, apart)
     return starts[firsts], ends + length - 1, routes[firsts]
 
@@ -128,16 +128,18 @@ def _route_passages(block: Block, census: pa.Table, length: int, crowd: int) ->
     counted = read_census(anchors, census)
     routes, crowded = counted["homes"] // _ANCHORS_PER_ROUTE, counted["totals"] > crowd
     shared = (counted["totals"] > 1) & ~crowded
-    sent = [rows(*_as_passages(starts[shared], ends[shared], routes[shared], length), True)]
+    passages = _as_passages(texts, starts[shared], ends[shared], routes[shared], length)
+    sent = [rows(*passages, is_open=True)]
 
-    starts, ends, _ = _as_passages(starts[crowded], ends[crowded], crowded[crowded], length)
+    starts, ends, _ = _as_passages(texts, starts[crowded], ends[crowded], crowded[crowded], length)
     for piece in chunks(ends - starts, SHARD_BYTES):
         shard = texts.cut(starts[piece], ends[piece])
         firsts, repeats = split_repeats(shard, length)
         firsts = ranges(starts[piece], ends[piece])[firsts]
-        sent.append(rows(firsts, firsts + length, texts.hashes(firsts, firsts + length), True))
+        own_routes = texts.hashes(firsts, firsts + length)
+        sent.append(rows(firsts, firsts + length, own_routes, is_open=True))
         lows, highs, _ = _repeated_bytes(shard, repeats, starts[piece], length)
-        sent.append(rows(lows, highs, np.full(len(lows), -1 - block.number), False))
+        sent.append(rows(lows, highs, np.full(len(lows), -1 - block.number), is_open=False))
     return pa.concat_tables(sent)
 
 
