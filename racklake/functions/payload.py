@@ -17,6 +17,8 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # tag behind the opening quote of every string, keys included, before it parses.
 _TAG = "s"
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+"?)'
+_NON_FINITE = r"(?<=[\s:,\[])(?:NaN|-?Infinity)(?=[\s,\]}])"
+_UP_TO_NON_FINITE = rf'\G((?:"(?:[^"\\]++|\\.)*+"|(?!{_NON_FINITE})[^"])*+){_NON_FINITE}'
 
 
 def _with_value(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -38,8 +40,15 @@ def parse_lenient(text: Column, fields: Schema) -> Column:
     typed = {name: kind for name, kind in fields.items() if kind != "string"}
     last_values = F.to_json(F.from_json(text, ddl(dict.fromkeys(typed, "variant"))))
 
+    def is_confirmed(name: str, parsed: Column, last: Column) -> Column:
+        if typed[name] != "bigint":
+            return last[name] == parsed[name]
+        # A variant spells 5.0 as 5, so only the token's own text shows a fraction or an exponent.
+        token = F.from_json(text, ddl({name: "string"}))[name]
+        return (last[name] == parsed[name]) & token.rlike(r"\A-?[0-9]+\z")
+
     def confirmed(parsed: Column, last: Column) -> Column:
-        agreed = {name: F.when(last[name] == parsed[name], parsed[name]) for name in typed}
+        agreed = {name: F.when(is_confirmed(name, parsed, last), parsed[name]) for name in typed}
         return F.struct(*(agreed.get(name, parsed[name]).alias(name) for name in [*fields, _FAULT]))
 
     def settled(parsed: Column) -> Column:
@@ -75,6 +84,12 @@ def _parse_strict(text: Column, object_type: str) -> Column:
     )
 
 
+def with_non_finite_as_numbers(text: Column) -> Column:
+    """JSON text with a number beyond all doubles for each bare NaN, Infinity and -Infinity."""
+    replaced = F.regexp_replace(text, _UP_TO_NON_FINITE, "$1 1e999")
+    return F.when(text.contains("NaN") | text.contains("Infinity"), replaced).otherwise(text)
+
+
 def strict_tokens(text: Column, names: Sequence[str]) -> Column:
     """A struct with the token of each named key of a strict JSON object; null for other text.
 

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 _RACK_MARK = "-rack-"
 _NUMBERED_RACK = rf"(?s)\A(.*){_RACK_MARK}([0-9]{{1,9}})\z"
 _INTEGER = r"\A[+-]?[0-9]+\z"
-_DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+_DECIMAL = r"(?i)\A[+-]?(?:(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:e[+-]?[0-9]++)?|inf|infinity)\z"
+_NOT_A_NUMBER = r"(?i)\A[+-]?nan\z"
 
 # The characters that have Unicode's White_Space property.
 WHITE_SPACE = (
@@ -38,8 +39,18 @@ def parse_integer(text: Column) -> Column:
 
 
 def parse_decimal(text: Column) -> Column:
-    """A decimal number with optional sign, exponent and padding as a double; otherwise null."""
-    return F.regexp_extract(strip_space(text), _DECIMAL, 0).try_cast("double")
+    """A decimal number, nan, inf or infinity as a double, in any case; otherwise null.
+
+    A sign, an exponent and padding are allowed.
+    """
+    number = F.regexp_extract(strip_space(text), _DECIMAL, 0).try_cast("double")
+    return F.coalesce(number, F.when(strip_space(text).rlike(_NOT_A_NUMBER), float("nan")))
+
+
+def zero_padded(number: Column | str, digits: int) -> Column:
+    """The text of a number, with leading zeros up to at least that many digits."""
+    text = (F.col(number) if isinstance(number, str) else number).cast("string")
+    return F.lpad(text, F.greatest(F.length(text), F.lit(digits)), F.lit("0"))
 
 
 def round_to_hundredth(value: Column) -> Column:

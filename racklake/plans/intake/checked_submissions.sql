@@ -1,6 +1,7 @@
 WITH objects AS (
     SELECT *, CASE WHEN json_valid(body) AND regexp_matches(body, '^\s*\{') AND NOT regexp_matches(
-                       regexp_replace(body, '"(\\.|[^"\\])*"', '""', 'g'), '(?i)nan|inf|,\s*[\]}]')
+                       regexp_replace(body, '"(\\.|[^"\\])*"|[\s:,\[](NaN|-?Infinity)', ' 0', 'g'),
+                       '(?i)nan|inf|,\s*[\]}]')
                    THEN body END AS object
     FROM reading_submissions
 ), entries AS (
@@ -12,11 +13,14 @@ WITH objects AS (
     SELECT submission_id, list(key) AS keys,
            max(text) FILTER (key = 'sensor' AND kind = 'VARCHAR') AS sensor,
            max(CASE WHEN kind = 'BOOLEAN' THEN (text = 'true')::DOUBLE
+                    WHEN regexp_full_match(stripped, '(?i)[+-]?(nan|inf|infinity)') THEN 'inf'::DOUBLE
                     WHEN regexp_full_match(stripped, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
                     THEN TRY_CAST(stripped AS DOUBLE) END) FILTER (key = 'value') AS value,
            max(stripped) FILTER (key = 'source' AND kind = 'VARCHAR') AS source,
            max(text) FILTER (key = 'unit') AS unit,
-           max(TRY_CAST(text AS BIGINT)) FILTER (key = 'timestamp' AND kind LIKE '%BIGINT') AS sent_ms
+           max(CASE WHEN kind = 'BOOLEAN' THEN (text = 'true')::BIGINT
+                    WHEN kind LIKE '%BIGINT' THEN TRY_CAST(text AS BIGINT) END)
+               FILTER (key = 'timestamp') AS sent_ms
     FROM entries
     GROUP BY ALL
 )

@@ -31,6 +31,9 @@ REASONS = {
     payload(timestamp=2**63): "incomplete",
     payload().replace("}", ',"anomaly":"false"}'): "incomplete",
     payload().replace("}", ',"timestamp":1.0}'): "incomplete",
+    payload().replace("}", f',"timestamp":{NEW_YEAR}.0}}'): "incomplete",
+    payload(timestamp=1_000).replace("}", ',"timestamp":1e3}'): "incomplete",
+    payload().replace("{", f'{{"timestamp":{NEW_YEAR}.0,'): None,
     payload().replace("}", ',"unit":null}'): "incomplete",
     payload("co2", timestamp=253_402_300_800_000): "bad_time",
     payload("temperature ", unit="K"): "unknown_sensor",
@@ -73,3 +76,9 @@ def test_every_message_is_either_curated_or_quarantined(spark, tmp_path):
     stored = rejected.select("raw_json", "reason").union(curated).collect()
     assert len(stored) == len(REASONS)
     assert dict(stored) == REASONS
+
+
+def test_an_added_integer_field_is_judged_by_its_last_token(spark):
+    texts = [payload(battery=5).replace("}", f',"battery":{own}}}') for own in ("5.0", '"5"', "6")]
+    readings = curation.valid_readings(as_log(spark, texts), {"battery": "bigint"})
+    assert [row.battery for row in readings.collect()] == [None, None, 6]

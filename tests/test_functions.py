@@ -59,7 +59,9 @@ def test_rounding_follows_the_exact_binary_value(spark):
     ("function", "cases"),
     [
         (text.parse_integer, {" +07\n": 7, "-3": -3, "": None, "1.0": None, "9" * 20: None}),
-        (text.parse_decimal, {" 1e2 ": 100.0, "5.": 5.0, "-.5": -0.5, "1d": None, "nan": None}),
+        (text.parse_decimal, {" 1e2 ": 100.0, "5.": 5.0, "-.5": -0.5, "1d": None, "nano": None}),
+        (text.parse_decimal, {"-inf": -math.inf, " +INFINITY": math.inf, "infinite": None}),
+        (lambda own: F.isnan(text.parse_decimal(own)), {"nan": True, " -NaN": True, "1": False}),
         (text.strip_space, {"  a  b\x85\n": "a  b", "　": "", "​a": "​a"}),
         (text.site_of, {"a-rack-1-rack-2": "a", "a_r1": "a_r1", "-rack-": "", "": ""}),
     ],
