@@ -60,5 +60,6 @@ class Storage:
 
     def publish(self, finished: str, target: str) -> None:
         """Give a finished file or folder its final name, which must be free."""
+        self._files.mkdirs(self._path(target).getParent())
         if self.exists(target) or not self._files.rename(self._path(finished), self._path(target)):
             raise FileExistsError(f"Cannot publish {finished} as {target}")

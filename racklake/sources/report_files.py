@@ -4,6 +4,7 @@ import csv
 import io
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from racklake.schemas import ddl
 from racklake.sources.files import Storage, join_path
 
 EMPTY_REPORT = "_No rows produced._"
+EARLIER_REPORTS = "_earlier"
 
 
 @dataclass(frozen=True)
@@ -40,10 +42,18 @@ class Report:
         return join_path(output_dir, self.name, f"{self.name}.csv")
 
     def write_csv(self, spark: SparkSession, output_dir: str) -> None:
-        """Write the report with a header. Its fixed file name makes a rerun replace it."""
+        """Replace the report's folder with one that holds a single CSV file with a header.
+
+        The folder of an earlier run is kept, with all that is in it, below ``EARLIER_REPORTS``.
+        """
         text = io.StringIO()
         csv.writer(text).writerows([self.columns, *self.rows])
-        Storage(spark, output_dir).write_text(self.csv_path(output_dir), text.getvalue())
+        storage, run = Storage(spark, output_dir), f"{self.name}-{uuid4().hex}"
+        folder, unfinished = join_path(output_dir, self.name), join_path(output_dir, f"_{run}")
+        storage.write_text(join_path(unfinished, f"{self.name}.csv"), text.getvalue())
+        if storage.exists(folder):
+            storage.publish(folder, join_path(output_dir, EARLIER_REPORTS, run))
+        storage.publish(unfinished, folder)
 
     def read_csv(self, spark: SparkSession, output_dir: str) -> DataFrame:
         """The written file's cells as text, with the ``line`` number of each row from 1."""

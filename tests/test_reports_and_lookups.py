@@ -37,7 +37,9 @@ def test_a_second_report_run_replaces_the_first(spark, tmp_path, capsys):
     plan = (output / lake_reports.EXPLANATION_FILE).read_text()
     assert re.search(r"PartitionFilters: \[[^\]]*year", plan)
 
+    (output / "top_anomaly_hours" / "part-00000-old.csv").write_text("stale")
     lake_reports.run_reports(spark, lake_of(spark, tmp_path / "empty", []), str(output))
+    assert [path.read_text() for path in output.glob("_earlier/*/*-old.csv")] == ["stale"]
     (hours,) = (output / "top_anomaly_hours").glob("*.csv")
     assert hours.read_text() == "hour_utc,anomaly_count,observation_count\n"
     assert (output / "summary.md").read_text().count("_No rows produced._") == 3
