@@ -11,14 +11,18 @@ from pyspark.sql import functions as F
 from racklake.catalog import all_queries
 from racklake.functions.rules import SUPPORTED_SENSORS
 from racklake.plans.intake.outbox import acknowledge, publish_outbox, summarise_runs
+from racklake.plans.intake.receipts import DeliveryFailed, deliver
 from racklake.plans.intake.submissions import take_in_submissions
 from racklake.plans.lake import compaction
+from racklake.plans.lake.atomic_zones import load_new_messages
 from racklake.plans.lake.backfill import backfill_averages
 from racklake.plans.lake.consistency import audit_zones
+from racklake.plans.lake.repair import describe_repair, import_zones, repair_zones
 from racklake.plans.lake.versioned_rules import replay_raw_zone
 from racklake.plans.reports.lake_reports import run_reports
 from racklake.plans.serving import lookups
 from racklake.plans.serving.arguments import DAYS, LIMIT
+from racklake.plans.serving.outcomes import serve_requests
 from racklake.plans.topic.inspection import (
     PEEK_MESSAGES,
     TAIL_OFFSETS,
@@ -53,13 +57,19 @@ STREAMING_JOBS = {
 _HELP = {
     "log": "kafka://host:port[,host:port], or a Parquet file or folder of messages",
     "trigger": f"the time between batches, or {AVAILABLE_NOW} to catch up and end",
+    "batch_size": "the most Kafka offsets, or files of a folder, in one batch",
+    "receipts_dir": "where receipts are kept across attempts; by default beside the new outbox",
     "duration_seconds": "0 runs until stopped",
     "job": ", ".join(STREAMING_JOBS),
     "rules": "a Parquet table of versioned sensor rules",
     "wait_seconds": "look at the messages that arrive within this time; 0 starts at the earliest",
     "statement": f"may read the views {', '.join(zone.view for zone in ZONES)}",
 }
-_PARSERS = {int: int, float: float, MessageLog: open_log}
+_PARSERS = {int: int, float: float}
+
+
+class NotFound(LookupError):
+    """A lookup with valid arguments found nothing."""
 
 
 def ingest(
@@ -108,8 +118,12 @@ def report(spark: SparkSession, lake_root: str, output_dir: str) -> None:
     run_reports(spark, lake_root, output_dir)
 
 
-def compact(spark: SparkSession, lake_root: str, new_lake_root: str) -> DataFrame:
-    """Copy the curated zone to a new lake in few large files."""
+def compact(
+    spark: SparkSession, lake_root: str, new_lake_root: str | None = None
+) -> DataFrame | None:
+    """Rewrite the curated zone in few large files: beside its running stream, or as a new lake."""
+    if new_lake_root is None:
+        return compaction.compact_live(spark, lake_root)
     return compaction.compact(spark, lake_root, new_lake_root)
 
 
@@ -118,6 +132,19 @@ def audit(spark: SparkSession, lake_root: str) -> DataFrame:
     return audit_zones(spark, lake_root).orderBy("day", "sensor_type")
 
 
+def load(spark: SparkSession, log: MessageLog, store_root: str, topic: str | None = None) -> None:
+    """Add the messages that a versioned lake lacks to its zones, a version per arrival day."""
+    load_new_messages(SnapshotStore(spark, store_root), log.read(spark, topic))
+
+
+def repair(spark: SparkSession, store_root: str, lake_root: str | None = None) -> DataFrame:
+    """Mend a versioned lake from its raw zone; a plain lake, if given, is first copied into it."""
+    store = SnapshotStore(spark, store_root)
+    if lake_root:
+        import_zones(store, *(zone.read(spark, lake_root) for zone in ZONES))
+    return describe_repair(store.snapshot(), repair_zones(store)).orderBy("day", "sensor_type")
+
+
 def backfill(spark: SparkSession, lake_root: str, output_dir: str, year: int, month: int) -> None:
     """Rebuild one month's five-minute averages from the curated zone, late readings included."""
     of_month = (F.col("year") == year) & (F.col("month") == month)
@@ -146,12 +173,20 @@ def generate(
     return messages if dry_run else summarise_runs(acknowledge(outbox, messages))
 
 
-def publish(spark: SparkSession, outbox: str, log: MessageLog, new_outbox: str) -> DataFrame:
-    """Send a Parquet outbox's unsent rows, store it with their new state and summarise its runs."""
+def publish(
+    spark: SparkSession,
+    outbox: str,
+    log: MessageLog,
+    new_outbox: str,
+    receipts_dir: str | None = None,
+) -> DataFrame:
+    """Send a Parquet outbox's unsent rows and store it anew; a rerun after a failure resumes."""
     if Storage(spark, new_outbox).exists(new_outbox):
         raise FileExistsError(f"{new_outbox} exists already")
     queued = spark.read.parquet(outbox)
-    return summarise_runs(write_table(acknowledge(queued, publish_outbox(queued, log)), new_outbox))
+    store = SnapshotStore(spark, receipts_dir or f"{new_outbox.rstrip('/')}-receipts")
+    published = deliver(queued, log, store).withColumnRenamed("send_id", "send_order")
+    return summarise_runs(write_table(acknowledge(queued, published), new_outbox))
 
 
 def submit(
@@ -174,7 +209,10 @@ def peek(
     wait_seconds: float = 0,
 ) -> DataFrame:
     """Show a topic's first messages, or the first that arrive from now on."""
-    messages = log.read_next(spark, topic, wait_seconds) if wait_seconds else log.read(spark, topic)
+    if wait_seconds:
+        messages = log.read_next(spark, topic, wait_seconds)
+    else:
+        messages = log.read_start(spark, topic, count)
     return first_messages(messages, count).orderBy("topic", "place")
 
 
@@ -194,12 +232,14 @@ def latest(
     spark: SparkSession, log: MessageLog, sensor: str, topic: str | None = None
 ) -> DataFrame:
     """Show a sensor type's latest reading, from the end of the topic."""
-    return lookups.latest_sent(log.read_end(spark, topic, TAIL_OFFSETS), [sensor])
+    found = lookups.latest_sent(log.read_end(spark, topic, TAIL_OFFSETS), [sensor])
+    return _unless_empty(found, f"a {sensor} reading near the end of the topic")
 
 
 def stats(spark: SparkSession, lake_root: str, sensor: str, days: int = DAYS.default) -> DataFrame:
     """Show a sensor type's daily statistics for the last days."""
-    return lookups.look_up_daily_stats(spark, lake_root, sensor, days)
+    found = lookups.look_up_daily_stats(spark, lake_root, sensor, days)
+    return _unless_empty(found, f"{sensor} readings of the last {days} days")
 
 
 def anomalies(
@@ -209,6 +249,21 @@ def anomalies(
     return lookups.look_up_anomalies(spark, lake_root, sensor, limit)
 
 
+def serve(
+    spark: SparkSession,
+    requests: str,
+    log: MessageLog,
+    lake_root: str,
+    output_dir: str,
+    topic: str | None = None,
+) -> DataFrame:
+    """Answer a Parquet table of requests into a new folder, and count the outcomes."""
+    readings = CURATED.read(spark, lake_root) if CURATED.exists(spark, lake_root) else None
+    asked, messages = spark.read.parquet(requests), log.read(spark, topic)
+    outcomes = serve_requests(asked, readings, messages, output_dir)
+    return outcomes.groupBy("status", "outcome").count()
+
+
 def sql(spark: SparkSession, lake_root: str, statement: str) -> DataFrame:
     """Run Spark SQL on the zones of a lake."""
     register_views(spark, lake_root)
@@ -224,15 +279,24 @@ def query(spark: SparkSession, name: str, data_dir: str, output_dir: str | None
         result.show(truncate=False)
 
 
+STREAMING_COMMANDS = (ingest, stream, score)
 COMMANDS = (
     *(generate, publish, submit),
-    *(ingest, stream, score),
-    *(audit, backfill, compact, replay),
-    *(peek, tail, sensors, latest, stats, anomalies),
+    *STREAMING_COMMANDS,
+    *(audit, backfill, compact, load, repair, replay),
+    *(peek, tail, sensors, latest, stats, anomalies, serve),
     *(report, sql, query),
 )
 
 
+def _unless_empty(answer: DataFrame, wanted: str) -> DataFrame:
+    """Compute a lookup's few rows once."""
+    rows = answer.toArrow()
+    if not len(rows):
+        raise NotFound(f"Not found: {wanted}")
+    return answer.sparkSession.createDataFrame(rows)
+
+
 def _choose(name: str, choices: dict):
     if name not in choices:
         raise ValueError(f"Unknown name {name!r}; choose from {', '.join(sorted(choices))}")
@@ -245,6 +309,8 @@ def _parser() -> argparse.ArgumentParser:
     for command in COMMANDS:
         options = commands.add_parser(command.__name__, help=command.__doc__)
         options.set_defaults(command=command)
+        if command in STREAMING_COMMANDS:
+            options.add_argument("--batch-size", type=int, help=_HELP["batch_size"])
         _, *parameters = inspect.signature(command).parameters.values()
         for parameter in parameters:
             flag = f"--{parameter.name.replace('_', '-')}"
@@ -266,9 +332,11 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     parser = _parser()
     options = vars(parser.parse_args(arguments))
     command = options.pop("command")
+    if "log" in options:
+        options["log"] = open_log(options["log"], options.pop("batch_size", None))
     try:
         result = command(spark or build_session(f"racklake {command.__name__}"), **options)
-    except (ValueError, FileExistsError, FileNotFoundError, ZoneNotAvailable) as refusal:
+    except (ValueError, OSError, ZoneNotAvailable, NotFound, DeliveryFailed) as refusal:
         parser.exit(1, f"racklake: {refusal}\n")
     if result is not None:
         lines = result.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))

@@ -1,13 +1,14 @@
 """Joining many rows, with hot keys among them, to a table derived for those keys."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from racklake.sources.files import Storage
-from racklake.sources.workspace import new_folder, write_table
+from racklake.sources.workspace import held, new_folder, write_table
 
 # The session setting for the largest stored lookup that is broadcast, and its default.
 BROADCAST_SETTING = "spark.racklake.maxBroadcastBytes"
@@ -36,6 +37,14 @@ class Lookup:
         stored = write_table(rows, path)
         return cls(stored, Storage(spark, path).size(path) <= broadcast_limit(spark))
 
+    @classmethod
+    @contextmanager
+    def held(cls, rows: DataFrame) -> Iterator["Lookup"]:
+        """Cache the rows for the length of a block instead, and measure them as text."""
+        with held(rows):
+            size = rows.agg(F.sum(F.octet_length(F.struct("*").cast("string")))).first()[0]
+            yield cls(rows, (size or 0) <= broadcast_limit(rows.sparkSession))
+
     def named(self, *columns: str) -> "Lookup":
         """The same table under other column names."""
         return replace(self, rows=self.rows.toDF(*columns))

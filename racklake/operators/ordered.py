@@ -12,6 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from racklake.functions.clock import HOUR_MS, floor_div
+from racklake.operators.joins import broadcast_if_small
+from racklake.session import session_settings
+from racklake.sources.workspace import checkpointed, written
 
 # Slice widths for orders by epoch milliseconds and by ids or offsets. Where the order is distinct
 # within a key, the width is also the most rows that a slice can hold.
@@ -19,7 +22,7 @@ TIME_SLICE_MS = 6 * HOUR_MS
 ID_SLICE = 1 << 14
 
 # Up to this rank Spark drops the losers of a ranking in each task, before the shuffle.
-MAX_TOP_ROWS = 1_000
+_TOP_ROWS_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 Total = tuple[Callable[[Column], Column], Column]
 
@@ -121,7 +124,37 @@ def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int
 ) -> DataFrame:
     """The first ``count`` rows of each group with their ``place``; no task passes on more."""
-    if not 1 <= count <= MAX_TOP_ROWS:
-        raise ValueError(f"The number of rows must be between 1 and {MAX_TOP_ROWS}, not {count}")
+    if count < 1:
+        raise ValueError(f"The number of rows must be positive, not {count}")
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("place", place).where(F.col("place") <= count)
+    top = rows.withColumn("place", place).where(F.col("place") <= count)
+    if count <= int(rows.sparkSession.conf.get(_TOP_ROWS_SETTING)):
+        return top
+    with session_settings(rows.sparkSession, {_TOP_ROWS_SETTING: str(count)}):
+        return written(top)
+
+
+def with_rank(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Add each row's ``rank`` within its key, from 0, however the ``order`` values are spread.
+
+    The rows are sorted into ranges of equal size and stored. Each range numbers its own rows, and
+    one count per range and key tells where its numbers begin. Keys may be null.
+    """
+    ranged = rows.repartitionByRange(*keys, order).sortWithinPartitions(*keys, order)
+    ranged = checkpointed(
+        ranged.withColumns(
+            {
+                "_range": F.struct(*keys, F.spark_partition_id().alias("_number")),
+                "rank": F.monotonically_increasing_id(),
+            }
+        )
+    )
+    up_to_here = Window.partitionBy(*(F.col("_range")[key] for key in keys)).orderBy("_range")
+    first_rank = F.sum("rows").over(up_to_here) - F.col("rows")
+    shifts = (
+        ranged.groupBy("_range")
+        .agg(F.count("*").alias("rows"), F.min("rank").alias("first_id"))
+        .select("_range", (first_rank - F.col("first_id")).alias("_shift"))
+    )
+    shifted = ranged.join(broadcast_if_small(shifts), "_range")
+    return shifted.select(*rows.columns, (F.col("rank") + F.col("_shift")).alias("rank"))

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from racklake.functions.clock import floor_div
 from racklake.operators.joins import join_lookup
-from racklake.sources.workspace import checkpointed
 
 
 def value_at_percent(value: str, rows_so_far: Column, row_count: Column, percent: int) -> Column:
@@ -20,11 +19,10 @@ def exact_percentiles(
 ) -> DataFrame:
     """Per key, ``row_count`` and the nearest-rank percentiles of an integer column, by name.
 
-    The rows are reduced to a histogram, which is cut into slices of ``width`` distinct values. The
-    slices' totals tell in which of them a rank falls, and only those are sorted.
+    The values are cut into slices of ``width``. The slices' totals tell in which of them a rank
+    falls, and only those are reduced to histograms and sorted. ``rows`` is read twice.
     """
-    histogram = checkpointed(rows.groupBy(*keys, value).agg(F.count("*").alias("weight")))
-    histogram = histogram.withColumn("slice", floor_div(F.col(value), width))
+    sliced = rows.select(*keys, value, floor_div(F.col(value), width).alias("slice"))
     of_key, below = Window.partitionBy(*keys), F.col("below")
 
     def holds_rank(percent: Column) -> Column:
@@ -32,8 +30,8 @@ def exact_percentiles(
         return rank.between(below + 1, below + F.col("weight"))
 
     slices = (
-        histogram.groupBy(*keys, "slice")
-        .agg(F.sum("weight").alias("weight"))
+        sliced.groupBy(*keys, "slice")
+        .agg(F.count("*").alias("weight"))
         .withColumn("below", F.sum("weight").over(of_key.orderBy("slice")) - F.col("weight"))
         .withColumn("row_count", F.sum("weight").over(of_key))
         .where(F.exists(F.lit(list(percents.values())), holds_rank))
@@ -41,7 +39,9 @@ def exact_percentiles(
     )
     in_slice = Window.partitionBy(*keys, "slice").orderBy(value)
     return (
-        join_lookup(histogram, slices, [*keys, "slice"])
+        join_lookup(sliced, slices, [*keys, "slice"])
+        .groupBy(*slices.columns, value)
+        .agg(F.count("*").alias("weight"))
         .withColumn("so_far", below + F.sum("weight").over(in_slice))
         .groupBy(*keys, "row_count")
         .agg(

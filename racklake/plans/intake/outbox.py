@@ -12,8 +12,8 @@ from racklake.operators.encoding import as_outgoing, with_payload_fields
 from racklake.operators.joins import join_around_hot_keys
 from racklake.operators.ordered import ID_SLICE, top_per_group, with_running
 from racklake.schemas import PAYLOAD, POSITION
-from racklake.sources.tables import read_messages, read_payloads, read_table
-from racklake.sources.topics import FolderLog, MessageLog
+from racklake.sources.tables import read_messages, read_table
+from racklake.sources.topics import FolderLog, MessageLog, publish
 from racklake.sources.workspace import new_folder
 
 PENDING, DELIVERED, FAILED = "pending", "delivered", "failed"
@@ -28,13 +28,18 @@ def _unacknowledged(outbox: DataFrame) -> DataFrame:
     return _with_payload_names(outbox).where(F.col("send_state").isin(PENDING, FAILED))
 
 
+def unsent_messages(outbox: DataFrame) -> DataFrame:
+    """The pending and failed rows as they are, encoded for a log."""
+    return as_outgoing(_unacknowledged(outbox), order="send_id")
+
+
 def publish_outbox(outbox: DataFrame, log: MessageLog, dry_run: bool = False) -> DataFrame:
     """Send the pending and failed rows as they are, in queueing order per key.
 
     Returns the messages. A dry run returns those that would be sent and publishes nothing.
     """
-    outgoing = as_outgoing(_unacknowledged(outbox), order="send_id")
-    return outgoing if dry_run else log.publish(outgoing)
+    outgoing = unsent_messages(outbox)
+    return outgoing if dry_run else publish(outgoing, log)
 
 
 def acknowledge(outbox: DataFrame, published: DataFrame) -> DataFrame:
@@ -171,4 +176,4 @@ def delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def redundant_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pending and failed sends that did reach the topic, so that a retry would repeat them."""
     outbox = read_table(spark, data_dir, "producer_outbox")
-    return already_in_topic(outbox, read_payloads(spark, data_dir))
+    return already_in_topic(outbox, read_messages(spark, data_dir))

@@ -7,12 +7,17 @@ from pyspark.sql import functions as F
 
 from racklake.functions import rules
 from racklake.functions.checks import first_failure
-from racklake.functions.payload import strict_tokens, token_string, token_type
+from racklake.functions.payload import (
+    strict_tokens,
+    token_string,
+    token_type,
+    with_non_finite_as_numbers,
+)
 from racklake.functions.text import parse_decimal, parse_integer, round_to_hundredth, strip_space
 from racklake.operators.columns import evaluate_once
 from racklake.operators.encoding import as_outgoing, with_payload_fields
 from racklake.sources.tables import read_submissions
-from racklake.sources.topics import DEFAULT_TOPIC, FolderLog, MessageLog
+from racklake.sources.topics import DEFAULT_TOPIC, FolderLog, MessageLog, publish
 from racklake.sources.workspace import checkpointed, new_folder
 
 CREATED, BAD_REQUEST, UNPROCESSABLE = 201, 400, 422
@@ -37,6 +42,10 @@ def _submitted_number(token: Column) -> Column:
     )
 
 
+def _submitted_timestamp(token: Column) -> Column:
+    return F.when(token == "true", 1).when(token == "false", 0).otherwise(parse_integer(token))
+
+
 def _missing_fields() -> Column:
     return F.array_except(F.lit(sorted(REQUIRED_FIELDS)), "keys")
 
@@ -89,12 +98,13 @@ def check_submissions(submissions: DataFrame) -> DataFrame:
         token_string(body["sensor"]).alias("sensor"),
         _submitted_number(body["value"]).alias("value"),
         strip_space(token_string(body["source"])).alias("source"),
-        parse_integer(body["timestamp"]).alias("timestamp"),
+        _submitted_timestamp(body["timestamp"]).alias("timestamp"),
     )
     content_error = _for_failed_check(CONTENT_ERRORS)
     tokens = strict_tokens(F.col("body"), REQUIRED_FIELDS + OPTIONAL_FIELDS)
+    standard = submissions.withColumn("body", with_non_finite_as_numbers(F.col("body")))
     return (
-        evaluate_once(submissions, "tokens", tokens)
+        evaluate_once(standard, "tokens", tokens)
         .select("*", F.inline(F.array(fields)))
         .withColumn("failed_check", first_failure(_checks()))
         .withColumns(
@@ -134,7 +144,7 @@ def take_in_submissions(
     rejected = checked.where(F.col("status") != CREATED).select(*VERDICT, "message", "received_at")
     rejected.write.parquet(rejects_dir, mode="append")
     events = accepted_events(checked).withColumn("topic", F.lit(topic))
-    return log.publish(as_outgoing(events, order="submission_id"))
+    return publish(as_outgoing(events, order="submission_id"), log)
 
 
 def validate_submissions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,19 +5,21 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from racklake.operators.arrivals import arrival_days, arrived_on
 from racklake.operators.columns import union_all
 from racklake.operators.curation import valid_readings
 from racklake.operators.windows import add_summaries, window_averages
-from racklake.schemas import WINDOW_AVERAGE
+from racklake.plans.lake.increments import days_to_load, mark_loaded, new_arrivals
+from racklake.schemas import MESSAGE, WINDOW_AVERAGE
 from racklake.sources.snapshots import Draft, Snapshot, SnapshotStore, folder_of_file
 from racklake.sources.tables import literal_table, read_messages
 from racklake.sources.workspace import new_folder
 from racklake.sources.zones import CONSUMPTION, CURATED, RAW, ZONES, Zone
 
 
-def _write_raw(draft: Draft, messages: DataFrame) -> None:
-    draft.append(RAW.table, RAW.with_folders(messages))
+def _write_raw(draft: Draft, messages: DataFrame, day: date) -> DataFrame:
+    """Append a day's new messages to the raw zone, and read them from there."""
+    added = draft.append(RAW.table, RAW.with_folders(new_arrivals(draft, messages, day)))
+    return draft.store.read_folders(RAW.table, [added]).select(*MESSAGE)
 
 
 def _revise_averages(stored: DataFrame, changes: DataFrame) -> DataFrame:
@@ -26,17 +28,25 @@ def _revise_averages(stored: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def load_day(store: SnapshotStore, messages: DataFrame, day: date) -> Snapshot:
-    """Load one arrival day into all three zones as one version; a loaded day is skipped."""
-
-    def change(draft: Draft) -> None:
-        arrived = arrived_on(messages, day)
-        _write_raw(draft, arrived)
-        added = draft.append(CURATED.table, CURATED.with_folders(valid_readings(arrived)))
-        readings = store.read_folders(CURATED.table, [added])
-        averages = CONSUMPTION.with_folders(window_averages(readings))
-        draft.upsert(CONSUMPTION.table, averages, _revise_averages)
-
-    return store.apply_once(change, day.isoformat())
+    """Load what the store lacks of one arrival day into all three zones, as one version.
+
+    The day need not be over. If nothing is lacking, no version is made.
+    """
+    draft = store.draft()
+    arrived = _write_raw(draft, messages, day)
+    if not arrived.inputFiles():
+        return store.snapshot(draft.version)
+    mark_loaded(draft, arrived)
+    added = draft.append(CURATED.table, CURATED.with_folders(valid_readings(arrived)))
+    averages = window_averages(store.read_folders(CURATED.table, [added]))
+    draft.upsert(CONSUMPTION.table, CONSUMPTION.with_folders(averages), _revise_averages)
+    return draft.commit(day.isoformat())
+
+
+def load_new_messages(store: SnapshotStore, messages: DataFrame) -> None:
+    """Load every message that the store lacks, with one version per arrival day."""
+    for day in days_to_load(store.snapshot(), messages):
+        load_day(store, messages, day)
 
 
 def _rows_by_version(store: SnapshotStore, snapshots: list[Snapshot], zone: Zone) -> DataFrame:
@@ -83,10 +93,10 @@ def atomic_zone_commit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the topic day by day, rehearsing a crash in the last load, and describe each version."""
     store = SnapshotStore(spark, new_folder(spark, "versioned-lake"))
     messages = read_messages(spark, data_dir)
-    days = arrival_days(messages)
+    days = days_to_load(store.snapshot(), messages)
     for day in days:
         if day == days[-1]:
             abandoned = store.draft()
-            _write_raw(abandoned, arrived_on(messages, day))
+            _write_raw(abandoned, messages, day)
         load_day(store, messages, day)
     return describe_versions(store)

@@ -1,5 +1,6 @@
 """Rewriting the many small files of a curated zone as few large ones."""
 
+from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -7,12 +8,13 @@ from pyspark.sql import functions as F
 
 from racklake.functions.clock import utc_date
 from racklake.functions.stats import anomaly_count
+from racklake.operators.columns import union_all
 from racklake.operators.joins import join_lookup
 from racklake.schemas import POSITION
 from racklake.sources.files import Storage, join_path
 from racklake.sources.tables import read_history
 from racklake.sources.workspace import new_folder, written
-from racklake.sources.zones import CURATED
+from racklake.sources.zones import CURATED, Zone
 
 TARGET_FILE_BYTES = 128 << 20
 ROWS_PER_LOAD_TASK = 2_000_000
@@ -29,8 +31,9 @@ def _with_lot(stored: DataFrame) -> DataFrame:
     return stored.withColumn("lot", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
 
 
-def _inventory(zone: DataFrame) -> DataFrame:
-    files = zone.groupBy(*_FOLDER, "_metadata.file_name", "_metadata.file_size").count()
+def _inventory(scans: Sequence[DataFrame]) -> DataFrame:
+    file = ["_metadata.file_name", "_metadata.file_size"]
+    files = union_all(scan.groupBy(*_FOLDER, *file).count() for scan in scans)
     return written(
         files.groupBy(*_FOLDER).agg(
             F.count("*").alias("files"),
@@ -49,30 +52,59 @@ def compact(
     """Copy a lake's curated zone to a new lake in files of about the target size.
 
     The old zone is only read. The copy keeps all columns, also those added over time, and gets its
-    final name once every folder's row count is confirmed. Returns each folder's file counts.
+    final name once every folder's row count is confirmed. Returns each folder's file counts. No
+    stream can write to the copy; for a lake that is still being filled, use ``compact_live``.
     """
     if CURATED.exists(spark, new_lake_root):
         raise FileExistsError(f"{CURATED.path(new_lake_root)} exists already")
     layout = CURATED.as_stored(spark, lake_root)
-    old = layout.read(spark, lake_root)
-    before = _inventory(old)
+    scans, target = layout.scans(spark, lake_root), layout.path(new_lake_root)
+    return _copy_verified(layout, scans, new_lake_root, target, target_file_bytes)
+
+
+def compact_live(
+    spark: SparkSession, lake_root: str, target_file_bytes: int = TARGET_FILE_BYTES
+) -> DataFrame | None:
+    """Compact the files that a stream has added since the last time, while it goes on writing.
+
+    They become a new generation of the zone, which readers take in their place. A batch under way
+    may have files as old as the newest committed ones, so those wait for the next time. Returns
+    each folder's file counts, or None if there was nothing to compact.
+    """
+    layout = CURATED.as_stored(spark, lake_root)
+    if not layout.belongs_to_stream(spark, lake_root):
+        raise ValueError(f"No stream writes {layout.path(lake_root)}; compact it into a new lake")
+    live = layout.scans(spark, lake_root)[-1]
+    written_at = F.unix_millis("_metadata.file_modification_time")
+    oldest, newest = live.select(written_at.alias("at")).agg(F.min("at"), F.max("at")).first()
+    if oldest == newest:
+        return None
+    settled, target = live.where(written_at < newest), layout.generation_path(lake_root, newest)
+    return _copy_verified(layout, [settled], lake_root, target, target_file_bytes)
+
+
+def _copy_verified(
+    layout: Zone, scans: Sequence[DataFrame], root: str, target: str, target_file_bytes: int
+) -> DataFrame:
+    spark, before = scans[0].sparkSession, _inventory(scans)
     wanted = F.least(F.ceil(F.col("bytes") / target_file_bytes), "files")
     zone_bytes = before.agg(F.sum("bytes")).first()[0] or 0
     tasks = max(zone_bytes // target_file_bytes + 1, spark.sparkContext.defaultParallelism)
 
-    unverified = join_path(new_lake_root, f"_compacting-{uuid4().hex}")
+    unverified = join_path(root, f"_compacting-{uuid4().hex}")
+    rows = union_all(map(_with_lot, scans))
     dealt = (
-        join_lookup(_with_lot(old), before.select(*_FOLDER, wanted.alias("wanted")), _FOLDER)
+        join_lookup(rows, before.select(*_FOLDER, wanted.alias("wanted")), _FOLDER)
         .repartition(tasks, *_FOLDER, F.pmod("lot", "wanted"))
         .select(*layout.schema)
     )
     layout.write_as_partitioned(dealt, unverified)
 
-    after = _inventory(layout.read(spark, unverified))
+    after = _inventory(layout.scans(spark, unverified))
     both = before.alias("old").join(after.alias("new"), _FOLDER, "full")
     if mismatch := both.where(~F.col("old.rows").eqNullSafe(F.col("new.rows"))).first():
         raise CompactionError(f"Row counts differ in the copy at {unverified}: {mismatch}")
-    Storage(spark, new_lake_root).publish(layout.path(unverified), layout.path(new_lake_root))
+    Storage(spark, root).publish(layout.path(unverified), target)
     return both.select(
         *_FOLDER, F.col("old.files").alias("files_before"), F.col("new.files").alias("files_after")
     )

@@ -7,20 +7,19 @@ from racklake.functions.clock import utc_date
 from racklake.operators.columns import union_all
 from racklake.operators.curation import valid_readings
 from racklake.schemas import MESSAGE, POSITION
-from racklake.sources.topics import retained_log
-from racklake.sources.workspace import new_folder
-from racklake.sources.zones import CONSUMPTION, CURATED, RAW
-from racklake.streaming.zone_ingest import ingest_waiting
+from racklake.sources.tables import read_table
+from racklake.sources.zones import ZONES
 
 _TYPE_DAY = ["sensor_type", "day"]
 
 
-def audit_zones(spark: SparkSession, lake_root: str) -> DataFrame:
+def compare_zones(raw: DataFrame, curated: DataFrame, averages: DataFrame) -> DataFrame:
     """Per sensor type and event day, how the later zones differ from what the raw zone implies.
 
-    ``expected_count`` counts the raw zone's valid readings. Position by position, those that the
-    curated zone lacks are missing, and those that it has too often or without a message are
-    surplus. ``unaveraged_count`` counts curated readings that came late or whose window is open.
+    ``expected_count`` counts the positions of the raw zone's valid readings. Those that the curated
+    zone lacks are missing, and rows that it has too often or without a message are surplus.
+    ``unaveraged_count`` counts the curated rows beyond those in the averages, such as late ones; it
+    is negative where averages were stored twice.
     """
 
     def tally(rows: DataFrame, time: str, name: str, weight: Column, *keys: str) -> DataFrame:
@@ -29,7 +28,6 @@ def audit_zones(spark: SparkSession, lake_root: str) -> DataFrame:
     def total(column: Column | str) -> Column:
         return F.zeroifnull(F.sum(column))
 
-    raw, curated, averages = (zone.read(spark, lake_root) for zone in (RAW, CURATED, CONSUMPTION))
     implied = valid_readings(raw.select(*MESSAGE))
     positions = (
         union_all(
@@ -37,7 +35,7 @@ def audit_zones(spark: SparkSession, lake_root: str) -> DataFrame:
             for name, rows in (("expected", implied), ("found", curated))
         )
         .groupBy(*_TYPE_DAY, *POSITION)
-        .agg(total("expected").alias("expected"), total("found").alias("found"))
+        .agg(F.zeroifnull(F.max("expected")).alias("expected"), total("found").alias("found"))
     )
     windows = tally(averages, "window_start", "averaged", F.col("observation_count"))
     shortfall = F.col("expected") - F.col("found")
@@ -54,8 +52,11 @@ def audit_zones(spark: SparkSession, lake_root: str) -> DataFrame:
     )
 
 
+def audit_zones(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Compare the three zones of a lake."""
+    return compare_zones(*(zone.read(spark, lake_root) for zone in ZONES))
+
+
 def zone_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the topic into a lake and account for every reading from zone to zone."""
-    lake = new_folder(spark, "lake")
-    ingest_waiting(spark, retained_log(data_dir), lake)
-    return audit_zones(spark, lake)
+    """Account for every reading of the stored lake from zone to zone."""
+    return compare_zones(*(read_table(spark, data_dir, f"lake_{zone.name}") for zone in ZONES))

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from racklake.functions.clock import utc_date
 from racklake.functions.stats import anomaly_count, merge_moments, moments, sample_stddev
-from racklake.operators.arrivals import arrival_days, arrived_on
-from racklake.operators.curation import valid_readings
-from racklake.schemas import SERIES, reading_columns
-from racklake.sources.snapshots import Snapshot, SnapshotStore, Table
+from racklake.operators.curation import decode, flag_anomalies, is_valid
+from racklake.plans.lake.increments import days_to_load, mark_loaded, new_arrivals
+from racklake.schemas import POSITION, SERIES, reading_columns
+from racklake.sources.snapshots import Draft, Snapshot, SnapshotStore, Table
 from racklake.sources.tables import read_history, read_messages
-from racklake.sources.workspace import new_folder
+from racklake.sources.workspace import new_folder, written
 
 DAILY_STATS = Table(
     "daily_stats",
@@ -37,19 +37,31 @@ def _merge_days(stored: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def add_increment(store: SnapshotStore, readings: DataFrame, name: str) -> Snapshot:
-    """Fold readings into the days they were measured on. A name that was applied is skipped."""
+def _fold_in(draft: Draft, readings: DataFrame) -> None:
     changes = readings.groupBy(*SERIES, utc_date("event_time").alias("day")).agg(
         moments(F.col("value")).alias("moments"), anomaly_count()
     )
-    return store.apply_once(lambda draft: draft.upsert(DAILY_STATS, changes, _merge_days), name)
+    draft.upsert(DAILY_STATS, changes, _merge_days)
+
+
+def add_increment(store: SnapshotStore, readings: DataFrame, name: str) -> Snapshot:
+    """Fold a fixed table of readings into the days they were measured on, once per name."""
+    return store.apply_once(lambda draft: _fold_in(draft, readings), name)
 
 
 def add_arrival_days(store: SnapshotStore, messages: DataFrame) -> None:
-    """Add the messages' readings, one finished arrival day at a time; a rerun resumes."""
-    readings = valid_readings(messages)
-    for day in arrival_days(messages):
-        add_increment(store, arrived_on(readings, day), f"arrivals of {day}")
+    """Add the readings of all messages that the store lacks, one arrival day at a time.
+
+    A rerun resumes, also in the middle of a day, and counts no message twice.
+    """
+    reading = F.when(is_valid(), F.struct(*SERIES, "event_time", "value", "is_anomaly"))
+    for day in days_to_load(store.snapshot(), messages):
+        draft = store.draft()
+        decoded = flag_anomalies(decode(new_arrivals(draft, messages, day)))
+        increment = written(decoded.select(*POSITION, "ingestion_time", reading.alias("reading")))
+        _fold_in(draft, increment.where(F.col("reading").isNotNull()).select("reading.*"))
+        mark_loaded(draft, increment)
+        draft.commit("arrivals", draft.version)
 
 
 def read_daily_stats(store: SnapshotStore) -> DataFrame:

@@ -8,8 +8,8 @@ from racklake.functions.stats import anomaly_count
 from racklake.operators.copies import first_arrivals
 from racklake.operators.curation import valid_readings
 from racklake.schemas import POSITION, READING_ID
-from racklake.sources.snapshots import Draft, Snapshot, SnapshotStore, Table
-from racklake.sources.tables import TABLES, read_history, read_payloads
+from racklake.sources.snapshots import Snapshot, SnapshotStore, Table
+from racklake.sources.tables import TABLES, read_history, read_messages
 from racklake.sources.workspace import new_folder, write_table
 
 UNIQUE_READINGS = Table(
@@ -26,24 +26,24 @@ def count_copies(readings: DataFrame) -> DataFrame:
     return first_arrivals(readings, ["value", "is_anomaly", *POSITION, "ingestion_time"], totals)
 
 
-def insert_unknown_readings(draft: Draft, readings: DataFrame) -> None:
-    """Append the first arrival of each reading that the table lacks; stored rows never change.
-
-    All copies of a reading fall in one partition, so only the partitions of the new rows are read.
-    They are first narrowed to the readings that came again, which for a small batch needs no
-    shuffle of the stored rows.
-    """
+def first_copies(readings: DataFrame) -> DataFrame:
+    """The first arrival of each reading, with the columns of the history."""
     content = [name for name in TABLES["curated_history"] if name not in READING_ID]
-    arrivals = first_arrivals(readings, content).withColumn("day", utc_date("event_time"))
-    stored, arrivals = draft.read_touched(UNIQUE_READINGS, arrivals)
-    known = stored.select(*READING_ID).join(arrivals, READING_ID, "semi")
-    draft.append(UNIQUE_READINGS, arrivals.join(known, READING_ID, "anti"))
+    return first_arrivals(readings, content)
 
 
 def merge_readings(store: SnapshotStore, readings: DataFrame) -> Snapshot:
-    """Merge readings into the store as a new version; merging them again adds no rows."""
+    """Append the first arrival of each reading that the store lacks, as a new version.
+
+    Stored rows never change, so merging again adds nothing. All copies of a reading fall in one
+    partition, and only the partitions of the new rows are read. They are first narrowed to the
+    readings that came again, which for a small batch needs no shuffle of the stored rows.
+    """
     draft = store.draft()
-    insert_unknown_readings(draft, readings)
+    arrivals = first_copies(readings).withColumn("day", utc_date("event_time"))
+    with draft.read_touched(UNIQUE_READINGS, arrivals) as (stored, arrivals):
+        known = stored.select(*READING_ID).join(arrivals, READING_ID, "semi")
+        draft.append(UNIQUE_READINGS, arrivals.join(known, READING_ID, "anti"))
     return draft.commit("merge", draft.version)
 
 
@@ -80,5 +80,5 @@ def merge_messages_into_history(spark: SparkSession, data_dir: str) -> DataFrame
     """Store the history, merge the topic's readings into it, and report what each day gained."""
     store = SnapshotStore(spark, new_folder(spark, "history"))
     before = merge_readings(store, read_history(spark, data_dir))
-    after = merge_readings(store, valid_readings(read_payloads(spark, data_dir)))
+    after = merge_readings(store, valid_readings(read_messages(spark, data_dir)))
     return describe_merge(before, after)

@@ -83,7 +83,7 @@ def solve_biases(
         bias, residual = bias + step * direction, residual - step * effect
         error, last_error = residual @ (residual / hour_count), error
         direction = residual / hour_count + error / last_error * direction
-    raise ArithmeticError(f"The biases of {len(group)} racks did not converge; the error is {error}")
+    raise ArithmeticError(f"The biases of {len(group)} racks did not converge: error {error}")
 
 
 def _centred(values: np.ndarray, within: np.ndarray) -> np.ndarray:

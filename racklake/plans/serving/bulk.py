@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from racklake.functions.clock import DAY_MS, HOUR_MS, floor_div
 from racklake.functions.stats import anomaly_count, observation_count
+from racklake.operators.as_of import greatest_by_then
 from racklake.operators.columns import union_all
 from racklake.operators.copies import ranked_struct
 from racklake.operators.curation import is_ahead_of_arrival, valid_readings
@@ -18,7 +19,7 @@ from racklake.operators.ordered import top_per_group, with_running
 from racklake.plans.serving.arguments import LIMIT, OK, check_requests
 from racklake.plans.serving.lookups import ALL_SENSORS, anomalies_by_filter, newest_first
 from racklake.schemas import ARRIVAL_ORDER, POSITION, SERIES, SUMMARY
-from racklake.sources.tables import read_history, read_payloads, read_table
+from racklake.sources.tables import read_history, read_messages, read_table
 from racklake.sources.workspace import checkpointed
 
 _HOUR_MICROS = HOUR_MS * 1_000
@@ -141,25 +142,16 @@ def answer_latest(requests: DataFrame, readings: DataFrame) -> DataFrame:
     moment = ["sensor_type", "moment"]
     served = ["sensor_source", "event_timestamp_ms", "value", "unit", "is_anomaly", *POSITION]
     reading = ranked_struct(["event_timestamp_ms", *ARRIVAL_ORDER], served)
-    arrivals = checkpointed(
-        readings.where(~is_ahead_of_arrival())
-        .groupBy(F.col("ingestion_time").alias("moment"), "sensor_type")
-        .agg(F.max(reading).alias("latest"))
+    arrivals = readings.where(~is_ahead_of_arrival()).select(
+        "sensor_type", F.col("ingestion_time").alias("moment"), reading.alias("latest")
     )
     asked = (
         check_requests(requests)
         .where((F.col("endpoint") == "latest") & (F.col("status") == OK))
         .select("request_id", "sensor_type", F.col("requested_at").alias("moment"))
     )
-    questions = asked.select(*moment).distinct().withColumn("is_question", F.lit(True))
-    answers = with_running(
-        union_all([arrivals, questions]),
-        keys=["sensor_type"],
-        order=F.unix_micros("moment"),
-        totals={"latest": (F.max, F.col("latest"))},
-        width=_HOUR_MICROS,
-        inclusive=True,
-    ).where("is_question AND latest IS NOT NULL")
+    answers = greatest_by_then(arrivals, asked, ["sensor_type"], "latest")
+    answers = answers.where(F.col("latest").isNotNull())
     return join_lookup(asked, answers, moment).select(
         "request_id", "sensor_type", *(f"latest.{name}" for name in served)
     )
@@ -179,4 +171,4 @@ def answer_anomaly_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def answer_latest_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers to all latest-reading requests, from the topic as it stood at each moment."""
     requests = read_table(spark, data_dir, "read_requests")
-    return answer_latest(requests, valid_readings(read_payloads(spark, data_dir)))
+    return answer_latest(requests, valid_readings(read_messages(spark, data_dir)))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from racklake.functions.clock import DAY_MS, event_time_of, floor_div
 from racklake.operators.curation import complete_messages
 from racklake.schemas import POSITION, SERIES
-from racklake.sources.tables import read_payloads
+from racklake.sources.tables import read_messages
 
 MAX_DISTANCE_MS = 90 * DAY_MS
 
@@ -43,4 +43,4 @@ def repair_time_units(decoded: DataFrame, max_distance_ms: int = MAX_DISTANCE_MS
 
 def timestamp_unit_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages timed in seconds, microseconds or nanoseconds, with the time that was meant."""
-    return repair_time_units(complete_messages(read_payloads(spark, data_dir)))
+    return repair_time_units(complete_messages(read_messages(spark, data_dir)))

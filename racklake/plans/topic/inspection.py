@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from racklake.functions.clock import MINUTE_MS, span_start
-from racklake.operators.joins import join_lookup
+from racklake.operators.joins import Lookup
 from racklake.operators.ordered import ID_SLICE, filter_by_previous, top_per_group
 from racklake.schemas import POSITION, TOPIC_PARTITION
 from racklake.sources.tables import read_messages
@@ -25,9 +25,15 @@ def last_offsets(messages: DataFrame, count: int = TAIL_OFFSETS) -> DataFrame:
 
 
 def first_messages(messages: DataFrame, count: int = PEEK_MESSAGES) -> DataFrame:
-    """Each topic's first messages by partition and offset. Only positions are sorted."""
-    first = top_per_group(messages.select(*POSITION), ["topic"], POSITION[1:], count)
-    return join_lookup(messages, first, POSITION).select(
+    """Each topic's first messages by partition and offset, as many as are asked for.
+
+    Only positions are scanned whole. Their bounds let the scan for payloads skip later row groups.
+    """
+    first = Lookup.of(top_per_group(messages.select(*POSITION), ["topic"], POSITION[1:], count))
+    last_partition, last_offset = first.rows.agg(*map(F.max, POSITION[1:])).first()
+    early = messages.where(F.col("partition_id") <= F.lit(last_partition))
+    early = early.where(F.col("message_offset") <= F.lit(last_offset))
+    return first.join(early, POSITION).select(
         "topic", "place", *POSITION[1:], "message_key", "raw_json"
     )
 

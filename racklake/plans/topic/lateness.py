@@ -14,8 +14,8 @@ from racklake.operators.ordered import TIME_SLICE_MS, with_running
 from racklake.operators.percentiles import exact_percentiles
 from racklake.operators.windows import WATERMARK_DELAY_MS, window_end
 from racklake.schemas import POSITION, READING_ID, SERIES
-from racklake.sources.tables import read_history, read_payloads
-from racklake.sources.workspace import checkpointed
+from racklake.sources.tables import read_history, read_messages
+from racklake.sources.workspace import checkpointed, written
 
 BATCH_MS = 20 * SECOND_MS
 ALLOWANCE_MINUTES = (0, 2, 5, 15, 60, 360)
@@ -74,29 +74,20 @@ def sweep_allowances(readings: DataFrame, minutes: Sequence[int] = ALLOWANCE_MIN
 
 def _overtaken_per_source(arrivals: DataFrame) -> DataFrame:
     """Count the copies that arrived after some newer reading of their series."""
-    per_reading = arrivals.groupBy(*READING_ID).agg(
-        F.min("ingestion_time").alias("first_copy"), F.max("ingestion_time").alias("last_copy")
-    )
-    overtaken = with_running(
-        checkpointed(per_reading),
+    ranked = with_running(
+        arrivals,
         keys=SERIES,
         order=-F.col("event_timestamp_ms"),
-        totals={"overtaken_at": (F.min, F.col("first_copy"))},
+        totals={"overtaken_at": (F.min, F.col("ingestion_time"))},
         width=TIME_SLICE_MS,
-    ).where(F.col("overtaken_at") < F.col("last_copy"))
-    return (
-        join_lookup(arrivals, overtaken.select(*READING_ID, "overtaken_at"), READING_ID)
-        .where(F.col("overtaken_at") < F.col("ingestion_time"))
-        .groupBy("sensor_source")
-        .agg(F.count("*").alias("out_of_order_count"))
     )
+    overtaken = ranked.where(F.col("overtaken_at") < F.col("ingestion_time"))
+    return overtaken.groupBy("sensor_source").agg(F.count("*").alias("out_of_order_count"))
 
 
 def delay_profile(readings: DataFrame) -> DataFrame:
     """Per source, the exact spread of its delays from measuring to arrival, and its disorder."""
-    arrivals = checkpointed(
-        distinct_positions(readings, *READING_ID, "ingestion_time").drop(*POSITION)
-    )
+    arrivals = written(distinct_positions(readings, *READING_ID, "ingestion_time").drop(*POSITION))
     delays = arrivals.withColumn(
         "delay", F.unix_millis("ingestion_time") - F.col("event_timestamp_ms")
     )
@@ -110,7 +101,7 @@ def delay_profile(readings: DataFrame) -> DataFrame:
 
 def late_reading_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings that reach the curated zone but miss the five-minute averages."""
-    return late_readings(valid_readings(read_payloads(spark, data_dir)))
+    return late_readings(valid_readings(read_messages(spark, data_dir)))
 
 
 def lateness_allowance_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

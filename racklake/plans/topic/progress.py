@@ -3,38 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from racklake.functions.clock import MINUTE_MS
 from racklake.operators import curation
-from racklake.operators.columns import union_all
+from racklake.operators.as_of import greatest_by_then
 from racklake.operators.joins import join_lookup
-from racklake.operators.ordered import with_running
 from racklake.schemas import POSITION, READING, SERIES, TOPIC_PARTITION
 from racklake.sources.tables import read_messages, read_table
 from racklake.sources.workspace import checkpointed, new_folder
 from racklake.sources.zones import CURATED, RAW
 
-_ARRIVAL_SLICE_MICROS = 10 * MINUTE_MS * 1_000
-
 
 def lag_at_commits(commits: DataFrame, messages: DataFrame) -> DataFrame:
-    """For each commit, where its partition ended at that moment and how far behind the sink was.
-
-    Commits are sorted in among the arrivals of their partition, and a running maximum of the
-    offsets gives the partition's end at each of them.
-    """
-    arrivals = messages.groupBy(
-        *TOPIC_PARTITION, F.col("ingestion_time").alias("committed_at")
-    ).agg((F.max("message_offset") + 1).alias("end_offset"))
-    timeline = with_running(
-        union_all([commits.distinct(), arrivals]),
-        keys=TOPIC_PARTITION,
-        order=F.unix_micros("committed_at"),
-        totals={"end_offset": (F.max, F.col("end_offset"))},
-        width=_ARRIVAL_SLICE_MICROS,
-        inclusive=True,
+    """For each commit, where its partition ended at that moment and how far behind the sink was."""
+    arrivals = messages.selectExpr(
+        *TOPIC_PARTITION, "ingestion_time AS moment", "message_offset + 1 AS end_offset"
     )
+    asked = commits.distinct().withColumn("moment", F.col("committed_at"))
+    ends = greatest_by_then(arrivals, asked, TOPIC_PARTITION, "end_offset")
     lag = F.greatest(F.col("end_offset") - F.col("next_offset"), F.lit(0))
-    return timeline.where(F.col("sink").isNotNull()).withColumn("offset_lag", lag)
+    answered = asked.join(ends, [*TOPIC_PARTITION, "moment"])
+    return answered.select(*commits.columns, "end_offset", lag.alias("offset_lag"))
 
 
 def uncurated_messages(commits: DataFrame, messages: DataFrame) -> DataFrame:

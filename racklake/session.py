@@ -23,7 +23,7 @@ RECOMMENDED_SETTINGS = {
     # Open sessions and sliding windows grow with the fleet, so they are kept off the heap.
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Streams cut lineage in every batch; Spark removes those files once nothing refers to them.
+    # Spark removes the files of a checkpoint once nothing refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 

@@ -9,7 +9,8 @@ Folders are never deleted, so earlier versions stay readable. A store takes one
 
 import json
 from bisect import bisect_left
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from urllib.parse import unquote
 from uuid import uuid4
@@ -17,12 +18,13 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from racklake.functions.text import zero_padded
 from racklake.schemas import Schema, ddl
 from racklake.sources.files import Storage, join_path
-from racklake.sources.workspace import written
+from racklake.sources.workspace import held
 
-# A stream adds a small write in every batch. This many are rewritten as one, once, so that neither
-# the manifest nor the number of files grows at the pace of the batches.
+# A stream adds a small write in every batch. This many are rewritten as one, and so on until
+# they are no longer small, so manifests and files grow with the data and not with the batches.
 WRITES_PER_MERGE = 100
 SMALL_FOLDER_BYTES = 32 << 20
 
@@ -33,16 +35,24 @@ Partition = tuple[str, ...]
 
 @dataclass(frozen=True)
 class Table:
-    """A table of a store. Partitions are the unit in which it is read and rewritten."""
+    """A table of a store. Partitions are the unit in which it is read and rewritten.
+
+    ``digits`` names the partition columns whose numbers are zero-padded in folder names.
+    """
 
     name: str
     schema: Schema
     partition_by: tuple[str, ...] = ()
+    digits: Mapping[str, int] = field(default_factory=dict)
+
+    def as_in_folders(self, rows: DataFrame) -> DataFrame:
+        """The rows with their partition columns as folder names spell them."""
+        return rows.withColumns({name: zero_padded(name, n) for name, n in self.digits.items()})
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions that the rows fall in, as text: one small entry per folder."""
-        values = rows.select(*(F.col(name).cast("string") for name in self.partition_by))
-        return {tuple(row) for row in values.distinct().collect()}
+        texts = (F.col(name).cast("string") for name in self.partition_by)
+        return {tuple(row) for row in self.as_in_folders(rows).select(*texts).distinct().collect()}
 
 
 def folder_of_file(uri: Column) -> Column:
@@ -68,6 +78,7 @@ class _Write:
     partition_count: int
     live: list[str]
     awaits_merge: bool
+    times_merged: int = 0
 
     def folders_of(self, partitions: Collection[Partition] | None) -> list[str]:
         wanted = [name for name in self.live if _is_among(name, partitions)]
@@ -142,18 +153,21 @@ class Draft(Snapshot):
         self.drop(table, {_partition_at(folder) for folder in write.live})
         self._keep(table, [*self._writes_of(table), write])
 
-    def read_touched(self, table: Table, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    @contextmanager
+    def read_touched(self, table: Table, changes: DataFrame) -> Iterator[tuple[DataFrame, ...]]:
         """The stored rows in the partitions of some changes, and the changes, computed once."""
-        if not (table.partition_by and self._writes_of(table)):
-            return self.read(table), changes
-        changes = written(changes)
-        return self.read(table, table.partitions_of(changes)), changes
+        if table.partition_by and self._writes_of(table):
+            with held(changes):
+                yield self.read(table, table.partitions_of(changes)), changes
+        else:
+            yield self.read(table), changes
 
     def upsert(
         self, table: Table, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> None:
         """Rewrite just the partitions that the changes touch, as ``merge(stored, changes)``."""
-        self.replace_partitions(table, merge(*self.read_touched(table, changes)))
+        with self.read_touched(table, changes) as (stored, changes):
+            self.replace_partitions(table, merge(stored, changes))
 
     def commit(self, label: str, sequence: int = 0) -> Snapshot:
         """Publish all changes at once as the next version, remembered by a name and a number."""
@@ -167,7 +181,8 @@ class Draft(Snapshot):
     def _write(self, table: Table, rows: DataFrame) -> _Write:
         folder = f"write=w{uuid4().hex}"
         path = join_path(self.store.root, table.name, folder)
-        balanced = rows.select(*table.schema).hint("rebalance", *table.partition_by)
+        rows = table.as_in_folders(rows.select(*table.schema))
+        balanced = rows.hint("rebalance", *table.partition_by)
         balanced.write.parquet(path, partitionBy=list(table.partition_by), compression="snappy")
         partitions = self.store.storage.partition_folders(path, table.partition_by)
         is_small = self.store.storage.size(path) < len(partitions) * SMALL_FOLDER_BYTES
@@ -176,13 +191,14 @@ class Draft(Snapshot):
     def _keep(self, table: Table, writes: Iterable[_Write]) -> None:
         self.writes[table.name] = [write for write in writes if write.live]
 
-    def _merge_small_writes(self, table: Table) -> None:
+    def _merge_small_writes(self, table: Table, times_merged: int = 0) -> None:
         writes = self._writes_of(table)
-        small = [write for write in writes if write.awaits_merge]
+        small = [own for own in writes if own.awaits_merge and own.times_merged == times_merged]
         if len(small) >= WRITES_PER_MERGE:
             merged = self._write(table, self._read(table, small, None))
-            merged.awaits_merge = False
-            self._keep(table, [*(write for write in writes if not write.awaits_merge), merged])
+            merged.times_merged = times_merged + 1
+            self._keep(table, [*(write for write in writes if write not in small), merged])
+            self._merge_small_writes(table, merged.times_merged)
 
 
 class SnapshotStore:

@@ -3,11 +3,10 @@
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from racklake.schemas import MESSAGE, READING, Schema, arrow_schema, ddl
-from racklake.sources.files import Storage, join_path
+from racklake.schemas import MESSAGE, READING, WINDOW_AVERAGE, Schema, arrow_schema, ddl
+from racklake.sources.files import join_path
 
 TABLES: dict[str, Schema] = {
     "sensor_messages": MESSAGE,
@@ -65,14 +64,14 @@ TABLES: dict[str, Schema] = {
         "anomaly_below": "double",
         "anomaly_above": "double",
     },
+    # The three zones of a stored lake, which may disagree.
+    "lake_raw": MESSAGE,
+    "lake_curated": {
+        name: kind for name, kind in READING.items() if name not in ("raw_json", "message_key")
+    },
+    "lake_consumption": WINDOW_AVERAGE,
 }
 
-# Spark cuts no input into pieces under 4 MiB, though a far smaller piece of compressed JSON is
-# worth a task of its own.
-_SMALLEST_SPLIT_BYTES = 4 << 20
-_BYTES_WORTH_A_TASK = 128 << 10
-_OFFSETS_PER_BLOCK = 4_096
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies in a data folder."""
@@ -89,17 +88,9 @@ def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "sensor_messages")
 
 
-def read_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topic's retained log, for jobs that go on to parse every message."""
-    path = table_path(data_dir, "sensor_messages")
-    return spread_messages(read_messages(spark, data_dir), path)
-
-
 def read_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posted readings, not yet checked."""
-    path = table_path(data_dir, "reading_submissions")
-    submissions = read_table(spark, data_dir, "reading_submissions")
-    return _spread_if_small(submissions, path, F.col("submission_id"))
+    return read_table(spark, data_dir, "reading_submissions")
 
 
 def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,21 +102,3 @@ def literal_table(spark: SparkSession, schema: Schema, rows: Sequence[tuple]) ->
     """A few rows held in Python as a DataFrame; through Arrow, so that no Python worker starts."""
     records = [dict(zip(schema, row)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, arrow_schema(schema)))
-
-
-def spread_messages(messages: DataFrame, path: str) -> DataFrame:
-    """Let all cores share a log that is one small file; any other is not shuffled.
-
-    Consecutive offsets stay together, so that each task later writes to few folders.
-    """
-    block = F.call_function("div", F.col("message_offset"), F.lit(_OFFSETS_PER_BLOCK))
-    return _spread_if_small(messages, path, F.col("partition_id"), block)
-
-
-def _spread_if_small(rows: DataFrame, path: str, *keys: Column) -> DataFrame:
-    spark = rows.sparkSession
-    storage = Storage(spark, path)
-    size = storage.size(path) if storage.is_file(path) else 0
-    scan_tasks = size // _SMALLEST_SPLIT_BYTES + 1
-    useful_tasks = min(spark.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
-    return rows.repartition(useful_tasks, *keys) if useful_tasks >= 2 * scan_tasks else rows

@@ -6,19 +6,25 @@ Both give messages in one shape (``schemas.MESSAGE``), so every job runs on eith
 import json
 import math
 import time
+from collections.abc import Iterator
 from dataclasses import dataclass
-from urllib.parse import unquote
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from racklake.functions.clock import floor_div, utc_date
-from racklake.schemas import MESSAGE, POSITION, ddl
+from racklake.functions.clock import utc_date
+from racklake.operators.columns import union_all
+from racklake.operators.joins import join_lookup
+from racklake.operators.ordered import with_rank
+from racklake.schemas import MESSAGE, TOPIC_PARTITION, ddl
 from racklake.sources.files import Storage
-from racklake.sources.tables import spread_messages, table_path
+from racklake.sources.tables import table_path
 from racklake.sources.workspace import new_folder, written
 
 DEFAULT_TOPIC = "sensor-events"
+# The header by which a publisher finds its own messages again: its id, a colon and the send order.
+SEND_HEADER = "send_id"
 
 # An offset for each partition of each topic, as the Kafka connector takes and reports them.
 Offsets = dict[str, dict[str, int]]
@@ -41,10 +47,10 @@ _KAFKA_COLUMNS = {
 }
 
 
-def as_messages(records: DataFrame) -> DataFrame:
+def as_messages(records: DataFrame, *further: str) -> DataFrame:
     """Kafka records or stored messages as messages; key and payload may be text or UTF-8 bytes."""
     named = records.withColumnsRenamed(_KAFKA_COLUMNS)
-    return named.select(*(F.col(name).cast(kind) for name, kind in MESSAGE.items()))
+    return named.select(*(F.col(name).cast(kind) for name, kind in MESSAGE.items()), *further)
 
 
 @dataclass(frozen=True)
@@ -53,7 +59,7 @@ class KafkaLog:
 
     bootstrap_servers: str
     max_offsets_per_batch: int | None = None
-    wave_size: int = 50_000_000
+    wave_size: int = 5_000_000
     connector: str = "kafka"
 
     def read_options(self, topic: str | None, min_tasks: int) -> dict[str, str]:
@@ -79,6 +85,24 @@ class KafkaLog:
         options = self.read_options(topic, spark.sparkContext.defaultParallelism)
         return as_messages(spark.read.load(format=self.connector, **options))
 
+    def read_start(self, spark: SparkSession, topic: str | None, count: int) -> DataFrame:
+        """Each topic's first ``count`` messages by partition and offset, fetching no others.
+
+        A partition is read in order by one task, which stops when it has enough, whatever gaps the
+        offsets have. The next partition is opened only if this one had too few.
+        """
+        options, found = self.read_options(topic, 1), [_read_files(spark)]
+        del options["subscribe"]
+        for name, partitions in self._end_offsets(spark, topic).items():
+            lacking = count
+            for partition in sorted(map(int, partitions)):
+                if lacking > 0:
+                    options["assign"] = json.dumps({name: [partition]})
+                    records = spark.read.load(format=self.connector, **options)
+                    found.append(written(as_messages(records.limit(lacking))))
+                    lacking -= found[-1].count()
+        return union_all(found)
+
     def read_end(self, spark: SparkSession, topic: str | None, offsets: int) -> DataFrame:
         """At least the last ``offsets`` of each partition; earlier messages are not fetched."""
         ends = self._end_offsets(spark, topic)
@@ -86,13 +110,13 @@ class KafkaLog:
             name: {partition: max(end - offsets, 0) for partition, end in partitions.items()}
             for name, partitions in ends.items()
         }
-        return self._read_between(spark, topic, starts, ends)
+        return as_messages(self._records_between(spark, topic, starts, ends))
 
     def read_next(self, spark: SparkSession, topic: str | None, seconds: float) -> DataFrame:
         """Wait, and return the messages that arrived in the meantime."""
         starts = self._end_offsets(spark, topic)
         time.sleep(seconds)
-        return self._read_between(spark, topic, starts, self._end_offsets(spark, topic))
+        return as_messages(self._records_since(spark, topic, starts))
 
     def _end_offsets(self, spark: SparkSession, topic: str | None) -> Offsets:
         # A stream that starts at the end reports where that is without fetching a message.
@@ -105,33 +129,60 @@ class KafkaLog:
         probe.awaitTermination()
         return json.loads(probe.lastProgress.json)["sources"][0]["endOffset"]
 
-    def _read_between(
+    def _records_since(self, spark: SparkSession, topic: str | None, earlier: Offsets) -> DataFrame:
+        ends = self._end_offsets(spark, topic)
+        starts = {
+            name: {partition: earlier.get(name, {}).get(partition, 0) for partition in partitions}
+            for name, partitions in ends.items()
+        }
+        return self._records_between(spark, topic, starts, ends)
+
+    def _records_between(
         self, spark: SparkSession, topic: str | None, starts: Offsets, ends: Offsets
     ) -> DataFrame:
         options = self.read_options(topic, 1)
         options.update(startingOffsets=json.dumps(starts), endingOffsets=json.dumps(ends))
-        return as_messages(spark.read.load(format=self.connector, **options))
+        return spark.read.load(format=self.connector, includeHeaders=True, **options)
 
-    def publish(self, outgoing: DataFrame) -> DataFrame:
-        """Send rows of ``topic, message_key, raw_json, send_order``; return them as sent.
+    def publish_in_waves(self, outgoing: DataFrame) -> Iterator[DataFrame]:
+        """Send rows of ``topic, message_key, raw_json, send_order``, and yield them as stored.
 
         Kafka keeps the order of one producer only, so a key must be sent by one task at a time.
-        Sending in waves of consecutive ``send_order`` bounds what such a task sorts and resends.
-        The connector does not tell where messages landed, so partition and offset are null.
+        Waves of ``wave_size`` rows bound what such a task sorts and resends. The connector does not
+        tell where messages landed, so each wave is read back and known by its headers. What arrived
+        of a failing wave is yielded before the failure is raised.
         """
-        waves = outgoing.withColumn("wave", floor_div(F.col("send_order"), self.wave_size))
-        waves = written(waves.sortWithinPartitions("wave"))
+        spark, ranked = outgoing.sparkSession, written(with_rank(outgoing, [], "send_order"))
+        count, topics = ranked.agg(F.count("*"), F.concat_ws(",", F.collect_set("topic"))).first()
         options = {"kafka.bootstrap.servers": self.bootstrap_servers, **KAFKA_PRODUCER_OPTIONS}
-        for (wave,) in waves.select("wave").distinct().orderBy("wave").toLocalIterator():
-            (
-                waves.where(F.col("wave") == wave)
+        if not count:
+            yield _read_files(spark).withColumn("send_order", F.lit(None).cast("bigint"))
+        for first in range(0, count, self.wave_size):
+            mark, starts = f"{uuid4().hex}:", self._end_offsets(spark, topics)
+            send_id = F.concat(F.lit(mark), "send_order").cast("binary")
+            header = F.struct(F.lit(SEND_HEADER).alias("key"), send_id.alias("value"))
+            records = (
+                ranked.where(F.col("rank").between(first, first + self.wave_size - 1))
                 .repartition("topic", "message_key")
                 .sortWithinPartitions("send_order")
-                .selectExpr("topic", "message_key AS key", "raw_json AS value")
-                .write.save(format=self.connector, **options)
+                .select("topic", "message_key", "raw_json", F.array(header))
+                .toDF("topic", "key", "value", "headers")
             )
-        unknown = {name: F.lit(None).cast(MESSAGE[name]) for name in POSITION if name != "topic"}
-        return waves.drop("wave").withColumns(unknown)
+            try:
+                records.write.save(format=self.connector, mode="append", **options)
+            finally:
+                yield written(_marked_with(mark, self._records_since(spark, topics, starts)))
+
+
+def _marked_with(mark: str, records: DataFrame) -> DataFrame:
+    """The messages that one wave sent. If a retried task sent one again, the first counts."""
+    headers = F.filter("headers", lambda header: header["key"] == SEND_HEADER)
+    send_id = F.get(headers, 0)["value"].cast("string")
+    own = records.where(send_id.startswith(mark))
+    own = own.withColumn("send_order", F.substring_index(send_id, ":", -1).cast("bigint"))
+    first = F.min_by(F.struct(*MESSAGE), "message_offset").alias("first")
+    firsts = as_messages(own, "send_order").groupBy("send_order").agg(first)
+    return firsts.select("first.*", "send_order")
 
 
 @dataclass(frozen=True)
@@ -140,7 +191,6 @@ class FolderLog:
 
     path: str
     files_per_batch: int | None = None
-    partitions: int = 3
 
     def stream(self, spark: SparkSession, topic: str | None = None) -> DataFrame:
         """Follow the files, oldest first; without a topic, all topics."""
@@ -154,53 +204,66 @@ class FolderLog:
             return _of_topic(reader.parquet(self.path), topic)
         # A file stream takes a single file only if it is named by a pattern.
         parent, slash, name = self.path.rpartition("/")
-        messages = _of_topic(reader.parquet(f"{parent}{slash}{{{name}}}"), topic)
-        return spread_messages(messages, self.path)
+        return _of_topic(reader.parquet(f"{parent}{slash}{{{name}}}"), topic)
 
     def read(self, spark: SparkSession, topic: str | None = None) -> DataFrame:
         """The messages that the folder holds now; without a topic, all topics."""
         return _of_topic(_read_files(spark, self.path), topic)
 
+    def read_start(self, spark: SparkSession, topic: str | None, count: int) -> DataFrame:
+        """At least each topic's first ``count`` messages: all, since scans can skip by offset."""
+        return self.read(spark, topic)
+
     def read_end(self, spark: SparkSession, topic: str | None, offsets: int) -> DataFrame:
         """At least the last ``offsets`` of each partition: all, since scans can skip by offset."""
         return self.read(spark, topic)
 
     def read_next(self, spark: SparkSession, topic: str | None, seconds: float) -> DataFrame:
         """Wait, and return the messages that arrived in the meantime."""
-        earlier = self.read(spark).inputFiles()
+        ends = Lookup.of(self._partition_ends(spark))
         time.sleep(seconds)
-        added = set(self.read(spark).inputFiles()).difference(earlier)
-        return _of_topic(_read_files(spark, *map(unquote, added)), topic)
+        messages = ends.join(self.read(spark, topic), TOPIC_PARTITION, "left")
+        is_old = F.col("message_offset") < F.col("next_offset")
+        return messages.where(~is_old.eqNullSafe(True)).select(*MESSAGE)
 
     def extend(self, messages: DataFrame) -> None:
         """Append messages that already have their positions, as a replay of another log does."""
         messages.write.parquet(self.path, mode="append")
 
-    def publish(self, outgoing: DataFrame) -> DataFrame:
-        """Append rows of ``topic, message_key, raw_json, send_order``; return them as stored.
+    def publish_in_waves(self, outgoing: DataFrame) -> Iterator[DataFrame]:
+        """Append rows of ``topic, message_key, raw_json, send_order``, and yield them as stored.
 
-        A key always goes to the same partition. Offsets are the distinct ``send_order`` numbers
-        moved past the log's end, so they keep each key's order without a shuffle. Further columns
-        are stored beside the message, like headers. One publisher may write at a time.
+        One wave takes them all. A key goes to one of its topic's partitions by its hash, and a new
+        topic has the one partition 0. Each partition's offsets go on without a gap, in the order of
+        sending. One publisher may write at a time.
         """
-        spark = outgoing.sparkSession
-        log_end = self._next_offset(spark)
-        first = outgoing.select(F.min("send_order")).scalar()
-        messages = outgoing.withColumns(
-            {
-                "partition_id": F.pmod(F.hash("message_key"), F.lit(self.partitions)),
-                "message_offset": F.col("send_order") - first + log_end,
-                "ingestion_time": F.current_timestamp(),
-            }
-        )
-        self.extend(messages.sortWithinPartitions("message_offset"))
-        stored = spark.read.schema(messages.schema).parquet(self.path)
-        return stored.where(F.col("message_offset") >= log_end)
-
-    def _next_offset(self, spark: SparkSession) -> int:
+        spark, mark = outgoing.sparkSession, uuid4().hex
+        placed = with_rank(self._with_partition_end(outgoing), TOPIC_PARTITION, "send_order")
+        added = {
+            "message_offset": F.col("next_offset") + F.col("rank"),
+            "ingestion_time": F.current_timestamp(),
+            "publisher": F.lit(mark),
+        }
+        messages = placed.withColumns(added).select(*MESSAGE, "send_order", "publisher")
+        self.extend(messages)
+        stored = spark.read.schema(messages.schema).parquet(self.path, recursiveFileLookup=True)
+        yield stored.where(F.col("publisher") == mark).drop("publisher")
+
+    def _partition_ends(self, spark: SparkSession) -> DataFrame:
+        next_offset = (F.max("message_offset") + 1).alias("next_offset")
+        return self.read(spark).groupBy(*TOPIC_PARTITION).agg(next_offset)
+
+    def _with_partition_end(self, outgoing: DataFrame) -> DataFrame:
+        """Add the ``partition_id`` of each row's key, and that partition's ``next_offset``."""
+        spark, fields = outgoing.sparkSession, ["partition_id", "next_offset"]
+        end = F.struct(F.lit(0).alias(fields[0]), F.lit(0).cast("bigint").alias(fields[1]))
         if not Storage(spark, self.path).exists(self.path):
-            return 0
-        return self.read(spark).agg(F.coalesce(F.max("message_offset") + 1, F.lit(0))).first()[0]
+            return outgoing.withColumns({name: end[name] for name in fields})
+        listed = F.sort_array(F.collect_list(F.struct(*fields))).alias("ends")
+        ends = self._partition_ends(spark).groupBy("topic").agg(listed)
+        end = F.coalesce(F.get("ends", F.pmod(F.hash("message_key"), F.size("ends"))), end)
+        joined = join_lookup(outgoing, ends, ["topic"], "left")
+        return joined.withColumns({name: end[name] for name in fields}).drop("ends")
 
 
 MessageLog = KafkaLog | FolderLog
@@ -214,11 +277,19 @@ def _of_topic(messages: DataFrame, topic: str | None) -> DataFrame:
     return messages if topic is None else messages.where(F.col("topic") == topic)
 
 
-def open_log(address: str) -> MessageLog:
-    """``kafka://host:port[,host:port]`` names a Kafka cluster, anything else a folder."""
+def publish(outgoing: DataFrame, log: MessageLog) -> DataFrame:
+    """Send all waves, and return the messages with their positions and their ``send_order``."""
+    return union_all(log.publish_in_waves(outgoing))
+
+
+def open_log(address: str, batch_size: int | None = None) -> MessageLog:
+    """``kafka://host:port[,host:port]`` names a Kafka cluster, anything else a folder.
+
+    ``batch_size`` limits each batch of a stream to that many offsets of Kafka or files of a folder.
+    """
     if address.startswith("kafka://"):
-        return KafkaLog(address.removeprefix("kafka://"))
-    return FolderLog(address)
+        return KafkaLog(address.removeprefix("kafka://"), max_offsets_per_batch=batch_size)
+    return FolderLog(address, files_per_batch=batch_size)
 
 
 def retained_log(data_dir: str) -> FolderLog:
@@ -232,5 +303,5 @@ def replay_in_batches(messages: DataFrame, batches: int) -> FolderLog:
     path = new_folder(spark, "replay")
     by_day = messages.withColumn("arrival_day", utc_date("ingestion_time"))
     by_day.write.parquet(path, partitionBy="arrival_day")
-    file_count = len(_read_files(spark, path).inputFiles())
+    file_count = _read_files(spark, path).select("_metadata.file_path").distinct().count()
     return FolderLog(path, files_per_batch=math.ceil(file_count / batches))

@@ -4,6 +4,8 @@ Intermediate results are kept under ``spark.checkpoint.dir`` and so outlive any
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +43,19 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def held(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache the rows for the length of a block, as a micro-batch must leave no files behind.
+
+    Their lineage stays, so what a lost executor held is computed again.
+    """
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write the rows as a new Parquet table and read it back; an existing one is an error."""
     with session_settings(rows.sparkSession, _RELEASE_SHUFFLES):

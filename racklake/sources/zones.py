@@ -1,4 +1,9 @@
-"""The lake's three zones and their folder layouts."""
+"""The lake's three zones and their folder layouts.
+
+A stream lists the files of its zone in a log of its own, so they cannot be exchanged for others.
+Compacted copies of its older files therefore lie beside the zone, in *generations* named after the
+time before which those files were written. Readers take the generations and the later files.
+"""
 
 from dataclasses import dataclass, replace
 
@@ -7,11 +12,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from racklake.functions.clock import calendar_parts, utc_date
-from racklake.schemas import MESSAGE, READING, WINDOW_AVERAGE, Schema, ddl
+from racklake.functions.text import zero_padded
+from racklake.operators.columns import union_all
+from racklake.schemas import MESSAGE, POSITION, READING, WINDOW_AVERAGE, Schema, ddl
 from racklake.sources.files import Storage, join_path
 from racklake.sources.snapshots import Table
 
 _DIGITS = {"year": 4, "month": 2, "day": 2, "hour": 2}
+# A batch of a stream writes at most one file per folder for each this many cores.
+CORES_PER_FILE = 8
 
 
 class ZoneNotAvailable(RuntimeError):
@@ -44,7 +53,8 @@ class Zone:
     @property
     def table(self) -> Table:
         """The zone as a table of a snapshot store, with the same columns and folders."""
-        return Table(self.name, self.schema, tuple(self.folders))
+        digits = {name: _DIGITS[name] for name in self.calendar}
+        return Table(self.name, self.schema, tuple(self.folders), digits)
 
     def path(self, lake_root: str) -> str:
         """The zone's folder in a lake."""
@@ -57,7 +67,7 @@ class Zone:
     def with_folders(self, rows: DataFrame) -> DataFrame:
         """Add the partition columns, zero-padded so that folder names sort by time."""
         parts = calendar_parts(self.time)
-        padded = {name: _padded(parts[name], name) for name in self.calendar}
+        padded = {name: zero_padded(parts[name], _DIGITS[name]) for name in self.calendar}
         return rows.withColumns({self.label: F.lit(self.label_value), **padded})
 
     def folder_name(self) -> Column:
@@ -71,13 +81,32 @@ class Zone:
         return F.col("observation_count") if "observation_count" in self.columns else F.lit(1)
 
     def stream_writer(self, rows: DataFrame, lake_root: str) -> DataStreamWriter:
-        """A sink that appends a stream to the zone exactly once."""
-        return (
-            self.with_folders(rows)
-            .writeStream.format("parquet")
-            .partitionBy(*self.folders)
-            .options(path=self.path(lake_root), compression="snappy")
-        )
+        """A sink that appends a stream to the zone exactly once, in few files per folder."""
+        spark, path = rows.sparkSession, self.path(lake_root)
+        has_rows = Storage(spark, path).exists(join_path(path, f"{self.label}={self.label_value}"))
+        if has_rows and not self.belongs_to_stream(spark, lake_root):
+            raise ValueError(f"{path} was written by batches; a stream would hide their files")
+        rows = self.with_folders(rows)
+        if set(POSITION) <= set(rows.columns):
+            cores = spark.sparkContext.defaultParallelism
+            bucket = F.pmod(F.xxhash64(*POSITION), F.lit(max(cores // CORES_PER_FILE, 1)))
+            rows = rows.repartition(cores, *self.folders, bucket)
+        writer = rows.writeStream.format("parquet").partitionBy(*self.folders)
+        return writer.options(path=path, compression="snappy")
+
+    def belongs_to_stream(self, spark: SparkSession, lake_root: str) -> bool:
+        """Whether a stream keeps the list of the zone's files."""
+        return Storage(spark, lake_root).exists(join_path(self.path(lake_root), "_spark_metadata"))
+
+    def generation_path(self, lake_root: str, written_before_ms: int) -> str:
+        """The folder of a generation of compacted files."""
+        return join_path(lake_root, f"{self.name}_compacted", f"before={written_before_ms}")
+
+    def generations(self, spark: SparkSession, lake_root: str) -> list[int]:
+        """The times that the zone's generations are named after, in order."""
+        root = join_path(lake_root, f"{self.name}_compacted")
+        names = Storage(spark, root).partition_folders(root, ["before"])
+        return sorted(int(name.partition("=")[2]) for name in names)
 
     def write(self, rows: DataFrame, lake_root: str, append: bool = False) -> None:
         """Write a batch as a new zone, or add it to a zone that batches wrote.
@@ -93,7 +122,7 @@ class Zone:
 
     def _save(self, rows: DataFrame, lake_root: str, mode: str) -> None:
         path = self.path(lake_root)
-        if Storage(rows.sparkSession, path).exists(join_path(path, "_spark_metadata")):
+        if self.belongs_to_stream(rows.sparkSession, lake_root):
             raise ValueError(f"{path} belongs to a stream; its readers would not see batch files")
         rows.write.parquet(path, mode, partitionBy=self.folders, compression="snappy")
 
@@ -114,19 +143,24 @@ class Zone:
 
     def read(self, spark: SparkSession, lake_root: str) -> DataFrame:
         """Read the zone with its declared schema, or raise :class:`ZoneNotAvailable`."""
+        return union_all(self.scans(spark, lake_root))
+
+    def scans(self, spark: SparkSession, lake_root: str) -> list[DataFrame]:
+        """The rows of each generation, and last those of the files that none has taken in."""
         path = self.path(lake_root)
         if not self.exists(spark, lake_root):
             raise ZoneNotAvailable(f"The {self.name} zone is not available at {path}")
+        times, live = self.generations(spark, lake_root), self._scan(spark, path)
+        if times:
+            live = live.where(F.unix_millis("_metadata.file_modification_time") >= times[-1])
+        return [*(self._scan(spark, self.generation_path(lake_root, own)) for own in times), live]
+
+    def _scan(self, spark: SparkSession, path: str) -> DataFrame:
         rows = spark.read.schema(ddl(self.schema)).parquet(path)
         # A folder name cannot tell empty text from null, and keys are never null.
         return rows.withColumn(self.key, F.coalesce(self.key, F.lit(""))).select(*self.schema)
 
 
-def _padded(number: Column, part: str) -> Column:
-    text = number.cast("string")
-    return F.lpad(text, F.greatest(F.length(text), F.lit(_DIGITS[part])), F.lit("0"))
-
-
 RAW = Zone(
     name="raw",
     view="raw_messages",

@@ -2,15 +2,18 @@
 
 Stepping a state machine through each series would put a flooding rack's whole batch in one task.
 The same outcome is stated here with sliced windows, and the state that links two batches is fed in
-as ordinary rows: each series' last two readings and its last switch.
+as ordinary rows: the last two readings and the last switch of each series in the batch.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from racklake.operators.columns import union_all
 from racklake.operators.copies import first_arrivals
 from racklake.operators.curation import valid_readings
+from racklake.operators.joins import Lookup
 from racklake.operators.ordered import (
     TIME_SLICE_MS,
     filter_by_previous,
@@ -19,14 +22,20 @@ from racklake.operators.ordered import (
 )
 from racklake.schemas import ARRIVAL_ORDER, READING_ID, SERIES, reading_columns
 from racklake.sources.snapshots import Draft, SnapshotStore, Table
-from racklake.sources.workspace import checkpointed
+from racklake.sources.workspace import held
 from racklake.streaming.runner import Sink, run_on_retained_log, store_sink
+from racklake.streaming.state import KeyedState
 
 TRANSITIONS = Table(
     "transitions", {**reading_columns(*READING_ID), "transition": "string", "value": "double"}
 )
-ALARM_STATE = Table(
-    "alarm_state", {**reading_columns(*READING_ID, "is_anomaly"), "is_switch": "boolean"}
+ALARM_STATE = KeyedState(
+    Table(
+        "alarm_state",
+        {**reading_columns(*READING_ID, "is_anomaly"), "is_switch": "boolean", "place": "int"},
+    ),
+    keys=[*SERIES, "is_switch", "place"],
+    order=["event_timestamp_ms"],
 )
 
 
@@ -69,24 +78,22 @@ def _switches(readings: DataFrame, last_switches: DataFrame) -> DataFrame:
 
 
 def _switch_batch(draft: Draft, batch: DataFrame) -> None:
-    state = draft.read(ALARM_STATE)
-    last_readings = state.where("NOT is_switch").drop("is_switch")
-    last_switches = state.where("is_switch").drop("is_switch")
-
-    readings = checkpointed(_not_overtaken(union_all([batch, last_readings])))
-    switches = checkpointed(_switches(readings, last_switches))
-    transition = F.when(F.col("is_anomaly"), "raised").otherwise("cleared")
-    draft.append(TRANSITIONS, switches.withColumn("transition", transition))
-
-    newest_first = [F.desc("event_timestamp_ms")]
-    last_readings = top_per_group(readings, SERIES, newest_first, 2)
-    last_switches = top_per_group(union_all([switches, last_switches]), SERIES, newest_first, 1)
-    draft.replace(
-        ALARM_STATE,
-        last_readings.withColumn("is_switch", F.lit(False)).unionByName(
-            last_switches.withColumn("is_switch", F.lit(True))
-        ),
-    )
+    def newest(rows: DataFrame, count: int, is_switch: bool) -> DataFrame:
+        top = top_per_group(rows, SERIES, [F.desc("event_timestamp_ms")], count)
+        return top.withColumn("is_switch", F.lit(is_switch))
+
+    with ExitStack() as cached:
+        batch = cached.enter_context(held(batch))
+        series = cached.enter_context(Lookup.held(batch.select(*SERIES).distinct()))
+        state = cached.enter_context(held(ALARM_STATE.read(draft, series).drop("place")))
+        last_readings = state.where("NOT is_switch").drop("is_switch")
+        last_switches = state.where("is_switch").drop("is_switch")
+
+        readings = cached.enter_context(held(_not_overtaken(union_all([batch, last_readings]))))
+        switches = cached.enter_context(held(_switches(readings, last_switches)))
+        transition = F.when(F.col("is_anomaly"), "raised").otherwise("cleared")
+        draft.append(TRANSITIONS, switches.withColumn("transition", transition))
+        ALARM_STATE.update(draft, newest(readings, 2, False).unionByName(newest(switches, 1, True)))
 
 
 def stream_alarm_transitions(spark: SparkSession, data_dir: str) -> DataFrame:

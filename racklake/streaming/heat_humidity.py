@@ -11,13 +11,14 @@ reading's slot first covers it, so it is written once, however late the humid re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from racklake.functions.clock import MINUTE_MS, date_of_millis, floor_div, utc_date
+from racklake.functions.clock import MINUTE_MS, span_start
 from racklake.operators.curation import valid_readings
-from racklake.operators.joins import join_lookup
+from racklake.operators.joins import Lookup
 from racklake.schemas import POSITION, reading_columns
 from racklake.sources.snapshots import Draft, SnapshotStore, Table
-from racklake.sources.workspace import checkpointed
+from racklake.sources.workspace import held
 from racklake.streaming.runner import Sink, run_on_retained_log, store_sink
+from racklake.streaming.state import TimedState
 
 MATCH_MS = 30 * MINUTE_MS
 
@@ -25,17 +26,17 @@ ALERTS = Table(
     "alerts",
     {**reading_columns(*POSITION, "sensor_source", "event_time"), "temperature": "double"},
 )
-HOT_READINGS = Table("hot_readings", {**ALERTS.schema, "slot": "bigint", "day": "date"}, ("day",))
-HUMID_SLOTS = Table(
+# A slot is named by its start in epoch milliseconds.
+HOT_READINGS = TimedState("hot_readings", {**ALERTS.schema, "slot": "bigint"}, "slot")
+HUMID_SLOTS = TimedState(
     "humid_slots",
     {
         "sensor_source": "string",
         "slot": "bigint",
         "matches_until_ms": "bigint",
         "matches_from_ms": "bigint",
-        "day": "date",
     },
-    ("day",),
+    "slot",
 )
 _SLOT = ["sensor_source", "slot"]
 
@@ -49,15 +50,15 @@ def heat_humidity_sinks(messages: DataFrame, root: str) -> list[Sink]:
     return [store_sink("heat-humidity", extremes, root, _match_batch)]
 
 
+def _own_slot() -> Column:
+    return F.unix_millis(span_start("event_time", MATCH_MS))
+
+
 def _slots_in_reach(humid: DataFrame) -> DataFrame:
     measured, step = F.unix_millis("event_time"), F.col("step")
     return (
         humid.withColumn("step", F.explode(F.lit([-1, 0, 1])))
-        .groupBy(
-            "sensor_source",
-            (floor_div(measured, MATCH_MS) + step).alias("slot"),
-            date_of_millis(measured + step * MATCH_MS).alias("day"),
-        )
+        .groupBy("sensor_source", (_own_slot() + step * MATCH_MS).alias("slot"))
         .agg(
             F.max(F.when(step >= 0, measured + MATCH_MS)).alias("matches_until_ms"),
             F.min(F.when(step <= 0, measured - MATCH_MS)).alias("matches_from_ms"),
@@ -65,9 +66,8 @@ def _slots_in_reach(humid: DataFrame) -> DataFrame:
     )
 
 
-def _newly_matched(hot: DataFrame, slots: DataFrame) -> DataFrame:
-    """The hot readings that have a match now but had none among the rows marked ``is_stored``."""
-    is_stored, measured = F.col("is_stored"), F.unix_millis("event_time")
+def _reaches(slots: DataFrame) -> DataFrame:
+    """What each slot covers ``now``, and what its rows marked ``is_stored`` covered ``before``."""
 
     def reach(counts: Column) -> Column:
         return F.struct(
@@ -75,37 +75,35 @@ def _newly_matched(hot: DataFrame, slots: DataFrame) -> DataFrame:
             F.min(F.when(counts, F.col("matches_from_ms"))).alias("from"),
         )
 
-    def is_covered(by: Column) -> Column:
-        return ((measured <= by["until"]) | (measured >= by["from"])).eqNullSafe(True)
-
-    reaches = slots.groupBy(*_SLOT).agg(
-        reach(F.lit(True)).alias("now"), reach(is_stored).alias("before")
-    )
-    return join_lookup(hot, reaches, _SLOT).where(
-        is_covered(F.col("now")) & ~(is_stored & is_covered(F.col("before")))
+    return slots.groupBy(*_SLOT).agg(
+        reach(F.lit(True)).alias("now"), reach(F.col("is_stored")).alias("before")
     )
 
 
-def _match_batch(draft: Draft, extremes: DataFrame) -> None:
-    extremes = checkpointed(extremes)
-    slots = _slots_in_reach(extremes.where(F.col("sensor_type") == "humidity"))
-    hot = extremes.where(F.col("sensor_type") == "temperature").withColumns(
-        {
-            "temperature": F.col("value"),
-            "slot": floor_div(F.unix_millis("event_time"), MATCH_MS),
-            "day": utc_date("event_time"),
-        }
-    )
-    days = HOT_READINGS.partitions_of(hot.select("day").union(slots.select("day")))
+def _is_covered(by: Column) -> Column:
+    measured = F.unix_millis("event_time")
+    return ((measured <= by["until"]) | (measured >= by["from"])).eqNullSafe(True)
 
-    def with_stored(table: Table, rows: DataFrame) -> DataFrame:
-        stored = draft.read(table, days).withColumn("is_stored", F.lit(True))
-        return stored.unionByName(rows.select(*table.schema, F.lit(False).alias("is_stored")))
 
-    due = _newly_matched(with_stored(HOT_READINGS, hot), with_stored(HUMID_SLOTS, slots))
-    draft.append(ALERTS, due)
-    draft.append(HOT_READINGS, hot)
-    draft.append(HUMID_SLOTS, slots)
+def _match_batch(draft: Draft, extremes: DataFrame) -> None:
+    slots = _slots_in_reach(extremes.where(F.col("sensor_type") == "humidity"))
+    hot = extremes.where(F.col("sensor_type") == "temperature")
+    hot = hot.withColumns({"temperature": F.col("value"), "slot": _own_slot()})
+    concerned = hot.select(*_SLOT).union(slots.select(*_SLOT)).distinct()
+
+    with held(extremes), Lookup.held(concerned) as touched:
+
+        def with_stored(state: TimedState, rows: DataFrame) -> DataFrame:
+            stored = state.read_near(draft, touched.rows).join(touched.hinted(), _SLOT, "semi")
+            new = rows.select(*state.columns, F.lit(False).alias("is_stored"))
+            return stored.withColumn("is_stored", F.lit(True)).unionByName(new)
+
+        with Lookup.held(_reaches(with_stored(HUMID_SLOTS, slots))) as reaches:
+            matched = reaches.join(with_stored(HOT_READINGS, hot), _SLOT)
+            was_alerted = F.col("is_stored") & _is_covered(F.col("before"))
+            draft.append(ALERTS, matched.where(_is_covered(F.col("now")) & ~was_alerted))
+        HOT_READINGS.append(draft, hot)
+        HUMID_SLOTS.append(draft, slots)
 
 
 def stream_heat_humidity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from racklake.functions.rules import is_supported
 from racklake.operators.curation import valid_readings
-from racklake.operators.joins import broadcast_if_small
+from racklake.operators.joins import Lookup, has_hot_key
 from racklake.schemas import POSITION, SERIES
 from racklake.sources.files import join_path
 from racklake.sources.tables import read_history
@@ -35,6 +35,27 @@ def usable_baselines(history: DataFrame) -> DataFrame:
     )
 
 
+def _with_series_baseline(readings: DataFrame, baselines: Lookup, history: DataFrame) -> DataFrame:
+    """Add ``of_series``. Of baselines too large to broadcast, no batch shuffles or sorts any.
+
+    They are partitioned and cached once. The series that were hot in the history have theirs
+    broadcast, and their readings pass the large join under salts that match nothing.
+    """
+    if baselines.is_small:
+        return readings.join(baselines.hinted(), SERIES, "left")
+    keys, is_hot = [*SERIES, "salt"], has_hot_key(history, SERIES)
+    tasks = int(history.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bucketed = baselines.rows.repartition(tasks, *keys).sortWithinPartitions(*keys).persist()
+    hot = baselines.rows.where(is_hot).select(*SERIES, F.col("of_series").alias("of_hot_series"))
+    salt = F.when(is_hot, F.pmod(F.hash(*POSITION), F.lit(tasks)) + 1).otherwise(0)
+    return (
+        readings.withColumn("salt", salt)
+        .join(F.broadcast(hot), SERIES, "left")
+        .join(bucketed.hint("merge"), keys, "left")
+        .withColumn("of_series", F.coalesce("of_hot_series", "of_series"))
+    )
+
+
 def scoring_sinks(messages: DataFrame, root: str, history: DataFrame) -> list[Sink]:
     """Write readings over three deviations from their baseline to ``unusual``.
 
@@ -42,15 +63,14 @@ def scoring_sinks(messages: DataFrame, root: str, history: DataFrame) -> list[Si
     start, since a stream would otherwise aggregate the history again for every batch.
     """
     path = join_path(root, "baselines", uuid4().hex)
-    baselines = broadcast_if_small(usable_baselines(history), path)
-    of_series = baselines.withColumnRenamed("past", "of_series")
-    of_type = baselines.where(F.col("sensor_source").isNull()).select("sensor_type", "past")
-    past = F.coalesce("of_series", "past")
+    unsalted = usable_baselines(history).selectExpr(*SERIES, "past AS of_series", "0 AS salt")
+    baselines = Lookup.of(unsalted, path)
+    of_type = baselines.rows.where(F.col("sensor_source").isNull())
+    past = F.coalesce("of_series", "of_type")
     unusual = (
-        valid_readings(messages)
+        _with_series_baseline(valid_readings(messages), baselines, history)
         # At most one row per supported sensor type.
-        .join(F.broadcast(of_type), "sensor_type")
-        .join(of_series, SERIES, "left")
+        .join(F.broadcast(of_type.selectExpr("sensor_type", "of_series AS of_type")), "sensor_type")
         .select(
             *POSITION,
             *SERIES,

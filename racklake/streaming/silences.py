@@ -6,15 +6,17 @@ from pyspark.sql import functions as F
 from racklake.functions.clock import HOUR_MS, shifted, span_start
 from racklake.operators.columns import union_all
 from racklake.operators.curation import valid_readings
+from racklake.operators.joins import Lookup
 from racklake.sources.snapshots import Draft, Snapshot, SnapshotStore, Table
-from racklake.sources.workspace import checkpointed
 from racklake.streaming.runner import Sink, run_on_retained_log, store_sink
+from racklake.streaming.state import KeyedState
 
 SILENCE_MS = 2 * HOUR_MS
 
-LAST_ARRIVALS = Table(
-    "last_arrivals",
-    {"sensor_source": "string", "last_arrival": "timestamp", "is_silent": "boolean"},
+LAST_ARRIVALS = KeyedState(
+    Table("last_arrivals", {"sensor_source": "string", "last_arrival": "timestamp"}),
+    keys=["sensor_source"],
+    order=["last_arrival"],
 )
 ENDED_SILENCES = Table(
     "ended_silences",
@@ -23,15 +25,16 @@ ENDED_SILENCES = Table(
 
 
 def silence_sinks(messages: DataFrame, root: str) -> list[Sink]:
-    """After every batch, mark in the store who is silent and append the silences that ended."""
+    """Keep each rack's last arrival in the store, and append the silences that ended."""
     arrivals = valid_readings(messages).select("sensor_source", "ingestion_time")
     return [store_sink("silences", arrivals, root, _track_batch)]
 
 
 def read_silences(snapshot: Snapshot) -> DataFrame:
     """All silences known so far; ``resumed_at`` is null for those that still last."""
-    lasting = snapshot.read(LAST_ARRIVALS).where("is_silent")
-    lasting = lasting.select("sensor_source", F.col("last_arrival").alias("silent_since"))
+    last = LAST_ARRIVALS.read(snapshot).withColumnRenamed("last_arrival", "silent_since")
+    now = last.select(F.max("silent_since")).scalar()
+    lasting = last.where(_is_silence("silent_since", now))
     return union_all([snapshot.read(ENDED_SILENCES), lasting])
 
 
@@ -46,19 +49,17 @@ def _track_batch(draft: Draft, arrivals: DataFrame) -> None:
     ).agg(
         F.min("ingestion_time").alias("resumed_at"), F.max("ingestion_time").alias("last_arrival")
     )
-    spans = checkpointed(union_all([spans, draft.read(LAST_ARRIVALS).drop("is_silent")]))
-
     earlier = (
         Window.partitionBy("sensor_source")
         .orderBy(F.asc_nulls_first("span"))
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    pauses = spans.withColumn("silent_since", F.max("last_arrival").over(earlier))
-    draft.append(ENDED_SILENCES, pauses.where(_is_silence("silent_since", F.col("resumed_at"))))
-
-    now = spans.select(F.max("last_arrival")).scalar()
-    latest = spans.groupBy("sensor_source").agg(F.max("last_arrival").alias("last_arrival"))
-    draft.replace(LAST_ARRIVALS, latest.withColumn("is_silent", _is_silence("last_arrival", now)))
+    with Lookup.held(spans) as changes:
+        known = LAST_ARRIVALS.read(draft, changes.selected("sensor_source"))
+        since = F.max("last_arrival").over(earlier)
+        pauses = union_all([spans, known]).withColumn("silent_since", since)
+        draft.append(ENDED_SILENCES, pauses.where(_is_silence("silent_since", F.col("resumed_at"))))
+        LAST_ARRIVALS.update(draft, spans)
 
 
 def stream_silent_sources(spark: SparkSession, data_dir: str) -> DataFrame:

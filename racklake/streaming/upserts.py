@@ -1,17 +1,16 @@
 """Jobs that keep a stored table current, however late a reading comes.
 
 A watermark would have to forget old keys. Here the table itself is the memory: each batch is
-reduced to one row per key and merged into the partitions that it touches.
+reduced to one row per key, and meets only the part of the table that it concerns.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from racklake.functions.clock import utc_date
-from racklake.operators.copies import ranked_struct
 from racklake.operators.curation import valid_readings
+from racklake.operators.joins import Lookup
 from racklake.operators.windows import add_summaries, window_averages
-from racklake.plans.lake.duplicates import UNIQUE_READINGS, insert_unknown_readings
+from racklake.plans.lake.duplicates import first_copies
 from racklake.schemas import (
     ARRIVAL_ORDER,
     POSITION,
@@ -21,28 +20,34 @@ from racklake.schemas import (
     reading_columns,
 )
 from racklake.sources.snapshots import Draft, SnapshotStore, Table
-from racklake.sources.tables import read_payloads
+from racklake.sources.tables import TABLES, read_messages
 from racklake.sources.topics import replay_in_batches
 from racklake.sources.workspace import new_folder
 from racklake.streaming.runner import Sink, run_job, run_on_retained_log, store_sink
+from racklake.streaming.state import KeyedState, TimedState
 
 REPLAY_BATCHES = 3
 
-LATEST = Table(
-    "latest_readings",
-    reading_columns(*READING_ID, "value", "unit", "is_anomaly", *POSITION, "ingestion_time"),
+FIRST_COPIES = TimedState("first_copies", TABLES["curated_history"], "event_timestamp_ms")
+LATEST = KeyedState(
+    Table(
+        "latest_readings",
+        reading_columns(*READING_ID, "value", "unit", "is_anomaly", *POSITION, "ingestion_time"),
+    ),
+    keys=SERIES,
+    order=["event_timestamp_ms", *ARRIVAL_ORDER],
 )
 LIVE_AVERAGES = Table("live_averages", {**WINDOW_AVERAGE, "day": "date"}, ("day",))
 
 
 def deduplication_sinks(messages: DataFrame, root: str) -> list[Sink]:
     """Append each reading to the store once: the first copy that arrives."""
-    return [store_sink("deduplication", valid_readings(messages), root, insert_unknown_readings)]
+    return [store_sink("deduplication", valid_readings(messages), root, _append_unseen)]
 
 
 def latest_cache_sinks(messages: DataFrame, root: str) -> list[Sink]:
     """Keep one row per series in the store: its reading with the greatest timestamp."""
-    return [store_sink("latest", valid_readings(messages), root, _upsert_latest)]
+    return [store_sink("latest", valid_readings(messages), root, LATEST.update)]
 
 
 def live_average_sinks(messages: DataFrame, root: str) -> list[Sink]:
@@ -50,15 +55,11 @@ def live_average_sinks(messages: DataFrame, root: str) -> list[Sink]:
     return [store_sink("averages", valid_readings(messages), root, _upsert_averages)]
 
 
-def _upsert_latest(draft: Draft, readings: DataFrame) -> None:
-    content = [name for name in LATEST.schema if name not in SERIES]
-    latest = (
-        draft.read(LATEST)
-        .unionByName(readings.select(*LATEST.schema))
-        .groupBy(*SERIES)
-        .agg(F.max(ranked_struct(["event_timestamp_ms", *ARRIVAL_ORDER], content)).alias("latest"))
-    )
-    draft.replace(LATEST, latest.select(*SERIES, "latest.*"))
+def _append_unseen(draft: Draft, readings: DataFrame) -> None:
+    with Lookup.held(first_copies(readings)) as arrivals:
+        stored = FIRST_COPIES.read_near(draft, arrivals.rows).select(*READING_ID)
+        known = stored.join(arrivals.hinted(), READING_ID, "semi")
+        FIRST_COPIES.append(draft, arrivals.rows.join(known, READING_ID, "anti"))
 
 
 def _upsert_averages(draft: Draft, readings: DataFrame) -> None:
@@ -69,19 +70,19 @@ def _upsert_averages(draft: Draft, readings: DataFrame) -> None:
 def stream_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first arrival of every valid reading in the message stream."""
     root = run_on_retained_log(spark, data_dir, deduplication_sinks)
-    unique = SnapshotStore(spark, root).read(UNIQUE_READINGS)
+    unique = SnapshotStore(spark, root).read(FIRST_COPIES.table)
     return unique.select(*READING_ID, "value", "is_anomaly", *POSITION, "ingestion_time")
 
 
 def stream_latest_cache(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest valid reading of every series in the message stream."""
     root = run_on_retained_log(spark, data_dir, latest_cache_sinks)
-    return SnapshotStore(spark, root).read(LATEST).drop("ingestion_time")
+    return LATEST.read(SnapshotStore(spark, root).snapshot()).drop("ingestion_time")
 
 
 def stream_averages_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live five-minute averages after the messages were replayed in several batches."""
-    log = replay_in_batches(read_payloads(spark, data_dir), REPLAY_BATCHES)
+    log = replay_in_batches(read_messages(spark, data_dir), REPLAY_BATCHES)
     root = new_folder(spark, "live-averages")
     run_job(live_average_sinks, log.stream(spark), root)
     return SnapshotStore(spark, root).read(LIVE_AVERAGES).drop("day")

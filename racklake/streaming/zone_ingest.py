@@ -12,7 +12,7 @@ from racklake.operators.curation import valid_readings
 from racklake.operators.windows import closed_window_averages
 from racklake.schemas import POSITION, SERIES, Schema
 from racklake.sources.files import join_path
-from racklake.sources.tables import read_payloads
+from racklake.sources.tables import read_messages
 from racklake.sources.topics import FolderLog, MessageLog, retained_log
 from racklake.sources.workspace import new_folder
 from racklake.sources.zones import CONSUMPTION, CURATED, RAW, ZONES, Zone
@@ -160,12 +160,12 @@ def three_zone_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def three_zone_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's rows per day after the job was stopped twice, once with the raw zone ahead."""
     lake = new_folder(spark, "lake")
-    rehearse_recovery(read_payloads(spark, data_dir), lake)
+    rehearse_recovery(read_messages(spark, data_dir), lake)
     return rows_per_day(spark, lake)
 
 
 def curated_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restart curation with the device fields added, and read old and new files as one table."""
     lake = new_folder(spark, "lake")
-    zone = rehearse_upgrade(read_payloads(spark, data_dir), lake, DEVICE_FIELDS)
+    zone = rehearse_upgrade(read_messages(spark, data_dir), lake, DEVICE_FIELDS)
     return zone.select(*POSITION, *SERIES, "value", "event_time", *DEVICE_FIELDS)

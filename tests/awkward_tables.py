@@ -47,6 +47,8 @@ DAMAGED = [
     payload().replace('"sensor"', '"Sensor"'),
     payload().replace("{", '{"value":"first",'),
     payload().replace("}", ',"value":"20.5"}'),
+    payload().replace("}", f',"timestamp":{NEW_YEAR}.0}}'),
+    payload(battery=5).replace("}", ',"battery":5.0}'),
     payload(value=float("nan")),
     payload(value="Infinity"),
     payload(value=85.01),
@@ -254,6 +256,26 @@ def _labels(rng: random.Random) -> list[dict]:
     ]
 
 
+def _stored_lake(rng: random.Random) -> dict[str, list[dict]]:
+    """Zones in which rows are lost, repeated, wrong, or without a valid message."""
+    raw, curated, averages = [], [], []
+    for offset in range(300):
+        measured = rng.choice([NEW_YEAR] * 9 + [0]) + rng.randrange(-300, 300) * 5 * MINUTE
+        value = rng.choice([20, 20.5, 40, 999])
+        sent = message(offset, payload(value=value, timestamp=measured), measured)
+        raw += [sent] * rng.randrange(3)
+        curated += [reading(offset, measured, value)] * rng.choice([0, 1, 1, 1, 3])
+        if rng.random() < 0.2:
+            wrong = rng.choice([{"sensor_type": ""}, {"event_time": instant(measured + DAY)}])
+            curated += [reading(offset, measured, value, **wrong)] * rng.choice([1, 2])
+        window = {"window_start": instant(measured), "window_end": instant(measured + 5 * MINUTE)}
+        figures = dict.fromkeys(["mean_value", "min_value", "max_value"], float(value))
+        counts = {"observation_count": 1, "anomaly_count": int(value > 35)}
+        piece = {"sensor_type": "temperature", **window, **figures, **counts}
+        averages += [piece] * rng.randrange(3)
+    return {"lake_raw": raw, "lake_curated": curated, "lake_consumption": averages}
+
+
 def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     """The rows of all input tables."""
     rng = random.Random(seed)
@@ -268,4 +290,5 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         "read_requests": _requests(rng),
         "sensor_rules": _rules(),
         "fault_labels": _labels(rng),
+        **_stored_lake(rng),
     }

@@ -29,6 +29,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory) -> dict[str, str]:
     """Data folders by name: the supplied scales, a set of edge cases, and tables without rows."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 4)
     supplied = Path(os.environ["TEST_DATA_DIR"])
     return {
         **{scale: str(supplied / scale) for scale in ("sf0.001", "sf0.01", "sf0.1")},

@@ -1,30 +1,58 @@
 """A data source that answers like the Kafka connector, for a made-up topic, without a broker."""
 
 import json
+import pickle
 from datetime import UTC, datetime
+from pathlib import Path
+from uuid import uuid4
 
-from pyspark.sql.datasource import DataSource, DataSourceReader, SimpleDataSourceStreamReader
+from pyspark.sql.datasource import (
+    DataSource,
+    DataSourceReader,
+    DataSourceWriter,
+    SimpleDataSourceStreamReader,
+    WriterCommitMessage,
+)
 
-END_OFFSETS = {"racks": {"0": 1_000, "1": 3}}
+OLD_MESSAGES = {"0": 1_000, "1": 3}
 
 
-def register_fake_broker(spark) -> str:
-    """Make the source known to the session, and return its format name."""
-    ends = END_OFFSETS
+def register_fake_broker(spark, folder: Path, capacity: int | None = None) -> str:
+    """Make the source known to the session, and return its format name.
 
-    def records(starts):
-        for topic, partitions in ends.items():
-            for partition, end in partitions.items():
-                for offset in range(starts.get(topic, {}).get(partition, 0), end):
-                    value = json.dumps({"sensor": "humidity", "timestamp": -offset}).encode()
-                    yield None, value, topic, int(partition), offset, datetime.now(UTC)
+    What is published to the topic ``racks`` is kept in the folder. With a ``capacity``, the broker
+    takes that many new messages and then fails.
+    """
+    old_messages, name = OLD_MESSAGES, f"broker_{uuid4().hex}"
+    published = folder / "published.pickle"
+
+    def new_records():
+        return pickle.loads(published.read_bytes()) if published.exists() else []
+
+    def partitions():
+        def old_record(offset):
+            return None, json.dumps({"sensor": "humidity", "timestamp": -offset}).encode(), None
+
+        held = {own: list(map(old_record, range(count))) for own, count in old_messages.items()}
+        for record in new_records():
+            held[str(len(record[0]) % 2)].append(record)
+        return held
+
+    def end_offsets():
+        return {"racks": {partition: len(own) for partition, own in partitions().items()}}
+
+    def records(starts, ends):
+        held = partitions()
+        for partition, end in ends["racks"].items():
+            for offset in range(starts.get("racks", {}).get(partition, 0), end):
+                yield *held[partition][offset], "racks", int(partition), offset, datetime.now(UTC)
 
     class Reader(DataSourceReader):
-        def __init__(self, starts):
-            self.starts = starts
+        def __init__(self, starts, ends):
+            self.starts, self.ends = starts, ends
 
         def read(self, partition):
-            return records(self.starts)
+            return records(self.starts, self.ends)
 
     class StreamReader(SimpleDataSourceStreamReader):
         def __init__(self, starts):
@@ -34,28 +62,54 @@ def register_fake_broker(spark) -> str:
             return self.starts
 
         def read(self, start):
-            return iter(list(records(start))), ends
+            return iter(list(records(start, end_offsets()))), end_offsets()
 
         def readBetweenOffsets(self, start, end):
-            return records(start)
+            return records(start, end)
+
+    class Writer(DataSourceWriter):
+        def write(self, rows):
+            task = WriterCommitMessage()
+            task.records = [
+                (row.key.encode(), row.value.encode(), [*map(tuple, row.headers)]) for row in rows
+            ]
+            return task
+
+        def commit(self, tasks):
+            # Later tasks go first, so that a key which is spread over tasks loses its order.
+            held = new_records() + [record for task in reversed(tasks) for record in task.records]
+            published.write_bytes(pickle.dumps(held[:capacity]))
+            if held[:capacity] != held:
+                raise ConnectionError("The broker is down")
 
     class FakeBroker(DataSource):
+        @classmethod
+        def name(cls):
+            return name
+
         def schema(self):
             return (
-                "key binary, value binary, topic string, partition int, offset bigint, "
-                "timestamp timestamp"
+                "key binary, value binary, headers array<struct<key: string, value: binary>>, "
+                "topic string, partition int, offset bigint, timestamp timestamp"
             )
 
-        def starts(self):
-            wanted = self.options["startingOffsets"]
-            named = {"earliest": {}, "latest": ends}
+        def offsets(self, option):
+            wanted = self.options.get(option, "latest")
+            named = {"earliest": {}, "latest": end_offsets()}
             return named[wanted] if wanted in named else json.loads(wanted)
 
         def reader(self, schema):
-            return Reader(self.starts())
+            ends = self.offsets("endingOffsets")["racks"]
+            if "assign" in self.options:
+                assigned = map(str, json.loads(self.options["assign"])["racks"])
+                ends = {partition: ends[partition] for partition in assigned}
+            return Reader(self.offsets("startingOffsets"), {"racks": ends})
 
         def simpleStreamReader(self, schema):
-            return StreamReader(self.starts())
+            return StreamReader(self.offsets("startingOffsets"))
+
+        def writer(self, schema, overwrite):
+            return Writer()
 
     spark.dataSource.register(FakeBroker)
-    return FakeBroker.name()
+    return name

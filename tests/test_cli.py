@@ -38,6 +38,8 @@ def test_from_generated_readings_to_lookups(run, tmp_path):
     assert len(run(f"anomalies {lake} --sensor humidity --limit 2")) == 2
     assert run(f"sql {lake} --statement 'SELECT count(*) n FROM curated_readings'") == [{"n": 90}]
     assert {row["missing_count"] for row in run(f"audit {lake}")} == {0}
+    repaired = run(f"repair {lake} --store-root {tmp_path}/versioned")
+    assert sum(row["rows_after"] + row["removed_count"] for row in repaired) == 90
     compacted = run(f"compact {lake} --new-lake-root {tmp_path}/new")
     assert {row["files_after"] for row in compacted} == {1}
     run(f"report {lake} --output-dir {tmp_path}/reports")
@@ -46,6 +48,22 @@ def test_from_generated_readings_to_lookups(run, tmp_path):
     assert (tmp_path / "cache" / "latest_readings").exists()
 
 
+def test_the_batch_size_limits_batches_and_lookups_say_not_found(spark, run, tmp_path, capsys):
+    log, lake = f"--log {tmp_path}/log", f"--lake-root {tmp_path}/lake"
+    for _ in range(2):
+        run(f"generate {log} --count 1")
+    progress = f"--checkpoint-root {tmp_path}/progress"
+    run(f"ingest {log} {lake} {progress} --trigger available-now --batch-size 1")
+    assert len(list(tmp_path.glob("progress/raw/commits/[0-9]"))) == 2
+    for lookup in (f"latest {log}", f"stats {lake}"):
+        assert len(run(f"{lookup} --sensor temperature")) >= 1
+        with pytest.raises(SystemExit, match="1"):
+            run(f"{lookup} --sensor humidity")
+        assert "Not found" in capsys.readouterr().err
+    run(f"load {log} --store-root {tmp_path}/versioned")
+    assert SnapshotStore(spark, f"{tmp_path}/versioned").read(CURATED.table).count() == 2
+
+
 def test_a_stored_lake_is_replayed_backfilled_and_scored_against(spark, run, tmp_path, data_dirs):
     data_dir, lake = data_dirs["sf0.001"], f"--lake-root {tmp_path}/lake"
     RAW.write(read_messages(spark, data_dir), f"{tmp_path}/archive")

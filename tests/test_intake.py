@@ -3,11 +3,16 @@
 import json
 import re
 
-from racklake.plans.intake import end_to_end, outbox, submissions
+import pytest
+from pyspark.sql import functions as F
+
+from racklake.plans.intake import end_to_end, outbox, receipts, submissions
 from racklake.schemas import PAYLOAD
+from racklake.sources.generator import generate_outbox
+from racklake.sources.snapshots import SnapshotStore
 from racklake.sources.tables import read_table
 from racklake.sources.topics import FolderLog
-from tests.compare import assert_same_rows, from_sql
+from tests.compare import assert_same_rows, from_sql, open_duckdb
 from tests.rows import NEW_YEAR, frame, instant
 
 
@@ -49,10 +54,17 @@ def test_the_first_failing_check_decides(spark):
         ',"value":" 3.68e1 ","unit":"C","timestamp":-0': (201, None, None),
         ',"value":true,"extra":{"a":1,"a":2}': (201, None, None),
         "} {": (400, "bad_request", "body"),
-        ',"value":NaN': (400, "bad_request", "body"),
+        ',"value":NaN': (422, "invalid_value", "range"),
+        ',"value":-Infinity': (422, "invalid_value", "range"),
+        ',"value":+Infinity': (400, "bad_request", "body"),
+        ',"value":NaN0': (400, "bad_request", "body"),
+        ',"extra":[NaN, Infinity],"source":"a\\", NaN,","timestamp":true': (201, None, None),
         ',"sensor":["temperature"]': (400, "bad_request", "sensor_text"),
         ',"sensor":"noise","value":null': (422, "invalid_sensor", "sensor"),
-        ',"value":"Infinity"': (400, "bad_request", "numeric"),
+        ',"value":"Infinity"': (422, "invalid_value", "range"),
+        ',"value":" -nAn "': (422, "invalid_value", "range"),
+        ',"value":"+INF"': (422, "invalid_value", "range"),
+        ',"value":"infinite"': (400, "bad_request", "numeric"),
         ',"value":1e999,"source":""': (422, "invalid_value", "range"),
         ',"value":85.001': (422, "invalid_value", "range"),
         ',"source":"\\u2003","unit":"F"': (400, "bad_request", "source"),
@@ -85,3 +97,57 @@ def test_a_full_run_leaves_the_rejects_and_the_report(spark, data_dirs, tmp_path
     assert_same_rows(rejected, from_sql(data_dir, "validate_submissions").filter("status <> 201"))
     report = str(tmp_path / "reports" / "sensor_statistics")
     assert_same_rows(spark.read.csv(report, statistics.schema, header=True), statistics)
+
+
+def test_ids_may_be_sparse_and_span_all_64_bits(spark, tmp_path):
+    ids = [-(2**63), -5, 0, 10**15, 2**63 - 1]
+    spread = F.lit(ids).cast("array<bigint>")[F.col("number").cast("int")]
+    queued = generate_outbox(spark, 5).withColumn("number", F.col("send_id"))
+    queued = queued.withColumns({"send_id": spread, "sensor": F.lit("humidity")})
+    sent = outbox.publish_outbox(queued, FolderLog(str(tmp_path / "queued")))
+    assert_same_rows(
+        outbox.with_key_sequence(sent).select("key_sequence", "send_order"), enumerate(ids, start=1)
+    )
+
+    request = {"received_at": instant(NEW_YEAR), "content_type": "application/json"}
+    body = '{"sensor":"humidity","value":5,"source":"a"}'
+    rows = [{**request, "submission_id": own, "body": body} for own in reversed(ids)]
+    posted, log = frame(spark, "reading_submissions", rows), FolderLog(str(tmp_path / "posted"))
+    sent = submissions.take_in_submissions(posted, log, str(tmp_path / "rejects"))
+    assert_same_rows(sent.select("message_offset", "send_order"), enumerate(ids))
+
+
+def test_receipts_point_at_each_send_s_message_behind_the_old_ones(spark, data_dir):
+    found = receipts.outbox_delivery_receipts(spark, data_dir)
+    content = ["send_id", "topic", "message_key", "value", "timestamp_ms", "source"]
+    assert_same_rows(found.select(*content), from_sql(data_dir, "queued_readings").select(*content))
+
+    old_ends = "SELECT topic, partition_id, max(message_offset) FROM sensor_messages GROUP BY ALL"
+    ends = {row[:2]: row[2] for row in open_duckdb(data_dir).sql(old_ends).fetchall()}
+    rows, homes = found.orderBy("send_id").collect(), {}
+    for number, row in enumerate(rows):
+        assert row.attempt == 1 + (number >= len(rows) // 2)
+        assert homes.setdefault((row.topic, row.message_key), row.partition_id) == row.partition_id
+        if not any(topic == row.topic for topic, _ in ends):
+            ends[row.topic, 0] = -1
+        ends[row.topic, row.partition_id] += 1
+        assert row.message_offset == ends[row.topic, row.partition_id]
+
+
+def test_every_attempt_leaves_a_tally_and_none_sends_a_message_again(spark, tmp_path):
+    queued, log = generate_outbox(spark, 21), FolderLog(str(tmp_path / "log"))
+    store = SnapshotStore(spark, str(tmp_path / "receipts"))
+    with pytest.raises(receipts.DeliveryFailed, match="Attempt 1"):
+        receipts.deliver(queued, receipts.FailingLog(log.path), store)
+    assert store.read(receipts.RECEIPTS).count() == 10
+    for _ in range(2):
+        assert receipts.deliver(queued, log, store).count() == log.read(spark).count() == 21
+    tallies = store.read(receipts.TALLIES)
+    assert_same_rows(
+        tallies.where("sensor IS NULL").drop("sensor"),
+        [(1, 11, 10, 1, 2), (2, 11, 11, 0, 2), (3, 0, 0, 0, 0)],
+    )
+    assert_same_rows(
+        tallies.where("attempt = 1 AND sensor IS NOT NULL").select("sensor", "sent", "failed"),
+        [("temperature", 4, 0), ("humidity", 4, 1), ("pressure", 3, 0)],
+    )

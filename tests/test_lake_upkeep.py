@@ -13,6 +13,7 @@ from racklake.plans.lake import (
     consistency,
     daily_table,
     duplicates,
+    repair,
     retention,
     versioned_rules,
 )
@@ -21,7 +22,7 @@ from racklake.sources.snapshots import SnapshotStore
 from racklake.sources.tables import read_history, read_messages, read_table
 from racklake.sources.zones import CONSUMPTION, CURATED, RAW, ZONES, Zone
 from tests.compare import assert_same_rows, from_sql
-from tests.rows import DAY, NEW_YEAR, data_files, frame, instant, message, payload, reading
+from tests.rows import DAY, HOUR, NEW_YEAR, data_files, frame, instant, message, payload, reading
 
 
 @pytest.fixture
@@ -73,6 +74,64 @@ def test_daily_statistics_resume_and_count_each_increment_once(spark, store, sma
     assert_same_rows(daily_table.read_daily_stats(store), from_sql(small, "daily_stats_upsert"))
 
 
+def growing_log(spark, data_dir):
+    """The log in the middle of a day, lacking some earlier offsets too, and then twice whole."""
+    messages = read_messages(spark, data_dir)
+    so_far = F.col("ingestion_time") < instant(NEW_YEAR - 12 * HOUR)
+    return [messages.where(so_far & (F.col("message_offset") % 5 > 0)), messages, messages]
+
+
+def test_daily_statistics_take_in_the_rest_of_a_partly_loaded_day(spark, store, small):
+    daily_table.add_increment(store, read_history(spark, small), "history")
+    for messages in growing_log(spark, small):
+        daily_table.add_arrival_days(store, messages)
+    assert_same_rows(daily_table.read_daily_stats(store), from_sql(small, "daily_stats_upsert"))
+
+
+def test_versioned_zones_take_in_the_rest_of_a_partly_loaded_day(spark, store, small):
+    versions = []
+    for messages in growing_log(spark, small):
+        atomic_zones.load_new_messages(store, messages)
+        versions.append(store.latest_version())
+    assert versions == [2, 6, 6]
+    assert_same_rows(store.read(RAW.table).select(*messages.columns), messages)
+    readings = valid_readings(messages)
+    assert_same_rows(store.read(CURATED.table).select(*readings.columns), readings)
+    averages = window_averages(readings)
+    assert_same_rows(store.read(CONSUMPTION.table).select(*averages.columns), averages)
+
+
+def test_a_repair_touches_only_faulty_folders_and_can_be_repeated(spark, store, monkeypatch):
+    def crash(_):
+        raise OSError("executor lost")
+
+    times = [NEW_YEAR + day * DAY for day in (-1, 0, 0, 1)]
+    raw = [message(offset, payload(timestamp=at), at) for offset, at in enumerate(times)]
+    sound, doubled, lost, right = (reading(offset, at, 20.5) for offset, at in enumerate(times))
+    misdated, expired = reading(3, NEW_YEAR + 5 * DAY, 20.5), reading(-9, NEW_YEAR, 30)
+    damaged = [sound, doubled, doubled, doubled, misdated, expired, expired]
+    averages = window_averages(frame(spark, "lake_curated", [sound, misdated]))
+    zones = frame(spark, "lake_raw", raw * 2), frame(spark, "lake_curated", damaged), averages
+    before = repair.import_zones(store, *zones)
+    with monkeypatch.context() as broken, pytest.raises(OSError):
+        broken.setattr(repair, "window_averages", crash)
+        repair.repair_zones(store)
+    assert store.latest_version() == before.version
+
+    after = repair.repair_zones(store)
+    mended = frame(spark, "lake_curated", [sound, doubled, lost, right, expired])
+    assert_same_rows(after.read(CURATED.table).select(*mended.columns), mended)
+    averages = window_averages(mended)
+    assert_same_rows(after.read(CONSUMPTION.table).select(*averages.columns), averages)
+    removed = after.read(repair.QUARANTINE).select("message_offset", "copy_count")
+    assert_same_rows(removed, [(1, 2), (3, 1), (-9, 1)])
+    untouched = [set(before.folders(zone.table)) & set(after.folders(zone.table)) for zone in ZONES]
+    assert list(map(len, untouched)) == [3, 1, 1]
+
+    files = data_files(store.root)
+    assert (repair.repair_zones(store).version, data_files(store.root)) == (after.version, files)
+
+
 def test_retention_moves_ageing_details_into_the_summaries(spark, store):
     first = history(spark, (0, 10), (1, 11), (8, 12))
     retention.retain(store, first, "first")

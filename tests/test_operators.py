@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from racklake.operators import as_of, ordered
 from racklake.operators.components import connected_components
 from racklake.operators.joins import BROADCAST_SETTING, join_lookup
 from racklake.operators.ordered import (
@@ -149,6 +150,37 @@ def test_components_of_chains_stars_and_loops(spark, edges_per_batch):
     assert_same_rows(members.drop("component"), expected)
 
 
-def test_a_top_list_too_long_to_cut_before_the_shuffle_is_refused(spark):
-    with pytest.raises(ValueError, match="between 1 and 1000"):
-        top_per_group(spark.range(1), ["id"], ["id"], 1001)
+def test_a_long_top_list_is_still_cut_before_the_shuffle(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(ordered, "written", lambda rows: plans.append(plan_of(rows)) or rows)
+    rows = spark.range(5_000).withColumn("key", F.col("id") % 2)
+    top = top_per_group(rows, ["key"], ["id"], 1_001)
+    assert_same_rows(top, [(number, number % 2, number // 2 + 1) for number in range(2_002)])
+    assert "WindowGroupLimit" in plans[0]
+
+
+def test_ranks_run_on_across_ranges(spark):
+    keys = F.when(F.col("id") % 10 > 0, F.least(F.col("id") % 10, F.lit(3)))
+    rows = spark.range(3_000).select(keys.alias("key"), F.xxhash64("id").alias("order"))
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        ranked = ordered.with_rank(rows, ["key"], "order")
+    plain = F.row_number().over(Window.partitionBy("key").orderBy("order")) - 1
+    assert_same_rows(ranked, rows.withColumn("rank", plain))
+
+
+def test_events_are_reduced_to_the_asked_moments_before_any_window(spark, monkeypatch):
+    window_inputs = []
+
+    def counting(rows, *arguments, **options):
+        window_inputs.append(rows.count())
+        return with_running(rows, *arguments, **options)
+
+    monkeypatch.setattr(as_of, "with_running", counting)
+    events = spark.range(50_000).selectExpr("0 AS key", "timestamp_millis(id) AS moment", "id")
+    asked = [-1, 0, *range(7, 49_000, 500), 10**12]
+    questions = spark.createDataFrame(zip(asked * 2), "at long")
+    questions = questions.selectExpr("0 AS key", "timestamp_millis(at) AS moment")
+    found = as_of.greatest_by_then(events, questions, ["key"], "id")
+    expected = [(at, min(at, 49_999) if at >= 0 else None) for at in asked]
+    assert_same_rows(found.select(F.unix_millis("moment"), "id"), expected)
+    assert window_inputs[0] < 2 * len(asked)

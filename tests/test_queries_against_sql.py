@@ -16,9 +16,12 @@ WITH_GROWING_LOOKUPS = [
     "late_reading_audit",
     "mark_quality_status",
     "redundant_resends",
+    "sink_lag",
     "source_delay_profile",
+    "stream_alarm_transitions",
     "stream_baseline_scoring",
     "stream_heat_humidity_alerts",
+    "zone_repair",
 ]
 
 

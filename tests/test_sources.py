@@ -5,12 +5,13 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from racklake.operators.curation import valid_readings
 from racklake.plans.intake.outbox import publish_outbox
+from racklake.plans.intake.receipts import RECEIPTS, DeliveryFailed, deliver
 from racklake.plans.serving.lookups import latest_sent
+from racklake.plans.topic.inspection import first_messages
 from racklake.sources import snapshots, topics
 from racklake.sources.generator import VALUE_BANDS, generate_outbox
 from racklake.sources.snapshots import SnapshotStore, Table, folder_of_file
@@ -57,18 +58,29 @@ def test_a_draft_sees_its_changes_and_nobody_else_does(spark, store):
     assert (draft.read(TALLY).count(), store.read(TALLY).count()) == (len(NAMES) - 1, 0)
 
 
-def test_small_appends_are_merged_once(spark, store, monkeypatch):
+def test_small_appends_are_merged_and_so_are_their_merges(spark, store, monkeypatch):
     monkeypatch.setattr(snapshots, "WRITES_PER_MERGE", 3)
-    for number in range(7):
+    for number in range(9):
         draft = store.draft()
         draft.append(TALLY, tally(spark, ["a"], number))
         draft.commit("append", number)
-    folders = [len(store.snapshot(version).folders(TALLY)) for version in range(1, 8)]
-    assert folders == [1, 2, 1, 2, 3, 2, 3]
-    assert_same_rows(store.read(TALLY), [("a", number) for number in range(7)])
+    folders = [len(store.snapshot(version).folders(TALLY)) for version in range(1, 10)]
+    assert folders == [1, 2, 1, 2, 3, 2, 3, 4, 1]
+    assert_same_rows(store.read(TALLY), [("a", number) for number in range(9)])
     assert store.snapshot(2).read(TALLY).count() == 2
 
 
+def test_a_merged_zone_keeps_its_padded_folder_names(spark, store, monkeypatch):
+    monkeypatch.setattr(snapshots, "WRITES_PER_MERGE", 2)
+    draft = store.draft()
+    for offset in range(2):
+        messages = frame(spark, "sensor_messages", [message(offset, None)])
+        draft.append(RAW.table, RAW.with_folders(messages))
+    (folder,) = draft.folders(RAW.table)
+    assert folder.endswith("/source=kafka/topic=racks/year=2026/month=01/day=01/hour=00")
+    assert draft.read(RAW.table, RAW.table.partitions_of(draft.read(RAW.table))).count() == 2
+
+
 def test_only_replaced_folders_expire(spark, store):
     for names in (["kept", "replaced"], ["replaced"]):
         draft = store.draft()
@@ -121,8 +133,8 @@ def test_kafka_is_read_from_the_start_without_failing_on_expired_offsets():
     }
 
 
-def test_only_the_end_of_a_kafka_topic_is_fetched_for_a_lookup(spark):
-    log = KafkaLog("unused:9092", connector=register_fake_broker(spark))
+def test_only_the_end_of_a_kafka_topic_is_fetched_for_a_lookup(spark, tmp_path):
+    log = KafkaLog("unused:9092", connector=register_fake_broker(spark, tmp_path))
     end = log.read_end(spark, "racks", 200)
     fetched = end.groupBy("partition_id").agg(F.min("message_offset"), F.count("*"))
     assert_same_rows(fetched, [(0, 800, 200), (1, 0, 3)])
@@ -131,29 +143,57 @@ def test_only_the_end_of_a_kafka_topic_is_fetched_for_a_lookup(spark):
 
 
 def test_a_kafka_topic_is_archived_from_its_first_message(spark, tmp_path):
-    log = KafkaLog("unused:9092", connector=register_fake_broker(spark))
+    log = KafkaLog("unused:9092", connector=register_fake_broker(spark, tmp_path))
     ingest_waiting(spark, log, str(tmp_path), [RAW])
     archived = RAW.read(spark, str(tmp_path)).groupBy("topic", "partition_id").count()
     assert_same_rows(archived, [("racks", 0, 1_000), ("racks", 1, 3)])
     assert log.read_next(spark, "racks", seconds=0).isEmpty()
 
 
-def test_kafka_gets_each_key_in_order_from_one_task_at_a_time(spark, monkeypatch):
-    waves = []
+@pytest.mark.parametrize("count", [2, 1_001])
+def test_a_peek_fetches_only_as_many_kafka_messages_as_it_shows(spark, tmp_path, count):
+    log = KafkaLog("unused:9092", connector=register_fake_broker(spark, tmp_path))
+    fetched = log.read_start(spark, "racks", count)
+    assert fetched.count() == count
+    shown = first_messages(fetched, count).select("place", "partition_id", "message_offset")
+    assert_same_rows(shown, [(number + 1, *divmod(number, 1_000)) for number in range(count)])
+
+
+def sparse_outbox(spark):
+    outbox = generate_outbox(spark, 100, topic="racks", span_minutes=1, end_ms=NEW_YEAR)
+    return outbox.withColumn("send_id", (F.col("send_id") - 50) * 2**57).repartition(7)
 
-    def record(writer, **options):
-        assert (options["format"], options["kafka.acks"]) == ("kafka", "all")
-        waves.append(writer._df.withColumn("task", F.spark_partition_id()).collect())
 
-    monkeypatch.setattr(DataFrameWriter, "save", record)
-    outbox = generate_outbox(spark, 100, span_minutes=1).repartition(7)
-    publish_outbox(outbox, KafkaLog("unused:9092", wave_size=40))
-    assert [len(wave) for wave in waves] == [40, 40, 20]
+def assert_each_key_in_order(log, spark):
+    sent = log.read(spark, "racks").where("message_key IS NOT NULL").orderBy("message_offset")
+    rows = sent.collect()
+    assert len(rows) == 100
     for sensor in VALUE_BANDS:
-        own = [[row for row in wave if row.key == sensor] for wave in waves]
-        assert all(len({row.task for row in wave}) == 1 for wave in own)
-        times = [json.loads(row.value)["timestamp"] for wave in own for row in wave]
-        assert times == sorted(times)
+        times = [json.loads(row.raw_json)["timestamp"] for row in rows if row.message_key == sensor]
+        assert times == sorted(set(times))
+    return sent
+
+
+def test_kafka_gets_each_key_in_order_in_even_waves_and_tells_the_positions(spark, tmp_path):
+    log = KafkaLog("unused:9092", wave_size=40, connector=register_fake_broker(spark, tmp_path))
+    published = publish_outbox(sparse_outbox(spark), log)
+    waves = published.groupBy(F.regexp_extract(F.input_file_name(), "(.*)/", 1)).count()
+    assert_same_rows(waves.select("count"), [(40,), (40,), (20,)])
+    held = assert_each_key_in_order(log, spark).drop("ingestion_time")
+    assert_same_rows(published.select(*held.columns), held)
+
+
+def test_what_kafka_took_before_it_failed_is_not_sent_again(spark, tmp_path, store):
+    failing, sound = (
+        KafkaLog("unused:9092", wave_size=60, connector=register_fake_broker(spark, tmp_path, room))
+        for room in (75, None)
+    )
+    with pytest.raises(DeliveryFailed, match="The broker is down"):
+        deliver(sparse_outbox(spark), failing, store)
+    assert store.read(RECEIPTS).count() == 75
+    attempts = deliver(sparse_outbox(spark), sound, store).groupBy("attempt").count()
+    assert_same_rows(attempts, [(1, 75), (2, 25)])
+    assert_each_key_in_order(sound, spark)
 
 
 def test_a_folder_log_appends_behind_its_end(spark, tmp_path):

@@ -1,30 +1,46 @@
 """Streaming results do not depend on batch boundaries, restarts or repeated batches."""
 
 from collections import Counter
+from contextlib import redirect_stdout
 from functools import partial
+from io import StringIO
+from itertools import product
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from racklake.plans.lake.duplicates import UNIQUE_READINGS
+from racklake.operators.joins import BROADCAST_SETTING
 from racklake.schemas import ARRIVAL_ORDER
 from racklake.session import RECOMMENDED_SETTINGS
 from racklake.sources.snapshots import SnapshotStore
 from racklake.sources.tables import read_history, table_path
 from racklake.sources.topics import FolderLog
+from racklake.sources.workspace import shared_folder
 from racklake.streaming import (
     alarms,
     heat_humidity,
     heavy_sources,
     scoring,
     silences,
+    state,
     upserts,
     windowed,
 )
 from racklake.streaming.runner import run_job
 from tests.compare import assert_same_rows, from_sql
-from tests.rows import DAY, HOUR, MINUTE, NEW_YEAR, SECOND, frame, instant, message, payload
+from tests.rows import (
+    DAY,
+    HOUR,
+    MINUTE,
+    NEW_YEAR,
+    SECOND,
+    data_files,
+    frame,
+    instant,
+    message,
+    payload,
+)
 
 
 class Rig:
@@ -68,12 +84,12 @@ class Rig:
         (
             "stream_deduplicate",
             upserts.deduplication_sinks,
-            lambda store: store.read(UNIQUE_READINGS),
+            lambda store: store.read(upserts.FIRST_COPIES.table),
         ),
         (
             "stream_latest_cache",
             upserts.latest_cache_sinks,
-            lambda store: store.read(upserts.LATEST),
+            lambda store: upserts.LATEST.read(store.snapshot()),
         ),
         (
             "stream_averages_upsert",
@@ -122,6 +138,73 @@ def at_minute(minute, value=40, sensor="temperature", **fields):
     return message(minute, payload(sensor, value, moment, **fields), moment)
 
 
+@pytest.mark.parametrize(
+    ("job", "rows_written"),
+    [
+        (upserts.deduplication_sinks, 1),
+        (upserts.latest_cache_sinks, 1),
+        (silences.silence_sinks, 1),
+        (heat_humidity.heat_humidity_sinks, 2),
+        (alarms.alarm_sinks, 2),
+        # The windows of one day, however many racks there are.
+        (upserts.live_average_sinks, 10),
+    ],
+)
+def test_one_row_on_a_large_store_costs_little(spark, tmp_path, monkeypatch, job, rows_written):
+    def recording(store, table, folders):
+        hours_read.extend(folders if "epoch_hour" in table.partition_by else [])
+        return read_folders(store, table, folders)
+
+    rig, hours_read, read_folders = Rig(spark, tmp_path, job), [], SnapshotStore.read_folders
+    extremes = [(40, "temperature"), (95, "humidity")]
+    hours_and_racks = product(range(0, 300, 60), extremes, range(200))
+    rig.feed([at_minute(at, *own, source=f"rack {rack}") for at, own, rack in hours_and_racks])
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    files, scratch = data_files(rig.root), set(shared.iterdir())
+    monkeypatch.setattr(SnapshotStore, "read_folders", recording)
+    rig.feed([at_minute(241, source="rack 7")])
+    new_files = data_files(rig.root).keys() - files
+    assert sum(pq.read_metadata(path).num_rows for path in new_files) == rows_written
+    assert all(folder.endswith(f"epoch_hour={NEW_YEAR // HOUR + 4}") for folder in hours_read)
+    assert set(shared.iterdir()) <= scratch
+
+
+def test_changed_keys_are_folded_now_and_then(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(state, "BATCHES_PER_FOLD", 2)
+    rig, stored_rows = Rig(spark, tmp_path, upserts.latest_cache_sinks), []
+    for minute in (1, 3, 2):
+        rig.feed([at_minute(minute)])
+        stored_rows.append(rig.store.read(upserts.LATEST.table).count())
+    assert stored_rows == [1, 2, 1]
+    assert upserts.LATEST.read(rig.store.snapshot()).first().message_offset == 3
+
+
+def test_baselines_too_large_to_broadcast_are_not_shuffled_in_a_batch(spark, data_dirs, tmp_path):
+    spark, data_dir = spark.newSession(), data_dirs["sf0.001"]
+    spark.conf.set(BROADCAST_SETTING, 0)
+    messages = FolderLog(table_path(data_dir, "sensor_messages")).stream(spark)
+    (sink,) = scoring.scoring_sinks(messages, str(tmp_path), read_history(spark, data_dir))
+    query = sink.writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "done"))
+    query.awaitTermination()
+    with redirect_stdout(StringIO()) as plan:
+        query.explain()
+    above_the_cache = plan.getvalue().partition("InMemoryRelation")[0]
+    assert above_the_cache.count("Exchange hashpartitioning") == 1
+
+
+def test_a_rate_alert_is_written_once_across_restarts(spark, tmp_path):
+    rig = Rig(spark, tmp_path, windowed.anomaly_rate_sinks)
+    for rows in ([at_minute(1), at_minute(2, 20)], [at_minute(3), at_minute(4, 20)]):
+        rig.feed(rows)
+        rig.repeat_last_batch()
+    assert rig.folder("alerts").isEmpty()
+    for closing_minute, starts in ((32, [-45, -30]), (200, [-45, -30, -15, 0])):
+        rig.feed([at_minute(closing_minute, source="elsewhere")])
+        rig.repeat_last_batch()
+        alerts = rig.folder("alerts").select("window_start", "observation_count", "anomaly_count")
+        assert_same_rows(alerts, [(instant(NEW_YEAR + at * MINUTE), 4, 2) for at in starts])
+
+
 def test_an_alarm_counts_its_three_readings_across_batches(spark, tmp_path):
     rig = Rig(spark, tmp_path, alarms.alarm_sinks)
     rig.feed([at_minute(1)])

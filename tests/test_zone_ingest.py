@@ -1,6 +1,7 @@
 """Running, stopping and restarting the job that fills the three zones."""
 
 import time
+from collections import Counter
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,6 +10,9 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from racklake.functions.clock import EARLIEST_MS, LATEST_MS
+from racklake.plans.lake.compaction import compact, compact_live
+from racklake.plans.reports.summaries import statistics_by_sensor
+from racklake.sources import zones
 from racklake.sources.topics import FolderLog
 from racklake.sources.zones import CONSUMPTION, CURATED, RAW
 from racklake.streaming.runner import folder_sink, run_sinks
@@ -125,3 +129,41 @@ def test_batches_cannot_be_added_to_a_zone_that_a_stream_owns(spark, log, lake):
     ingest_waiting(spark, log, lake, [RAW])
     with pytest.raises(ValueError, match="belongs to a stream"):
         RAW.write(log.read(spark), lake, append=True)
+
+
+@pytest.mark.parametrize(("cores_per_file", "most_files"), [(8, 1), (4, 2)])
+def test_a_batch_writes_few_files_per_folder(
+    spark, log, lake, monkeypatch, cores_per_file, most_files
+):
+    monkeypatch.setattr(zones, "CORES_PER_FILE", cores_per_file)
+    rows = [message(at, payload(timestamp=NEW_YEAR + at * 1_000 * SECOND)) for at in range(400)]
+    log.extend(frame(spark, "sensor_messages", rows).repartition(16))
+    ingest_waiting(spark, log, lake, [RAW, CURATED])
+    assert max(Counter(path.parent for path in data_files(lake)).values()) == most_files
+
+
+def test_a_live_zone_can_be_compacted_between_batches_and_loses_no_row(spark, log, lake, tmp_path):
+    def assert_holds(root, seconds):
+        zone = CURATED.read(spark, root)
+        assert_same_rows(zone.select("message_offset"), zip(seconds))
+        assert statistics_by_sensor(zone).first().observation_count == len(seconds)
+
+    sent = []
+    for seconds, files_before in (([5, 6, 7], 2), ([1, 2, 3], 3)):
+        for second in seconds:
+            send(spark, log, second)
+            ingest_waiting(spark, log, lake, [CURATED])
+        sent += seconds
+        assert_holds(lake, sent)
+        (counts,) = compact_live(spark, lake).collect()
+        assert (counts.files_before, counts.files_after) == (files_before, 1)
+        assert_holds(lake, sent)
+    assert compact_live(spark, lake) is None
+    opened = CURATED.scans(spark, lake)[-1].select("_metadata.file_name").distinct()
+    assert opened.count() == 1
+
+    copy = str(tmp_path / "copy")
+    compact(spark, lake, copy)
+    with pytest.raises(ValueError, match="written by batches"):
+        ingest_waiting(spark, log, copy, [CURATED])
+    assert_holds(copy, sent)
