@@ -83,7 +83,7 @@ class Messages:
 
 @dataclass(frozen=True)
 class Layout:
-    """Where the turns of a record are, in order, and paths of other layouts that it may have too."""
+    """Where the turns of a record are, in order, and paths of other layouts that it may have."""
 
     name: str
     sources: tuple[Field | Messages, ...]
@@ -162,7 +162,7 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
 
     Paths that no layout knows, such as ids and scores, do not count toward the fingerprint. A null
     role or text becomes empty. A record that is null, is no JSON or fits no layout keeps its row,
-    with a null layout and null turns; group those rows by ``paths`` to see which layouts are missing.
+    with a null layout and null turns; group those rows by ``paths`` to see what is missing.
     """
     owners: dict[str, str] = {}
     for layout in layouts:

@@ -95,7 +95,7 @@ def restored_text(key: str, formats: Sequence[Format] = FORMATS) -> Column:
 
 
 def pseudonymise(docs: DataFrame, key: str, formats: Sequence[Format] = FORMATS) -> DataFrame:
-    """Replace the personal data in ``text``, and add the kinds replaced, in order, as ``pii_kinds``.
+    """Replace the personal data in ``text``, and add its kinds, in order, as ``pii_kinds``.
 
     Each row is treated on its own and keeps its length. A null or empty text stays as it is, as
     does a value that fails its check. A hash of the key is part of the query plan, so guard plans

@@ -9,7 +9,7 @@ import numpy as np
 from racklake.llm.arrays import changes
 from racklake.llm.texts import FIRST_BYTES, LANE_BYTES, Texts
 
-# A sort key holds two ranks and a position, so that one plain sort does the work of a round.
+# A sort key holds two ranks and a position, so that one plain sort does the work of a pass.
 _POSITION_BITS = 21
 MAX_SHARD_BYTES = 1 << _POSITION_BITS
 _FIRST_DEPTH = 5
@@ -24,7 +24,7 @@ def suffix_array(shard: Texts) -> np.ndarray:
 
     Suffixes that agree in ``depth`` bytes form a group, whose rank is its first slot in the array.
     Sorting a group by the ranks ``depth`` bytes further on doubles the depth. Groups of one are
-    final and take no part in later rounds.
+    final and take no part in later passes.
     """
     if shard.size > MAX_SHARD_BYTES:
         raise ValueError(f"A shard holds at most {MAX_SHARD_BYTES} bytes, not {shard.size}")
@@ -48,7 +48,7 @@ def suffix_array(shard: Texts) -> np.ndarray:
 
 
 def common_prefixes(shard: Texts, order: np.ndarray) -> np.ndarray:
-    """For each suffix in sorted order, the bytes it shares with the one before (Kasai et al., 2001).
+    """The bytes that each sorted suffix shares with the one before it (Kasai et al., 2001).
 
     Taken in text order, a suffix's match never ends before that of the suffix one byte earlier. So
     where the two have neighbours one byte apart, the match is carried over, and bytes are compared

@@ -1,8 +1,8 @@
-"""An inverted index of trigrams, and the Boolean queries that regular expressions imply (Cox, 2012).
+"""An inverted index of trigrams, and the Boolean queries that patterns imply (Cox, 2012).
 
 The postings of a trigram are bitmaps, one for each *page* of 64 consecutive document ids, so Spark
-intersects and unites them with bitwise operators. Texts are indexed with A to Z in lower case, which
-serves patterns in either case.
+intersects and unites them with bitwise operators. Texts are indexed with A to Z in lower case,
+which serves patterns in either case.
 """
 
 import re

@@ -94,7 +94,7 @@ def test_empty_tables(spark, rows, items):
 
 def test_a_twentieth_of_the_words_is_too_much(spark):
     item = prose(13, 1)
-    clean = [(2, f"{prose(248, 2)} {item}"), (3, item.rpartition(" ")[0]), (1, "same id"), (4, None)]
+    clean = [(2, f"{prose(248, 2)} {item}"), (3, item.rpartition(" ")[0]), (1, "twin"), (4, None)]
     docs = documents(spark, [(1, f"{prose(247, 3)} {item}"), (None, item), *clean])
     benchmark = documents(spark, [(1, item)], "item_id")
     assert_kept(decontamination.without_contaminated(docs, benchmark), clean)

@@ -56,7 +56,7 @@ def made_up_values():
         for template in ("+1 (###) 555-####", "###-###-####", "+49 30 #######"):
             yield "phone", *filled(template)
         yield "ssn", *filled("###-##-####", re.compile("(?!000|666|9)...-(?!00)..-(?!0000)").match)
-        yield "email", *filled("Zoë.van_der+##@mail.example.com", re.compile(".+@mail.example").match)
+        yield "email", *filled("Zoë.van_der+##@example.com", re.compile(".+@example.com").match)
         yield "ip", str(ipaddress.ip_address(draw.getrandbits(32))), ipaddress.ip_address
         day = date(1900, 1, 1) + timedelta(draw.randrange(73_049))
         for form in ("%Y-%m-%d", "%d.%m.%Y", "%m/%d/%Y"):
@@ -125,7 +125,8 @@ def test_the_query_uses_the_session_s_key_and_loses_nothing(spark, data_dirs):
     personal = re.compile(r"\b\d{16}\b|[^\s]+@|\d{3}-\d{4}|\d+\.\d+\.\d+\.\d+")
     before = {value for _, text in originals for value in personal.findall(text)}
     left = before & {value for row in rows for value in personal.findall(row.text)}
-    assert left == {value for value in before if value.isdigit() and not passes_luhn(value)} != before
+    no_cards = {value for value in before if value.isdigit() and not passes_luhn(value)}
+    assert left == no_cards != before
     hidden = documents(spark, (row[:2] for row in rows))
     assert_same_rows(hidden.select("doc_id", pseudonyms.restored_text(KEY)), originals)
 

@@ -33,7 +33,8 @@ ROWS = [*ODD_ROWS, *enumerate(LEAKS, start=60), (None, LEAKS[0]), (-65, LEAKS[1]
 
 
 def base_secrets(text):
-    assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    names = "password|passwd|secret|token|api_?key"
+    assign = rf"""({names})["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     searches = [
         ("assign", re.finditer(assign, text, re.ASCII | re.IGNORECASE), 2, 6),
         ("access", re.finditer("AKIA[A-Z0-9]+", text), 0, 20),
@@ -91,7 +92,9 @@ def test_only_the_hex_rule_needs_a_full_scan():
 
 
 def holds(query, trigrams):
-    terms = (holds(own, trigrams) if isinstance(own, Query) else own in trigrams for own in query.terms)
+    if not isinstance(query, Query):
+        return query in trigrams
+    terms = (holds(term, trigrams) for term in query.terms)
     return all(terms) if query.needs_all else any(terms)
 
 

@@ -26,7 +26,7 @@ def best_draw(key, count):
     spark_seed = 42
     key_hash = spark_seed if key is None else xxhash.xxh64_intdigest(str(key).encode(), spark_seed)
     seed = xxhash.xxh64_intdigest(key_hash.to_bytes(8, "little"), spark_seed)
-    return max(range(count), key=lambda own: xxhash.xxh64_intdigest(own.to_bytes(4, "little"), seed))
+    return max(range(count), key=lambda n: xxhash.xxh64_intdigest(n.to_bytes(4, "little"), seed))
 
 
 def assert_gapless(placed):

@@ -59,7 +59,7 @@ def test_two_steps_of_the_learner_by_hand():
 
 @pytest.fixture(scope="module")
 def model(spark):
-    """Two learners find a toxic word, and a pair and a skip-gram of words that are harmless alone."""
+    """Two learners find a toxic word, and a pair and a skip-gram of harmless words."""
     toxic, harmless = ["grawlix", "rotten egg", "go {} away"], ["egg rotten", "away {} go", "{}"]
     phrases = [*toxic, *harmless] * 700
     texts = [
