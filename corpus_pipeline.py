@@ -1,8 +1,8 @@
 """From raw documents to training tokens, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all rows of ``docs``; ``sf_dir`` is the data
-folder with the labels and the benchmark. All but the last return the columns of ``docs``, extra ones
-included. A null text is treated as empty but stays null, and no rows give no rows.
+folder with the labels and the benchmark. All but the last return the columns of ``docs``, extra
+ones included. A null text is treated as empty but stays null, and no rows give no rows.
 
     spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <data> <output>
 """
@@ -10,13 +10,12 @@ included. A null text is treated as empty but stays null, and no rows give no ro
 from argparse import ArgumentParser
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from racklake.llm.bpe import Vocabulary, decode_tokens, encode_texts
+from racklake.llm.bpe import Vocabulary, encode_checked
 from racklake.llm.decontamination import without_contaminated
 from racklake.llm.jaccard_join import without_near_duplicates
 from racklake.llm.pseudonyms import pseudonymised_text, session_key
-from racklake.llm.tables import read_corpus_table, whole_text
+from racklake.llm.tables import read_corpus_table
 from racklake.llm.toxicity import toxicity_model, without_toxic
 from racklake.session import build_session
 from racklake.sources.workspace import new_folder, write_table
@@ -46,15 +45,9 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ``doc_id``, ``token_ids`` and ``n_tokens``, and whether they decode to its text."""
-    vocabulary = Vocabulary.load()
-    texts = docs.select("doc_id", "text", F.sha2(whole_text(), 256).alias("text_sha256"))
-    return decode_tokens(encode_texts(texts, vocabulary), vocabulary).select(
-        "doc_id",
-        "token_ids",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        (F.sha2("decoded", 256) == F.col("text_sha256")).alias("round_trips"),
-    )
+    """Each row's ``doc_id``, ``token_ids`` and ``n_tokens``, and whether the text comes back."""
+    tokens = encode_checked(docs, Vocabulary.load())
+    return tokens.select("doc_id", "token_ids", "n_tokens", "round_trips")
 
 
 STAGES = [

@@ -10,7 +10,7 @@ import os
 import re
 import sys
 from array import array
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cache
 from hashlib import sha256
@@ -24,6 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from racklake.functions.text import WHITE_SPACE
 from racklake.llm.arrays import arrow_lists, arrow_structs, bounds_of, chunks
 from racklake.llm.tables import read_corpus_table
 from racklake.llm.texts import CHUNK_BYTES, Texts, over_texts
@@ -33,8 +34,6 @@ VOCABULARY_FILE = "byte_bpe_50k.json"
 MAX_CACHED_PIECES = 400_000
 _MAX_CACHED_LENGTH = 40
 
-# Unicode's white space.
-_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # Bytes that a vocabulary file spells as the character of the same number.
 _PRINTABLE_BYTES = (*range(33, 127), *range(161, 173), *range(174, 256))
 _BEYOND_BASIC_PLANE = re.compile("[\U00010000-\U0010ffff]")
@@ -45,7 +44,7 @@ Merges = Mapping[tuple[int, int], tuple[int, int]]
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The bytes of each id, the id of each byte, the merges, and strings with an id of their own."""
+    """The bytes of each id, the id of each byte, the merges, and the ids of special tokens."""
 
     spellings: list[bytes]
     byte_ids: list[int]
@@ -134,23 +133,20 @@ def piece_pattern(last_code_point: int = sys.maxunicode) -> str:
     letters = members(pc.utf8_is_alpha(characters))
     numbers = members(pc.utf8_is_numeric(characters))
     return (
-        f"'s|'t|'re|'ve|'m|'ll|'d| ?[{letters}]+| ?[{numbers}]+| ?[^{_SPACE}{letters}{numbers}]+"
-        f"|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
+        f"'s|'t|'re|'ve|'m|'ll|'d| ?[{letters}]+| ?[{numbers}]+"
+        f"| ?[^{WHITE_SPACE}{letters}{numbers}]+"
+        f"|[{WHITE_SPACE}]+(?![^{WHITE_SPACE}])|[{WHITE_SPACE}]+"
     )
 
 
-def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add the ``token_ids`` of each whole text; null and empty texts have none.
-
-    The string of a special token, such as ``<|endoftext|>``, becomes that token.
-    """
+def _encoder(spark: SparkSession, vocabulary: Vocabulary) -> Callable[[Texts], pa.ListArray]:
     special_ids, byte_ids = vocabulary.special_ids, vocabulary.byte_ids
     longest_first = sorted(special_ids, key=len, reverse=True)
     special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
     # Classes that end with the basic plane match several times faster.
     narrow, wide = re.compile(piece_pattern(0xFFFF)), re.compile(piece_pattern())
     # A worker unpacks a broadcast once, so the dictionary in it is a cache for all its tasks.
-    shared = docs.sparkSession.sparkContext.broadcast((vocabulary.merges, {}))
+    shared = spark.sparkContext.broadcast((vocabulary.merges, {}))
 
     def ordinary_ids(text: str) -> bytes:
         merges, cached = shared.value
@@ -178,45 +174,80 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         ids = np.frombuffer(b"".join(packed), np.int32)
         return arrow_lists(ids, bounds_of([len(own) // ids.itemsize for own in packed]))
 
+    return encode
+
+
+def _decoder(spark: SparkSession, vocabulary: Vocabulary) -> Callable[[pa.ListArray], pa.Array]:
+    shared = spark.sparkContext.broadcast(pa.array([*vocabulary.spellings, b""]))
+    unknown = len(vocabulary.spellings)
+
+    def decode(lists: pa.ListArray) -> pa.Array:
+        ids = lists.flatten().fill_null(unknown).to_numpy().view(np.uint32)
+        spelled = Texts.of(shared.value.take(np.minimum(ids, unknown)))
+        texts = Texts(spelled.data, spelled.bounds[bounds_of(_counts(lists))])
+        return pa.array([text.decode(errors="replace") for text in texts.to_arrow().to_pylist()])
+
+    return decode
+
+
+def _counts(lists: pa.ListArray) -> np.ndarray:
+    return lists.value_lengths().fill_null(0).to_numpy()
+
+
+def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Add the ``token_ids`` of each whole text; null and empty texts have none.
+
+    The string of a special token, such as ``<|endoftext|>``, becomes that token.
+    """
+    encode = _encoder(docs.sparkSession, vocabulary)
     return docs.withColumn("token_ids", over_texts(encode, "array<int>"))
 
 
 def decode_tokens(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add ``decoded``, the strings of the ``token_ids`` end to end, special tokens included.
+    """Add ``decoded``: the strings of the ``token_ids`` end to end, special tokens included.
 
-    ``ids_sha256`` is added too: the digest of the ids as little-endian 32-bit numbers, null as -1.
     Null and unknown ids spell nothing, as does a null list. Bytes that are not UTF-8 become U+FFFD.
     """
-    shared = encoded.sparkSession.sparkContext.broadcast(pa.array(vocabulary.spellings))
+    decode = _decoder(encoded.sparkSession, vocabulary)
 
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        spellings = pa.concat_arrays([shared.value, pa.array([b""])])
+    def in_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            counts = batch.value_lengths().fill_null(0).to_numpy()
-            for rows in chunks(counts, CHUNK_BYTES):
-                ids = batch[rows].flatten().fill_null(-1).to_numpy().astype("<u4")
-                bounds = bounds_of(counts[rows])
-                spelled = Texts.of(spellings.take(np.minimum(ids, len(spellings) - 1)))
-                texts = Texts(spelled.data, spelled.bounds[bounds]).to_arrow().to_pylist()
-                yield arrow_structs(
-                    decoded=pa.array([text.decode(errors="replace") for text in texts]),
-                    ids_sha256=pa.array([sha256(ids[a:b]).hexdigest() for a, b in pairwise(bounds)]),
-                )
-
-    read = F.arrow_udf(decode, "struct<decoded: string, ids_sha256: string>")
-    found = read(F.col("token_ids").cast("array<int>"))
-    return encoded.withColumn("decoded", found).withColumns(
-        {"ids_sha256": F.col("decoded.ids_sha256"), "decoded": F.col("decoded.decoded")}
+            for rows in chunks(_counts(batch), CHUNK_BYTES):
+                yield decode(batch[rows])
+
+    ids = F.col("token_ids").cast("array<int>")
+    return encoded.withColumn("decoded", F.arrow_udf(in_chunks, "string")(ids))
+
+
+def encode_checked(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Encode each text and decode it again in the same task, so that the ids need not travel.
+
+    Each row gives ``doc_id``, ``token_ids``, ``n_tokens``, the SHA-256 digests ``ids_sha256`` (of
+    little-endian 32-bit ids) and ``decoded_sha256``, and whether the text ``round_trips``. A null
+    text is empty.
+    """
+    encode, decode = (build(docs.sparkSession, vocabulary) for build in (_encoder, _decoder))
+
+    def both_ways(texts: Texts) -> pa.Array:
+        lists = encode(texts)
+        decoded = decode(lists).cast(pa.binary())
+        return arrow_structs(
+            token_ids=lists,
+            n_tokens=_counts(lists).astype(np.int64),
+            ids_sha256=[sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists],
+            decoded_sha256=[sha256(text).hexdigest() for text in decoded.to_pylist()],
+            round_trips=pc.equal(decoded, texts.to_arrow()),
+        )
+
+    checked = over_texts(
+        both_ways,
+        "token_ids array<int>, n_tokens long, ids_sha256 string, decoded_sha256 string, "
+        "round_trips boolean",
     )
+    return docs.select("doc_id", checked.alias("checked")).select("doc_id", "checked.*")
 
 
 def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's token count, with digests of its ids and of the text that they decode to."""
-    vocabulary = Vocabulary.load()
-    encoded = encode_texts(read_corpus_table(spark, data_dir, "documents"), vocabulary)
-    return decode_tokens(encoded, vocabulary).select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        "ids_sha256",
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    checked = encode_checked(read_corpus_table(spark, data_dir, "documents"), Vocabulary.load())
+    return checked.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
