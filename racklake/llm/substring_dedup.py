@@ -5,14 +5,15 @@ rearranged until equal strings lie in the same shard or in consecutive ones:
 
 1. Each string has an *anchor*, a part of it that its content alone selects. A census counts the
    anchors. A string whose anchor occurs once cannot be a repeat and goes no further.
-2. The other strings travel as passages along a *route* that depends only on the anchor. Anchors
-   that first occur side by side share a route, so a copied page stays in a few long pieces.
+2. The other strings travel as passages along a *route* that depends only on the anchor. Rare
+   anchors that first occur side by side share a route, so a copied page stays in a few long pieces.
 3. The passages are sorted by route and position and cut into shards. A shard's suffix array and
    common prefixes show its repeats, and its sorted strings are merged by binary search with those
    of the earlier shards on the same route.
 
-No route is long. The strings of a *crowded* anchor, such as a line on a third of all pages, are
-deduplicated within their block, and what is left is routed by the hash of the whole string.
+No anchor's route holds more than ``CROWD`` passages. The strings of a *crowded* anchor, such as a
+line on a third of all pages, are deduplicated within their block, and what is left is routed by the
+hash of the whole string.
 """
 
 from collections.abc import Iterator
@@ -126,8 +127,9 @@ def _route_passages(block: Block, census: pa.Table, length: int, crowd: int) ->
 
     starts, ends, anchors = _anchored_runs(texts, length)
     counted = read_census(anchors, census)
-    routes, crowded = counted["homes"] // _ANCHORS_PER_ROUTE, counted["totals"] > crowd
-    shared = (counted["totals"] > 1) & ~crowded
+    totals, neighbourhoods = counted["totals"], counted["homes"] // _ANCHORS_PER_ROUTE
+    routes = np.where(totals > crowd // _ANCHORS_PER_ROUTE, anchors.view(np.int64), neighbourhoods)
+    shared, crowded = (totals > 1) & (totals <= crowd), totals > crowd
     passages = _as_passages(texts, starts[shared], ends[shared], routes[shared], length)
     sent = [rows(*passages, is_open=True)]
 
@@ -139,7 +141,7 @@ def _route_passages(block: Block, census: pa.Table, length: int, crowd: int) ->
         own_routes = texts.hashes(firsts, firsts + length)
         sent.append(rows(firsts, firsts + length, own_routes, is_open=True))
         lows, highs, _ = _repeated_bytes(shard, repeats, starts[piece], length)
-        sent.append(rows(lows, highs, np.full(len(lows), -1 - block.number), is_open=False))
+        sent.append(rows(lows, highs, -1 - lows - (block.number << 32), is_open=False))
     return pa.concat_tables(sent)
 
 
@@ -204,8 +206,8 @@ def remove_repeats(
     on the input and never cross documents. Null ids come last, and rows with equal ids are separate
     documents in the order of their texts' hashes, so of a repeated row one copy keeps its text.
 
-    Each row gives ``doc_id``, ``n_bytes``, the ``removed`` byte ranges and the ``kept`` bytes; a cut
-    may fall inside a character. A null text is empty. The other parameters only divide the work.
+    Each row gives ``doc_id``, ``n_bytes``, the ``removed`` byte ranges and the ``kept`` bytes; a
+    cut may fall inside a character. A null text is empty. Other parameters only divide the work.
     """
     if length < 1:
         raise ValueError(f"The length must be positive, not {length}")
