@@ -6,22 +6,41 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from racklake.sources.files import Storage
 from racklake.sources.workspace import held, new_folder, write_table
 
-# The session setting for the largest stored lookup that is broadcast, and its default.
+# The session setting for the largest lookup that is broadcast, uncompressed, and its default.
 BROADCAST_SETTING = "spark.racklake.maxBroadcastBytes"
 MAX_BROADCAST_BYTES = 8 << 20
 # A key is hot if it holds more than one in this many rows, so there are no more hot keys than this.
 MAX_HOT_KEYS = 50
 
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """The most bytes that a broadcast side may have in this session."""
+def _broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_SETTING, str(MAX_BROADCAST_BYTES)))
 
 
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    """About what a value takes in a row in memory."""
+    if isinstance(kind, StructType):
+        content = sum(_bytes_of(value[field.name], field.dataType) for field in kind)
+    elif isinstance(kind, ArrayType):
+        sizes = F.transform(value, lambda item: _bytes_of(item, kind.elementType))
+        content = F.aggregate(sizes, F.lit(0).cast("long"), lambda total, size: total + size)
+    elif isinstance(kind, StringType | BinaryType):
+        content = F.octet_length(value)
+    else:
+        return F.lit(8)
+    return F.coalesce(content, F.lit(0)) + 8
+
+
+def _fits_broadcast(rows: DataFrame) -> bool:
+    size = rows.agg(F.sum(_bytes_of(F.struct("*"), rows.schema))).first()[0]
+    return (size or 0) <= _broadcast_limit(rows.sparkSession)
+
+
 @dataclass(frozen=True)
 class Lookup:
     """A computed table of any size, written out and measured once for any number of joins."""
@@ -35,15 +54,16 @@ class Lookup:
         spark = rows.sparkSession
         path = path or new_folder(spark, "lookup")
         stored = write_table(rows, path)
-        return cls(stored, Storage(spark, path).size(path) <= broadcast_limit(spark))
+        # Small files prove nothing yet, as repetitive rows compress a hundredfold.
+        has_small_files = Storage(spark, path).size(path) <= _broadcast_limit(spark)
+        return cls(stored, has_small_files and _fits_broadcast(stored.coalesce(1)))
 
     @classmethod
     @contextmanager
     def held(cls, rows: DataFrame) -> Iterator["Lookup"]:
-        """Cache the rows for the length of a block instead, and measure them as text."""
+        """Cache the rows for the length of a block instead of storing them."""
         with held(rows):
-            size = rows.agg(F.sum(F.octet_length(F.struct("*").cast("string")))).first()[0]
-            yield cls(rows, (size or 0) <= broadcast_limit(rows.sparkSession))
+            yield cls(rows, _fits_broadcast(rows))
 
     def named(self, *columns: str) -> "Lookup":
         """The same table under other column names."""

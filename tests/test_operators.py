@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from racklake.operators import as_of, ordered
 from racklake.operators.components import connected_components
-from racklake.operators.joins import BROADCAST_SETTING, join_lookup
+from racklake.operators.joins import BROADCAST_SETTING, Lookup, join_lookup, join_matches
 from racklake.operators.ordered import (
     filter_by_previous,
     in_overlapping_slices,
@@ -20,8 +20,8 @@ from racklake.operators.ordered import (
 )
 from racklake.operators.percentiles import exact_percentiles
 from racklake.operators.runs import find_runs
-from racklake.sources.tables import literal_table
 from racklake.session import session_settings
+from racklake.sources.tables import literal_table
 from tests.compare import assert_same_rows, plan_of
 
 WIDTHS = [1, 4, 1000]
@@ -184,3 +184,23 @@ def test_events_are_reduced_to_the_asked_moments_before_any_window(spark, monkey
     expected = [(at, min(at, 49_999) if at >= 0 else None) for at in asked]
     assert_same_rows(found.select(F.unix_millis("moment"), "id"), expected)
     assert window_inputs[0] < 2 * len(asked)
+
+
+def test_a_lookup_that_is_small_only_when_compressed_is_not_broadcast(spark):
+    repetitive = spark.range(2_000).withColumn("numbers", F.array_repeat(F.lit(7), 1_000))
+    assert Lookup.of(repetitive.limit(100)).is_small
+    assert not Lookup.of(repetitive).is_small
+
+
+def test_a_hot_key_with_many_matches_is_spread_over_the_tasks(spark):
+    rows = spark.range(3_000).withColumn("key", F.least("id", F.lit(100)))
+    others = spark.range(300).selectExpr("id % 101 AS key", "id AS other")
+    settings = {
+        BROADCAST_SETTING: "0",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.enabled": "false",
+    }
+    with session_settings(spark, settings):
+        joined = join_matches(rows, Lookup.of(others), ["key"], spread=F.col("id"))
+        assert_same_rows(joined, rows.join(others, "key"))
+        assert joined.where("key = 100").select(F.spark_partition_id()).distinct().count() > 1
