@@ -112,11 +112,12 @@ class JaccardJoin:
         all those ids are null. ``is_first`` marks one id and text in each class: the least id, null
         last, and of its texts the one with the least hash.
         """
-        labels = Lookup.of(connected_components(self._verified(self._central_candidates())))
-        postings = self._with_class(self._postings, labels)
-        bridges = written(self._verified(self._candidates_across_classes(postings)))
-        if not bridges.isEmpty():
-            edges = bridges.select("left", "right").union(labels.rows)
+        tried = written(self._filtered(self._central_candidates()))
+        labels = Lookup.of(connected_components(self._verified(tried)))
+        across = self._candidates_across_classes(self._with_class(self._postings, labels))
+        untried = written(self._filtered(across).join(tried, tried.columns, "anti"))
+        if not untried.isEmpty():
+            edges = self._verified(untried).select("left", "right").union(labels.rows)
             labels = Lookup.of(connected_components(edges))
 
         sets = self._with_class(self._sets.rows.select("set_id", "digest"), labels)
@@ -147,7 +148,8 @@ class JaccardJoin:
         square of a group of near copies.
         """
         alone = self._postings.withColumn("class", F.col("set_id"))
-        return self._verified(self._candidates_across_classes(alone)).drop("left", "right")
+        pairs = written(self._filtered(self._candidates_across_classes(alone)))
+        return self._verified(pairs).drop("left", "right")
 
     @staticmethod
     def _with_class(rows: DataFrame, labels: Lookup) -> DataFrame:
@@ -157,15 +159,17 @@ class JaccardJoin:
     def _suffices(self, overlap: Column, size: Column, other_size: Column) -> Column:
         return overlap * (self._over + self._under) >= (size + other_size) * self._over
 
-    def _passes_filters(self) -> Column:
-        """Whether the postings ``one`` and ``other`` can be the first match of linked sets."""
+    def _filtered(self, candidates: DataFrame) -> DataFrame:
+        """The distinct pairs of sets whose postings can be the first match of linked sets."""
         one, other = F.col("one"), F.col("other")
         sizes = one["size"], other["size"]
         by_length = F.least(*sizes) * self._under >= F.greatest(*sizes) * self._over
         by_position = self._suffices(F.least(one["rest"], other["rest"]), *sizes)
         matches = (F.least(one[name], other[name]) for name in _SUFFIX_BINS)
         by_suffix = self._suffices(reduce(add, matches, F.lit(1).cast("long")), *sizes)
-        return by_length & by_position & by_suffix
+        ids = one["set_id"], other["set_id"]
+        passed = candidates.where(by_length & by_position & by_suffix)
+        return passed.select(F.least(*ids), F.greatest(*ids)).toDF("left", "right").distinct()
 
     def _central_candidates(self) -> DataFrame:
         """Each posting with its token's central one: that with the fewest rarer tokens ahead."""
@@ -205,14 +209,8 @@ class JaccardJoin:
         larger, smaller = (F.struct(f"{side}.size", f"{side}.set_id") for side in ("one", "other"))
         return pairs.where(smaller < larger)
 
-    def _verified(self, candidates: DataFrame) -> DataFrame:
-        """The sets ``left`` and ``right`` of the candidates that are truly linked."""
-        ids = F.col("one.set_id"), F.col("other.set_id")
-        pairs = written(
-            candidates.where(self._passes_filters())
-            .select(F.least(*ids).alias("left"), F.greatest(*ids).alias("right"))
-            .distinct()
-        )
+    def _verified(self, pairs: DataFrame) -> DataFrame:
+        """The stored pairs of sets that are truly linked."""
         sets = self._sets.selected("set_id", "least_id", "size", "tokens")
         joined = pairs
         for side in pairs.columns:

@@ -99,13 +99,13 @@ def test_drifting_copies_over_few_words_lose_no_link(spark, width, threshold, se
 
 
 def test_a_large_group_of_near_copies_is_not_expanded_into_pairs(spark, monkeypatch):
-    candidates, verified = [], JaccardJoin._verified
+    candidates, filtered = [], JaccardJoin._filtered
 
     def counting(join, pairs):
         candidates.append(pairs.count())
-        return verified(join, pairs)
+        return filtered(join, pairs)
 
-    monkeypatch.setattr(JaccardJoin, "_verified", counting)
+    monkeypatch.setattr(JaccardJoin, "_filtered", counting)
     rows = [(number, f"{prose(100, 1)} number{number}") for number in range(1_000)]
     classes = JaccardJoin(documents(spark, rows)).classes()
     assert_same_rows(classes.groupBy("component_id").count(), [(0, 1_000)])
