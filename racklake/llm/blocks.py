@@ -19,8 +19,10 @@ from racklake.llm.arrays import arrow_lists, bounds_of, changes
 from racklake.llm.tables import document_key, whole_text
 from racklake.llm.texts import Texts
 
-# A task needs about 30 times this much memory. Lists stay long, and so cheap, while a block has
-# more keys than there are blocks: beyond a few terabytes, raise it as far as executors allow.
+# The session setting for the size of a block, and its default. A task needs about 30 times as much
+# memory. Lists stay long, and so cheap, while a block has more keys than there are blocks. Beyond
+# a terabyte, raise it to about the square root of 64 times the corpus: 80 MB for 100 TB.
+BLOCK_SETTING = "spark.racklake.blockBytes"
 BLOCK_BYTES = 4 << 20
 # Counted for every row besides its text, so that a block of tiny texts is bounded too.
 _ROW_BYTES = 32
@@ -69,9 +71,13 @@ class _Groups:
 
 
 class Blocks:
-    """A corpus dealt by a hash of id and text. All passes in one query share that one shuffle."""
+    """A corpus dealt by a hash of id and text. All passes in one query share that one shuffle.
 
-    def __init__(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES):
+    Copies of a text and texts under one id are spread out. Only rows equal in both stay together.
+    """
+
+    def __init__(self, docs: DataFrame):
+        block_bytes = int(docs.sparkSession.conf.get(BLOCK_SETTING, str(BLOCK_BYTES)))
         rows = docs.select(document_key().alias("key"), whole_text().cast("binary").alias("text"))
         size = rows.agg(F.sum(F.length("text").cast("long") + _ROW_BYTES)).first()[0] or 0
         cores = docs.sparkSession.sparkContext.defaultParallelism

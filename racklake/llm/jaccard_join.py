@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from racklake.llm.arrays import bounds_of, chunks, owners_of, ranges
-from racklake.llm.blocks import BLOCK_BYTES
 from racklake.llm.shingle_sets import HASH_BITS, STEPS_PER_DOUBLING, shingle_sets
 from racklake.llm.tables import document_key, read_corpus_table
 from racklake.operators.columns import evaluate_once
@@ -71,7 +70,7 @@ class JaccardJoin:
     Words are divided by ASCII white space, with A to Z in lower case. A text with fewer than
     ``width`` words is one shingle. One without words, null included, is linked with nothing. Two
     sets are linked if their intersection is at least ``threshold`` of their union, a tie included.
-    Shingles are compared by 57-bit hashes. The other parameters only divide the work.
+    Shingles are compared by 57-bit hashes. ``documents_per_part`` only divides the work.
     """
 
     def __init__(
@@ -79,7 +78,6 @@ class JaccardJoin:
         docs: DataFrame,
         width: int = SHINGLE_WORDS,
         threshold: Fraction = SIMILARITY,
-        block_bytes: int = BLOCK_BYTES,
         documents_per_part: int = DOCUMENTS_PER_PART,
     ):
         threshold = Fraction(threshold).limit_denominator(10_000)
@@ -94,7 +92,7 @@ class JaccardJoin:
                 for rows in chunks(batch["size"].to_numpy(), 1 << 17):
                     yield _prefix_postings(batch[rows], threshold)
 
-        self._members = written(shingle_sets(docs, width, threshold, block_bytes))
+        self._members = written(shingle_sets(docs, width, threshold))
         self._sets = Lookup.of(
             self._members.where(F.col("digest").isNotNull())
             .groupBy("digest", "size")

@@ -76,13 +76,13 @@ def _ordered_sets(block: Block, census: pa.Table, width: int, threshold: Fractio
     return pa.table(columns)
 
 
-def shingle_sets(docs: DataFrame, width: int, threshold: Fraction, block_bytes: int) -> DataFrame:
+def shingle_sets(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     """Each row's ``doc_id`` and ``text_hash``, and its set's ``size``, ``digest`` and ``tokens``.
 
     Most documents have so many shingles of their own that no other can reach the ``threshold``
     with them. They get a null digest and no tokens.
     """
-    blocks = Blocks(docs, block_bytes)
+    blocks = Blocks(docs)
     return blocks.apply(
         blocks.census(lambda texts: _shingles(texts, width)[0]),
         partial(_ordered_sets, width=width, threshold=threshold),

@@ -37,7 +37,7 @@ from racklake.llm.arrays import (
     sums_within,
     window_minima,
 )
-from racklake.llm.blocks import BLOCK_BYTES, Block, Blocks, read_census
+from racklake.llm.blocks import Block, Blocks, read_census
 from racklake.llm.suffix_arrays import merge_sorted, split_repeats, strings_at
 from racklake.llm.tables import read_corpus_table
 from racklake.llm.texts import FIRST_BYTES, LANE_BYTES, Texts, byte_lengths
@@ -194,11 +194,7 @@ def _cut_out(block: Block, spans: pa.Table) -> pa.Table:
 
 
 def remove_repeats(
-    docs: DataFrame,
-    length: int = REPEAT_BYTES,
-    block_bytes: int = BLOCK_BYTES,
-    shard_bytes: int = SHARD_BYTES,
-    crowd: int = CROWD,
+    docs: DataFrame, length: int = REPEAT_BYTES, shard_bytes: int = SHARD_BYTES, crowd: int = CROWD
 ) -> DataFrame:
     """Cut from each text every byte in a string of ``length`` bytes that also starts earlier.
 
@@ -211,7 +207,7 @@ def remove_repeats(
     """
     if length < 1:
         raise ValueError(f"The length must be positive, not {length}")
-    blocks = Blocks(docs, block_bytes)
+    blocks = Blocks(docs)
     census = blocks.census(lambda texts: _anchored_runs(texts, length)[2], homes=True)
     repeats = (
         blocks.apply(census, partial(_route_passages, length=length, crowd=crowd), _PASSAGE)

@@ -8,6 +8,7 @@ from itertools import combinations
 import pytest
 
 from racklake.llm import jaccard_join
+from racklake.llm.blocks import BLOCK_SETTING
 from racklake.llm.jaccard_join import JaccardJoin
 from racklake.session import session_settings
 from tests.compare import assert_same_rows
@@ -89,8 +90,8 @@ def test_drifting_copies_over_few_words_lose_no_link(spark, width, threshold, se
         for one, other in combinations(least, 2)
         if is_linked(one, other, threshold)
     ]
-    with session_settings(spark, settings):
-        join = JaccardJoin(documents(spark, rows), width, threshold, 3_000, documents_per_part=16)
+    with session_settings(spark, {BLOCK_SETTING: "3000", **settings}):
+        join = JaccardJoin(documents(spark, rows), width, threshold, documents_per_part=16)
         assert_right_classes(join, rows, width, threshold)
         ids = "least(left_id, right_id)", "greatest(left_id, right_id)"
         assert_same_rows(join.links().selectExpr(*ids, "overlap", "union"), links)

@@ -11,7 +11,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from racklake.llm import substring_dedup, suffix_arrays
+from racklake.llm.blocks import BLOCK_SETTING
 from racklake.llm.texts import Texts
+from racklake.session import session_settings
 from tests.compare import assert_same_rows
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, digest, documents, prose, supplied
 
@@ -83,8 +85,8 @@ def test_the_result_is_the_same_with_tiny_blocks_and_shards_and_crowds(spark, le
     parts = [prose(draw.randint(1, 25), seed) for seed in range(12)] + ["ab" * 90, "\0" * 130]
     ids = draw.sample(range(1_000), 120)
     rows = [(doc_id, "".join(draw.choices(parts, k=draw.randrange(6)))) for doc_id in ids]
-    docs = documents(spark, rows)
-    found = substring_dedup.remove_repeats(docs, length, 2_000, shard_bytes=400, crowd=crowd)
+    with session_settings(spark, {BLOCK_SETTING: "2000"}):
+        found = substring_dedup.remove_repeats(documents(spark, rows), length, 400, crowd)
     assert_same_rows(found, by_remembering_every_string(rows, length))
 
 

@@ -9,8 +9,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from racklake.llm.arrays import chunks, window_minima
-from racklake.llm.blocks import Blocks, read_census
+from racklake.llm.blocks import BLOCK_SETTING, Blocks, read_census
 from racklake.llm.texts import NOT_SPACE, Texts
+from racklake.session import session_settings
 from tests.llm.corpus import documents, prose
 
 EXAMPLES = settings(deadline=None, database=None, derandomize=True)
@@ -49,7 +50,8 @@ def test_a_census_counts_each_key_over_all_blocks(spark):
         return pa.table({"word": spelled, **read_census(words.hashes, messages)})
 
     texts = [f"hot hot {prose(5, number % 30)}" for number in range(50)]
-    blocks = Blocks(documents(spark, enumerate(texts)), block_bytes=200)
+    with session_settings(spark, {BLOCK_SETTING: "200"}):
+        blocks = Blocks(documents(spark, enumerate(texts)))
     census = blocks.census(word_hashes, homes=True)
     found = blocks.apply(census, totals, "word binary, totals int, homes long").distinct().collect()
     expected = Counter(" ".join(texts).encode().split())
