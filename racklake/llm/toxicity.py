@@ -2,7 +2,7 @@
 
 The model is learnt by FTRL-proximal (McMahan et al., 2013). Each weight has its own learning rate,
 so a rare slur is learnt from a few examples, and the L1 penalty holds all weights without steady
-evidence at exactly zero. A few hundred of the three million are typically left to broadcast.
+evidence at exactly zero. A few hundred of the four million are typically left to broadcast.
 """
 
 from collections.abc import Iterator
@@ -17,17 +17,25 @@ from pyspark.sql import functions as F
 
 from racklake.llm.arrays import GOLDEN_RATIO, bounds_by_owner, changes, chunks, mixed, sigmoid
 from racklake.llm.tables import is_held_out, labelled_sample, read_corpus_table
-from racklake.llm.texts import ALPHANUMERIC, CHUNK_BYTES, Texts, byte_lengths, over_texts
+from racklake.llm.texts import (
+    ALPHANUMERIC,
+    CHUNK_BYTES,
+    FIRST_BYTES,
+    Texts,
+    byte_lengths,
+    over_texts,
+)
 
 THRESHOLD = 0.3
 
-# Words, adjacent pairs and pairs around one skipped word each hash into a range of slots of their
-# own, so that the far more numerous pairs cannot blur a word. The last slot is the intercept.
+# Each kind of feature hashes into a range of slots of its own, so that the far more numerous pairs
+# cannot blur a word. A stem, a word's first bytes, carries what is learnt over to its other forms.
+_WORDS, _PAIRS, _SKIP_GRAMS, _STEMS, _CONSTANT = range(5)
+# A feature of lesser value needs more evidence to overcome the penalty.
+_VALUES = np.array([1, 0.25, 0.25, 0.5, 1])
 _SLOT_BITS = 20
-_PAIR_DISTANCES = (1, 2)
-_INTERCEPT = (1 + len(_PAIR_DISTANCES)) << _SLOT_BITS
-# A pair counts less than a word, and so needs more evidence to overcome the penalty.
-_PAIR_VALUE = 0.25
+_STEM_BYTES = 5
+_INTERCEPT = _CONSTANT << _SLOT_BITS
 
 
 @dataclass(frozen=True)
@@ -83,22 +91,27 @@ def _features(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     """The distinct slots of each text, with the number of that text, ordered by text."""
     words = texts.lowered().words(ALPHANUMERIC)
 
-    def keys(owners: np.ndarray, hashes: np.ndarray, slot_range: int) -> np.ndarray:
-        slots = (hashes >> (64 - _SLOT_BITS)).view(np.int64) + (slot_range << _SLOT_BITS)
-        return owners << 32 | slots
-
-    found = [np.arange(len(texts)) << 32 | _INTERCEPT, keys(words.owners, words.hashes, 0)]
-    for slot_range, distance in enumerate(_PAIR_DISTANCES, start=1):
+    def keys(kind: int, firsts: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        slots = (mixed(hashes) >> (64 - _SLOT_BITS)).view(np.int64) + (kind << _SLOT_BITS)
+        return words.owners[firsts] << 32 | slots
+
+    long = np.flatnonzero(words.ends - words.starts >= _STEM_BYTES)
+    found = [
+        np.arange(len(texts)) << 32 | _INTERCEPT,
+        keys(_WORDS, words.window_starts(1), words.hashes),
+        keys(_STEMS, long, words.texts.lanes[words.starts[long]] & FIRST_BYTES[_STEM_BYTES]),
+    ]
+    for kind, distance in ((_PAIRS, 1), (_SKIP_GRAMS, 2)):
         firsts = words.window_starts(distance + 1)
-        pairs = mixed(words.hashes[firsts] * GOLDEN_RATIO + words.hashes[firsts + distance])
-        found.append(keys(words.owners[firsts], pairs, slot_range))
+        pairs = words.hashes[firsts] * GOLDEN_RATIO + words.hashes[firsts + distance]
+        found.append(keys(kind, firsts, pairs))
     ordered = np.sort(np.concatenate(found))
     distinct = ordered[changes(ordered)]
     return distinct & 0xFFFFFFFF, distinct >> 32
 
 
 def _values(slots: np.ndarray) -> np.ndarray:
-    return np.where((slots >> _SLOT_BITS == 0) | (slots == _INTERCEPT), 1.0, _PAIR_VALUE)
+    return _VALUES[slots >> _SLOT_BITS]
 
 
 def train_toxicity(
