@@ -48,7 +48,7 @@ def _digit_format(
     is_valid: Callable[[Column], Column],
     kept_ahead: Callable[[Column], Column],
     kept_behind: int = 0,
-    mended: Callable[[Column], Column] = lambda value: value,
+    mended: Callable[[Column, Column], Column] = lambda new, original: new,
 ) -> Format:
     """A number whose middle digits may be any, once its check digits are ``mended``."""
 
@@ -62,7 +62,8 @@ def _digit_format(
     def spelled(value: Column, new: Column) -> Column:
         ahead = F.slice(_numbers(value), 1, kept_ahead(value))
         behind = F.array_repeat(F.lit(0), kept_behind)
-        return let(_with_digits(value, F.concat(ahead, new, behind)), mended)
+        unchecked = _with_digits(value, F.concat(ahead, new, behind))
+        return let(unchecked, lambda own: mended(own, value))
 
     return Format(kind, pattern, is_valid, symbols, radices, spelled)
 
@@ -75,15 +76,29 @@ def _luhn_remainder(value: Column) -> Column:
     return F.aggregate(terms, F.lit(0).cast("long"), lambda total, term: total + term) % 10
 
 
+def _with_same_luhn_remainder(new: Column, original: Column) -> Column:
+    last_digit = F.pmod(_luhn_remainder(original) - _luhn_remainder(new), F.lit(10))
+    return F.concat(F.left(new, F.length(new) - 1), last_digit.cast("string"))
+
+
 CARD = _digit_format(
     "card",
     r"[2-6]\d{3}(?:\d{9,15}|(?: \d{4}){3}|(?:-\d{4}){3}| \d{6} \d{5}|-\d{6}-\d{5})",
     is_valid=lambda value: _luhn_remainder(value) == 0,
     kept_ahead=lambda value: F.lit(1),
     kept_behind=1,
-    mended=lambda value: F.concat(
-        F.left(value, F.length(value) - 1), ((10 - _luhn_remainder(value)) % 10).cast("string")
-    ),
+    mended=_with_same_luhn_remainder,
+)
+
+# A card number with one wrong digit fails the check, yet gives away the other fifteen. Only its
+# length and the prefix of a large card network vouch for it. Its pseudonym fails the check too.
+MISTYPED_CARD = _digit_format(
+    "mistyped_card",
+    r"(?:4\d|5[1-5])\d\d(?:\d{12}|(?: \d{4}){3}|(?:-\d{4}){3})",
+    is_valid=lambda value: _luhn_remainder(value) != 0,
+    kept_ahead=lambda value: F.lit(2),
+    kept_behind=1,
+    mended=_with_same_luhn_remainder,
 )
 
 
@@ -102,8 +117,8 @@ IBAN = _digit_format(
     r"[A-Z]{2}\d{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: \d{1,3})?)",
     is_valid=lambda value: (_iban_remainder(value) == 1) & ~value.rlike("^..(00|01|99)"),
     kept_ahead=lambda value: F.lit(2),
-    mended=lambda value: F.overlay(
-        value, F.format_string("%02d", 98 - _iban_remainder(F.overlay(value, F.lit("00"), 3))), 3
+    mended=lambda new, original: F.overlay(
+        new, F.format_string("%02d", 98 - _iban_remainder(F.overlay(new, F.lit("00"), 3))), 3
     ),
 )
 
@@ -224,3 +239,5 @@ FORMATS = (
     _date_format(r"(\d\d)/(\d\d)/(\d{4})", "$3-$1-$2", "$2/$3/$1"),
     PHONE,
 )
+# For text in which a changed order number does less harm than a leaked card number.
+CAUTIOUS_FORMATS = (*FORMATS, MISTYPED_CARD)

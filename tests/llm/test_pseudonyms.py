@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from racklake.llm import pseudonyms
+from racklake.llm.personal_formats import CAUTIOUS_FORMATS
 from racklake.session import session_settings
 from tests.compare import assert_same_rows
 from tests.llm.corpus import (
@@ -109,6 +110,22 @@ def test_values_that_fail_their_check_stay(spark):
     assert [(row.text, row.pii_kinds) for row in replaced(spark, texts)] == [(t, []) for t in texts]
 
 
+def test_mistyped_cards_can_be_hidden_too_and_never_become_valid_ones(spark):
+    starts = ("411111111111111", "5500 0000 0000 000")
+    cards = [f"{start}{last}" for start in starts for last in range(10)]
+    others = ["5600000000000001", "1767225600000000", "411111111111112"]
+    docs = documents(spark, enumerate(cards + others))
+    rows = pseudonyms.pseudonymise(docs, KEY, CAUTIOUS_FORMATS).collect()
+    for row, card in zip(rows, cards):
+        assert row.pii_kinds == ["card" if passes_luhn(card) else "mistyped_card"]
+        assert row.text != card and shape(row.text) == shape(card)
+        assert passes_luhn(row.text) == passes_luhn(card)
+    assert [row.text for row in rows[len(cards) :]] == others
+    hidden = documents(spark, (row[:2] for row in rows))
+    restored = hidden.select(pseudonyms.restored_text(KEY, CAUTIOUS_FORMATS))
+    assert_same_rows(restored, zip(cards + others))
+
+
 def test_odd_rows_stay_as_they_are_and_a_long_text_is_read_to_its_end(spark):
     docs = documents(spark, ODD_ROWS).withColumn("pii_kinds", F.lit("old"))
     assert_kept(pseudonyms.pseudonymise(docs, KEY).drop("pii_kinds"), ODD_ROWS)
