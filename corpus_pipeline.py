@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from racklake.llm.bpe import Vocabulary, encode_checked
 from racklake.llm.decontamination import without_contaminated
 from racklake.llm.jaccard_join import without_near_duplicates
+from racklake.llm.personal_formats import CAUTIOUS_FORMATS
 from racklake.llm.pseudonyms import pseudonymised_text, session_key
 from racklake.llm.tables import read_corpus_table
 from racklake.llm.toxicity import toxicity_model, without_toxic
@@ -40,8 +41,11 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put pseudonyms into every text. Lengths do not change, so ``n_chars`` stays right."""
-    return docs.withColumn("text", pseudonymised_text(session_key(spark)))
+    """Put pseudonyms into every text, also for card numbers with a wrong digit.
+
+    Lengths do not change, so ``n_chars`` stays right.
+    """
+    return docs.withColumn("text", pseudonymised_text(session_key(spark), CAUTIOUS_FORMATS))
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
