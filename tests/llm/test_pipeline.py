@@ -55,5 +55,12 @@ def test_odd_rows_and_extra_columns_pass_through_all_stages(spark, folder):
     assert last(spark, docs, folder).where("round_trips").count() == len(kept)
 
 
+def test_a_mistyped_card_number_does_not_reach_the_tokens(spark, folder):
+    mistyped = f"{CARD[:-1]}2"
+    docs = documents(spark, [(1, mistyped)])
+    (row,) = corpus_pipeline.replace_personal_data(spark, docs, folder).collect()
+    assert row.text != mistyped and len(row.text) == len(mistyped)
+
+
 def test_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path)).collect() == []
