@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from racklake.functions.clock import utc_date
 from racklake.operators.columns import union_all
-from racklake.operators.joins import join_lookup
+from racklake.operators.joins import Lookup, join_lookup
 from racklake.operators.ordered import with_rank
 from racklake.schemas import MESSAGE, TOPIC_PARTITION, ddl
 from racklake.sources.files import Storage
