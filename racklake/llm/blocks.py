@@ -8,7 +8,7 @@ order. A key that a third of the corpus holds thus reaches its bucket once per b
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from math import ceil
+from math import ceil, isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -18,12 +18,14 @@ from pyspark.sql import functions as F
 from racklake.llm.arrays import arrow_lists, bounds_of, changes
 from racklake.llm.tables import document_key, whole_text
 from racklake.llm.texts import Texts
+from racklake.operators.joins import join_lookup
 
-# The session setting for the size of a block, and its default. A task needs about 30 times as much
-# memory. Lists stay long, and so cheap, while a block has more keys than there are blocks. Beyond
-# a terabyte, raise it to about the square root of 64 times the corpus: 80 MB for 100 TB.
+# The session setting that overrides ``default_block_bytes``. A task needs about 30 times as much
+# memory as a block has bytes.
 BLOCK_SETTING = "spark.racklake.blockBytes"
-BLOCK_BYTES = 4 << 20
+MIN_BLOCK_BYTES = 4 << 20
+# A block has at least this much text for each list that it sends.
+_BYTES_PER_LIST = 64
 # Counted for every row besides its text, so that a block of tiny texts is bounded too.
 _ROW_BYTES = 32
 
@@ -70,20 +72,58 @@ class _Groups:
         return values
 
 
+def default_block_bytes(corpus_bytes: int) -> int:
+    """4 MiB up to a corpus of 256 GiB, then growing with its square root: 80 MB for 100 TB.
+
+    Every block sends a list to every bucket. With blocks of a fixed size, the number of lists would
+    grow with the square of the corpus.
+    """
+    return max(MIN_BLOCK_BYTES, isqrt(_BYTES_PER_LIST * corpus_bytes))
+
+
+def _with_lots(rows: DataFrame, heaps: DataFrame) -> DataFrame:
+    """Add a ``lot``: 0, but for a key of ``heaps``, whose ``copies`` are dealt evenly to ``lots``.
+
+    Nothing in such copies tells them apart, and a random salt would differ in a retried task. So
+    they are reduced to one before any shuffle, and made again lot by lot.
+    """
+    marked = join_lookup(rows, heaps, ["key"], "left")
+    dealt = (
+        marked.where(F.col("lots").isNotNull())
+        .groupBy("key", "copies", "lots")
+        .agg(F.first("text").alias("text"))
+        .withColumn("lot", F.explode(F.sequence(F.lit(0), F.col("lots") - 1)))
+        .repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "key", "lot")
+        .withColumn("copy", F.explode(F.sequence("lot", F.col("copies") - 1, "lots")))
+    )
+    others = marked.where(F.col("lots").isNull()).withColumn("lot", F.lit(0))
+    return others.select("key", "text", "lot").union(dealt.select("key", "text", "lot"))
+
+
 class Blocks:
     """A corpus dealt by a hash of id and text. All passes in one query share that one shuffle.
 
-    Copies of a text and texts under one id are spread out. Only rows equal in both stay together.
+    Copies of a text and texts under one id are spread out. Rows equal in both stay together unless
+    they would overfill a block.
     """
 
     def __init__(self, docs: DataFrame):
-        block_bytes = int(docs.sparkSession.conf.get(BLOCK_SETTING, str(BLOCK_BYTES)))
+        spark = docs.sparkSession
         rows = docs.select(document_key().alias("key"), whole_text().cast("binary").alias("text"))
-        size = rows.agg(F.sum(F.length("text").cast("long") + _ROW_BYTES)).first()[0] or 0
-        cores = docs.sparkSession.sparkContext.defaultParallelism
-        self.count = max(cores, ceil(size / block_bytes))
-        number = F.pmod(F.xxhash64("key"), F.lit(self.count))
-        self._rows = rows.select(number.alias("block"), "key.*", "text")
+        tally = rows.groupBy("key").agg(
+            F.count("*").alias("copies"),
+            F.sum(F.length("text").cast("long") + _ROW_BYTES).alias("bytes"),
+        )
+        heap_bytes = F.when(F.col("copies") > 1, F.col("bytes"))
+        size, largest_heap = tally.agg(F.sum("bytes"), F.max(heap_bytes)).fillna(0).first()
+        block_bytes = int(spark.conf.get(BLOCK_SETTING, str(default_block_bytes(size))))
+        self.count = max(spark.sparkContext.defaultParallelism, ceil(size / block_bytes))
+        draw = F.xxhash64("key")
+        if largest_heap > block_bytes:
+            lots = F.least("copies", F.ceil(F.col("bytes") / block_bytes)).alias("lots")
+            heaps = tally.where(heap_bytes > block_bytes).select("key", "copies", lots)
+            rows, draw = _with_lots(rows, heaps), draw % self.count + F.col("lot")
+        self._rows = rows.select(F.pmod(draw, F.lit(self.count)).alias("block"), "key.*", "text")
 
     def apply(
         self, messages: DataFrame, function: Callable[[Block, pa.Table], pa.Table], schema: str

@@ -212,7 +212,7 @@ def remove_repeats(
     repeats = (
         blocks.apply(census, partial(_route_passages, length=length, crowd=crowd), _PASSAGE)
         .repartition("route")
-        .sortWithinPartitions("route", F.asc_nulls_last("doc_id"), "text_hash", "start")
+        .sortWithinPartitions("route", F.asc_nulls_last("doc_id"), "text_hash", "block", "start")
         .mapInArrow(lambda batches: _find_repeats(batches, length, shard_bytes), _SPAN)
     )
     result = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"

@@ -120,6 +120,14 @@ def test_one_row_of_each_group_stays(spark):
     assert_kept(jaccard_join.without_near_duplicates(documents(spark, dropped + kept)), kept)
 
 
+def test_of_a_row_repeated_over_many_blocks_one_copy_stays(spark):
+    text = prose(100, 1)
+    kept = [(1, text), (3, prose(100, 2)), (None, None)]
+    dropped = [(1, text), (None, None)] * 150 + [(2, f"{text} more")]
+    with session_settings(spark, {BLOCK_SETTING: "3000"}):
+        assert_kept(jaccard_join.without_near_duplicates(documents(spark, dropped + kept)), kept)
+
+
 def test_no_rows(spark):
     assert JaccardJoin(documents(spark, [])).classes().collect() == []
 

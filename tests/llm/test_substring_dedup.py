@@ -90,6 +90,15 @@ def test_the_result_is_the_same_with_tiny_blocks_and_shards_and_crowds(spark, le
     assert_same_rows(found, by_remembering_every_string(rows, length))
 
 
+@pytest.mark.parametrize("crowd", [20, 10**6])
+def test_of_a_row_repeated_over_many_blocks_exactly_one_copy_keeps_its_text(spark, crowd):
+    text = f"{prose(30, 1)} {prose(20, 2)} {prose(30, 1)}"
+    rows = [(50, text)] * 60 + [(number, prose(number % 25, number)) for number in range(1, 99, 2)]
+    with session_settings(spark, {BLOCK_SETTING: "2000"}):
+        found = substring_dedup.remove_repeats(documents(spark, rows), 100, 400, crowd)
+    assert_same_rows(found, by_remembering_every_string(rows, 100))
+
+
 def test_of_two_texts_under_one_id_exactly_one_keeps_a_shared_passage(spark):
     rows = [(1, f"a{prose(30, 1)}"), (1, f"b{prose(30, 1)}")]
     kept = substring_dedup.remove_repeats(documents(spark, rows)).select(F.length("kept"))

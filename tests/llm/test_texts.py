@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from racklake.llm.arrays import chunks, window_minima
-from racklake.llm.blocks import BLOCK_SETTING, Blocks, read_census
+from racklake.llm.blocks import BLOCK_SETTING, Blocks, default_block_bytes, read_census
 from racklake.llm.texts import NOT_SPACE, Texts
 from racklake.session import session_settings
 from tests.llm.corpus import documents, prose
@@ -40,10 +40,32 @@ def test_chunks_take_every_item_once_and_end_after_a_long_one():
     assert found == [slice(0, 4), slice(4, 6)]
 
 
-def test_a_census_counts_each_key_over_all_blocks(spark):
-    def word_hashes(texts):
-        return texts.words(NOT_SPACE).hashes
+def word_hashes(texts):
+    return texts.words(NOT_SPACE).hashes
+
+
+def test_the_lists_between_blocks_grow_no_faster_than_the_corpus():
+    assert default_block_bytes(0) == default_block_bytes(30 * 10**9) == 4 << 20
+    for size in (10**9, 10**12, 10**14):
+        assert (size // default_block_bytes(size)) ** 2 <= size / 64
+
 
+def test_copies_of_one_row_are_spread_over_blocks_and_all_arrive(spark):
+    def contents(block, messages):
+        numbers, texts = np.full(len(block.texts), block.number), block.texts.to_arrow()
+        return pa.table({"block": numbers, "doc_id": block.doc_ids, "text": texts.cast("string")})
+
+    rows = [(1, "x" * 68)] * 503 + [(None, "")] * 400 + [(2, "y" * 2_500)] * 2 + [(3, "z")] * 2
+    with session_settings(spark, {BLOCK_SETTING: "1000"}):
+        blocks = Blocks(documents(spark, rows))
+    schema = "block long, doc_id long, text string"
+    found = blocks.apply(blocks.census(word_hashes), contents, schema).collect()
+    assert Counter(row[1:] for row in found) == Counter(rows)
+    for doc_id, most in ((1, 10), (None, 31), (2, 1), (3, 2)):
+        assert max(Counter(row.block for row in found if row.doc_id == doc_id).values()) == most
+
+
+def test_a_census_counts_each_key_over_all_blocks(spark):
     def totals(block, messages):
         words = block.texts.words(NOT_SPACE)
         spelled = block.texts.cut(words.starts, words.ends).to_arrow()
