@@ -115,9 +115,8 @@ def train_quality(
     examples = (
         labelled_sample(docs, labels, "quality", max_examples)
         .select("draw", "label", over_texts(features, "array<double>").alias("features"))
-        .orderBy("draw")
-        .limit(max_examples)
         .toArrow()
+        .sort_by("draw")
     )
     rows = examples["features"].combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES))
     directions = [direction for _, _, direction in FEATURES]

@@ -45,10 +45,11 @@ def is_held_out() -> Column:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, max_ids: int) -> DataFrame:
-    """``text``, ``label`` and a random ``draw`` of the documents of at most ``max_ids`` ids.
+    """``text``, ``label`` and a random ``draw`` of one document each for at most ``max_ids`` ids.
 
     The ids with the least hashes are taken, so the sample does not depend on the order of rows.
-    Labels other than 0 and 1 are left out, and of an id's conflicting labels 1 wins.
+    Labels other than 0 and 1 are left out, and of an id's conflicting labels 1 wins. Of an id's
+    several texts the greatest is taken; only those are shuffled, after each task has kept one.
     """
     chosen = (
         labels.select("doc_id", F.col(column).cast("int").alias("label"))
@@ -59,5 +60,10 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, max_ids: in
         .limit(max_ids)
     )
     texts = docs.select("doc_id", whole_text().alias("text"))
-    draw = F.xxhash64("text", "doc_id").alias("draw")
-    return texts.join(F.broadcast(chosen), "doc_id").select("text", "label", draw)
+    tally = texts.join(F.broadcast(chosen), "doc_id").groupBy(*chosen.columns).count()
+    sole, repeated = (
+        texts.join(F.broadcast(tally.where(condition).drop("count")), "doc_id")
+        for condition in (F.col("count") == 1, F.col("count") > 1)
+    )
+    examples = sole.unionByName(repeated.groupBy(*chosen.columns).agg(F.max("text").alias("text")))
+    return examples.select("text", "label", F.xxhash64("text", "doc_id").alias("draw"))
