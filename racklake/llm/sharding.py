@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from racklake.llm.expressions import let, record
 from racklake.llm.tables import read_corpus_table, whole_text
 from racklake.operators.joins import broadcast_if_small
+from racklake.sources.workspace import written
 
 SHARDS = 16
 
@@ -47,13 +48,14 @@ def assign_shards(
 ) -> DataFrame:
     """Add each row's ``shard``, and its ``slot`` there, counted from 0 without gaps.
 
-    Slots follow a hash of the key and the ``order_by`` columns, which shuffles a shard in a
-    repeatable way. Name such columns if many rows share a key. Repeated rows, and rows with a null
-    key, stay in their key's shard and get a slot each. No shard is sorted as a whole: it is cut
-    into ranges of that hash, which are numbered side by side from the counts of the earlier ranges.
+    Slots follow a hash of the whole row, which shuffles a shard in a repeatable way and spreads the
+    rows of a hot key over many tasks. If the key and a few ``order_by`` columns tell rows apart,
+    name them, and the counting pass reads no others. Repeated rows, and rows with a null key, stay
+    in their key's shard and get a slot each. No shard is sorted as a whole: it is cut into ranges
+    of that hash, which are numbered side by side from the counts of the earlier ranges.
     """
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    draw = F.xxhash64(key, *order_by)
+    draw = F.xxhash64(key, *(order_by or [F.struct("*").cast("string")]))
     placed = rows.select(
         F.struct("*").alias("row"),
         rendezvous_shard(F.col(key), weights).alias("shard"),
@@ -85,4 +87,5 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit("key").alias("law"),
     )
     grown = rendezvous_shard(F.col("doc_id"), equal_shards(SHARDS + 1))
-    return assign_shards(docs, "doc_id", equal_shards(SHARDS)).withColumn("grown_shard", grown)
+    placed = assign_shards(written(docs), "doc_id", equal_shards(SHARDS))
+    return placed.withColumn("grown_shard", grown)

@@ -70,6 +70,19 @@ def test_slots_of_a_hot_key_do_not_depend_on_the_partitioning(spark):
         assert_same_rows(again, expected)
 
 
+def test_a_hot_key_is_numbered_by_many_tasks_without_being_asked(spark):
+    rows = spark.range(3_000).select("id", F.lit(None).cast("string").alias("source"))
+    settings = {
+        "spark.sql.shuffle.partitions": "37",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session_settings(spark, settings):
+        placed = assign_shards(rows, "source", equal_shards(4))
+        slots, tasks = zip(*placed.select("slot", F.spark_partition_id()).collect())
+    assert sorted(slots) == list(range(3_000))
+    assert max(Counter(tasks).values()) < 500
+
+
 def test_other_columns_stay_and_clashing_ones_are_replaced(spark):
     docs = documents(spark, ODD_ROWS).withColumns({"shard": F.lit("old"), "SLOT": F.lit("old")})
     placed = assign_shards(docs, "doc_id", equal_shards(2))
