@@ -4,9 +4,9 @@ A format turns a value into *symbols*, each below its *radix*, such that any sym
 radices spell a valid value of the same length and punctuation.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 from string import ascii_lowercase, ascii_uppercase, digits
 
 from pyspark.sql import Column
@@ -17,6 +17,26 @@ from racklake.llm.expressions import let, woven
 # The 17 * 4297 days of the years 1900 to 2099.
 _FIRST_DAY = date(1900, 1, 1)
 _DAY_RADICES = [17, 4297]
+# The days of a common year whose number is too high to be read as a month.
+_LATE_DAYS = [f"{day:%d/%m}" for n in range(365) if (day := _FIRST_DAY + timedelta(n)).day > 12]
+# The length of an IBAN in the countries of Europe.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FO GL NL",
+    19: "MK SI",
+    20: "AT BA EE LT LU XK",
+    21: "CH HR LI LV",
+    22: "BG DE GB IE ME RS VA",
+    23: "GI",
+    24: "AD CZ ES MD RO SE SK",
+    25: "PT",
+    26: "IS TR",
+    27: "FR GR IT MC SM",
+    28: "AL BY CY HU PL",
+    29: "UA",
+    31: "MT",
+}
 # Characters in a mailbox name change within their line. Upper and lower case correspond.
 _ACCENTED = "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿß"
 _ALPHABETS = (digits, ascii_lowercase, ascii_uppercase, _ACCENTED, _ACCENTED[:-1].upper() + "ẞ")
@@ -81,11 +101,12 @@ def _with_same_luhn_remainder(new: Column, original: Column) -> Column:
     return F.concat(F.left(new, F.length(new) - 1), last_digit.cast("string"))
 
 
+# No card begins with 20, so a year ahead of a card is not taken for its first group.
 CARD = _digit_format(
     "card",
-    r"[2-6]\d{3}(?:\d{9,15}|(?: \d{4}){3}|(?:-\d{4}){3}| \d{6} \d{5}|-\d{6}-\d{5})",
+    r"(?!20)[2-6]\d{3}(?:\d{9,15}|(?: \d{4}){3}|(?:-\d{4}){3}| \d{6} \d{5}|-\d{6}-\d{5})",
     is_valid=lambda value: _luhn_remainder(value) == 0,
-    kept_ahead=lambda value: F.lit(1),
+    kept_ahead=lambda value: F.when(value.startswith("2"), 2).otherwise(1),
     kept_behind=1,
     mended=_with_same_luhn_remainder,
 )
@@ -112,9 +133,21 @@ def _iban_remainder(value: Column) -> Column:
     )
 
 
+def _iban_pattern() -> str:
+    """In groups of four, an IBAN ends at its country's length, though a number may follow."""
+    by_country = []
+    for length, countries in _IBAN_COUNTRIES.items():
+        groups, rest = divmod(length - 4, 4)
+        last_group = f" [A-Z0-9]{{{rest}}}" if rest else ""
+        codes = "|".join(countries.split())
+        by_country.append(rf"(?:{codes})\d\d(?: [A-Z0-9]{{4}}){{{groups}}}{last_group}")
+    any_length = r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: \d{1,3})?)"
+    return rf"(?=[A-Z]{{2}}\d)(?:{'|'.join(by_country)}|{any_length})"
+
+
 IBAN = _digit_format(
     "iban",
-    r"[A-Z]{2}\d{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: \d{1,3})?)",
+    _iban_pattern(),
     is_valid=lambda value: (_iban_remainder(value) == 1) & ~value.rlike("^..(00|01|99)"),
     kept_ahead=lambda value: F.lit(2),
     mended=lambda new, original: F.overlay(
@@ -126,7 +159,8 @@ IBAN = _digit_format(
 # digits, which hold any country code.
 PHONE = _digit_format(
     "phone",
-    r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[.-]\d{4}|\+[1-9](?:[ .-]?\d){7,14}",
+    r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}[ .-]\d{3}[.-])\d{4}"
+    r"|\+[1-9](?:(?:[ .-]?\d){7,14}|\d{0,2} ?\(\d{1,4}\)(?:[ .-]?\d){5,11})",
     is_valid=lambda value: ~value.startswith("+1") | (F.size(_numbers(value)) >= 11),
     kept_ahead=lambda value: (
         F.when(value.startswith("+1"), 1).when(value.startswith("+"), 3).otherwise(0)
@@ -201,30 +235,83 @@ def _date_format(pattern: str, to_iso: str, from_iso: str) -> Format:
     )
 
 
-def _mailbox(value: Column) -> Column:
-    return F.regexp_extract_all(F.substring_index(value, "@", 1), F.lit("."), 0)
+def _day_first_choices(value: Column) -> Column:
+    """The days, and the years, that a date may become. A leap day stays one."""
+    leap = F.array(F.lit(["29/02"]), F.expr("cast(sequence(1904, 2096, 4) AS array<string>)"))
+    days = F.split(F.lit(" ".join(_LATE_DAYS)), " ")
+    common = F.array(days, F.expr("cast(sequence(1900, 2099) AS array<string>)"))
+    return F.when(value.startswith("29/02"), leap).otherwise(common)
 
 
-def _alphabet(character: Column) -> Column:
-    """A character outside all alphabets is an alphabet by itself, and so stays."""
-    known = (F.when(F.lit(alphabet).contains(character), alphabet) for alphabet in _ALPHABETS)
-    return F.coalesce(*known, character)
+def _day_first_symbols(value: Column) -> Column:
+    parts = F.array(F.substring(value, 1, 5), F.substring(value, 7, 4))
+    choices = _day_first_choices(value)
+    return F.zip_with(choices, parts, lambda own, part: F.array_position(own, part) - 1)
 
 
-def _spelled_address(value: Column, new: Column) -> Column:
-    letters = F.zip_with(
-        _mailbox(value), new, lambda old, own: F.substr(_alphabet(old), own + 1, F.lit(1))
-    )
-    return F.concat_ws("@", F.array_join(letters, ""), F.substring_index(value, "@", -1))
+# A date with slashes is read month first if it can be. The others are permuted among themselves.
+DAY_FIRST_DATE = Format(
+    "date",
+    r"\d\d/\d\d/\d{4}",
+    is_valid=lambda value: F.array_min(_day_first_symbols(value)) >= 0,
+    symbols=_day_first_symbols,
+    radices=lambda value: F.transform(_day_first_choices(value), lambda own: F.size(own)),
+    spelled=lambda value, new: F.array_join(
+        F.zip_with(_day_first_choices(value), new, lambda own, at: own[at]), "/"
+    ),
+)
+
+
+def _character_format(
+    kind: str,
+    pattern: str,
+    is_valid: Callable[[Column], Column],
+    changing: str,
+    alphabets: Sequence[str],
+) -> Format:
+    """A value in which each character that matches ``changing`` moves within its alphabet.
+
+    A character outside all alphabets is an alphabet by itself, and so stays.
+    """
 
+    def characters(value: Column) -> Column:
+        return F.regexp_extract_all(value, F.lit(changing), 0)
 
-EMAIL = Format(
+    def alphabet(character: Column) -> Column:
+        known = (F.when(F.lit(own).contains(character), own) for own in alphabets)
+        return F.coalesce(*known, character)
+
+    def symbols(value: Column) -> Column:
+        return F.transform(characters(value), lambda own: F.instr(alphabet(own), own) - 1)
+
+    def radices(value: Column) -> Column:
+        return F.transform(characters(value), lambda own: F.length(alphabet(own)))
+
+    def spelled(value: Column, new: Column) -> Column:
+        changed = F.zip_with(
+            characters(value), new, lambda old, own: F.substr(alphabet(old), own + 1, F.lit(1))
+        )
+        return woven(F.split(value, changing), changed)
+
+    return Format(kind, pattern, is_valid, symbols, radices, spelled)
+
+
+EMAIL = _character_format(
     "email",
     r"[\p{L}\d._%+-]{1,64}+@[A-Za-z\d-]{1,63}(?:\.[A-Za-z\d-]{1,63}){1,8}",
     is_valid=lambda value: value.rlike(r"\.[A-Za-z]{2}[^.]*$"),
-    symbols=lambda value: F.transform(_mailbox(value), lambda c: F.instr(_alphabet(c), c) - 1),
-    radices=lambda value: F.transform(_mailbox(value), lambda c: F.length(_alphabet(c))),
-    spelled=_spelled_address,
+    changing=".(?=.*@)",
+    alphabets=_ALPHABETS,
+)
+
+# Public addresses, whose first group stays. A double colon stands for at least one of eight groups.
+_GROUP = r"(?::\p{XDigit}{1,4})"
+IPV6_ADDRESS = _character_format(
+    "ip",
+    rf"[23]\p{{XDigit}}{{3}}(?:{_GROUP}{{7}}|{_GROUP}{{1,5}}:{_GROUP}{{1,5}})(?!\.\d)",
+    is_valid=lambda value: F.size(F.split(value, ":")) <= 8,
+    changing=r"(?<=.{4})\p{XDigit}",
+    alphabets=(digits, "abcdef", "ABCDEF"),
 )
 
 # Where two formats match at one place, the earlier wins.
@@ -233,10 +320,12 @@ FORMATS = (
     IBAN,
     CARD,
     IP_ADDRESS,
+    IPV6_ADDRESS,
     SOCIAL_SECURITY,
     _date_format(r"(\d{4})-(\d\d)-(\d\d)", "$1-$2-$3", "$1-$2-$3"),
     _date_format(r"(\d\d)\.(\d\d)\.(\d{4})", "$3-$2-$1", "$3.$2.$1"),
     _date_format(r"(\d\d)/(\d\d)/(\d{4})", "$3-$1-$2", "$2/$3/$1"),
+    DAY_FIRST_DATE,
     PHONE,
 )
 # For text in which a changed order number does less harm than a leaked card number.

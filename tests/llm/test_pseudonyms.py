@@ -52,6 +52,12 @@ def made_up_values():
     for _ in range(25):
         for template in ("4" + "#" * 15, "5### #### #### ####", "37##-######-#####"):
             yield "card", *filled(template, passes_luhn)
+        yield "card", *filled("222# #### #### ####", passes_luhn)
+        yield "iban", *filled("MT5# TEST #### #### #### TEST #### ##S", is_iban)
+        for template in ("(###) 555 ####", "+44 (0)20 7946 0###", "+49 (30) #######"):
+            yield "phone", *filled(template)
+        for template in ("2001:db8:#a##:0:0:8a#e:###:7##4", "2001:DB8::F#:###"):
+            yield "ip", *filled(template, ipaddress.ip_address)
         for template in ("DE4#" + "#" * 18, "GB3# TEST #### #### #### ##"):
             yield "iban", *filled(template, is_iban)
         for template in ("+1 (###) 555-####", "###-###-####", "+49 30 #######"):
@@ -104,12 +110,31 @@ def test_equal_values_stay_linked_across_documents_and_spellings_but_not_keys(sp
 def test_values_that_fail_their_check_stay(spark):
     texts = [
         "4111111111111112 41111111111111111111111 x4111111111111111 DE00123456780000000000",
-        "2023-02-29 31.04.2020 13/01/2020 1899-12-31 666-12-3456 123-00-4567",
+        "2023-02-29 31.04.2020 13/13/2020 1899-12-31 666-12-3456 123-00-4567",
+        "31/04/2020 29/02/1900 29/02/2023 13/01/2100 2000:13:55:36 2001:1:2:3:4::5:6:7",
         "256.1.1.1 01.2.3.4 version 1.2.3.4.5 and 2.0, 1767225600000 ms, a@b, 1 + 2 = 3",
     ]
     assert [(row.text, row.pii_kinds) for row in replaced(spark, texts)] == [(t, []) for t in texts]
 
 
+def test_a_number_beside_a_value_does_not_shield_it(spark):
+    card, account = "4111 1111 1111 1111", "BE68 5390 0754 7034"
+    texts = [card, account, f"until 12/2024 {card}", f"{account} 2024", f"{account} 150 EUR"]
+    new_card, new_account, *beside = (row.text for row in replaced(spark, texts))
+    assert new_card != card and new_account != account
+    assert beside == [f"until 12/2024 {new_card}", f"{new_account} 2024", f"{new_account} 150 EUR"]
+
+
+def test_dates_that_can_only_be_read_day_first_become_other_such_dates(spark):
+    days = [date(year, 1, 1) + timedelta(n) for year in (1900, 2024, 2099) for n in range(365)]
+    texts = [f"{day:%d/%m/%Y}" for day in days if day.day > 12]
+    rows = replaced(spark, texts)
+    assert all(datetime.strptime(row.text, "%d/%m/%Y").day > 12 for row in rows)
+    assert all(row.pii_kinds == ["date"] and row.text != text for row, text in zip(rows, texts))
+    hidden = documents(spark, (row[:2] for row in rows))
+    assert_same_rows(hidden.select(pseudonyms.restored_text(KEY)), zip(texts))
+
+
 def test_mistyped_cards_can_be_hidden_too_and_never_become_valid_ones(spark):
     starts = ("411111111111111", "5500 0000 0000 000")
     cards = [f"{start}{last}" for start in starts for last in range(10)]
