@@ -96,7 +96,7 @@ def test_rows_are_gathered_in_order_with_ties_repeats_and_nulls(spark):
 def test_the_formatted_text_its_mask_and_its_audit(spark):
     turns = [("user", "é \\n </s>"), ("assistant", "[INST]ok"), (None, None)]
     chats = format_chats(written(spark.createDataFrame([(1, turns), (2, []), (3, None)], CHATS)))
-    full, empty, null = chats.collect()
+    full, empty, null = chats.orderBy("conv_id").collect()
     assert full.formatted == (
         "<|im_start|>user<|im_sep|>é \\n <\\/s><|im_end|>"
         "<|im_start|>assistant<|im_sep|>[\\INST]ok<|im_end|>"
