@@ -41,7 +41,7 @@ def base_secrets(text):
         ("hex", re.finditer("[0-9a-f]+", text), 0, 24),
     ]
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, matches, group, least in searches
         for match in matches
         if len(match[group]) >= least
@@ -59,10 +59,17 @@ def test_the_query_on_supplied_and_odd_documents(spark, data_dirs, tmp_path):
     found = secret_scan.secret_spans(spark, write_corpus(tmp_path, documents=rows))
     assert_same_rows(found.drop("spans"), expected)
     assert found.where("doc_id = -65").first().spans == (
-        "assign:6:38,hex:6:38,assign:47:67,access:47:67"
+        "assign:0:38,hex:6:38,assign:39:67,access:47:67"
     )
 
 
+def test_an_assignment_is_reported_whole_and_judged_by_its_value(spark):
+    # Made up for the test.
+    docs = documents(spark, [(1, "😀 Token = 'abcdef'"), (2, "password = 'abcde'")])
+    expected = [(1, [{"kind": "assign", "start": 2, "end": 17}]), (2, [])]
+    assert_same_rows(secret_scan.find_secrets(docs), expected)
+
+
 @pytest.mark.parametrize("has_whole_index", [False, True])
 def test_every_rule_finds_what_it_finds_without_an_index(spark, has_whole_index):
     docs, expected = documents(spark, ROWS), []
