@@ -19,7 +19,7 @@ from racklake.sources.files import Storage, join_path
 from racklake.sources.snapshots import Table
 
 _DIGITS = {"year": 4, "month": 2, "day": 2, "hour": 2}
-# A batch of a stream writes at most one file per folder for each this many cores.
+# A small batch of a stream writes at most one file per folder for each this many cores.
 CORES_PER_FILE = 8
 
 
@@ -81,7 +81,11 @@ class Zone:
         return F.col("observation_count") if "observation_count" in self.columns else F.lit(1)
 
     def stream_writer(self, rows: DataFrame, lake_root: str) -> DataStreamWriter:
-        """A sink that appends a stream to the zone exactly once, in few files per folder."""
+        """A sink that appends a stream to the zone exactly once, in few files per folder.
+
+        Each batch is rebalanced by its own size, so the large folders of a backlog are spread over
+        as many tasks as they need.
+        """
         spark, path = rows.sparkSession, self.path(lake_root)
         has_rows = Storage(spark, path).exists(join_path(path, f"{self.label}={self.label_value}"))
         if has_rows and not self.belongs_to_stream(spark, lake_root):
@@ -90,7 +94,12 @@ class Zone:
         if set(POSITION) <= set(rows.columns):
             cores = spark.sparkContext.defaultParallelism
             bucket = F.pmod(F.xxhash64(*POSITION), F.lit(max(cores // CORES_PER_FILE, 1)))
-            rows = rows.repartition(cores, *self.folders, bucket)
+            partitions = max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+            rows = (
+                rows.withColumn("_bucket", bucket)
+                .hint("rebalance", partitions, *self.folders, "_bucket")
+                .drop("_bucket")
+            )
         writer = rows.writeStream.format("parquet").partitionBy(*self.folders)
         return writer.options(path=path, compression="snappy")
 

@@ -43,6 +43,20 @@ def small_state(spark: SparkSession) -> dict[str, str]:
     return {"spark.sql.shuffle.partitions": str(partitions)}
 
 
+def balanced_writes(spark: SparkSession) -> dict[str, str]:
+    """Settings for a sink without state that rebalances its batches by folder.
+
+    A task sorts its rows, which takes about five times their shuffled bytes, so it gets half of
+    Spark's usual share unless the session names one. Small folders are still written side by side.
+    """
+    share = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        share: spark.conf.get(share, "32m"),
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    }
+
+
 def folder_sink(
     name: str, rows: DataFrame, root: str, settings: Mapping[str, str] | None = None
 ) -> Sink:

@@ -16,7 +16,14 @@ from racklake.sources.tables import read_messages
 from racklake.sources.topics import FolderLog, MessageLog, retained_log
 from racklake.sources.workspace import new_folder
 from racklake.sources.zones import CONSUMPTION, CURATED, RAW, ZONES, Zone
-from racklake.streaming.runner import AVAILABLE_NOW, DEFAULT_TRIGGER, Sink, run_sinks, small_state
+from racklake.streaming.runner import (
+    AVAILABLE_NOW,
+    DEFAULT_TRIGGER,
+    Sink,
+    balanced_writes,
+    run_sinks,
+    small_state,
+)
 
 # Optional payload fields that newer racks send.
 DEVICE_FIELDS: Schema = {"battery": "bigint", "firmware": "string"}
@@ -29,13 +36,14 @@ def zone_sink(
     zone: Zone, messages: DataFrame, lake_root: str, extra_fields: Schema | None = None
 ) -> Sink:
     """The sink that fills one zone from a stream of messages."""
+    spark = messages.sparkSession
     if zone is RAW:
-        return Sink(zone.name, zone.stream_writer(messages, lake_root))
+        return Sink(zone.name, zone.stream_writer(messages, lake_root), balanced_writes(spark))
     readings = valid_readings(messages, extra_fields)
     if zone is CURATED:
-        return Sink(zone.name, zone.stream_writer(readings, lake_root))
+        return Sink(zone.name, zone.stream_writer(readings, lake_root), balanced_writes(spark))
     writer = zone.stream_writer(closed_window_averages(readings), lake_root)
-    return Sink(zone.name, writer, small_state(messages.sparkSession))
+    return Sink(zone.name, writer, small_state(spark))
 
 
 def run_zone_ingest(
