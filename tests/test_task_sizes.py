@@ -2,12 +2,14 @@
 
 from collections import defaultdict
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import pyarrow.parquet as pq
 import pytest
 
 from racklake.plans.intake.end_to_end import run_platform
 from racklake.sources.tables import table_path
+from racklake.streaming import zone_ingest
 from tests.compare import assert_same_rows, from_sql
 from tests.rows import NEW_YEAR, arrow_table, message, payload, write_tables
 
@@ -53,3 +55,13 @@ def test_the_platform_spreads_a_large_folder_over_tasks(session, backlog, tmp_pa
     statistics = run_platform(session, backlog, str(tmp_path))
     assert_same_rows(statistics, from_sql(backlog, "readings_end_to_end"))
     assert_folders_were_shared(Path(tmp_path, "lake").rglob("*.parquet"), "curated")
+
+
+def files_behind(result):
+    return [Path(unquote(urlparse(uri).path)) for uri in result.inputFiles()]
+
+
+def test_curation_spreads_a_large_folder_over_tasks(session, backlog):
+    zone = zone_ingest.curated_zone_ingest(session, backlog)
+    assert_same_rows(zone, from_sql(backlog, "curated_zone_ingest"))
+    assert_folders_were_shared(files_behind(zone), "curated")
