@@ -10,6 +10,7 @@ from racklake.operators.copies import first_arrivals
 from racklake.operators.ordered import TIME_SLICE_MS
 from racklake.operators.percentiles import value_at_percent
 from racklake.operators.runs import find_runs
+from racklake.operators.task_sizes import task_count
 from racklake.schemas import READING_ID, SERIES
 from racklake.sources.tables import read_history
 
@@ -35,10 +36,13 @@ def _count_intervals(readings: DataFrame) -> DataFrame:
     time, gap, end = F.col("event_timestamp_ms"), F.col("gap_ms"), F.col("end_ms")
     in_slice = Window.partitionBy("slice", *SERIES).orderBy(time)
     in_series = Window.partitionBy(*SERIES).orderBy(end)
+    # These rows shuffle so compactly that adaptive execution would give one task millions to sort.
+    tasks = task_count(readings)
     return (
         readings.select(*READING_ID)
         .distinct()
         .withColumn("slice", floor_div(time, TIME_SLICE_MS))
+        .repartition(tasks, "slice", *SERIES)
         .withColumns(
             {
                 "gap_ms": time - F.lag(time).over(in_slice),
@@ -48,6 +52,7 @@ def _count_intervals(readings: DataFrame) -> DataFrame:
         .withColumn("end_ms", F.when(gap.isNull() | F.col("is_last") | (gap > GAP_MIN_MS), time))
         .groupBy("slice", *SERIES, "gap_ms", "end_ms")
         .count()
+        .repartition(tasks, *SERIES)
         .withColumn("gap_ms", F.coalesce(gap, end - F.lag(end).over(in_series)))
         .where(gap.isNotNull())
     )

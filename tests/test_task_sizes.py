@@ -7,11 +7,13 @@ from urllib.parse import unquote, urlparse
 import pyarrow.parquet as pq
 import pytest
 
+from racklake.operators.task_sizes import TASK_INPUT_SETTING, task_count
 from racklake.plans.intake.end_to_end import run_platform
-from racklake.sources.tables import table_path
+from racklake.plans.series.faults import reporting_gaps
+from racklake.sources.tables import read_history, table_path
 from racklake.streaming import zone_ingest
 from tests.compare import assert_same_rows, from_sql
-from tests.rows import NEW_YEAR, arrow_table, message, payload, write_tables
+from tests.rows import NEW_YEAR, arrow_table, message, payload, reading, write_tables
 
 ROWS = 8_000
 
@@ -65,3 +67,41 @@ def test_curation_spreads_a_large_folder_over_tasks(session, backlog):
     zone = zone_ingest.curated_zone_ingest(session, backlog)
     assert_same_rows(zone, from_sql(backlog, "curated_zone_ingest"))
     assert_folders_were_shared(files_behind(zone), "curated")
+
+
+@pytest.fixture(scope="module")
+def history(tmp_path_factory):
+    """Twenty days of twenty racks, each with an outage and some rows that were written twice."""
+    rows = [
+        reading(at, NEW_YEAR + at * 200_000, at % 50, sensor_source=f"site-a-rack-{at % 20}")
+        for at in range(ROWS + 200)
+        if not 1_000 <= at < 1_200
+    ]
+    limits = {"plausible_low": 0, "plausible_high": 45, "anomaly_above": 30}
+    since = rows[500]["event_time"]
+    rule = {"rule_id": 1, "sensor_type": "temperature", "valid_from": since, "unit": "C", **limits}
+    folder = tmp_path_factory.mktemp("history")
+    return write_splittable(folder, "curated_history", rows + rows[::9], sensor_rules=[rule])
+
+
+def size_for_tasks(session, data_dir, tasks):
+    """Make the history large enough for that many tasks, but small to adaptive execution."""
+    size = Path(table_path(data_dir, "curated_history")).stat().st_size
+    session.conf.set(TASK_INPUT_SETTING, size // tasks + 1)
+    session.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+
+
+def test_tasks_are_counted_by_the_files_behind_the_rows(session, history):
+    size_for_tasks(session, history, 20)
+    readings = read_history(session, history)
+    assert task_count(readings.select("value")) == 20
+    assert task_count(readings.union(readings)) == 40
+    assert task_count(session.range(1 << 40)) == session.sparkContext.defaultParallelism
+
+
+@pytest.mark.parametrize("tasks", [16, 32])
+def test_gaps_are_sorted_in_as_many_tasks_as_the_history_needs(session, history, tasks):
+    size_for_tasks(session, history, tasks)
+    gaps = reporting_gaps(session, history)
+    assert_same_rows(gaps, from_sql(history, "reporting_gaps"))
+    assert (gaps.count(), gaps.rdd.getNumPartitions()) == (20, tasks)
