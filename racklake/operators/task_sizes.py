@@ -5,9 +5,12 @@ twenty times those in a sort or a hash table, so its defaults give a task millio
 """
 
 import math
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame
 
+from racklake.session import session_settings
+
 # The session setting for the stored bytes that one task takes on. The default is about half a
 # million readings.
 TASK_INPUT_SETTING = "spark.racklake.taskInputBytes"
@@ -28,3 +31,17 @@ def task_count(rows: DataFrame) -> int:
     spark = rows.sparkSession
     per_task = int(spark.conf.get(TASK_INPUT_SETTING, str(TASK_INPUT_BYTES)))
     return max(math.ceil(_input_bytes(rows) / per_task), spark.sparkContext.defaultParallelism)
+
+
+def tasks_sized_for(rows: DataFrame) -> AbstractContextManager[None]:
+    """Within this block, jobs scan and shuffle the rows in at least ``task_count`` parts.
+
+    Adaptive execution still merges shuffle partitions up to its advisory size.
+    """
+    spark, tasks = rows.sparkSession, task_count(rows)
+    partitions = max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    settings = {
+        "spark.sql.files.minPartitionNum": str(tasks),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+    }
+    return session_settings(spark, settings)

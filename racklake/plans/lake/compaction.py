@@ -3,14 +3,16 @@
 from collections.abc import Sequence
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from racklake.functions.clock import utc_date
 from racklake.functions.stats import anomaly_count
 from racklake.operators.columns import union_all
 from racklake.operators.joins import join_lookup
+from racklake.operators.task_sizes import tasks_sized_for
 from racklake.schemas import POSITION
+from racklake.session import session_settings
 from racklake.sources.files import Storage, join_path
 from racklake.sources.tables import read_history
 from racklake.sources.workspace import new_folder, written
@@ -20,6 +22,8 @@ TARGET_FILE_BYTES = 128 << 20
 ROWS_PER_LOAD_TASK = 2_000_000
 
 _FOLDER = [CURATED.key, *CURATED.calendar]
+# Spark then sorts a task's rows by folder only once it meets a second folder.
+_WRITE_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": "2"}
 
 
 class CompactionError(RuntimeError):
@@ -31,6 +35,11 @@ def _with_lot(stored: DataFrame) -> DataFrame:
     return stored.withColumn("lot", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
 
 
+def _task_by_lot() -> Column:
+    """One of the ``tasks`` of a row's group, whose numbers end just below ``tasks_so_far``."""
+    return (F.col("tasks_so_far") - 1 - F.pmod("lot", "tasks")).cast("int")
+
+
 def _inventory(scans: Sequence[DataFrame]) -> DataFrame:
     file = ["_metadata.file_name", "_metadata.file_size"]
     files = union_all(scan.groupBy(*_FOLDER, *file).count() for scan in scans)
@@ -86,19 +95,23 @@ def compact_live(
 def _copy_verified(
     layout: Zone, scans: Sequence[DataFrame], root: str, target: str, target_file_bytes: int
 ) -> DataFrame:
+    """Each new file gets a task of its own, so none reads more than about one target size."""
     spark, before = scans[0].sparkSession, _inventory(scans)
     wanted = F.least(F.ceil(F.col("bytes") / target_file_bytes), "files")
-    zone_bytes = before.agg(F.sum("bytes")).first()[0] or 0
-    tasks = max(zone_bytes // target_file_bytes + 1, spark.sparkContext.defaultParallelism)
+    shares = before.select(*_FOLDER, wanted.alias("tasks"))
+    tasks = shares.agg(F.sum("tasks")).first()[0] or 1
+    # One row per folder.
+    shares = shares.withColumn("tasks_so_far", F.sum("tasks").over(Window.orderBy(*_FOLDER)))
 
     unverified = join_path(root, f"_compacting-{uuid4().hex}")
     rows = union_all(map(_with_lot, scans))
     dealt = (
-        join_lookup(rows, before.select(*_FOLDER, wanted.alias("wanted")), _FOLDER)
-        .repartition(tasks, *_FOLDER, F.pmod("lot", "wanted"))
+        join_lookup(rows, shares, _FOLDER)
+        .repartitionById(tasks, _task_by_lot())
         .select(*layout.schema)
     )
-    layout.write_as_partitioned(dealt, unverified)
+    with session_settings(spark, _WRITE_UNSORTED):
+        layout.write_as_partitioned(dealt, unverified)
 
     after = _inventory(layout.scans(spark, unverified))
     both = before.alias("old").join(after.alias("new"), _FOLDER, "full")
@@ -122,13 +135,12 @@ def load_by_arrival_day(readings: DataFrame, lake_root: str) -> None:
         .agg(F.ceil(F.count("*") / ROWS_PER_LOAD_TASK).alias("tasks"))
         .withColumn("tasks_so_far", F.sum("tasks").over(Window.orderBy("arrived")))
     )
-    task = F.col("tasks_so_far") - 1 - F.pmod("lot", "tasks")
     dealt = (
         _with_lot(readings)
         .select("*", arrived)
         # One row per calendar day.
         .join(F.broadcast(days), "arrived")
-        .repartitionById(days.agg(F.sum("tasks")).first()[0] or 1, task.cast("int"))
+        .repartitionById(days.agg(F.sum("tasks")).first()[0] or 1, _task_by_lot())
         .select(*readings.columns)
     )
     CURATED.write_as_partitioned(dealt, lake_root)
@@ -139,14 +151,12 @@ def compact_curated_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     lake, compacted = new_folder(spark, "lake"), new_folder(spark, "compacted-lake")
     load_by_arrival_day(read_history(spark, data_dir), lake)
     file_counts = compact(spark, lake, compacted)
-    contents = (
-        CURATED.read(spark, compacted)
-        .groupBy(*_FOLDER)
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct(*POSITION).alias("position_count"),
-            anomaly_count(),
-            F.avg("value").alias("mean_value"),
-        )
+    readings = CURATED.read(spark, compacted)
+    contents = readings.groupBy(*_FOLDER).agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct(*POSITION).alias("position_count"),
+        anomaly_count(),
+        F.avg("value").alias("mean_value"),
     )
-    return contents.join(file_counts, _FOLDER)
+    with tasks_sized_for(readings):
+        return written(contents).join(file_counts, _FOLDER)

@@ -9,8 +9,10 @@ import pytest
 
 from racklake.operators.task_sizes import TASK_INPUT_SETTING, task_count
 from racklake.plans.intake.end_to_end import run_platform
+from racklake.plans.lake.compaction import compact, load_by_arrival_day
 from racklake.plans.series.faults import reporting_gaps
 from racklake.sources.tables import read_history, table_path
+from racklake.sources.zones import CURATED
 from racklake.streaming import zone_ingest
 from tests.compare import assert_same_rows, from_sql
 from tests.rows import NEW_YEAR, arrow_table, message, payload, reading, write_tables
@@ -105,3 +107,17 @@ def test_gaps_are_sorted_in_as_many_tasks_as_the_history_needs(session, history,
     gaps = reporting_gaps(session, history)
     assert_same_rows(gaps, from_sql(history, "reporting_gaps"))
     assert (gaps.count(), gaps.rdd.getNumPartitions()) == (20, tasks)
+
+
+@pytest.mark.parametrize("target_file_bytes", [8_000, 1 << 20])
+def test_no_task_compacts_more_than_one_file(spark, history, tmp_path, target_file_bytes):
+    lake, copy = str(tmp_path / "lake"), str(tmp_path / "copy")
+    readings = read_history(spark, history).selectExpr(
+        "* EXCEPT (ingestion_time)",
+        "timestamp_seconds(message_offset % 3 * 86400) AS ingestion_time",
+    )
+    load_by_arrival_day(readings, lake)
+    compact(spark, lake, copy, target_file_bytes)
+    assert_same_rows(CURATED.read(spark, copy).select(*readings.columns), readings)
+    tasks = [path.name.split("-")[1] for path in Path(copy).rglob("*.parquet")]
+    assert len(set(tasks)) == len(tasks)
