@@ -121,3 +121,9 @@ def test_no_task_compacts_more_than_one_file(spark, history, tmp_path, target_fi
     assert_same_rows(CURATED.read(spark, copy).select(*readings.columns), readings)
     tasks = [path.name.split("-")[1] for path in Path(copy).rglob("*.parquet")]
     assert len(set(tasks)) == len(tasks)
+
+
+def test_a_large_folder_is_spread_before_and_after_fields_are_added(session, backlog):
+    zone = zone_ingest.curated_schema_evolution(session, backlog)
+    assert_same_rows(zone, from_sql(backlog, "curated_schema_evolution"))
+    assert_folders_were_shared(files_behind(zone), "curated")
