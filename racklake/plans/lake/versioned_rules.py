@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from racklake.operators.curation import complete_messages
 from racklake.operators.joins import broadcast_if_small
+from racklake.operators.task_sizes import tasks_sized_for
 from racklake.schemas import MESSAGE, POSITION, SERIES
 from racklake.sources.tables import read_history, read_messages, read_table
 from racklake.sources.workspace import new_folder, write_table
@@ -70,6 +71,12 @@ def reflag(readings: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
+def write_reflagged(readings: DataFrame, rules: DataFrame, path: str) -> DataFrame:
+    """Store ``reflag`` as a new table, in small tasks, as each holds its rows to drop repeats."""
+    with tasks_sized_for(readings):
+        return write_table(reflag(readings, rules), path)
+
+
 def raw_zone_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the topic as a raw zone and rebuild curated readings from it by the rule table."""
     lake = new_folder(spark, "lake")
@@ -82,8 +89,8 @@ def raw_zone_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reflag_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the history with each reading's status by the rule table; return those that change."""
-    flagged = reflag(read_history(spark, data_dir), read_table(spark, data_dir, "sensor_rules"))
-    stored = write_table(flagged, new_folder(spark, "reflagged"))
+    history, rules = read_history(spark, data_dir), read_table(spark, data_dir, "sensor_rules")
+    stored = write_reflagged(history, rules, new_folder(spark, "reflagged"))
     return stored.where(F.col("new_status") != F.col("old_status")).select(
         *POSITION, "sensor_type", "value", "event_time", "rule_id", "old_status", "new_status"
     )

@@ -10,6 +10,7 @@ import pytest
 from racklake.operators.task_sizes import TASK_INPUT_SETTING, task_count
 from racklake.plans.intake.end_to_end import run_platform
 from racklake.plans.lake.compaction import compact, load_by_arrival_day
+from racklake.plans.lake.versioned_rules import reflag_history
 from racklake.plans.series.faults import reporting_gaps
 from racklake.sources.tables import read_history, table_path
 from racklake.sources.zones import CURATED
@@ -127,3 +128,26 @@ def test_a_large_folder_is_spread_before_and_after_fields_are_added(session, bac
     zone = zone_ingest.curated_schema_evolution(session, backlog)
     assert_same_rows(zone, from_sql(backlog, "curated_schema_evolution"))
     assert_folders_were_shared(files_behind(zone), "curated")
+
+
+def with_scan_tasks(session, query, data_dir):
+    """A query's result, and the most tasks of a job that it ran straight from the files."""
+    context, tracker = session.sparkContext, session.sparkContext.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", query.__name__)
+    try:
+        result = query(session, data_dir)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(query.__name__))
+    scans = (tracker.getStageInfo(job.stageIds[0]) for job in jobs if len(job.stageIds) == 1)
+    return result, max(stage.numTasks for stage in scans if stage)
+
+
+def test_reflagging_scans_in_as_many_tasks_as_the_history_needs(session, history):
+    size_for_tasks(session, history, 32)
+    settings = session.conf.getAll
+    changed, tasks = with_scan_tasks(session, reflag_history, history)
+    assert session.conf.getAll == settings
+    assert_same_rows(changed, from_sql(history, "reflag_history"))
+    assert tasks >= 32
