@@ -151,3 +151,10 @@ def test_reflagging_scans_in_as_many_tasks_as_the_history_needs(session, history
     assert session.conf.getAll == settings
     assert_same_rows(changed, from_sql(history, "reflag_history"))
     assert tasks >= 32
+
+
+def test_one_run_spreads_large_raw_and_curated_folders(session, backlog):
+    folders = zone_ingest.three_zone_ingest(session, backlog)
+    assert_same_rows(folders, from_sql(backlog, "three_zone_ingest"))
+    for zone in ("raw", "curated"):
+        assert_folders_were_shared(files_behind(folders), zone)
