@@ -7,6 +7,7 @@ from racklake.functions.clock import utc_date
 from racklake.functions.stats import anomaly_count
 from racklake.operators.copies import first_arrivals
 from racklake.operators.curation import valid_readings
+from racklake.operators.task_sizes import tasks_sized_for
 from racklake.schemas import POSITION, READING_ID
 from racklake.sources.snapshots import Snapshot, SnapshotStore, Table
 from racklake.sources.tables import TABLES, read_history, read_messages
@@ -41,7 +42,10 @@ def merge_readings(store: SnapshotStore, readings: DataFrame) -> Snapshot:
     """
     draft = store.draft()
     arrivals = first_copies(readings).withColumn("day", utc_date("event_time"))
-    with draft.read_touched(UNIQUE_READINGS, arrivals) as (stored, arrivals):
+    with (
+        tasks_sized_for(readings),
+        draft.read_touched(UNIQUE_READINGS, arrivals) as (stored, arrivals),
+    ):
         known = stored.select(*READING_ID).join(arrivals, READING_ID, "semi")
         draft.append(UNIQUE_READINGS, arrivals.join(known, READING_ID, "anti"))
     return draft.commit("merge", draft.version)
@@ -72,8 +76,9 @@ def describe_merge(before: Snapshot, after: Snapshot) -> DataFrame:
 
 def deduplicate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the history without retries and replays as a new table, and return it."""
-    unique = count_copies(read_history(spark, data_dir))
-    return write_table(unique, new_folder(spark, "deduplicated"))
+    history = read_history(spark, data_dir)
+    with tasks_sized_for(history):
+        return write_table(count_copies(history), new_folder(spark, "deduplicated"))
 
 
 def merge_messages_into_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 from racklake.operators.task_sizes import TASK_INPUT_SETTING, task_count
 from racklake.plans.intake.end_to_end import run_platform
 from racklake.plans.lake.compaction import compact, load_by_arrival_day
+from racklake.plans.lake.duplicates import deduplicate_readings, merge_messages_into_history
 from racklake.plans.lake.versioned_rules import reflag_history
 from racklake.plans.series.faults import reporting_gaps
 from racklake.sources.tables import read_history, table_path
@@ -158,3 +159,11 @@ def test_one_run_spreads_large_raw_and_curated_folders(session, backlog):
     assert_same_rows(folders, from_sql(backlog, "three_zone_ingest"))
     for zone in ("raw", "curated"):
         assert_folders_were_shared(files_behind(folders), zone)
+
+
+@pytest.mark.parametrize("query", [merge_messages_into_history, deduplicate_readings])
+def test_copies_are_reduced_in_as_many_tasks_as_the_history_needs(session, history, query):
+    size_for_tasks(session, history, 32)
+    result, tasks = with_scan_tasks(session, query, history)
+    assert_same_rows(result, from_sql(history, query.__name__))
+    assert tasks >= 32
