@@ -161,6 +161,13 @@ def test_one_run_spreads_large_raw_and_curated_folders(session, backlog):
         assert_folders_were_shared(files_behind(folders), zone)
 
 
+def test_sinks_that_catch_up_after_a_stop_spread_large_folders(session, backlog):
+    days = zone_ingest.three_zone_restart(session, backlog)
+    assert_same_rows(days, from_sql(backlog, "three_zone_restart"))
+    for zone in ("raw", "curated"):
+        assert_folders_were_shared(files_behind(days), zone)
+
+
 @pytest.mark.parametrize("query", [merge_messages_into_history, deduplicate_readings])
 def test_copies_are_reduced_in_as_many_tasks_as_the_history_needs(session, history, query):
     size_for_tasks(session, history, 32)
