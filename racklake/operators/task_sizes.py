@@ -7,7 +7,7 @@ twenty times those in a sort or a hash table, so its defaults give a task millio
 import math
 from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from racklake.session import session_settings
 
@@ -17,6 +17,11 @@ TASK_INPUT_SETTING = "spark.racklake.taskInputBytes"
 TASK_INPUT_BYTES = 8 << 20
 
 
+def bytes_per_task(spark: SparkSession) -> int:
+    """The stored bytes that one task takes on in this session."""
+    return int(spark.conf.get(TASK_INPUT_SETTING, str(TASK_INPUT_BYTES)))
+
+
 def _input_bytes(rows: DataFrame) -> int:
     """The size of the files that are read; for other sources the planner has only guesses."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
@@ -29,7 +34,7 @@ def _input_bytes(rows: DataFrame) -> int:
 def task_count(rows: DataFrame) -> int:
     """The tasks that the files behind the rows call for, and at least one for each core."""
     spark = rows.sparkSession
-    per_task = int(spark.conf.get(TASK_INPUT_SETTING, str(TASK_INPUT_BYTES)))
+    per_task = bytes_per_task(spark)
     return max(math.ceil(_input_bytes(rows) / per_task), spark.sparkContext.defaultParallelism)
 
 

@@ -8,6 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from racklake.operators.task_sizes import bytes_per_task
 from racklake.session import session_settings
 from racklake.sources.files import join_path
 from racklake.sources.snapshots import Draft, SnapshotStore
@@ -16,17 +17,24 @@ from racklake.sources.workspace import new_folder
 
 DEFAULT_TRIGGER = "20 seconds"
 AVAILABLE_NOW = "available-now"
+# A writing task sorts its remaining rows only once it has met this many folders.
+OPEN_FILES_PER_TASK = 16
 
 _POLL_SECONDS = 0.5
 
 
 @dataclass(frozen=True)
 class Sink:
-    """One streaming query: its checkpoint's name, its writer, and SQL settings of its own."""
+    """One streaming query: its checkpoint's name, its writer, and SQL settings of its own.
+
+    A query copies ``settings`` when it starts. Its file scans and writes ask the caller's session
+    in every batch instead, so that session has the ``file_settings`` until the run ends.
+    """
 
     name: str
     writer: DataStreamWriter
     settings: Mapping[str, str] = field(default_factory=dict)
+    file_settings: Mapping[str, str] = field(default_factory=dict)
 
 
 # A job turns a stream of messages into sinks that write below a root folder.
@@ -46,7 +54,7 @@ def small_state(spark: SparkSession) -> dict[str, str]:
 def balanced_writes(spark: SparkSession) -> dict[str, str]:
     """Settings for a sink without state that rebalances its batches by folder.
 
-    A task sorts its rows, which takes about five times their shuffled bytes, so it gets half of
+    A task may sort its rows, which takes about five times their shuffled bytes, so it gets half of
     Spark's usual share unless the session names one. Small folders are still written side by side.
     """
     share = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
@@ -57,6 +65,21 @@ def balanced_writes(spark: SparkSession) -> dict[str, str]:
     }
 
 
+def bounded_file_tasks(spark: SparkSession) -> dict[str, str]:
+    """File settings that keep a writing task's memory from growing with its batch.
+
+    Rebalancing cannot split what one scanning task sends to one folder, so scans are cut small.
+    A task with few folders writes their files side by side and needs no sort at all, which also
+    covers input that cannot be cut, such as a large row group.
+    """
+    scan_bytes = min(bytes_per_task(spark), spark._jconf.filesMaxPartitionBytes())
+    open_files = "spark.sql.maxConcurrentOutputFileWriters"
+    return {
+        "spark.sql.files.maxPartitionBytes": str(scan_bytes),
+        open_files: spark.conf.get(open_files, str(OPEN_FILES_PER_TASK)),
+    }
+
+
 def folder_sink(
     name: str, rows: DataFrame, root: str, settings: Mapping[str, str] | None = None
 ) -> Sink:
@@ -99,6 +122,7 @@ def run_sinks(
         queries = []
         for sink in sinks:
             checkpoint = join_path(checkpoint_root, sink.name)
+            running.enter_context(session_settings(spark, sink.file_settings))
             with session_settings(spark, sink.settings):
                 query = sink.writer.trigger(**timing).start(
                     queryName=checkpoint, checkpointLocation=checkpoint

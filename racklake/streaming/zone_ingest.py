@@ -21,6 +21,7 @@ from racklake.streaming.runner import (
     DEFAULT_TRIGGER,
     Sink,
     balanced_writes,
+    bounded_file_tasks,
     run_sinks,
     small_state,
 )
@@ -37,12 +38,11 @@ def zone_sink(
 ) -> Sink:
     """The sink that fills one zone from a stream of messages."""
     spark = messages.sparkSession
-    if zone is RAW:
-        return Sink(zone.name, zone.stream_writer(messages, lake_root), balanced_writes(spark))
-    readings = valid_readings(messages, extra_fields)
-    if zone is CURATED:
-        return Sink(zone.name, zone.stream_writer(readings, lake_root), balanced_writes(spark))
-    writer = zone.stream_writer(closed_window_averages(readings), lake_root)
+    rows = messages if zone is RAW else valid_readings(messages, extra_fields)
+    if zone is RAW or zone is CURATED:
+        writer = zone.stream_writer(rows, lake_root)
+        return Sink(zone.name, writer, balanced_writes(spark), bounded_file_tasks(spark))
+    writer = zone.stream_writer(closed_window_averages(rows), lake_root)
     return Sink(zone.name, writer, small_state(spark))
 
 

@@ -1,5 +1,6 @@
 """More rows make more tasks, not larger ones, and the results stay the same."""
 
+import json
 from collections import defaultdict
 from pathlib import Path
 from urllib.parse import unquote, urlparse
@@ -7,6 +8,7 @@ from urllib.parse import unquote, urlparse
 import pyarrow.parquet as pq
 import pytest
 
+from racklake.functions.clock import DAY_MS
 from racklake.operators.task_sizes import TASK_INPUT_SETTING, task_count
 from racklake.plans.intake.end_to_end import run_platform
 from racklake.plans.lake.compaction import compact, load_by_arrival_day
@@ -14,8 +16,10 @@ from racklake.plans.lake.duplicates import deduplicate_readings, merge_messages_
 from racklake.plans.lake.versioned_rules import reflag_history
 from racklake.plans.series.faults import reporting_gaps
 from racklake.sources.tables import read_history, table_path
+from racklake.sources.topics import retained_log
 from racklake.sources.zones import CURATED
 from racklake.streaming import zone_ingest
+from racklake.streaming.runner import OPEN_FILES_PER_TASK
 from tests.compare import assert_same_rows, from_sql
 from tests.rows import NEW_YEAR, arrow_table, message, payload, reading, write_tables
 
@@ -174,3 +178,47 @@ def test_copies_are_reduced_in_as_many_tasks_as_the_history_needs(session, histo
     result, tasks = with_scan_tasks(session, query, history)
     assert_same_rows(result, from_sql(history, query.__name__))
     assert tasks >= 32
+
+
+def assert_tasks_stay_small(session, query, backlog, *zones):
+    """With a backlog that calls for 64 tasks, none writes even half of one core's share."""
+    size = Path(table_path(backlog, "sensor_messages")).stat().st_size
+    session.conf.set(TASK_INPUT_SETTING, size // 64)
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "2k")
+    settings = session.conf.getAll
+    result = query(session, backlog)
+    assert session.conf.getAll == settings
+    assert_same_rows(result, from_sql(backlog, query.__name__))
+    for zone in zones:
+        rows = [pq.read_metadata(own).num_rows for own in files_behind(result) if zone in own.parts]
+        assert sum(rows) == ROWS
+        assert 2 * max(rows) < ROWS / session.sparkContext.defaultParallelism
+
+
+def test_curation_tasks_are_sized_by_the_backlog_and_not_by_the_cores(session, backlog):
+    assert_tasks_stay_small(session, zone_ingest.curated_zone_ingest, backlog, "curated")
+
+
+def folders_by_task(spark, folder, days):
+    """Curate two passes over the days, latest first; each task's folders as it opened them."""
+    rows = [message(at, payload(timestamp=NEW_YEAR - at % days * DAY_MS)) for at in range(2 * days)]
+    lake = str(folder / "lake")
+    log = retained_log(write_tables(folder, sensor_messages=rows))
+    zone_ingest.ingest_waiting(spark, log, lake, [CURATED])
+    assert_same_rows(CURATED.read(spark, lake).select("message_offset"), zip(range(2 * days)))
+    _, *entries = Path(CURATED.path(lake), "_spark_metadata", "0").read_text().splitlines()
+    opened = defaultdict(list)
+    for path in (Path(json.loads(entry)["path"]) for entry in entries):
+        opened[path.name.split("-")[1]].append(path.parent)
+    return list(opened.values())
+
+
+def test_a_task_with_few_folders_writes_them_without_sorting(spark, tmp_path):
+    tasks = folders_by_task(spark, tmp_path, days=OPEN_FILES_PER_TASK - 1)
+    assert any(folders != sorted(folders) for folders in tasks)
+
+
+def test_a_task_with_many_folders_still_writes_one_file_for_each(spark, tmp_path):
+    tasks = folders_by_task(spark, tmp_path, days=200)
+    assert max(map(len, tasks)) > OPEN_FILES_PER_TASK
+    assert sum(map(len, tasks)) == 200
