@@ -17,6 +17,7 @@ from racklake.functions.clock import utc_date
 from racklake.operators.columns import union_all
 from racklake.operators.joins import Lookup, join_lookup
 from racklake.operators.ordered import with_rank
+from racklake.operators.task_sizes import bytes_per_task
 from racklake.schemas import MESSAGE, TOPIC_PARTITION, ddl
 from racklake.sources.files import Storage
 from racklake.sources.tables import table_path
@@ -227,8 +228,12 @@ class FolderLog:
         return messages.where(~is_old.eqNullSafe(True)).select(*MESSAGE)
 
     def extend(self, messages: DataFrame) -> None:
-        """Append messages that already have their positions, as a replay of another log does."""
-        messages.write.parquet(self.path, mode="append")
+        """Append messages that already have their positions, as a replay of another log does.
+
+        A scan cannot split a row group, so each holds about one task's share.
+        """
+        writer = messages.write.option("parquet.block.size", bytes_per_task(messages.sparkSession))
+        writer.parquet(self.path, mode="append")
 
     def publish_in_waves(self, outgoing: DataFrame) -> Iterator[DataFrame]:
         """Append rows of ``topic, message_key, raw_json, send_order``, and yield them as stored.

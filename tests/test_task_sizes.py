@@ -222,3 +222,7 @@ def test_a_task_with_many_folders_still_writes_one_file_for_each(spark, tmp_path
     tasks = folders_by_task(spark, tmp_path, days=200)
     assert max(map(len, tasks)) > OPEN_FILES_PER_TASK
     assert sum(map(len, tasks)) == 200
+
+
+def test_tasks_stay_small_when_a_replayed_log_gains_fields(session, backlog):
+    assert_tasks_stay_small(session, zone_ingest.curated_schema_evolution, backlog, "curated")
