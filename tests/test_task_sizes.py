@@ -7,6 +7,7 @@ from urllib.parse import unquote, urlparse
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from racklake.functions.clock import DAY_MS
 from racklake.operators.task_sizes import TASK_INPUT_SETTING, task_count
@@ -226,3 +227,18 @@ def test_a_task_with_many_folders_still_writes_one_file_for_each(spark, tmp_path
 
 def test_tasks_stay_small_when_a_replayed_log_gains_fields(session, backlog):
     assert_tasks_stay_small(session, zone_ingest.curated_schema_evolution, backlog, "curated")
+
+
+def test_tasks_stay_small_when_one_run_fills_all_zones(session, backlog):
+    assert_tasks_stay_small(session, zone_ingest.three_zone_ingest, backlog, "raw", "curated")
+
+
+def test_a_failed_run_gives_the_session_its_settings_back(session, tmp_path):
+    data_dir = write_tables(tmp_path)
+    # Made up for the test: a log file that is no Parquet.
+    Path(table_path(data_dir, "sensor_messages")).write_text("not a table of messages")
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1g")
+    settings = session.conf.getAll
+    with pytest.raises(StreamingQueryException):
+        zone_ingest.three_zone_ingest(session, data_dir)
+    assert session.conf.getAll == settings
