@@ -242,3 +242,7 @@ def test_a_failed_run_gives_the_session_its_settings_back(session, tmp_path):
     with pytest.raises(StreamingQueryException):
         zone_ingest.three_zone_ingest(session, data_dir)
     assert session.conf.getAll == settings
+
+
+def test_tasks_stay_small_when_sinks_catch_up_after_a_stop(session, backlog):
+    assert_tasks_stay_small(session, zone_ingest.three_zone_restart, backlog, "raw", "curated")
