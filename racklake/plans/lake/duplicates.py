@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from racklake.functions.clock import utc_date
 from racklake.functions.stats import anomaly_count
+from racklake.operators.columns import union_all
 from racklake.operators.copies import first_arrivals
 from racklake.operators.curation import valid_readings
 from racklake.operators.task_sizes import tasks_sized_for
@@ -51,26 +52,47 @@ def merge_readings(store: SnapshotStore, readings: DataFrame) -> Snapshot:
     return draft.commit("merge", draft.version)
 
 
-def describe_merge(before: Snapshot, after: Snapshot) -> DataFrame:
-    """Per sensor type and day, what a merge inserted and what the table holds afterwards."""
-    folder = list(UNIQUE_READINGS.partition_by)
-    earlier = before.read(UNIQUE_READINGS).groupBy(*folder).agg(F.count("*").alias("rows_before"))
-    later = (
-        after.read(UNIQUE_READINGS)
-        .groupBy(*folder)
-        .agg(F.count("*").alias("rows_after"), F.avg("value").alias("mean_value"), anomaly_count())
+def _rows_of_either(before: Snapshot, after: Snapshot) -> DataFrame:
+    """The rows of two versions, marked ``in_before`` and ``in_after``; no folder is read twice.
+
+    A folder is in the earlier version alone if the store has since rewritten its small files.
+    """
+    earlier, later = (set(version.folders(UNIQUE_READINGS)) for version in (before, after))
+
+    def marked(folders: set[str], in_before: bool, in_after: bool) -> DataFrame:
+        store = after.store if in_after else before.store
+        rows = store.read_folders(UNIQUE_READINGS, sorted(folders))
+        return rows.withColumns({"in_before": F.lit(in_before), "in_after": F.lit(in_after)})
+
+    return union_all(
+        [
+            marked(earlier & later, in_before=True, in_after=True),
+            marked(earlier - later, in_before=True, in_after=False),
+            marked(later - earlier, in_before=False, in_after=True),
+        ]
     )
+
+
+def describe_merge(before: Snapshot, after: Snapshot) -> DataFrame:
+    """Per sensor type and day, what a merge inserted and what the table holds afterwards.
+
+    Rows without a day all count as inserted.
+    """
+    rows_before = F.count_if(F.col("in_before") & F.col("day").isNotNull())
+    rows_after = F.count_if("in_after")
+    afterwards = {name: F.when(F.col("in_after"), F.col(name)) for name in ("value", "is_anomaly")}
     return (
-        later.join(earlier, folder, "left")
-        .fillna({"rows_before": 0})
-        .select(
-            *folder,
-            "rows_before",
-            (F.col("rows_after") - F.col("rows_before")).alias("inserted_count"),
-            "rows_after",
-            "mean_value",
-            "anomaly_count",
+        _rows_of_either(before, after)
+        .withColumns(afterwards)
+        .groupBy(*UNIQUE_READINGS.partition_by)
+        .agg(
+            rows_before.alias("rows_before"),
+            (rows_after - rows_before).alias("inserted_count"),
+            rows_after.alias("rows_after"),
+            F.avg("value").alias("mean_value"),
+            anomaly_count(),
         )
+        .where(F.col("rows_after") > 0)
     )
 
 

@@ -32,6 +32,22 @@ def plan_of(result: DataFrame) -> str:
     return result.sparkSession.sql("EXPLAIN FORMATTED TABLE {result}", result=result).first()[0]
 
 
+def counted_by(result: DataFrame, operator: str, metric: str) -> list[int]:
+    """Compute a result, and give a metric of each operator of one kind that ran for it."""
+
+    def below(node) -> list[int]:
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        children = node.children()
+        counts = [count for at in range(children.size()) for count in below(children.apply(at))]
+        if node.nodeName().startswith(operator):
+            counts.append(node.metrics().apply(metric).value())
+        return counts
+
+    result.collect()
+    return below(result._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def _plain(value):
     if isinstance(value, datetime) and value.tzinfo:
         return value.replace(tzinfo=None) - value.utcoffset()

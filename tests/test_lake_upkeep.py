@@ -18,10 +18,11 @@ from racklake.plans.lake import (
     versioned_rules,
 )
 from racklake.plans.topic.progress import catch_up
+from racklake.sources import snapshots
 from racklake.sources.snapshots import SnapshotStore
 from racklake.sources.tables import read_history, read_messages, read_table
 from racklake.sources.zones import CONSUMPTION, CURATED, RAW, ZONES, Zone
-from tests.compare import assert_same_rows, from_sql
+from tests.compare import assert_same_rows, counted_by, from_sql
 from tests.rows import DAY, HOUR, NEW_YEAR, data_files, frame, instant, message, payload, reading
 
 
@@ -63,6 +64,57 @@ def test_a_merge_keeps_stored_readings_and_files(spark, store):
     assert_same_rows(merged.select("value"), [(10.0,), (11.0,), (12.0,)])
 
 
+def date_of(day):
+    return instant(NEW_YEAR + day * DAY).date()
+
+
+def test_the_report_of_a_merge_reads_each_stored_row_once(spark, store):
+    before = duplicates.merge_readings(store, history(spark, (0, 10), (1, 11)))
+    after = duplicates.merge_readings(store, history(spark, (1, 99), (2, 12)))
+    report = duplicates.describe_merge(before, after)
+    assert sum(counted_by(report, "Scan", "numOutputRows")) == 3
+
+
+def test_the_report_of_a_merge_holds_when_folders_were_rewritten_or_dropped(
+    spark, store, monkeypatch
+):
+    monkeypatch.setattr(snapshots, "WRITES_PER_MERGE", 2)
+    table = duplicates.UNIQUE_READINGS
+    before = duplicates.merge_readings(store, history(spark, (0, 10), (1, 40)))
+    draft = store.draft()
+    draft.drop(table, {("temperature", "2026-01-01")})
+    draft.commit("retention")
+    after = duplicates.merge_readings(store, history(spark, (1, 99), (2, 12)))
+    assert set(before.folders(table)).isdisjoint(after.folders(table))
+    assert_same_rows(
+        duplicates.describe_merge(before, after).drop("sensor_type"),
+        [(date_of(1), 1, 0, 1, 40.0, 1), (date_of(2), 0, 1, 1, 12.0, 0)],
+    )
+
+
+def test_the_report_of_a_merge_of_empty_repeated_and_incomplete_rows(spark, store):
+    def merge(*rows):
+        return duplicates.merge_readings(store, frame(spark, "curated_history", list(rows)))
+
+    first, untyped = reading(0, NEW_YEAR, 10), reading(1, NEW_YEAR + 1, 40, sensor_type="")
+    incomplete = [
+        reading(2, NEW_YEAR + 2, 11, sensor_source=None),
+        reading(3, NEW_YEAR + 3, 12, event_time=None),
+        {**reading(4, NEW_YEAR + 4, 0), "value": None, "is_anomaly": None},
+    ]
+    assert_same_rows(duplicates.describe_merge(store.snapshot(), merge()), [])
+    before = merge(first, first, untyped, *incomplete)
+    after = merge(first, untyped, reading(5, NEW_YEAR + 5, 20))
+    assert_same_rows(
+        duplicates.describe_merge(before, after),
+        [
+            ("temperature", date_of(0), 2, 1, 3, 15.0, 0),
+            ("temperature", None, 0, 1, 1, 12.0, 0),
+            ("", date_of(0), 1, 0, 1, 40.0, 1),
+        ],
+    )
+
+
 def test_daily_statistics_resume_and_count_each_increment_once(spark, store, small):
     messages = read_messages(spark, small)
     days = arrival_days(messages)
