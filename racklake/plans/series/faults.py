Build rolling baselines from one narrow shuffle by slice

Symptom: rolling_outliers wrote 671 MB of shuffle and read 880 MB for 0.09 GB of input.
Evidence: Readings and their echoes were shuffled with four derived columns (351 MB). The slice summaries read and reduced the copies a second time (209 MB) and shuffled 91 MB of partial results.
Fix: Shuffle only the reading and its echo flag, in tasks sized by the input, and feed both the windows and the slice summaries from that shuffle. Echoes are dropped before the second sort; slices stay six hours wide.
Effect: at 1 GB of input CPU 1367 -> 1002 s, shuffle 7.69 -> 5.10 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 21 -> 15 s, peak JVM execution memory of a task 672 -> 671 MB; at 6 GB of input CPU 8027 -> 7089 s, shuffle 50.51 -> 32.83 GB, spill 3.89 -> 0.00 GB, read 4.26 -> 4.26 GB, longest task 30 -> 18 s, peak JVM execution memory of a task 1311 -> 671 MB; with hot keys, at 1 GB of input CPU 1463 -> 1761 s, shuffle 7.28 -> 4.93 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 22 -> 24 s, peak JVM execution memory of a task 672 -> 671 MB.

@@ -90,33 +90,43 @@ def with_trailing_moments(unique: DataFrame, span_ms: int, width: int = TIME_SLI
     Spark would aggregate a sliding frame afresh for every row, which is quadratic in the reporting
     rate. A span is instead the end of one slice, some whole slices, and the beginning of the
     reading's own. Each reading is echoed one span later, so that both partial slices are running
-    totals within one partition. Nothing is subtracted, so no precision is lost.
+    totals within one partition. The whole slices are summed up from the same shuffle. Nothing is
+    subtracted, so no precision is lost.
     """
     slices_per_span, remainder = divmod(span_ms, width)
     if remainder or slices_per_span < 2:
         raise ValueError("The span must be two or more whole slices")
     time, value, is_echo = F.col("event_timestamp_ms"), F.col("value"), F.col("is_echo")
 
+    at = F.when(is_echo, time + span_ms).otherwise(time)
+    # Columns that follow from the time are added after the shuffle. The rows are then so compact
+    # that adaptive execution would give one task millions to sort.
+    partitions = int(unique.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(task_count(unique), partitions)
+    echoed = (
+        unique.withColumn("is_echo", F.explode(F.lit([False, True])))
+        .repartition(tasks, floor_div(at, width), *SERIES)
+        .withColumns({"at": at, "slice": floor_div(at, width)})
+    )
+
     earlier = Window.partitionBy(*SERIES).orderBy("slice").rangeBetween(1 - slices_per_span, -1)
     whole_slices = (
-        unique.groupBy(*SERIES, floor_div(time, width).alias("slice"))
-        .agg(moments(value).alias("middle"))
+        echoed.groupBy("slice", *SERIES)
+        .agg(moments(F.when(~is_echo, value)).alias("middle"), F.every(is_echo).alias("is_empty"))
+        .where(~F.col("is_empty"))
         .withColumn("middle", F.collect_list("middle").over(earlier))
         .withColumn("middle", _merge_all(F.col("middle")))
     )
 
     in_slice = Window.partitionBy("slice", *SERIES)
-    forward = in_slice.orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
+    forward = in_slice.orderBy(time).rowsBetween(Window.unboundedPreceding, -1)
     backward = in_slice.orderBy(F.desc("at"), F.desc("is_echo")).rowsBetween(
         Window.unboundedPreceding, -1
     )
     parts = (
-        unique.withColumn("is_echo", F.explode(F.lit([False, True])))
-        .withColumn("at", F.when(is_echo, time + span_ms).otherwise(time))
-        .withColumn("slice", floor_div(F.col("at"), width))
-        .withColumn("newest", moments(F.when(~is_echo, value), forward))
-        .withColumn("oldest", moments(F.when(is_echo, value), backward))
+        echoed.withColumn("oldest", moments(F.when(is_echo, value), backward))
         .where(~is_echo)
+        .withColumn("newest", moments(value, forward))
         .join(whole_slices, ["slice", *SERIES], "left")
     )
     parts = evaluate_once(parts, "older", merge_moments(F.col("oldest"), F.col("middle")))
